@@ -1,0 +1,242 @@
+"""Checks on the inputs, which explain blanks and distortions in the report."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from pledgebook.dates import HOURS_PER_DAY, DateRange
+from pledgebook.functions import line_rules as rules
+from pledgebook.functions.amounts import NEGLIGIBLE, exact, exact_sum, total, with_doubles
+from pledgebook.functions.expressions import all_of, any_of, literal, named, over
+from pledgebook.functions.text import non_empty
+from pledgebook.functions.times import day_of, midnight
+from pledgebook.operators.accounts import unlisted
+from pledgebook.operators.inventory import FIRST_BILLING_PERIOD, commitment_facts
+from pledgebook.operators.provider import commitment_on, current_plans, daily_advice, last_per_key
+from pledgebook.operators.reservation_coverage import per_service
+from pledgebook.skew import salted_join
+from pledgebook.sources.responses import ResponseKind, with_body
+
+# Why a line is set aside. The first reason that applies is given.
+REJECTION_REASONS = {
+    "missing_account": "nullif(account_id, '') IS NULL",
+    "missing_payer": "nullif(payer_account_id, '') IS NULL",
+    "missing_line_type": "nullif(line_type, '') IS NULL",
+    "missing_period": "billing_period IS NULL",
+    "bad_interval": "(usage_end > usage_start) IS NOT TRUE",
+    "missing_amount": f"{rules.IS_USAGE} AND (usage_amount IS NULL OR list_cost IS NULL)",
+    "missing_commitment": f"({rules.IS_COVERED} OR {rules.IS_FEE}) AND {rules.HAS_COMMITMENT} IS NOT TRUE",
+    "bad_expiry": f"{rules.IS_FEE} AND {rules.EXPIRES_AT} IS NULL",
+}
+
+
+def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines, and the rejected ones with their `reason`. Together they are exactly the input."""
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTION_REASONS.items())
+    judged = lines.select("*", *named(reason=f"CASE {cases} END"))
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+
+
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Counts, sums and time spans per billing period and payer, to hold a load against the invoice."""
+    keys = ["billing_period", "payer_account_id"]
+    per_account = lines.groupBy(*keys, "account_id").agg(
+        *named(
+            row_count="count(*)",
+            unblended_cost=total("unblended_cost"),
+            list_cost=total("list_cost"),
+            usage_start="min(usage_start)",
+            usage_end="max(usage_end)",
+        )
+    )
+    return per_account.groupBy(*keys).agg(
+        *named(
+            row_count="sum(row_count)",
+            account_count="count(account_id)",
+            unblended_cost="double(sum(unblended_cost))",
+            list_cost="double(sum(list_cost))",
+            first_usage_start="min(usage_start)",
+            last_usage_end="max(usage_end)",
+        )
+    )
+
+
+def description_mismatches(lines: DataFrame) -> DataFrame:
+    """Instance hours whose description, which reservation coverage goes by, contradicts their line type."""
+    described_as = f"""CASE
+        WHEN {rules.SAYS_RESERVED} AND {rules.SAYS_ON_DEMAND} THEN 'both'
+        WHEN {rules.SAYS_RESERVED} THEN 'reserved'
+        WHEN {rules.SAYS_ON_DEMAND} THEN 'on_demand'
+        ELSE 'neither' END"""
+    instances = all_of(any_of(rules.IS_ON_DEMAND, rules.IS_RESERVATION_COVERED), non_empty("instance_type"))
+    return with_doubles(
+        per_service(lines.where(instances))
+        .select("*", *named(described_as=described_as))
+        .where(f"described_as <> IF({rules.IS_ON_DEMAND}, 'on_demand', 'reserved')")
+        .groupBy("service", "account_id", "line_type", "described_as")
+        .agg(*named(row_count="count(*)", usage_hours=total("usage_amount"), example="min(description)"))
+    )
+
+
+def orphan_usage(lines: DataFrame) -> DataFrame:
+    """Usage billed as covered by a commitment that had expired, or that has no fee line in the period."""
+    usage = (
+        lines.where(all_of(rules.IS_COVERED, rules.HAS_COMMITMENT, "billing_period IS NOT NULL"))
+        .groupBy(*named(commitment_arn=rules.COMMITMENT_ARN), "billing_period", "usage_start")
+        .agg(*named(row_count="count(*)", list_cost=total("list_cost")))
+    )
+    problem = """CASE
+        WHEN usage_start >= expires_at THEN 'after_expiry'
+        WHEN array_contains(fee_periods, billing_period) IS NOT TRUE THEN 'no_fee_row' END"""
+    return (
+        salted_join(usage, commitment_facts(lines), ["commitment_arn"], ["usage_start"], "left")
+        .select("*", *named(problem=problem))
+        .where("problem IS NOT NULL")
+        .groupBy("commitment_arn", "billing_period", "problem")
+        .agg(*named(row_count="sum(row_count)", list_cost="double(sum(list_cost))"))
+    )
+
+
+def missing_days(lines: DataFrame, window: DateRange) -> DataFrame:
+    """The runs of days without any usage between a payer's first and last, and how many lie in the window."""
+    in_window = f"datediff(least(start_day, {literal(window.end)}), greatest(gap_start, {literal(window.start)}))"
+    return (
+        lines.where(all_of(rules.IS_USAGE, non_empty("payer_account_id"), "start_day IS NOT NULL"))
+        .select("payer_account_id", "start_day")
+        .distinct()
+        .select("*", *named(gap_start=f"lag(start_day) {over(['payer_account_id'], 'start_day')} + 1"))
+        .where("gap_start < start_day")
+        .select(
+            "payer_account_id",
+            *named(
+                first_missing_day="gap_start",
+                last_missing_day="start_day - 1",
+                day_count="bigint(datediff(start_day, gap_start))",
+                days_in_window=f"bigint(greatest({in_window}, 0))",
+            ),
+        )
+    )
+
+
+def graded_responses(responses: DataFrame, kind: ResponseKind) -> DataFrame:
+    """Each response's `status` and `item_count`. Failed ones keep their `request` and text for a retry."""
+    status = f"""CASE
+        WHEN response_json IS NULL THEN 'missing'
+        WHEN body IS NULL THEN 'malformed'
+        WHEN body.Error IS NOT NULL THEN 'error'
+        WHEN {kind.item_count} > 0 THEN 'ok'
+        ELSE 'empty' END"""
+    request = [name for name in responses.columns if name not in ("response_id", "fetched_at", "response_json")]
+    return with_body(responses, kind).select(
+        "response_id",
+        "fetched_at",
+        *named(
+            source=literal(kind.table),
+            fetch_date=day_of("fetched_at"),
+            status=status,
+            failed="status IN ('malformed', 'error')",
+            item_count=f"IF(status = 'ok', {kind.item_count}, 0)",
+            request=f"IF(failed, to_json(struct({', '.join(request)})), NULL)",
+            response_json="IF(failed, response_json, NULL)",
+        ),
+    )
+
+
+def response_counts(graded: DataFrame) -> DataFrame:
+    """Responses and their items per source, fetch day and status."""
+    counts = named(response_count="count(*)", item_count="sum(item_count)")
+    return graded.groupBy("source", "fetch_date", "status").agg(*counts)
+
+
+def skipped_accounts(
+    lines: DataFrame, advice: Mapping[str, DataFrame], roster: DataFrame, since: date = FIRST_BILLING_PERIOD
+) -> DataFrame:
+    """Accounts outside the roster that have fee lines, or records in any of the named `advice` tables."""
+    fees = lines.where(all_of(rules.IS_FEE, f"billing_period >= {midnight(since)}"))
+    records = [
+        fees.selectExpr(f"IF({rules.IS_PLAN_FEE}, 'sp_fee', 'ri_fee') AS source", "account_id"),
+        *(rows.selectExpr(f"{literal(source)} AS source", "account_id") for source, rows in advice.items()),
+    ]
+    counts = (
+        reduce(DataFrame.unionByName, records)
+        .where(non_empty("account_id"))
+        .groupBy("source", "account_id")
+        .agg(*named(record_count="count(*)"))
+    )
+    return unlisted(counts, roster)
+
+
+def reconcile_commitments(lines: DataFrame, buckets: DataFrame, plans: DataFrame, day: date) -> DataFrame:
+    """Each account's hourly commitment on a day by three sources, which agree if they are within a cent."""
+    # All three are compared as exact daily amounts, since a 24th has no finite decimal form.
+    billed = (
+        lines.where(all_of(rules.IS_PLAN_FEE, f"start_day = {literal(day)}", non_empty("account_id")))
+        .groupBy("account_id")
+        .agg(*named(billed=exact_sum("commitment_amount")))
+    )
+    reported = commitment_on(buckets.where(non_empty("account_id")), day).select(
+        "account_id", *named(reported=exact("total_commitment"))
+    )
+    listed = (
+        current_plans(plans)
+        .where("state = 'active'")
+        .groupBy("account_id")
+        .agg(*named(listed=f"{exact_sum('hourly_commitment')} * {HOURS_PER_DAY}"))
+    )
+    status = f"""CASE
+        WHEN billed IS NULL OR reported IS NULL OR listed IS NULL THEN 'incomplete'
+        WHEN greatest(billed, reported, listed) - least(billed, reported, listed) <= 0.01 * {HOURS_PER_DAY} THEN 'agree'
+        ELSE 'differ' END"""
+    hourly = {name: f"double({name}) / {HOURS_PER_DAY}" for name in ("billed", "reported", "listed")}
+    return (
+        billed.join(reported, "account_id", "full")
+        .join(listed, "account_id", "full")
+        .where("coalesce(billed, reported, listed) IS NOT NULL")
+        .select("account_id", *named(**hourly, status=status))
+    )
+
+
+def compare_recommendations(advice: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The provider's last advice per account against ours. They agree within `tolerance` of our commitment."""
+    commitment = "recommended_hourly_commitment"
+    theirs = last_per_key(advice, ["account_id"], [commitment]).withColumnRenamed(commitment, "provider_commitment")
+    ours = computed.selectExpr("account_id", f"{commitment} AS computed_commitment")
+    verdict = f"""CASE
+        WHEN computed_commitment IS NULL THEN 'provider_only'
+        WHEN provider_commitment IS NULL THEN 'computed_only'
+        WHEN abs(provider_commitment - computed_commitment) <= {tolerance:e} * computed_commitment + {NEGLIGIBLE}
+            THEN 'agree'
+        WHEN provider_commitment > computed_commitment THEN 'provider_higher'
+        ELSE 'provider_lower' END"""
+    return (
+        theirs.where("provider_commitment IS NOT NULL")
+        .join(ours, "account_id", "full")
+        .select("*", *named(verdict=verdict))
+    )
+
+
+def advice_follow_up(advice: DataFrame, lines: DataFrame, within_days: int = 14) -> DataFrame:
+    """For each account and fetch day with advice, the plans whose first fee came in the next `within_days`."""
+    purchase_days = (
+        lines.where(all_of(rules.IS_PLAN_FEE, rules.HAS_PLAN, non_empty("account_id"), "start_day IS NOT NULL"))
+        .groupBy("account_id", "plan_arn")
+        .agg(*named(purchase_date="min(start_day)"))
+        .groupBy("account_id", "purchase_date")
+        .agg(*named(plans="count(*)", plan_arn="min(plan_arn)"))
+    )
+    following = (
+        purchase_days.selectExpr("*", f"explode(sequence(1, {within_days:d})) AS delay")
+        .groupBy("account_id", *named(fetch_date="purchase_date - delay"))
+        .agg(
+            *named(
+                plans_bought="sum(plans)",
+                first_plan_arn="min_by(plan_arn, purchase_date)",
+                first_purchase_date="min(purchase_date)",
+            )
+        )
+    )
+    return daily_advice(advice).join(following, ["account_id", "fetch_date"], "left").fillna(0, ["plans_bought"])
