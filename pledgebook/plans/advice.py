@@ -12,7 +12,7 @@ from pledgebook.functions.times import day_of
 from pledgebook.operators import audits, budget, provider
 from pledgebook.operators.merges import AdviceHistory
 from pledgebook.plans.defaults import WINDOW
-from pledgebook.session import new_work_folder
+from pledgebook.session import output_path
 from pledgebook.sources import responses
 from pledgebook.sources.inputs import Inputs, Source
 from pledgebook.sources.offers import COMPUTE_PLAN
@@ -79,7 +79,7 @@ def recommendation_history_merge(spark: SparkSession, source: Source, output_dir
     A first run builds the history from all earlier fetches. Later runs take up from the last day that it holds.
     """
     inputs = Inputs(spark, source)
-    history = AdviceHistory(spark, f"{output_dir or new_work_folder(spark, 'advice')}/advice_history")
+    history = AdviceHistory(spark, output_path(spark, output_dir, "advice_history"))
     saved = inputs.responses(PLAN_RECOMMENDATIONS)
 
     def advice(condition: str) -> DataFrame:

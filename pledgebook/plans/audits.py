@@ -12,7 +12,7 @@ from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE
 from pledgebook.operators import audits, recommendations
 from pledgebook.plans.advice import saved_plan_advice, saved_reservation_advice
 from pledgebook.plans.defaults import FIRST_FETCH_OF_MONTH, WINDOW
-from pledgebook.session import cut_lineage, new_work_folder
+from pledgebook.session import cut_lineage, output_path
 from pledgebook.sinks.tables import StoredTable
 from pledgebook.sources import responses
 from pledgebook.sources.inputs import Inputs, Source
@@ -24,7 +24,7 @@ def response_audit(spark: SparkSession, source: Source, output_dir: str | None =
     inputs = Inputs(spark, source)
     per_kind = (audits.graded_responses(inputs.responses(kind), kind) for kind in responses.RESPONSE_KINDS)
     graded = cut_lineage(reduce(DataFrame.unionByName, per_kind))
-    quarantine = StoredTable(spark, f"{output_dir or new_work_folder(spark, 'audit')}/failed_responses")
+    quarantine = StoredTable(spark, output_path(spark, output_dir, "failed_responses"))
     quarantine.overwrite(graded.where("failed").drop("failed", "item_count"))
     return audits.response_counts(graded)
 

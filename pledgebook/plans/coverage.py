@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pledgebook.dates import DateRange, month_start
 from pledgebook.operators import plan_coverage, reservation_coverage
 from pledgebook.plans.defaults import WINDOW
-from pledgebook.session import new_work_folder
+from pledgebook.session import output_path
 from pledgebook.sinks.tables import StoredTable
 from pledgebook.sources.inputs import Inputs, Source
 
@@ -41,7 +41,7 @@ def sp_coverage_backfill(
     """Store the plan coverage of every report date of the month so far, or from `since`. Other dates stay."""
     inputs = Inputs(spark, source)
     dates = DateRange(since or month_start(window.end), window.end + timedelta(1))
-    table = StoredTable(spark, f"{output_dir or new_work_folder(spark, 'coverage')}/coverage_history", "as_of")
+    table = StoredTable(spark, output_path(spark, output_dir, "coverage_history"), "as_of")
     history = plan_coverage.coverage_history(inputs.lines, inputs.roster, dates, window.days)
     table.replace_partitions(history, also=[str(dates.start + timedelta(n)) for n in range(dates.days)])
     return table.read().where(dates.holds("as_of"))

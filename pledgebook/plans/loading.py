@@ -12,7 +12,7 @@ from pledgebook.functions.expressions import all_of, literal
 from pledgebook.operators import audits, spend
 from pledgebook.operators.merges import CurrentLines, DailyCoverage
 from pledgebook.plans.defaults import LOAD_CUTOFFS
-from pledgebook.session import new_work_folder, side_by_side
+from pledgebook.session import new_work_folder, output_path, side_by_side
 from pledgebook.sinks.csv_files import read_csv, write_csv
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, load_periods
 from pledgebook.sources.inputs import Inputs, Source
@@ -24,7 +24,7 @@ def read_billing(spark: SparkSession, source: Source, output_dir: str | None = N
 
     The table is named like the input, so `output_dir` can serve as the data folder of every other job.
     """
-    table = billing_table(spark, f"{output_dir or new_work_folder(spark, 'billing')}/billing_lines.parquet")
+    table = billing_table(spark, output_path(spark, output_dir, "billing_lines.parquet"))
     load_periods(Inputs(spark, source).lines, table)
     return audits.control_totals(as_lines(table.read()))
 
@@ -58,7 +58,7 @@ def billing_delivery_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Merge the deliveries, load by load, into a table with only the latest version of each line."""
-    current = CurrentLines(spark, f"{output_dir or new_work_folder(spark, 'current')}/billing_lines.parquet")
+    current = CurrentLines(spark, output_path(spark, output_dir, "billing_lines.parquet"))
     lines = Inputs(spark, source).lines
     for since, until in pairwise([None, *cutoffs, None]):
         current.merge(_delivered(lines, since, until))
@@ -85,7 +85,7 @@ def sp_coverage_late_refresh(
 
     A first run builds the table from the earlier deliveries.
     """
-    coverage = DailyCoverage(spark, f"{output_dir or new_work_folder(spark, 'coverage')}/daily_coverage")
+    coverage = DailyCoverage(spark, output_path(spark, output_dir, "daily_coverage"))
     lines = Inputs(spark, source).lines
     if not coverage.table.exists():
         coverage.add(_delivered(lines, None, since), f"delivered before {since}")

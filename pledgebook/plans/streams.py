@@ -1,6 +1,8 @@
-"""Jobs that feed stored inputs through a streaming job, batch by batch, and return its table at the end.
+"""Jobs that bring a streaming job up to date and return its table.
 
-Run again with the same `output_dir`, such a job resumes where it stopped.
+With an `arrivals_dir`, a job takes the Parquet files that have landed there since it last ran. Without one, it
+replays the stored input, which fills a new job's tables with history. Either way, a job that is run again with the
+same `output_dir` resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -9,65 +11,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.dates import DateRange
 from pledgebook.plans.defaults import WINDOW
-from pledgebook.session import new_work_folder
+from pledgebook.session import output_path
+from pledgebook.sources.billing import EXPORT_SCHEMA, as_lines
 from pledgebook.sources.inputs import Inputs, Source
 from pledgebook.sources.responses import PLAN_RECOMMENDATIONS
-from pledgebook.streaming.arrivals import replay
+from pledgebook.streaming.arrivals import arriving_files
 from pledgebook.streaming.commitments import CommitmentRegister, LatestAdvice, PlanLossAlerts
 from pledgebook.streaming.coverage import PlanCoverageStream, ReservationCoverageStream
 from pledgebook.streaming.ingest import BillingIngest
 from pledgebook.streaming.job import StreamJob
 
 
-def _feed(job: StreamJob, rows: DataFrame) -> None:
-    job.catch_up(replay(rows.selectExpr(*job.columns), f"{job.folder}/replay"))
+def _feed_lines(job: StreamJob, inputs: Inputs, arrivals_dir: str | None) -> None:
+    if arrivals_dir:
+        job.catch_up(as_lines(arriving_files(inputs.spark, arrivals_dir, EXPORT_SCHEMA)))
+    else:
+        job.replay(inputs.lines)
 
 
-def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{output_dir or new_work_folder(spark, 'stream')}/{name}"
-
-
-def stream_billing_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def stream_billing_ingest(
+    spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
+) -> DataFrame:
     """Append arriving billing rows to a table once each. Returns how many came on each day, and how many late."""
-    job = BillingIngest(spark, _folder(spark, output_dir, "billing_ingest"))
-    _feed(job, Inputs(spark, source).lines)
+    job = BillingIngest(spark, output_path(spark, output_dir, "billing_ingest"))
+    _feed_lines(job, Inputs(spark, source), arrivals_dir)
     return job.delivery_summary()
 
 
-def stream_sp_coverage(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def stream_sp_coverage(
+    spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
+) -> DataFrame:
     """Keep the monthly plan coverage of roster accounts current."""
     inputs = Inputs(spark, source)
-    job = PlanCoverageStream(spark, _folder(spark, output_dir, "plan_coverage"), inputs.roster)
-    _feed(job, inputs.lines)
-    return job.coverage.read()
+    job = PlanCoverageStream(spark, output_path(spark, output_dir, "plan_coverage"), inputs.roster)
+    _feed_lines(job, inputs, arrivals_dir)
+    return job.coverage()
 
 
-def stream_ri_coverage_sliding(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def stream_ri_coverage_sliding(
+    spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
+) -> DataFrame:
     """Keep the reservation coverage of roster accounts over every seven days in a row, without late rows."""
     inputs = Inputs(spark, source)
-    job = ReservationCoverageStream(spark, _folder(spark, output_dir, "reservation_coverage"), inputs.roster)
-    _feed(job, inputs.lines)
+    job = ReservationCoverageStream(spark, output_path(spark, output_dir, "reservation_coverage"), inputs.roster)
+    _feed_lines(job, inputs, arrivals_dir)
     return job.coverage()
 
 
 def stream_commitment_register(
-    spark: SparkSession, source: Source, window: DateRange = WINDOW, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    window: DateRange = WINDOW,
+    output_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Keep a register of all plans and reservations with their current owner and expiry."""
-    job = CommitmentRegister(spark, _folder(spark, output_dir, "commitment_register"))
-    _feed(job, Inputs(spark, source).lines)
+    job = CommitmentRegister(spark, output_path(spark, output_dir, "commitment_register"))
+    _feed_lines(job, Inputs(spark, source), arrivals_dir)
     return job.commitments(window.end)
 
 
-def stream_plan_loss_alerts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def stream_plan_loss_alerts(
+    spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
+) -> DataFrame:
     """Keep the open alerts for days on which a plan cost more than it was worth."""
-    job = PlanLossAlerts(spark, _folder(spark, output_dir, "plan_loss_alerts"))
-    _feed(job, Inputs(spark, source).lines)
+    job = PlanLossAlerts(spark, output_path(spark, output_dir, "plan_loss_alerts"))
+    _feed_lines(job, Inputs(spark, source), arrivals_dir)
     return job.open_alerts()
 
 
-def stream_latest_recommendations(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def stream_latest_recommendations(
+    spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
+) -> DataFrame:
     """Keep the provider's newest plan advice for each account and instance family."""
-    job = LatestAdvice(spark, _folder(spark, output_dir, "latest_advice"))
-    _feed(job, Inputs(spark, source).responses(PLAN_RECOMMENDATIONS))
+    job = LatestAdvice(spark, output_path(spark, output_dir, "latest_advice"))
+    if arrivals_dir:
+        job.catch_up(arriving_files(spark, arrivals_dir, PLAN_RECOMMENDATIONS.schema))
+    else:
+        job.replay(Inputs(spark, source).responses(PLAN_RECOMMENDATIONS))
     return job.recommendations()

@@ -48,6 +48,11 @@ def new_work_folder(spark: SparkSession, purpose: str, parent: str | None = None
     return f"{(parent or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job stores `name`: in `output_dir`, or without one in a new work folder."""
+    return f"{(output_dir or new_work_folder(spark, 'output')).rstrip('/')}/{name}"
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

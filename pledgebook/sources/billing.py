@@ -5,7 +5,7 @@ Files keep the provider's column names. In memory the same rows are called *line
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,7 @@ EXPORT_COLUMNS = (
     ExportColumn("commitment_used", "commitment_used", "DOUBLE"),
     ExportColumn("amortized_upfront_fee", "amortized_upfront_fee", "DOUBLE"),
 )
+EXPORT_SCHEMA = ", ".join(f"{column.name} {column.type}" for column in EXPORT_COLUMNS)
 SHORT_NAMES = {column.name: column.short_name for column in EXPORT_COLUMNS}
 EXPORT_NAMES = {column.short_name: column.name for column in EXPORT_COLUMNS}
 
@@ -70,12 +71,6 @@ EXPORT_NAMES = {column.short_name: column.name for column in EXPORT_COLUMNS}
 DAY_COLUMNS = {"start_day": "usage_start", "end_day": "usage_end", "delivery_day": "delivered_at"}
 
 
-def export_schema(short_names: Collection[str] | None = None) -> str:
-    """The fixed schema of the export, or of some of its columns."""
-    wanted = (column for column in EXPORT_COLUMNS if short_names is None or column.short_name in short_names)
-    return ", ".join(f"{column.name} {column.type}" for column in wanted)
-
-
 def as_lines(export: DataFrame) -> DataFrame:
     """Give export rows their short names, and the day columns unless they are stored."""
     short = {name: SHORT_NAMES.get(name, name) for name in export.columns}

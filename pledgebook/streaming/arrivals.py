@@ -1,32 +1,34 @@
-"""File streams: following a folder that deliveries land in, or replaying a stored table batch by batch."""
+"""File streams: following a folder that deliveries land in, or replaying stored rows batch by batch."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pledgebook.sinks.tables import StoredTable
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in `folder`."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    """The rows of the Parquet files that appear in `folder`. A backlog is worked off in several batches."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers `rows` in several batches, to fill a new job's tables with history.
+def replayed_rows(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stream that delivers `rows` in several batches.
 
     The rows are dealt into equal files under `folder`, once: a resumed replay reads the same files again.
     """
     spark = rows.sparkSession
     staged = StoredTable(spark, folder)
     if not staged.exists():
-        files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-        staged.overwrite(rows.repartition(files + -files % batches))
+        tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+        staged.overwrite(rows.repartition(batches * math.ceil(tasks / batches)))
     stored = staged.read()
-    files = stored.inputFiles()
-    return arriving_files(spark, staged.folders()[0], stored.schema, -(-len(files) // batches))
+    return arriving_files(spark, staged.folders()[0], stored.schema, math.ceil(len(stored.inputFiles()) / batches))

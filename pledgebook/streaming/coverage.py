@@ -20,7 +20,7 @@ from pledgebook.streaming.job import StreamJob, add_to_totals, follow
 
 
 class PlanCoverageStream(StreamJob):
-    """Keeps `coverage`, each roster account's plan coverage per month, however late a row or reversal comes."""
+    """Keeps each roster account's plan coverage per month, however late a row or reversal comes."""
 
     columns = ("account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost")
 
@@ -28,7 +28,7 @@ class PlanCoverageStream(StreamJob):
         super().__init__(spark, folder)
         self.roster = roster
         self.days = self._table("daily_sums", "usage_month")
-        self.coverage = self._table("monthly_coverage", "usage_month")
+        self.months = self._table("monthly_coverage", "usage_month")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_PLAN_ELIGIBLE)
@@ -36,7 +36,10 @@ class PlanCoverageStream(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         sums = daily_sums(batch).select("*", *named(usage_month=month_of("usage_date")))
         add_to_totals(self.days, sums, [*DAY_KEYS, "usage_month"], load)
-        follow(self.days, self.coverage, lambda days: listed(monthly_coverage(days), self.roster), load)
+        follow(self.days, self.months, lambda days: listed(monthly_coverage(days), self.roster), load)
+
+    def coverage(self) -> DataFrame:
+        return self.months.read()
 
 
 class ReservationCoverageStream(StreamJob):

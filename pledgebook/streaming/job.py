@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pledgebook.functions.amounts import decimal_sum
 from pledgebook.functions.expressions import named
 from pledgebook.sinks.tables import Load, StoredTable
+from pledgebook.streaming.arrivals import REPLAY_BATCHES, replayed_rows
 
 
 class StreamJob(ABC):
@@ -31,13 +32,16 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Bring the tables up to date with one batch of selected rows. A repeated load must change nothing."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as '5 minutes', or without one stop after those already there."""
+    def start(self, stream: DataFrame, every: str | None = None, source: str = "arrivals") -> StreamingQuery:
+        """Look for new files at an interval such as '5 minutes', or without one stop after those already there.
+
+        Each stream that feeds the job needs a `source` name of its own, under which its progress is kept.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(stream.selectExpr(*self.columns))
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load("stream", number)))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load(source, number)))
+            .option("checkpointLocation", f"{self.folder}/checkpoints/{source}")
             .trigger(**trigger)
             .start()
         )
@@ -46,6 +50,11 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return when it is stored."""
         self.start(stream).awaitTermination()
 
+    def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> None:
+        """Stream stored rows through the job. A job has one history: replaying again only finishes that one."""
+        stream = replayed_rows(history.selectExpr(*self.columns), f"{self.folder}/history", batches)
+        self.start(stream, source="history").awaitTermination()
+
     def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 
