@@ -46,7 +46,7 @@ def decimal_sum(amount: str, window: str = "") -> str:
 
 def percent(part: str, whole: str) -> str:
     """`part` as an unrounded percentage of `whole`; null if `whole` is 0."""
-    return f"try_divide(100 * double({part}), double({whole}))"
+    return f"(100 * double({part}) / nullif(double({whole}), 0))"
 
 
 def rounded(amount: str) -> str:
@@ -63,9 +63,5 @@ def whole_coverage_pct(covered: str, on_demand: str) -> str:
 
 def with_doubles(rows: DataFrame) -> DataFrame:
     """Turn the exact columns of a finished result into doubles."""
-    return rows.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`" if isinstance(field.dataType, DecimalType) else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    exact_columns = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
+    return rows.selectExpr(*(f"double({name}) AS {name}" if name in exact_columns else name for name in rows.columns))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# Spark would replace ${name} by a setting's value, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per SQL expression, named after its keyword."""
@@ -27,13 +30,12 @@ def any_of(*conditions: str) -> str:
 
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """The OVER clause of a window function."""
-    partition_by = f"PARTITION BY {', '.join(keys)}" if keys else ""
     order_by = f"ORDER BY {order}" if order else ""
-    return f"OVER ({partition_by} {order_by} {frame})"
+    return f"OVER (PARTITION BY {', '.join(keys)} {order_by} {frame})"
 
 
 def literal(value: str | date) -> str:
     """A text or a date as a SQL literal. Every text that comes from a caller goes through here."""
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{value.translate(_ESCAPES)}'"

@@ -6,6 +6,9 @@ test on null fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pledgebook.functions.expressions import any_of, literal
 from pledgebook.functions.text import first_word, second_piece, wall_clock
 
 # The provider's line types.
@@ -37,6 +40,7 @@ RESERVABLE_SERVICES = (CACHE_SERVICE, DATABASE_SERVICE)
 # The phrases by which the provider describes instance hours. A description can hold both kinds.
 SAYS_RESERVED = "contains(description, 'reserved instance applied')"
 SAYS_ON_DEMAND = "(contains(description, 'instance hour (or partial hour)') OR contains(description, 'running'))"
+SAYS_INSTANCE_HOURS = f"({SAYS_RESERVED} OR {SAYS_ON_DEMAND})"
 
 # The purchase options of lines that carry a commitment.
 PLAN = "SavingsPlan"
@@ -47,6 +51,11 @@ HAS_RESERVATION = "(reservation_arn <> '')"
 HAS_COMMITMENT = f"({HAS_PLAN} OR {HAS_RESERVATION})"
 
 
+def of_services(services: Sequence[str]) -> str:
+    """The line's product code contains the name of one of the services."""
+    return any_of(*(f"contains(product_code, {literal(service)})" for service in services))
+
+
 def of_commitment(attribute: str, otherwise: str = "NULL") -> str:
     """The `arn`, `end_time`, `term`, `offering` or `payment` of the line's plan, else of its reservation."""
     return (
@@ -58,11 +67,8 @@ def of_commitment(attribute: str, otherwise: str = "NULL") -> str:
 COMMITMENT_ARN = of_commitment("arn")
 EXPIRES_AT = wall_clock(of_commitment("end_time"))
 
-PURCHASE_OPTION = f"""CASE
-    WHEN {HAS_PLAN} THEN '{PLAN}'
-    WHEN {HAS_RESERVATION} THEN '{RESERVATION}'
-    WHEN {IS_SPOT} THEN 'Spot'
-    ELSE 'OnDemand' END"""
+COMMITMENT_OPTION = f"CASE WHEN {HAS_PLAN} THEN '{PLAN}' WHEN {HAS_RESERVATION} THEN '{RESERVATION}' END"
+PURCHASE_OPTION = f"coalesce({COMMITMENT_OPTION}, IF({IS_SPOT}, 'Spot', 'OnDemand'))"
 
 # Reservation fees and spot servers name their instance type only inside the description.
 FEE_INSTANCE_TYPE = f"""CASE

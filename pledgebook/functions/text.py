@@ -23,7 +23,8 @@ def number(text: str) -> str:
 
 def wall_clock(text: str) -> str:
     """An ISO-8601 time as written: its zone is dropped, not applied."""
-    return f"try_cast(regexp_extract({text}, {literal(_ISO_TIME)}, 1) AS TIMESTAMP_NTZ)"
+    # A failing try_cast throws and catches an exception, so text that can't be a time is turned into null first.
+    return f"try_cast({_first_match(text, _ISO_TIME)} AS TIMESTAMP_NTZ)"
 
 
 def second_piece(text: str, separator: str) -> str:
@@ -37,5 +38,9 @@ def first_word(text: str) -> str:
 
 def text_between(text: str, opening: str, closing: str) -> str:
     """The text between the first `opening` and the next `closing`; null if either is missing."""
-    pattern = f"(?s){re.escape(opening)}(.*?){re.escape(closing)}"
+    return _first_match(text, f"(?s){re.escape(opening)}(.*?){re.escape(closing)}")
+
+
+def _first_match(text: str, pattern: str) -> str:
+    """The pattern's group in its first match. Without one this is null, where `regexp_extract` gives ''."""
     return f"get(regexp_extract_all({text}, {literal(pattern)}, 1), 0)"

@@ -38,7 +38,7 @@ def cluster_accounts(lines: DataFrame, as_of: date, weeks: int = 8, clusters: in
     else:
         vectors = profiles.select(array_to_vector(profiles.profile).alias("features"))
         model = KMeans(k=clusters, seed=seed, tol=MAX_DRIFT / 2).fit(vectors)
-        centres = _settle(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+        centres = settle_centres(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
     return _assign(profiles, centres).drop("distance")
 
 
@@ -56,7 +56,7 @@ def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     ).drop("distances")
 
 
-def _settle(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+def settle_centres(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
     """Carry on from MLlib's fit, which may stop early or leave a cluster empty. One pass normally confirms it."""
     mean = f"array({', '.join(f'avg(profile[{n}])' for n in WEEKDAYS)})"
     summary = named(

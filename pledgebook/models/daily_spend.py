@@ -27,9 +27,9 @@ def uncovered_daily_spend(lines: DataFrame, span: DateRange) -> DataFrame:
 
 
 def as_series(days: DataFrame, length: int) -> DataFrame:
-    """One row per account, with `series` holding its spend on each of `length` days."""
+    """One row per account, with `series` holding its spend on each of `length` days, as doubles."""
     return (
         days.groupBy("account_id")
-        .agg(*named(by_day="map_from_entries(collect_list(struct(day, spend)))"))
+        .agg(*named(by_day="map_from_entries(collect_list(struct(day, double(spend))))"))
         .select("account_id", *named(series=f"transform(sequence(0, {length - 1}), day -> coalesce(by_day[day], 0))"))
     )

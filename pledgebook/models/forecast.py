@@ -5,7 +5,7 @@ each handle two of those well, and the forecast is the middle one:
 
 * the same weekday of the last week follows shifts and the rhythm, but repeats a spike;
 * the median of that weekday over three weeks ignores spikes, but is slow to follow a shift;
-* the recent level times the weekday's long-run share follows shifts, but assumes a stable rhythm.
+* the recent level times the weekday's usual share of a week follows shifts, but assumes a stable rhythm.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import DateRange
-from pledgebook.functions.amounts import with_doubles
 from pledgebook.functions.expressions import literal, named
 from pledgebook.models.daily_spend import as_series, uncovered_daily_spend
 
 WEEK = 7
 
 
-def _median_of_three(*values: str) -> str:
-    return f"sort_array(array({', '.join(values)}))[1]"
+def _median(values: str) -> str:
+    """The median of an array's non-null values; 0 without any."""
+    middle = "(get(known, int((size(known) - 1) / 2)) + get(known, int(size(known) / 2))) / 2"
+    return f"coalesce(transform(array(sort_array(array_compact({values}))), known -> {middle})[0], 0)"
 
 
 def forecast_spend(lines: DataFrame, horizon: DateRange, history_weeks: int = 8) -> DataFrame:
@@ -29,33 +30,33 @@ def forecast_spend(lines: DataFrame, horizon: DateRange, history_weeks: int = 8)
 
     `baseline_spend` is the plain mean of those weeks, and `actual_spend` is what the lines show for the day.
     """
-    if history_weeks < 3:
-        raise ValueError("A forecast needs at least three weeks of history")
     known = history_weeks * WEEK
     span = DateRange.before(horizon.end, known + horizon.days)
 
-    def weeks_back(weeks: int) -> str:
-        return f"series[{known - weeks * WEEK} + weekday]"
+    def per_weekday(value: str) -> str:
+        return f"transform(sequence(0, {WEEK - 1}), weekday -> {value})"
 
-    weekdays = f"sequence(0, {WEEK - 1})"
-    weekday_total = " + ".join(weeks_back(weeks) for weeks in range(1, history_weeks + 1))
-    last_week_levels = f"transform({weekdays}, weekday -> try_divide({weeks_back(1)}, rhythm[weekday]))"
-    estimates = (weeks_back(1), _median_of_three(*map(weeks_back, (1, 2, 3))), "level * rhythm[weekday]")
-    fitted = as_series(with_doubles(uncovered_daily_spend(lines, span)), span.days).select(
+    estimates = (
+        "weeks[0][weekday]",
+        _median("transform(slice(weeks, 1, 3), week -> week[weekday])"),
+        "level * rhythm[weekday]",
+    )
+    fitted = as_series(uncovered_daily_spend(lines, span), span.days).select(
         "*",
         *named(
-            rhythm=f"transform({weekdays}, weekday -> {weekday_total})",
-            baseline_spend=f"aggregate(rhythm, 0D, (total, value) -> total + value) / {known}",
-            levels=f"sort_array(array_compact({last_week_levels}))",
-            level="(get(levels, int((size(levels) - 1) / 2)) + get(levels, int(size(levels) / 2))) / 2",
-            week=f"transform({weekdays}, weekday -> {_median_of_three(*estimates)})",
-            actuals=f"IF(baseline_spend > 0, slice(series, {known + 1}, {horizon.days}), NULL)",
+            weeks=f"transform(sequence(1, {history_weeks}), ago -> slice(series, {known + 1} - ago * {WEEK}, {WEEK}))",
+            totals="transform(weeks, week -> aggregate(week, 0D, (total, value) -> total + value))",
+            rhythm=per_weekday(_median("zip_with(weeks, totals, (week, total) -> week[weekday] / nullif(total, 0))")),
+            level=_median("zip_with(weeks[0], rhythm, (value, share) -> value / nullif(share, 0))"),
+            next_week=per_weekday(_median(f"array({', '.join(estimates)})")),
+            baseline_spend=f"aggregate(totals, 0D, (total, value) -> total + value) / {known}",
         ),
     )
-    return fitted.selectExpr("*", "posexplode(actuals) AS (day, actual_spend)").selectExpr(
+    actuals = f"IF(baseline_spend > 0, slice(series, {known + 1}, {horizon.days}), NULL)"
+    return fitted.selectExpr("*", f"posexplode({actuals}) AS (day, actual_spend)").selectExpr(
         "account_id",
         f"{literal(horizon.start)} + day AS usage_date",
         "actual_spend",
         "baseline_spend",
-        f"week[day % {WEEK}] AS forecast_spend",
+        f"next_week[day % {WEEK}] AS forecast_spend",
     )

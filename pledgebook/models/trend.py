@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import DateRange
-from pledgebook.functions.amounts import with_doubles
+from pledgebook.functions.amounts import exact, with_doubles
 from pledgebook.functions.expressions import literal, named
 from pledgebook.models.daily_spend import as_series, uncovered_daily_spend
 
@@ -49,19 +51,24 @@ def spend_jumps(
     """
     span = DateRange.before(window.end, window.days + history_days)
 
-    def median(ascending: str) -> str:
-        return f"({ascending}[{(history_days - 1) // 2}] + {ascending}[{history_days // 2}]) * 0.5"
+    def median(value_at: Callable[[int], str]) -> str:
+        return f"({value_at((history_days - 1) // 2)} + {value_at(history_days // 2)}) * 0.5"
 
-    # Each sorted array is a generator's output, so that it is built once and only for days still in question.
+    # Days are sorted as doubles, which is much faster, and only the middle ones are made exact again. Each sorted
+    # array is a generator's output, so that it is built once and only for the days that are still in question.
+    by_spend = f"sort_array(slice(series, day - {history_days - 1}, {history_days}))"
+    by_distance = "sort_array(transform(past, value -> struct(abs(value - middle) AS distance, value AS value)))"
+    deviation = median(lambda rank: f"abs({exact(f'nearest[{rank}].value')} - baseline)")
     return with_doubles(
         as_series(uncovered_daily_spend(lines, span), span.days)
         .selectExpr("*", "posexplode(series) AS (day, spend)")
         .where(f"day >= {history_days} AND spend > {min_jump:d}")
-        .select("*", *named(past=f"explode(array(sort_array(slice(series, day - {history_days - 1}, {history_days}))))"))
-        .select("*", *named(baseline=median("past")))
-        .where(f"spend - baseline > greatest(baseline, {min_jump:d})")
-        .select("*", *named(distances="explode(array(sort_array(transform(past, value -> abs(value - baseline)))))"))
-        .select("*", *named(usage_date=f"{literal(span.start)} + day", deviation=median("distances")))
-        .where(f"spend - baseline > {deviations:d} * deviation")
+        .select("account_id", "day", "spend", *named(past=f"explode(array({by_spend}))"))
+        .select("*", *named(baseline=median(lambda rank: exact(f"past[{rank}]"))))
+        .select("*", *named(middle="double(baseline)", excess=f"{exact('spend')} - baseline"))
+        .where(f"excess > greatest(baseline, {min_jump:d})")
+        .select("*", *named(nearest=f"explode(array({by_distance}))"))
+        .select("*", *named(usage_date=f"{literal(span.start)} + day", deviation=deviation))
+        .where(f"excess > {deviations:d} * deviation")
         .select("account_id", "usage_date", "spend", "baseline", "deviation")
     )

@@ -16,9 +16,11 @@ from pledgebook.functions.text import non_empty
 from pledgebook.functions.times import day_of, midnight
 from pledgebook.operators.accounts import unlisted
 from pledgebook.operators.inventory import FIRST_BILLING_PERIOD, commitment_facts
-from pledgebook.operators.provider import commitment_on, current_plans, daily_advice, last_per_key
+from pledgebook.operators.plan_coverage import account_coverage
+from pledgebook.operators.provider import commitment_on, current_plans, daily_advice
 from pledgebook.operators.reservation_coverage import per_service
-from pledgebook.skew import salted_join
+from pledgebook.skew import last_per_key, salted_join
+from pledgebook.sources.billing import identified
 from pledgebook.sources.responses import ResponseKind, with_body
 
 # Why a line is set aside. The first reason that applies is given.
@@ -130,7 +132,6 @@ def graded_responses(responses: DataFrame, kind: ResponseKind) -> DataFrame:
         WHEN body.Error IS NOT NULL THEN 'error'
         WHEN {kind.item_count} > 0 THEN 'ok'
         ELSE 'empty' END"""
-    request = [name for name in responses.columns if name not in ("response_id", "fetched_at", "response_json")]
     return with_body(responses, kind).select(
         "response_id",
         "fetched_at",
@@ -140,7 +141,7 @@ def graded_responses(responses: DataFrame, kind: ResponseKind) -> DataFrame:
             status=status,
             failed="status IN ('malformed', 'error')",
             item_count=f"IF(status = 'ok', {kind.item_count}, 0)",
-            request=f"IF(failed, to_json(struct({', '.join(request)})), NULL)",
+            request=f"IF(failed, to_json(struct({', '.join(kind.request_columns)})), NULL)",
             response_json="IF(failed, response_json, NULL)",
         ),
     )
@@ -200,23 +201,53 @@ def reconcile_commitments(lines: DataFrame, buckets: DataFrame, plans: DataFrame
     )
 
 
-def compare_recommendations(advice: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def restatement_impact(lines: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
+    """The roster accounts whose plan coverage would read differently if only each line's latest version counted.
+
+    The report takes the export as it is, so a line that was loaded twice or restated counts more than once.
+    """
+    columns = ["account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost"]
+    figures = ("covered_spend", "on_demand_spend", "coverage_pct")
+    reported = account_coverage(lines, roster, window).select("account_id", *figures)
+    latest_versions = last_per_key(identified(lines), ["line_id"], columns, "delivered_at")
+    corrected = account_coverage(latest_versions, roster, window).select(
+        "account_id", *named(**{f"corrected_{name}": name for name in figures})
+    )
+    differs = any_of(*(f"{name} IS DISTINCT FROM corrected_{name}" for name in figures))
+    return reported.join(corrected, "account_id", "left").where(differs)
+
+
+def _verdict(theirs: str, ours: str, tolerance: float) -> str:
+    return f"""CASE
+        WHEN {ours} IS NULL THEN 'provider_only'
+        WHEN {theirs} IS NULL THEN 'computed_only'
+        WHEN abs({theirs} - {ours}) <= {tolerance!r}D * {ours} + {NEGLIGIBLE} THEN 'agree'
+        WHEN {theirs} > {ours} THEN 'provider_higher'
+        ELSE 'provider_lower' END"""
+
+
+def compare_plan_advice(advice: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """The provider's last advice per account against ours. They agree within `tolerance` of our commitment."""
     commitment = "recommended_hourly_commitment"
-    theirs = last_per_key(advice, ["account_id"], [commitment]).withColumnRenamed(commitment, "provider_commitment")
-    ours = computed.selectExpr("account_id", f"{commitment} AS computed_commitment")
-    verdict = f"""CASE
-        WHEN computed_commitment IS NULL THEN 'provider_only'
-        WHEN provider_commitment IS NULL THEN 'computed_only'
-        WHEN abs(provider_commitment - computed_commitment) <= {tolerance:e} * computed_commitment + {NEGLIGIBLE}
-            THEN 'agree'
-        WHEN provider_commitment > computed_commitment THEN 'provider_higher'
-        ELSE 'provider_lower' END"""
+    theirs = last_per_key(advice, ["account_id"], [f"{commitment} AS provider_commitment"], "arrival")
     return (
         theirs.where("provider_commitment IS NOT NULL")
-        .join(ours, "account_id", "full")
-        .select("*", *named(verdict=verdict))
+        .join(computed.selectExpr("account_id", f"{commitment} AS computed_commitment"), "account_id", "full")
+        .select("*", *named(verdict=_verdict("provider_commitment", "computed_commitment", tolerance)))
+    )
+
+
+def compare_reservation_advice(details: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The instances that the provider advises against ours, per account and type over all regions and engines."""
+    keys = ["account_id", "instance_type"]
+    theirs = (
+        details.where(all_of(non_empty(*keys), "quantity IS NOT NULL"))
+        .groupBy(*keys)
+        .agg(*named(provider_quantity=f"double({total('quantity')})"))
     )
+    ours = computed.groupBy(*keys).agg(*named(computed_quantity="double(sum(quantity))"))
+    verdict = _verdict("provider_quantity", "computed_quantity", tolerance)
+    return theirs.join(ours, keys, "full").select("*", *named(verdict=verdict))
 
 
 def advice_follow_up(advice: DataFrame, lines: DataFrame, within_days: int = 14) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pledgebook.dates import HOURS_PER_YEAR
 from pledgebook.functions.amounts import EXACT, decimal_sum, exact
 from pledgebook.functions.expressions import named
-from pledgebook.operators.provider import last_per_key
 from pledgebook.session import cut_lineage
-from pledgebook.skew import salted_join, with_row_numbers, with_running_total
+from pledgebook.skew import last_per_key, salted_join, with_row_numbers, with_running_total
 
 MAX_FOLDED_CANDIDATES = 2000
 
@@ -65,7 +64,7 @@ def _candidates(advice: DataFrame) -> DataFrame:
         priority="struct(-(dividend DIV divisor), -(first_rest DIV divisor), -(second_rest DIV divisor))",
     )
     return (
-        last_per_key(advice, [*_PAYER, "account_id"], ["recommended_hourly_commitment", "estimated_savings"])
+        last_per_key(advice, [*_PAYER, "account_id"], ["recommended_hourly_commitment", "estimated_savings"], "arrival")
         .where(f"{hourly} > 0 AND {savings} > 0")
         .select("*", *long_division, *named(price=f"CAST({hourly} * {HOURS_PER_YEAR} AS {EXACT})"))
         .selectExpr(*_PAYER, "account_id", "priority", "price", "estimated_savings")
@@ -93,7 +92,10 @@ def _fold(candidates: DataFrame) -> DataFrame:
 
 
 def _settle_in_passes(candidates: DataFrame) -> DataFrame:
-    turns = cut_lineage(with_row_numbers(candidates, _PAYER, ["priority", "account_id"], "turn_no"))
+    numbered = with_row_numbers(candidates, [*_PAYER, "priority", "account_id"], "number")
+    first_numbers = numbered.groupBy(*_PAYER).agg(*named(first_number="min(number)"))
+    turn_no = named(turn_no="number - first_number + 1")
+    turns = cut_lineage(salted_join(numbered, first_numbers, _PAYER, ["number"]).select("*", *turn_no))
     undecided = turns.selectExpr(*_PAYER, "turn_no", "price", "budget")
     purchases = []
     while not undecided.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import total
-from pledgebook.functions.expressions import all_of, any_of, literal, named
+from pledgebook.functions.expressions import all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty, wall_clock
 from pledgebook.functions.times import day_of, midnight
 from pledgebook.skew import salted_join
@@ -64,21 +64,31 @@ def active_commitments(
     distinct statement gives a row. With `options_apart`, a plan and a reservation of equal ARN don't share terms.
     """
     keys = ["commitment_arn", "billing_period", "account_id", "payer_account_id"]
-    term_keys = [*keys, "purchase_option"] if options_apart else keys
-    committed = lines.where(all_of(rules.HAS_COMMITMENT, f"billing_period >= {midnight(since)}")).select(
-        "*", *named(commitment_arn=rules.COMMITMENT_ARN, purchase_option=rules.PURCHASE_OPTION)
-    )
-    fee_details = named(expires_at=rules.EXPIRES_AT, instance_type=rules.FEE_INSTANCE_TYPE, service=rules.SERVICE)
-    fees = (
-        committed.where(rules.IS_FEE)
-        .select(*keys, "purchase_option", *fee_details)
-        .where(f"expires_at >= {midnight(as_of)}")
+    fee_details = {
+        "end_time": rules.of_commitment("end_time"),
+        "instance_type": rules.FEE_INSTANCE_TYPE,
+        "service": rules.SERVICE,
+    }
+    variants = (
+        lines.where(all_of(rules.HAS_COMMITMENT, f"billing_period >= {midnight(since)}"))
+        .select(
+            "billing_period",
+            "account_id",
+            "payer_account_id",
+            *named(commitment_arn=rules.COMMITMENT_ARN, purchase_option=rules.COMMITMENT_OPTION, **_TERMS),
+            *named(**{name: f"IF({rules.IS_FEE}, {detail}, NULL)" for name, detail in fee_details.items()}),
+        )
         .distinct()
     )
-    terms = committed.select(*term_keys, *named(**_TERMS)).distinct()
+    # The provider sells only a few combinations of terms, so a set of them is small and saves a second scan.
+    same_commitment = over([*keys, "purchase_option"] if options_apart else keys)
+    stated_terms = f"collect_set(IF(payer_account_id IS NULL, NULL, struct({', '.join(_TERMS)}))) {same_commitment}"
     service = f"IF(purchase_option = '{rules.RESERVATION}', concat(service, ' '), '')"
     inventory = (
-        fees.join(terms, term_keys, "left")
+        variants.select(*keys, "purchase_option", *fee_details, *named(stated_terms=stated_terms))
+        .select("*", *named(expires_at=wall_clock("end_time")))
+        .where(f"expires_at >= {midnight(as_of)}")
+        .selectExpr("*", "inline_outer(stated_terms)")
         .select("*", *named(commitment_type=f"concat(purchase_option, ' ', {service}, offering)"))
         .selectExpr(*INVENTORY_COLUMNS)
         .distinct()

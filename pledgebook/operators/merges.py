@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.functions.amounts import decimal_sum
+from pledgebook.functions.amounts import decimal_sum, exact
 from pledgebook.functions.expressions import UP_TO_THIS_ROW, literal, named, over
-from pledgebook.functions.times import month_of
+from pledgebook.functions.times import midnight, month_of
 from pledgebook.operators.plan_coverage import COVERED, DAY_KEYS, daily_sums
-from pledgebook.operators.provider import daily_advice, last_per_key
-from pledgebook.sinks.tables import Load, StoredTable
-from pledgebook.sources.billing import as_lines, as_stored, billing_table
+from pledgebook.operators.provider import daily_advice
+from pledgebook.sinks.tables import StoredTable
+from pledgebook.skew import last_per_key
+from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 
 
 class CurrentLines:
@@ -24,7 +27,7 @@ class CurrentLines:
 
     def merge(self, delivered: DataFrame) -> None:
         """Insert new lines and replace restated ones. The order of the deliveries doesn't matter."""
-        versions = delivered.select("*", *named(first_delivered_at="delivered_at"))
+        versions = identified(delivered).select("*", *named(first_delivered_at="delivered_at"))
         touched = set()
         if self.table.exists():
             # A restatement can move a line, so the periods that hold its old version are rewritten as well.
@@ -40,36 +43,39 @@ class CurrentLines:
 
 
 class DailyCoverage:
-    """Plan coverage per day, account and service, stored by month, to which late lines can be added.
+    """Plan coverage per day, account and service, stored by month, that takes in late lines without a rebuild.
 
     Next to `covered_spend`, a row keeps the sum before it is raised to 0, so that adding to it gives what a full
-    rebuild would. It also keeps the load that changed it last, and its figures from before that load.
+    rebuild would. It also keeps its newest delivery, and its figures from before the refresh that brought it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, partition_by="usage_month")
 
-    def add(self, lines: DataFrame, load_name: str) -> None:
-        """Add a load of lines, unless a load of that name has been added before."""
-        figures = {"plan_paid": "plan_paid", "total_spend": "coalesce(total_spend, 0)", "covered_spend": COVERED}
-        added = daily_sums(lines).select(
+    def refresh(self, lines: DataFrame) -> None:
+        """Add the lines delivered after the table's newest. Deliveries are taken to land whole and in order."""
+        newest = self.table.read().selectExpr("string(max(delivered_at))").first()[0] if self.table.exists() else None
+        is_new = f"delivered_at > TIMESTAMP_NTZ {literal(newest)}" if newest else "true"
+        added = daily_sums(identified(lines).where(is_new), delivered_at="max(delivered_at)").select(
             *DAY_KEYS,
             *named(
                 usage_month=month_of("usage_date"),
-                **figures,
-                old_covered_spend="IF(false, plan_paid, NULL)",
-                old_total_spend="IF(false, plan_paid, NULL)",
-                changed_by=literal(load_name),
+                delivered_at="delivered_at",
+                plan_paid="plan_paid",
+                covered_spend=COVERED,
+                total_spend="coalesce(total_spend, 0)",
+                old_covered_spend=exact("NULL"),
+                old_total_spend=exact("NULL"),
             ),
         )
-        self.table.merge(added, lambda rows: self._add_up(rows, load_name), Load(load_name))
+        self.table.merge(added, lambda rows: self._add_up(rows, is_new))
 
-    def changes(self, load_name: str) -> DataFrame:
-        """The groups that a load was the last to change, with their figures before and after."""
+    def changes(self, since: date) -> DataFrame:
+        """The groups with a line delivered from `since` on, with their figures before and after their last change."""
         figures = ("old_covered_spend", "old_total_spend", "covered_spend", "total_spend")
         return (
             self.table.read()
-            .where(f"changed_by = {literal(load_name)}")
+            .where(f"delivered_at >= {midnight(since)}")
             .selectExpr(
                 *DAY_KEYS,
                 "IF(old_total_spend IS NULL, 'inserted', 'updated') AS change_type",
@@ -78,20 +84,18 @@ class DailyCoverage:
         )
 
     @staticmethod
-    def _add_up(rows: DataFrame, load_name: str) -> DataFrame:
-        is_added = f"changed_by = {literal(load_name)}"
-
+    def _add_up(rows: DataFrame, is_new: str) -> DataFrame:
         def before(figure: str) -> str:
-            return f"IF(bool_or({is_added}), max(IF({is_added}, NULL, {figure})), max(old_{figure}))"
+            return f"IF(bool_or({is_new}), max(IF({is_new}, NULL, {figure})), max(old_{figure}))"
 
         return rows.groupBy(*DAY_KEYS, "usage_month").agg(
             *named(
+                delivered_at="max(delivered_at)",
                 plan_paid=decimal_sum("plan_paid"),
-                total_spend=decimal_sum("total_spend"),
                 covered_spend=f"greatest({decimal_sum('plan_paid')}, 0)",
+                total_spend=decimal_sum("total_spend"),
                 old_covered_spend=before("covered_spend"),
                 old_total_spend=before("total_spend"),
-                changed_by=f"max_by(changed_by, {is_added})",
             )
         )
 

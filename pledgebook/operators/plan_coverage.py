@@ -42,7 +42,9 @@ _UNROUNDED_COVERAGE = {
 }
 
 
-def daily_sums(lines: DataFrame, since: date | None = None, more_keys: Sequence[str] = ()) -> DataFrame:
+def daily_sums(
+    lines: DataFrame, since: date | None = None, more_keys: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
     """Eligible spend per day of usage end, account and service, in a form that later lines can be added to.
 
     `total_spend` is null if no line has a cost. `plan_paid` is the part on plan-covered lines and may be negative.
@@ -52,7 +54,7 @@ def daily_sums(lines: DataFrame, since: date | None = None, more_keys: Sequence[
         lines.where(all_of(IS_PLAN_ELIGIBLE, "account_id IS NOT NULL", recent))
         .withColumnRenamed("end_day", "usage_date")
         .groupBy(*DAY_KEYS, *more_keys)
-        .agg(*named(plan_paid=total("list_cost", IS_PLAN_COVERED), total_spend=exact_sum("list_cost")))
+        .agg(*named(plan_paid=total("list_cost", IS_PLAN_COVERED), total_spend=exact_sum("list_cost"), **aggregates))
     )
 
 

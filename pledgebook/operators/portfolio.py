@@ -10,18 +10,21 @@ the account uses. That is bounded by the provider's catalogue, however many line
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgebook.dates import DateRange
 from pledgebook.functions.amounts import NEGLIGIBLE
-from pledgebook.operators.recommendations import instance_and_other_steps
+from pledgebook.operators.recommendations import INSTANCE_SERIES, instance_and_other_steps
 from pledgebook.sources.offers import Offer
 
 # The search aims for the first gap to a proven lower bound. It settles for the second if that takes very long.
@@ -29,6 +32,7 @@ TARGET_GAP = 0.001
 ACCEPTED_GAP = 0.01
 PATIENCE = 2000
 
+_PLANS_PER_BATCH = 1000
 _RESULT = pa.schema(
     {
         "account_id": pa.string(),
@@ -58,43 +62,50 @@ def cheapest_portfolios(
     schema = from_arrow_schema(_RESULT)
     if instance_offer is None or compute_offer is None:
         return lines.sparkSession.createDataFrame([], schema)
-    plan = partial(_plan_account, instance_price=instance_offer.price, compute_price=compute_offer.price)
+    plan = partial(_plan_accounts, instance_price=instance_offer.price, compute_price=compute_offer.price)
     return (
         instance_and_other_steps(lines, window)
-        .groupBy("account_id")
-        .applyInArrow(lambda steps: plan(steps), schema)
+        .repartition("account_id")
+        .sortWithinPartitions(*INSTANCE_SERIES, "from_hour")
+        .mapInArrow(plan, schema)
         .where(f"on_demand_cost > {NEGLIGIBLE}")
     )
 
 
-def _plan_account(steps: pa.Table, instance_price: float, compute_price: float) -> pa.Table:
-    step_series = list(zip(steps["instance_family"].to_pylist(), steps["region"].to_pylist()))
-    series = sorted({key for key in step_series if key[0] is not None})
-    row_of = {key: row for row, key in enumerate([*series, (None, None)])}
+def _plan_accounts(batches: Iterable[pa.RecordBatch], **prices: float) -> Iterator[pa.RecordBatch]:
+    """Plan one account at a time from sorted batches. Most accounts are tiny, so they share a transfer."""
+    slices = (piece for batch in batches for piece in _by_account(batch))
+    accounts = (pa.Table.from_batches(pieces) for _, pieces in groupby(slices, lambda piece: piece["account_id"][0]))
+    plans = (_plan_account(steps, **prices) for steps in accounts)
+    while rows := list(islice(plans, _PLANS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
-    # One column per stretch of hours in which no series changes, and a last row for the demand outside all series.
+
+def _by_account(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = pc.run_end_encode(batch["account_id"]).run_ends.to_pylist()
+    return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _plan_account(steps: pa.Table, instance_price: float, compute_price: float) -> dict:
+    # One row per series, and one column per stretch of hours in which no series changes.
     starts, ends = steps["from_hour"].to_numpy(), steps["to_hour"].to_numpy()
     edges = np.union1d(starts, ends)
-    demand = np.zeros((len(row_of), len(edges) - 1))
-    for key, first, end, value in zip(
-        step_series, edges.searchsorted(starts), edges.searchsorted(ends), steps["demand"].to_numpy()
-    ):
-        demand[row_of[key], first:end] = value
-
-    hours, total = np.diff(edges).astype(float), demand.sum(axis=0).clip(min=0)
-    mix = cheapest_mix(total, demand[:-1].clip(min=0), hours, instance_price, compute_price)
-    row = {
+    columns = edges.searchsorted(ends) - edges.searchsorted(starts)
+    demands = steps["demand"].to_numpy().repeat(columns).reshape(-1, len(edges) - 1)
+    hours, total = np.diff(edges).astype(float), demands.sum(axis=0).clip(min=0)
+
+    # The demand that no instance plan could serve has a null family, and so sorts first.
+    families, regions = steps["instance_family"], steps["region"]
+    keys = ((families[row].as_py(), regions[row].as_py()) for row in np.flatnonzero(starts == 0))
+    series = [key for key in keys if key[0] is not None]
+    mix = cheapest_mix(total, demands[len(demands) - len(series) :].clip(min=0), hours, instance_price, compute_price)
+    return {
         "account_id": steps["account_id"][0].as_py(),
         "on_demand_cost": hours @ total,
         "compute_commitment": compute_price * mix.compute_level,
-        "instance_plans": [
-            (family, region, instance_price * level)
-            for (family, region), level in zip(series, mix.instance_levels)
-            if level > 0
-        ],
+        "instance_plans": [(*key, instance_price * level) for key, level in zip(series, mix.instance_levels) if level],
         "total_cost": mix.cost,
     }
-    return pa.Table.from_pylist([row], _RESULT)
 
 
 def cheapest_mix(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,22 +11,12 @@ from pledgebook.functions.amounts import total
 from pledgebook.functions.expressions import all_of, literal, named
 from pledgebook.functions.text import non_empty
 from pledgebook.functions.times import day_of
+from pledgebook.skew import last_per_key
 
 RESPONSE_ORDER = "struct(response_id, pos)"
 PLAN_FIGURES = ("recommended_hourly_commitment", "estimated_savings", "estimated_savings_pct")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = RESPONSE_ORDER, **aggregates: str
-) -> DataFrame:
-    """The `columns` of each key's last row by `order`, nulls included, next to any further `aggregates`.
-
-    This is an aggregation and not a window, so the repeats of a hot key are dropped before the shuffle.
-    """
-    last = f"max_by(struct({', '.join(columns)}), {order})"
-    return rows.groupBy(*keys).agg(*named(_last=last, **aggregates)).selectExpr(*keys, "_last.*", *aggregates)
-
-
 def plan_advice(details: DataFrame, plan_type: str) -> DataFrame:
     """The recommendations of one plan type that name an account, with their `fetch_date` and `arrival` order."""
     return details.where(all_of(f"plan_type = {literal(plan_type)}", non_empty("account_id"))).select(
@@ -37,7 +26,7 @@ def plan_advice(details: DataFrame, plan_type: str) -> DataFrame:
 
 def daily_advice(advice: DataFrame) -> DataFrame:
     """The commitment last recommended to each account on each fetch day."""
-    return last_per_key(advice, ["account_id", "fetch_date"], ["recommended_hourly_commitment"])
+    return last_per_key(advice, ["account_id", "fetch_date"], ["recommended_hourly_commitment"], "arrival")
 
 
 def reservation_advice(details: DataFrame, all_groups: bool = False) -> DataFrame:
@@ -49,7 +38,7 @@ def reservation_advice(details: DataFrame, all_groups: bool = False) -> DataFram
 def commitment_on(buckets: DataFrame, day: date) -> DataFrame:
     """Each account's `total_commitment` for a day, from its last utilization response that starts on that day."""
     first_buckets = buckets.where(f"pos = 0 AND usage_date = {literal(day)}")
-    return last_per_key(first_buckets, ["account_id"], ["total_commitment"])
+    return last_per_key(first_buckets, ["account_id"], ["total_commitment"], "response_id")
 
 
 def hourly_commitment(day_totals: DataFrame, roster: DataFrame) -> DataFrame:
@@ -61,7 +50,7 @@ def hourly_commitment(day_totals: DataFrame, roster: DataFrame) -> DataFrame:
 def current_plans(plans: DataFrame) -> DataFrame:
     """The last entry of each listed plan that has an owner."""
     owned = plans.where(non_empty("account_id"))
-    return last_per_key(owned, ["account_id", "plan_arn"], ["state", "hourly_commitment"])
+    return last_per_key(owned, ["account_id", "plan_arn"], ["state", "hourly_commitment"], RESPONSE_ORDER)
 
 
 def commitment_by_owner(plans: DataFrame, roster: DataFrame) -> DataFrame:

@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 
 from pledgebook.dates import DateRange
 from pledgebook.functions.amounts import decimal_sum, exact_sum, rounded, whole_coverage_pct
-from pledgebook.functions.expressions import all_of, any_of, literal, named
-from pledgebook.functions.line_rules import RESERVABLE_SERVICES, SAYS_ON_DEMAND, SAYS_RESERVED
+from pledgebook.functions.expressions import all_of, literal, named
+from pledgebook.functions.line_rules import (
+    RESERVABLE_SERVICES,
+    SAYS_INSTANCE_HOURS,
+    SAYS_ON_DEMAND,
+    SAYS_RESERVED,
+    of_services,
+)
 from pledgebook.functions.times import midnight, month_of
 from pledgebook.operators.accounts import listed
 
@@ -28,17 +34,16 @@ _ROUNDED_COVERAGE = {
 
 def per_service(lines: DataFrame, services: Sequence[str] = RESERVABLE_SERVICES) -> DataFrame:
     """The lines whose product code contains a service's name, once per such `service`, from a single scan."""
-    names = [literal(service) for service in services]
     return (
-        lines.where(any_of(*(f"contains(product_code, {name})" for name in names)))
-        .select("*", *named(service=f"explode(array({', '.join(names)}))"))
+        lines.where(of_services(services))
+        .select("*", *named(service=f"explode(array({', '.join(map(literal, services))}))"))
         .where("contains(product_code, service)")
     )
 
 
 def instance_hours(lines: DataFrame, services: Sequence[str] = RESERVABLE_SERVICES) -> DataFrame:
     """The services' classified lines, with their hours under each class and their cost."""
-    return per_service(lines.where(any_of(SAYS_RESERVED, SAYS_ON_DEMAND)), services).select(
+    return per_service(lines.where(SAYS_INSTANCE_HOURS), services).select(
         "*",
         *named(
             reserved_hours=f"IF({SAYS_RESERVED}, usage_amount, 0)",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.expressions import literal, named, over
 from pledgebook.functions.times import midnight
-from pledgebook.operators.provider import PLAN_FIGURES, last_per_key
-from pledgebook.skew import salted_join
+from pledgebook.operators.provider import PLAN_FIGURES
+from pledgebook.skew import last_per_key, salted_join
 
 _NAME = "coalesce(account_name, '') AS account_name"
 

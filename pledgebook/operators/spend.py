@@ -149,11 +149,12 @@ def rate_percentiles(lines: DataFrame, window: DateRange) -> DataFrame:
     """Approximate percentiles of what an uncovered compute line costs per hour, per service and region."""
     fractions = ", ".join(str(percentile / 100) for percentile in _PERCENTILES)
     rate = f"list_cost / {hours_between('usage_start', 'usage_end')}"
+    rates = f"approx_percentile({rate}, array({fractions}), {_PERCENTILE_ACCURACY})"
     priced = all_of(rules.IS_UNCOVERED_COMPUTE, window.holds("start_day"), "list_cost > 0", "usage_end > usage_start")
     return (
         lines.where(priced)
         .groupBy("service_code", "region")
-        .agg(*named(row_count="count(*)", rates=f"approx_percentile({rate}, array({fractions}), {_PERCENTILE_ACCURACY})"))
+        .agg(*named(row_count="count(*)", rates=rates))
         .selectExpr("*", *(f"rates[{index}] AS p{percentile}" for index, percentile in enumerate(_PERCENTILES)))
         .drop("rates")
     )

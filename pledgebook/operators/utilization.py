@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import NEGLIGIBLE, decimal_sum, percent, total, with_doubles
-from pledgebook.functions.expressions import UP_TO_THIS_ROW, all_of, any_of, named, over
+from pledgebook.functions.expressions import UP_TO_THIS_ROW, all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty
 from pledgebook.functions.times import midnight, month_of, seconds_between
 from pledgebook.operators.accounts import listed
@@ -34,6 +35,12 @@ _HOUR_FIGURES = {
 }
 
 
+def billed_commitments(lines: DataFrame, day: date) -> DataFrame:
+    """Each account's exact `total_commitment` on a day, by its plan fees."""
+    fees = lines.where(all_of(rules.IS_PLAN_FEE, f"start_day = {literal(day)}"))
+    return fees.groupBy("account_id").agg(*named(total_commitment=total("commitment_amount")))
+
+
 def daily_plan_utilization(lines: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
     """Plan commitment and its use per roster account and day."""
     return _plan_utilization(lines, roster, window, usage_date="start_day")
@@ -185,3 +192,32 @@ def net_savings(lines: DataFrame) -> DataFrame:
         .select("*", *named(net_savings="covered_list_cost - commitment_cost"))
         .select("*", *named(savings_to_date=f"sum(net_savings) {to_date}"))
     )
+
+
+def effective_savings(lines: DataFrame) -> DataFrame:
+    """Per payer and billing period, what all commitments saved as a share of the usage that they could serve.
+
+    Coverage rises and utilization falls as a payer buys more. This one figure weighs the two against each other.
+    """
+    reservable = all_of(rules.IS_ON_DEMAND, rules.of_services(rules.RESERVABLE_SERVICES), rules.SAYS_ON_DEMAND)
+    committable = any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE, reservable)
+    billed = all_of(non_empty("payer_account_id"), "billing_period IS NOT NULL")
+    return with_doubles(
+        lines.where(all_of(billed, any_of(rules.IS_FEE, committable)))
+        .groupBy("payer_account_id", "billing_period")
+        .agg(
+            *named(
+                committable_list_cost=total("list_cost", f"NOT {rules.IS_FEE}"),
+                covered_list_cost=total("list_cost", rules.IS_COVERED),
+                commitment_cost=COMMITMENT_COST,
+            )
+        )
+        .select(
+            "*",
+            *named(
+                net_savings="covered_list_cost - commitment_cost",
+                coverage_pct=percent("covered_list_cost", "committable_list_cost"),
+                effective_savings_pct=percent("net_savings", "committable_list_cost"),
+            ),
+        )
+    )

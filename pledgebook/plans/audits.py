@@ -16,7 +16,7 @@ from pledgebook.session import cut_lineage, output_path
 from pledgebook.sinks.tables import StoredTable
 from pledgebook.sources import responses
 from pledgebook.sources.inputs import Inputs, Source
-from pledgebook.sources.offers import COMPUTE_PLAN
+from pledgebook.sources.offers import COMPUTE_PLAN, RESERVED
 
 
 def response_audit(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,21 @@ def recommendation_comparison(spark: SparkSession, source: Source, window: DateR
     """Whether the provider's compute plan advice matches what the billing lines support."""
     inputs = Inputs(spark, source)
     computed = recommendations.compute_plans(inputs.lines, inputs.offer(COMPUTE_PLAN), window)
-    return audits.compare_recommendations(saved_plan_advice(inputs, COMPUTE_PLAN, window.end), computed)
+    return audits.compare_plan_advice(saved_plan_advice(inputs, COMPUTE_PLAN, window.end), computed)
+
+
+def ri_recommendation_comparison(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+    """Whether the provider's cache and database advice matches what the billing lines support."""
+    inputs, kind = Inputs(spark, source), responses.RESERVATION_RECOMMENDATIONS
+    details = responses.reservation_recommendations(responses.without_retries(inputs.responses(kind, window.end), kind))
+    computed = recommendations.reservations(inputs.lines, inputs.offer(RESERVED), window)
+    return audits.compare_reservation_advice(details, computed)
+
+
+def restatement_impact(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+    """How far copied and restated billing rows shift each roster account's reported plan coverage."""
+    inputs = Inputs(spark, source)
+    return audits.restatement_impact(inputs.lines, inputs.roster, window)
 
 
 def ri_description_audit(spark: SparkSession, source: Source) -> DataFrame:

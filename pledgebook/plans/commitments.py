@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.dates import DateRange
-from pledgebook.operators import inventory, sharing, utilization
+from pledgebook.dates import DateRange, month_start
+from pledgebook.operators import inventory, provider, sharing, utilization
 from pledgebook.operators.sheets import in_inventory_order
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.sources.inputs import Inputs, Source
@@ -32,6 +32,13 @@ def expiring_commitments(spark: SparkSession, source: Source, window: DateRange
     return inventory.expiring_commitments(Inputs(spark, source).lines, window.end)
 
 
+def billed_hourly_commitment(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+    """What each roster account is committed to per hour, by its plan fees on the first of the month."""
+    inputs = Inputs(spark, source)
+    day_totals = utilization.billed_commitments(inputs.lines, month_start(window.end))
+    return provider.hourly_commitment(day_totals, inputs.roster)
+
+
 def sp_utilization_daily(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """The share of its plan commitment that each roster account used, day by day."""
     inputs = Inputs(spark, source)
@@ -60,6 +67,11 @@ def commitment_net_savings(spark: SparkSession, source: Source) -> DataFrame:
     return utilization.net_savings(Inputs(spark, source).lines)
 
 
+def effective_savings_rate(spark: SparkSession, source: Source) -> DataFrame:
+    """The discount that each payer really got per billing period, after waste and uncovered usage."""
+    return utilization.effective_savings(Inputs(spark, source).lines)
+
+
 def underused_plan_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Plans that stayed under 80% utilization for three days or longer."""
     return utilization.underused_streaks(Inputs(spark, source).lines)

@@ -75,29 +75,24 @@ def billing_delivery_upsert(
 
 
 def sp_coverage_late_refresh(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    since: date = LOAD_CUTOFFS[-1],
-    until: date | None = None,
+    spark: SparkSession, source: Source, output_dir: str | None = None, since: date = LOAD_CUTOFFS[-1]
 ) -> DataFrame:
-    """Add the rows delivered from `since` to before `until` to the stored daily coverage. Returns what changed.
+    """Add newly delivered rows to the stored daily coverage. Returns what deliveries from `since` have changed.
 
-    A first run builds the table from the earlier deliveries.
+    A first run builds the table from the deliveries before that day.
     """
     coverage = DailyCoverage(spark, output_path(spark, output_dir, "daily_coverage"))
     lines = Inputs(spark, source).lines
     if not coverage.table.exists():
-        coverage.add(_delivered(lines, None, since), f"delivered before {since}")
-    load_name = f"delivered from {since}"
-    coverage.add(_delivered(lines, since, until), load_name)
-    return coverage.changes(load_name)
+        coverage.refresh(_delivered(lines, None, since))
+    coverage.refresh(lines)
+    return coverage.changes(since)
 
 
 def _delivered(lines: DataFrame, since: date | None, until: date | None) -> DataFrame:
     return lines.where(
         all_of(
             f"delivery_day >= {literal(since)}" if since else "true",
-            f"delivery_day < {literal(until)}" if until else "true",
+            f"delivery_day < {literal(until)} OR delivery_day IS NULL" if until else "true",
         )
     )

@@ -12,7 +12,7 @@ from pledgebook.operators import provider, recommendations, sheets
 from pledgebook.operators.inventory import active_commitments
 from pledgebook.operators.plan_coverage import account_coverage
 from pledgebook.operators.reservation_coverage import region_coverage
-from pledgebook.operators.utilization import daily_plan_utilization
+from pledgebook.operators.utilization import billed_commitments
 from pledgebook.plans.advice import reported_commitments, saved_plan_advice, saved_reservation_advice
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import cut_lineage, new_work_folder, side_by_side
@@ -77,7 +77,7 @@ def publish_report_from_billing(
         ["account_id", "monthly_savings", "region", "instance_type", "engine"],
     )
     advice = _Advice(
-        day_totals=daily_plan_utilization(lines, inputs.roster, DateRange.starting(month_start(as_of), 1)),
+        day_totals=billed_commitments(lines, month_start(as_of)),
         compute_plans=sheets.computed_advice(compute_plans, as_of, ["account_id"]),
         # A sheet keeps a family's last advice, so the region that saves most has to arrive last.
         instance_plans=sheets.computed_advice(instance_plans, as_of, ["account_id", "estimated_savings", "region"]),

@@ -11,5 +11,5 @@ SELECT
     min(description) AS example
 FROM service_lines
 WHERE instance_type <> ''
-    AND (line_type = 'Usage' AND described_as <> 'on_demand' OR line_type = 'DiscountedUsage' AND described_as <> 'reserved')
+    AND described_as <> CASE line_type WHEN 'Usage' THEN 'on_demand' WHEN 'DiscountedUsage' THEN 'reserved' END
 GROUP BY ALL

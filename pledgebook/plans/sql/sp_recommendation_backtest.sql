@@ -27,7 +27,8 @@ SELECT
     account_id,
     decision_date,
     price * level AS recommended_hourly_commitment,
-    list_sum([least(demand, level) - price * level FOR demand IN list_resize(earlier, 1440, 0)]) / 2 AS expected_savings,
+    list_sum([least(demand, level) - price * level FOR demand IN list_resize(earlier, 1440, 0)]) / 2
+        AS expected_savings,
     list_sum([least(demand, level) - price * level FOR demand IN list_resize(later, 720, 0)]) AS realized_savings
 FROM sized
 WHERE level > 1e-6

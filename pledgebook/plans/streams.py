@@ -13,22 +13,33 @@ from pledgebook.dates import DateRange
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import output_path
 from pledgebook.sources.billing import EXPORT_SCHEMA, as_lines
-from pledgebook.sources.inputs import Inputs, Source
-from pledgebook.sources.responses import PLAN_RECOMMENDATIONS
-from pledgebook.streaming.arrivals import arriving_files
+from pledgebook.sources.inputs import BILLING_LINES, Inputs, Source
+from pledgebook.sources.responses import PLAN_RECOMMENDATIONS, ResponseKind
+from pledgebook.streaming.arrivals import arriving_files, stored_files
 from pledgebook.streaming.commitments import CommitmentRegister, LatestAdvice, PlanLossAlerts
 from pledgebook.streaming.coverage import PlanCoverageStream, ReservationCoverageStream
 from pledgebook.streaming.ingest import BillingIngest
-from pledgebook.streaming.job import StreamJob
+from pledgebook.streaming.job import HISTORY, StreamJob
 
 
 def _feed_lines(job: StreamJob, inputs: Inputs, arrivals_dir: str | None) -> None:
     if arrivals_dir:
         job.catch_up(as_lines(arriving_files(inputs.spark, arrivals_dir, EXPORT_SCHEMA)))
+    elif (export := stored_files(inputs.spark, inputs.path(BILLING_LINES), EXPORT_SCHEMA)) and not inputs.in_catalog:
+        job.catch_up(as_lines(export), HISTORY)
     else:
         job.replay(inputs.lines)
 
 
+def _feed_responses(job: StreamJob, inputs: Inputs, kind: ResponseKind, arrivals_dir: str | None) -> None:
+    if arrivals_dir:
+        job.catch_up(arriving_files(inputs.spark, arrivals_dir, kind.schema))
+    elif saved := stored_files(inputs.spark, inputs.path(kind.table), kind.schema):
+        job.catch_up(saved, HISTORY)
+    else:
+        job.replay(inputs.responses(kind))
+
+
 def stream_billing_ingest(
     spark: SparkSession, source: Source, output_dir: str | None = None, arrivals_dir: str | None = None
 ) -> DataFrame:
@@ -85,8 +96,5 @@ def stream_latest_recommendations(
 ) -> DataFrame:
     """Keep the provider's newest plan advice for each account and instance family."""
     job = LatestAdvice(spark, output_path(spark, output_dir, "latest_advice"))
-    if arrivals_dir:
-        job.catch_up(arriving_files(spark, arrivals_dir, PLAN_RECOMMENDATIONS.schema))
-    else:
-        job.replay(Inputs(spark, source).responses(PLAN_RECOMMENDATIONS))
+    _feed_responses(job, Inputs(spark, source), PLAN_RECOMMENDATIONS, arrivals_dir)
     return job.recommendations()

@@ -113,17 +113,11 @@ class StoredTable:
         `changes` has the table's columns and one row per key. `combine` gets them together with the stored rows
         of those partitions, and reduces them to one row per key again.
         """
-        if self.has_applied(load):
-            return
         if not self.exists():
-            self.replace_partitions(changes, load=load)
-            return
-        changes.persist()
-        try:
+            self.append(changes, load)
+        elif not self.has_applied(load):
             touched = self.partitions_of(changes)
             self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, load)
-        finally:
-            changes.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never completed, which a retention job may remove between runs."""

@@ -1,4 +1,4 @@
-"""Joins and running totals for keys that may hold a large share of all rows.
+"""Joins, picks and running totals for keys that may hold a large share of all rows.
 
 Most operators need none of this: they first reduce the lines to one row per key and day, which map-side
 aggregation does for a hot key as well as for any other, and the calendar bounds what is left. These helpers are
@@ -8,6 +8,7 @@ for what remains unbounded, such as the accounts that share one plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,21 @@ def salt(columns: Sequence[str], salts: int = GROUP_SALTS) -> str:
     return f"int(pmod(xxhash64({', '.join(columns)}), {salts}))"
 
 
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str, **aggregates: str
+) -> DataFrame:
+    """The `columns` of each key's last row by `order`, nulls included, next to any further `aggregates`.
+
+    This is an aggregation and not a window, so the repeats of a hot key are dropped before the shuffle.
+    """
+    return (
+        rows.select("*", *named(_row=f"struct({', '.join(columns)})"))
+        .groupBy(*keys)
+        .agg(*named(_last=f"max_by(_row, {order})", **aggregates))
+        .selectExpr(*keys, "_last.*", *aggregates)
+    )
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -69,8 +85,13 @@ def with_running_total(
     return blocked.join(offsets, block_keys).select(*rows.columns, *named(**{name: running}))
 
 
-def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 in ascending `order`, across as many tasks as the rows need."""
-    # Range bounds are sampled, so the partitions are pinned down before anything is derived from them.
-    ranged = cut_lineage(rows.repartitionByRange(*keys, *order).select("*", *named(_range="spark_partition_id()")))
-    return with_running_total(ranged, keys, order, "_range", "1L", name).drop("_range")
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ascending `order`. Each task numbers its own range; only their sizes are collected."""
+    # Range bounds are sampled, so the ranges are pinned down before anything is derived from them.
+    ranged = cut_lineage(
+        rows.orderBy(*order).select("*", *named(_range="spark_partition_id()", _id="monotonically_increasing_id()"))
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(*named(first_id="min(_id)", size="count(*)")).collect())
+    first_numbers = accumulate((part.size for part in ranges), initial=1)
+    shifts = ", ".join(f"{part['_range']}, {first - part.first_id}L" for part, first in zip(ranges, first_numbers))
+    return ranged.select(*rows.columns, *named(**{name: f"_id + CAST(map({shifts}) AS MAP<INT, BIGINT>)[_range]"}))

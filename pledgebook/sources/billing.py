@@ -83,9 +83,14 @@ def as_lines(export: DataFrame) -> DataFrame:
 
 
 def as_stored(lines: DataFrame) -> DataFrame:
-    """Lines as the billing table holds them: under the export's names, and close in time within each file."""
-    clustered = lines.sortWithinPartitions("billing_period", "start_day")
-    return clustered.toDF(*(EXPORT_NAMES.get(name, name) for name in lines.columns))
+    """Lines as the billing table holds them: under the export's names, followed by the day columns."""
+    return lines.toDF(*(EXPORT_NAMES.get(name, name) for name in lines.columns))
+
+
+def identified(lines: DataFrame) -> DataFrame:
+    """The same lines, failing on one without id or delivery time. Merging such rows would silently lose them."""
+    message = "Merging deliveries needs identity_line_item_id and delivered_at on every billing row"
+    return lines.where(f"assert_true(line_id IS NOT NULL AND delivered_at IS NOT NULL, '{message}') IS NULL")
 
 
 def billing_table(spark: SparkSession, path: str) -> StoredTable:

@@ -39,9 +39,13 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.locations.data_dir.rstrip('/')}/{table}.parquet"
 
+    @property
+    def in_catalog(self) -> bool:
+        return self.locations.catalog_table is not None
+
     @cached_property
     def lines(self) -> DataFrame:
-        if self.locations.catalog_table:
+        if self.in_catalog:
             return conform(self.spark.table(self.locations.catalog_table))
         return read_lines(self.spark, self.path(BILLING_LINES))
 

@@ -15,6 +15,7 @@ from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE
 from pledgebook.functions.text import number, text_between, wall_clock
 from pledgebook.functions.times import day_of
+from pledgebook.skew import last_per_key
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class ResponseKind:
     def schema(self) -> str:
         return f"response_id BIGINT, {self.request_schema}, fetched_at TIMESTAMP_NTZ, response_json STRING"
 
+    @property
+    def request_columns(self) -> list[str]:
+        return [column.split()[0] for column in self.request_schema.split(",")]
+
 
 _BUCKETS = "body.SavingsPlansUtilizationsByTime"
 _PLAN_DETAILS = "body.SavingsPlansPurchaseRecommendation.SavingsPlansPurchaseRecommendationDetails"
@@ -118,6 +123,12 @@ def with_body(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     return opened.select(*responses.columns, *named(body="IF(closed AND array_size(bodies) = 1, bodies[0], NULL)"))
 
 
+def without_retries(responses: DataFrame, kind: ResponseKind) -> DataFrame:
+    """Each request's last response that has items. Needed before items are added up, as a retry repeats them."""
+    answered = with_body(responses, kind).where(f"{kind.item_count} > 0")
+    return last_per_key(answered, kind.request_columns, ["response_id", "fetched_at", "response_json"], "response_id")
+
+
 def _items(responses: DataFrame, kind: ResponseKind, array: str) -> DataFrame:
     return with_body(responses, kind).selectExpr("*", f"posexplode({array}) AS (pos, item)")
 

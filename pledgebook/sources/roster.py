@@ -31,7 +31,7 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     place_in_files = "struct(_metadata.file_path, monotonically_increasing_id() AS line)"
     roster_lines = read_csv(spark, path, FILE_SCHEMA, header=False).select("*", *named(line_no=place_in_files))
     accounts = roster_of(roster_lines).withColumnRenamed("pos", "first_line")
-    return with_row_numbers(accounts, [], ["first_line"], "pos").select("account_id", "account_name", "pos")
+    return with_row_numbers(accounts, ["first_line"], "pos").select("account_id", "account_name", "pos")
 
 
 def write_roster_csv(roster_lines: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pledgebook.sinks.files import Folder
 from pledgebook.sinks.tables import StoredTable
 
 FILES_PER_BATCH = 1000
@@ -20,8 +21,14 @@ def arriving_files(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def stored_files(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame | None:
+    """A stream that reads a folder of Parquet files in place; None if `path` has too few for several batches."""
+    files = sum(name.endswith(".parquet") for name in Folder(spark, path).names())
+    return arriving_files(spark, path, schema, math.ceil(files / batches)) if files >= batches else None
+
+
 def replayed_rows(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers `rows` in several batches.
+    """A stream that delivers any `rows` in several batches, such as those of one file or of a catalog table.
 
     The rows are dealt into equal files under `folder`, once: a resumed replay reads the same files again.
     """

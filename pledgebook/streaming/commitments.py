@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import total, with_doubles
 from pledgebook.functions.expressions import all_of, any_of, named
-from pledgebook.functions.text import non_empty
+from pledgebook.functions.text import non_empty, wall_clock
 from pledgebook.functions.times import midnight, month_of
-from pledgebook.operators.provider import last_per_key
 from pledgebook.sinks.tables import Load
+from pledgebook.skew import last_per_key
 from pledgebook.sources.responses import plan_recommendations
 from pledgebook.streaming.job import StreamJob, add_to_totals, follow
 
@@ -21,6 +21,7 @@ from pledgebook.streaming.job import StreamJob, add_to_totals, follow
 class CommitmentRegister(StreamJob):
     """Keeps one row per plan and reservation, with the owner and expiry that its newest fee row gives."""
 
+    condition = all_of(rules.IS_FEE, rules.HAS_COMMITMENT, "usage_start IS NOT NULL")
     columns = (
         "line_id",
         "delivered_at",
@@ -28,7 +29,6 @@ class CommitmentRegister(StreamJob):
         "payer_account_id",
         "account_id",
         "line_type",
-        "usage_type",
         "plan_arn",
         "plan_end_time",
         "reservation_arn",
@@ -39,21 +39,19 @@ class CommitmentRegister(StreamJob):
         super().__init__(spark, folder)
         self.register = self._table("register")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(all_of(rules.IS_FEE, rules.HAS_COMMITMENT, "usage_start IS NOT NULL")).select(
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        fees = batch.select(
             "account_id",
             "payer_account_id",
             *named(
                 commitment_arn=rules.COMMITMENT_ARN,
-                purchase_option=rules.PURCHASE_OPTION,
-                expires_at=rules.EXPIRES_AT,
+                purchase_option=rules.COMMITMENT_OPTION,
+                end_time=rules.of_commitment("end_time"),
                 first_seen="usage_start",
                 newest_row="struct(usage_start, delivered_at, line_id)",
             ),
         )
-
-    def apply(self, batch: DataFrame, load: Load) -> None:
-        self.register.merge(self._newest(batch), self._newest, load)
+        self.register.merge(self._newest(fees), self._newest, load)
 
     def commitments(self, as_of: date) -> DataFrame:
         """The register, with each commitment's status on a date."""
@@ -65,13 +63,13 @@ class CommitmentRegister(StreamJob):
             "payer_account_id",
             "first_seen",
             "newest_row.usage_start AS last_seen",
-            "expires_at",
+            f"{wall_clock('end_time')} AS expires_at",
             f"coalesce({status}, 'unknown') AS status",
         )
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        current = ["purchase_option", "account_id", "payer_account_id", "expires_at", "newest_row"]
+        current = ["purchase_option", "account_id", "payer_account_id", "end_time", "newest_row"]
         return last_per_key(rows, ["commitment_arn"], current, "newest_row", first_seen="min(first_seen)")
 
 
@@ -81,6 +79,7 @@ class PlanLossAlerts(StreamJob):
     A day's fee often arrives before its usage. The alert that this raises is withdrawn when the usage comes.
     """
 
+    condition = all_of(rules.HAS_PLAN, any_of(rules.IS_PLAN_FEE, rules.IS_PLAN_COVERED), "start_day IS NOT NULL")
     columns = ("plan_arn", "line_type", "start_day", "commitment_amount", "list_cost")
 
     def __init__(self, spark: SparkSession, folder: str, min_loss: Decimal = Decimal("0.01")) -> None:
@@ -89,10 +88,6 @@ class PlanLossAlerts(StreamJob):
         self.plan_days = self._table("plan_days", "usage_month")
         self.alerts = self._table("open_alerts", "usage_month")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        of_plan = any_of(rules.IS_PLAN_FEE, rules.IS_PLAN_COVERED)
-        return stream.where(all_of(rules.HAS_PLAN, of_plan, "start_day IS NOT NULL"))
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         sums = batch.groupBy("plan_arn", *named(usage_date="start_day", usage_month=month_of("start_day"))).agg(
             *named(
@@ -118,11 +113,9 @@ class LatestAdvice(StreamJob):
         super().__init__(spark, folder)
         self.latest = self._table("latest")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return plan_recommendations(stream).where(non_empty("account_id"))
-
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.latest.merge(self._newest(batch), self._newest, load)
+        details = plan_recommendations(batch).where(non_empty("account_id"))
+        self.latest.merge(self._newest(details), self._newest, load)
 
     def recommendations(self) -> DataFrame:
         return self.latest.read().drop("response_id", "pos")

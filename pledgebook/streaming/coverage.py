@@ -8,20 +8,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.functions.amounts import decimal_sum, percent, total, with_doubles
-from pledgebook.functions.expressions import named
-from pledgebook.functions.line_rules import IS_LATE, IS_PLAN_ELIGIBLE
+from pledgebook.functions.expressions import all_of, named
+from pledgebook.functions.line_rules import (
+    IS_LATE,
+    IS_PLAN_ELIGIBLE,
+    RESERVABLE_SERVICES,
+    SAYS_INSTANCE_HOURS,
+    of_services,
+)
 from pledgebook.functions.times import month_of
 from pledgebook.operators.accounts import listed
 from pledgebook.operators.plan_coverage import DAY_KEYS, daily_sums, monthly_coverage
 from pledgebook.operators.reservation_coverage import instance_hours
+from pledgebook.session import side_by_side
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import salted_join
 from pledgebook.streaming.job import StreamJob, add_to_totals, follow
 
+_HOURS = ("reserved_hours", "on_demand_hours")
+
 
 class PlanCoverageStream(StreamJob):
     """Keeps each roster account's plan coverage per month, however late a row or reversal comes."""
 
+    condition = IS_PLAN_ELIGIBLE
     columns = ("account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost")
 
     def __init__(self, spark: SparkSession, folder: str, roster: DataFrame) -> None:
@@ -30,9 +40,6 @@ class PlanCoverageStream(StreamJob):
         self.days = self._table("daily_sums", "usage_month")
         self.months = self._table("monthly_coverage", "usage_month")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_PLAN_ELIGIBLE)
-
     def apply(self, batch: DataFrame, load: Load) -> None:
         sums = daily_sums(batch).select("*", *named(usage_month=month_of("usage_date")))
         add_to_totals(self.days, sums, [*DAY_KEYS, "usage_month"], load)
@@ -45,6 +52,7 @@ class PlanCoverageStream(StreamJob):
 class ReservationCoverageStream(StreamJob):
     """Keeps reserved and on-demand hours in windows that start every midnight. Late rows go to `late_rows`."""
 
+    condition = all_of(of_services(RESERVABLE_SERVICES), SAYS_INSTANCE_HOURS, "usage_end IS NOT NULL")
     columns = (
         "line_id",
         "delivered_at",
@@ -61,32 +69,33 @@ class ReservationCoverageStream(StreamJob):
         super().__init__(spark, folder)
         self.roster = roster
         self.window_days = window_days
-        self.windows = self._table("windows", "start_month")
+        self.days = self._table("daily_hours", "usage_month")
         self.late_rows = self._table("late_rows")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return instance_hours(stream.where("usage_end IS NOT NULL"))
-
     def apply(self, batch: DataFrame, load: Load) -> None:
-        late = batch.where(IS_LATE).selectExpr("service", *self.columns)
-        accounts = self.roster.select("account_id")
-        self.late_rows.append(salted_join(late, accounts, ["account_id"], ["line_id"], "left_semi"), load)
+        side_by_side(self.spark, lambda: self._count(batch, load), lambda: self._set_aside(batch, load))
 
-        # Rows are summed per day first, so only the days are repeated for each window that holds them.
-        hours, keys = ("reserved_hours", "on_demand_hours"), ["service", "account_id", "window_start", "start_month"]
-        sums = (
-            batch.where(f"{IS_LATE} IS NOT TRUE")
-            .groupBy("service", "account_id", "end_day")
-            .agg(*named(**{name: total(name) for name in hours}))
+    def coverage(self) -> DataFrame:
+        """Hours and coverage per service, roster account and window. Only whole days are repeated per window."""
+        share = percent("reserved_hours", "reserved_hours + on_demand_hours")
+        return with_doubles(
+            listed(self.days.read(), self.roster)
             .select("*", *named(age=f"explode(sequence(0, {self.window_days - 1}))"))
-            .select("*", *named(window_start="end_day - age", start_month=month_of("window_start")))
+            .groupBy("service", "account_id", *named(window_start="end_day - age"))
+            .agg(*named(**{name: decimal_sum(name) for name in _HOURS}))
+            .select("*", *named(coverage_pct=share))
+        )
+
+    def _count(self, batch: DataFrame, load: Load) -> None:
+        keys = ["service", "account_id", "end_day", "usage_month"]
+        sums = (
+            instance_hours(batch.where(f"{IS_LATE} IS NOT TRUE"))
+            .select("*", *named(usage_month=month_of("end_day")))
             .groupBy(*keys)
-            .agg(*named(**{name: decimal_sum(name) for name in hours}))
+            .agg(*named(**{name: total(name) for name in _HOURS}))
         )
-        add_to_totals(self.windows, sums, keys, load)
+        add_to_totals(self.days, sums, keys, load)
 
-    def coverage(self) -> DataFrame:
-        """Hours and coverage per service, roster account and window."""
-        windows = listed(self.windows.read().drop("start_month"), self.roster)
-        share = percent("reserved_hours", "reserved_hours + on_demand_hours")
-        return with_doubles(windows.select("*", *named(coverage_pct=share)))
+    def _set_aside(self, batch: DataFrame, load: Load) -> None:
+        late, accounts = batch.where(IS_LATE), self.roster.select("account_id")
+        self.late_rows.append(salted_join(late, accounts, ["account_id"], ["line_id"], "left_semi"), load)

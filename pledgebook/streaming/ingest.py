@@ -8,7 +8,8 @@ from pledgebook.functions.amounts import total
 from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import IS_LATE
 from pledgebook.sinks.tables import Load
-from pledgebook.sources.billing import as_lines, as_stored, billing_table
+from pledgebook.skew import last_per_key
+from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 from pledgebook.streaming.job import StreamJob
 
 _ROW_IDENTITY = ["line_id", "delivered_at"]
@@ -24,7 +25,8 @@ class BillingIngest(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self.table.has_applied(load):
             return
-        new_rows = batch.dropDuplicates(_ROW_IDENTITY)
+        values = [name for name in batch.columns if name not in _ROW_IDENTITY]
+        new_rows = last_per_key(identified(batch), _ROW_IDENTITY, values, "delivered_at")
         if self.table.exists():
             new_rows = new_rows.join(self._possible_copies(batch), _ROW_IDENTITY, "left_anti")
         self.table.append(as_stored(new_rows.selectExpr(*batch.columns)), load)

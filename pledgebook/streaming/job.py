@@ -13,47 +13,49 @@ from pledgebook.functions.expressions import named
 from pledgebook.sinks.tables import Load, StoredTable
 from pledgebook.streaming.arrivals import REPLAY_BATCHES, replayed_rows
 
+ARRIVALS, HISTORY = "arrivals", "history"
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live together in `folder`. Starting it there again resumes it."""
 
-    # The input columns that the job reads.
+    # The input rows and columns that the job reads. Spark can't see into `apply`, so naming them here is what
+    # lets the file scan skip the rest.
+    condition: str = "true"
     columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        """The rows that the job needs. Choosing them on the stream lets the file scan skip the rest."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, load: Load) -> None:
-        """Bring the tables up to date with one batch of selected rows. A repeated load must change nothing."""
+        """Bring the tables up to date with one batch. A repeated load must change nothing."""
 
-    def start(self, stream: DataFrame, every: str | None = None, source: str = "arrivals") -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, source: str = ARRIVALS) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or without one stop after those already there.
 
         Each stream that feeds the job needs a `source` name of its own, under which its progress is kept.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.select(stream.selectExpr(*self.columns))
+            self._needed(stream)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load(source, number)))
             .option("checkpointLocation", f"{self.folder}/checkpoints/{source}")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, source: str = ARRIVALS) -> None:
         """Process everything that has arrived, and return when it is stored."""
-        self.start(stream).awaitTermination()
+        self.start(stream, source=source).awaitTermination()
 
     def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> None:
         """Stream stored rows through the job. A job has one history: replaying again only finishes that one."""
-        stream = replayed_rows(history.selectExpr(*self.columns), f"{self.folder}/history", batches)
-        self.start(stream, source="history").awaitTermination()
+        self.catch_up(replayed_rows(self._needed(history), f"{self.folder}/{HISTORY}", batches), HISTORY)
+
+    def _needed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self.columns)
 
     def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
