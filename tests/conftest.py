@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,6 +45,26 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
 
 
+@pytest.fixture
+def data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the given billing lines and other tables to a new data folder, and returns its path."""
+    return lambda *lines, **tables: write_tables(tmp_path_factory.mktemp("data"), billing_lines=lines, **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

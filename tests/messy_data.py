@@ -53,7 +53,7 @@ _PRODUCTS = [
     ("AmazonElastiCacheForRDS", "NodeUsage"),
     ("AWSElementalMediaLive", "Channel"),
 ]
-_LINE_TYPES = ["Usage", "Usage", "SavingsPlanCoveredUsage", "DiscountedUsage", "SavingsPlanRecurringFee", "RIFee", "Tax"]
+_LINE_TYPES = ["Usage", "SavingsPlanCoveredUsage", "DiscountedUsage", "SavingsPlanRecurringFee", "RIFee", "Tax"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -91,7 +91,7 @@ def _random_line(random: Random) -> dict:
     anywhere = datetime(2023, 9, 1) + timedelta(seconds=random.randrange(156 * 86400))
     start = pick([anywhere, anywhere.replace(minute=0, second=0), rows.at(pick(_BOUNDARIES))])
     start -= timedelta(hours=pick([0, 0, hours]))
-    account, (product, usage_type), line_type = _account(random), pick(_PRODUCTS), pick(_LINE_TYPES)
+    account, (product, usage_type), line_type = _account(random), pick(_PRODUCTS), pick(["Usage", *_LINE_TYPES])
 
     def money() -> float:
         return pick([0, 0.5, 2.5, -4, round(random.uniform(-5, 60), 8), round(random.uniform(0, 9), 2)])
@@ -203,7 +203,8 @@ def _any_account(random: Random) -> str | None:
 
 def _utilization(random: Random) -> dict:
     totals = random.choices([*NUMBERS, "2.4", "2.4", "2.64"], k=random.randrange(3))
-    return rows.utilization(random.choice(ACCOUNTS), *totals, start_date=random.choice([date(2024, 1, 1), date(2023, 12, 31)]))
+    start_date = random.choice([date(2024, 1, 1), date(2023, 12, 31)])
+    return rows.utilization(random.choice(ACCOUNTS), *totals, start_date=start_date)
 
 
 def _plan_advice(random: Random) -> dict:

@@ -126,7 +126,11 @@ def response(body: dict | str | None, fetched_at: str | datetime = REPORT_MORNIN
 
 
 def plan_detail(
-    account_id: str | None, hourly: str | None, savings: str | None = "1", family: str | None = None, region: str = "north"
+    account_id: str | None,
+    hourly: str | None,
+    savings: str | None = "1",
+    family: str | None = None,
+    region: str = "north",
 ) -> dict:
     return {
         "AccountId": account_id,
