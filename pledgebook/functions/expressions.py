@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
 
 
 def literal(value: str | date) -> str:
-    """A text or a date as a SQL literal. Every text that comes from a caller goes through here."""
+    """A text, date or time as a SQL literal. Every text that comes from a caller goes through here."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     return f"'{value.translate(_ESCAPES)}'"

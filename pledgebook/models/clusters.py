@@ -18,6 +18,10 @@ WEEKDAYS = range(7)
 
 # How far a final centre may lie from the mean of its members.
 MAX_DRIFT = 0.005
+MAX_PASSES = 200
+
+# Spark divides two of these to 14 decimals.
+_SHARE_OPERAND = "DECIMAL(24, 10)"
 
 Centre = list[float]
 
@@ -25,8 +29,9 @@ Centre = list[float]
 def weekday_profiles(lines: DataFrame, span: DateRange) -> DataFrame:
     """Each account's `profile`: the shares of its spend by weekday, Monday first."""
     weekday = f"(day + {span.start.weekday()}) % 7"
-    # Rounding lets accounts of the same shape but another size have exactly the same profile.
-    shares = (f"round(double(sum(IF({weekday} = {n}, spend, 0))) / double(sum(spend)), 14)" for n in WEEKDAYS)
+    # A decimal quotient gives accounts of the same shape but another size exactly the same profile.
+    sums = [f"CAST(sum(IF({weekday} = {n}, spend, 0)) AS {_SHARE_OPERAND})" for n in WEEKDAYS]
+    shares = (f"double({weekday_sum} / CAST(sum(spend) AS {_SHARE_OPERAND}))" for weekday_sum in sums)
     return uncovered_daily_spend(lines, span).groupBy("account_id").agg(*named(profile=f"array({', '.join(shares)})"))
 
 
@@ -59,17 +64,17 @@ def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
 def settle_centres(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
     """Carry on from MLlib's fit, which may stop early or leave a cluster empty. One pass normally confirms it."""
     mean = f"array({', '.join(f'avg(profile[{n}])' for n in WEEKDAYS)})"
-    summary = named(
-        mean=mean, is_mixed="min(profile) <> max(profile)", reach="max(distance)", outlier="max_by(profile, distance)"
-    )
-    while True:
+    summary = named(mean=mean, lowest="min(profile)", highest="max(profile)", scatter="sum(distance)")
+    for _ in range(MAX_PASSES):
         centres = sorted(centres, key=lambda centre: (math.hypot(*centre), centre))
-        members = _assign(profiles, centres).groupBy("cluster_id").agg(*summary).collect()
-        mixed = [cluster for cluster in members if cluster.is_mixed]
-        is_short = len(members) < clusters and bool(mixed)
-        drift = max(math.dist(cluster.mean, centres[cluster.cluster_id]) for cluster in members)
-        if drift <= MAX_DRIFT and len(members) == len(centres) and not is_short:
+        found = _assign(profiles, centres).groupBy("cluster_id").agg(*summary).collect()
+        divisible = [cluster for cluster in found if cluster.lowest != cluster.highest]
+        if len(found) < clusters and divisible:
+            widest = max(divisible, key=lambda cluster: cluster.scatter)
+            centres = [widest.lowest, widest.highest, *(cluster.mean for cluster in found if cluster is not widest)]
+            continue
+        drift = max(math.dist(cluster.mean, centres[cluster.cluster_id]) for cluster in found)
+        if drift <= MAX_DRIFT and len(found) == len(centres):
             return centres
-        centres = [cluster.mean if cluster.is_mixed else cluster.outlier for cluster in members]
-        if is_short:
-            centres.append(max(mixed, key=lambda cluster: cluster.reach).outlier)
+        centres = [cluster.mean for cluster in found]
+    raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes")

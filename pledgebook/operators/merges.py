@@ -11,8 +11,9 @@ from pledgebook.functions.expressions import UP_TO_THIS_ROW, literal, named, ove
 from pledgebook.functions.times import midnight, month_of
 from pledgebook.operators.plan_coverage import COVERED, DAY_KEYS, daily_sums
 from pledgebook.operators.provider import daily_advice
+from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import StoredTable
-from pledgebook.skew import last_per_key
+from pledgebook.skew import broadcast_if_small, last_per_key
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 
 
@@ -28,18 +29,22 @@ class CurrentLines:
     def merge(self, delivered: DataFrame) -> None:
         """Insert new lines and replace restated ones. The order of the deliveries doesn't matter."""
         versions = identified(delivered).select("*", *named(first_delivered_at="delivered_at"))
-        touched = set()
-        if self.table.exists():
-            # A restatement can move a line, so the periods that hold its old version are rewritten as well.
-            restated = self.read().join(delivered.select("line_id").distinct(), "line_id", "left_semi")
-            periods = restated.select("billing_period").union(delivered.select("billing_period"))
-            touched = self.table.partitions_of(periods.toDF(self.table.partition_by))
-            versions = as_lines(self.table.read(touched)).unionByName(versions)
-        columns = [name for name in delivered.columns if name != "line_id"]
-        latest = last_per_key(
-            versions, ["line_id"], columns, "delivered_at", first_delivered_at="min(first_delivered_at)"
-        )
-        self.table.replace_partitions(as_stored(latest), touched)
+        if not self.table.exists():
+            self.table.append(as_stored(self._latest(versions)))
+            return
+        # A restatement can move a line to another period, so its id is looked for in all of them. Only the periods
+        # where one is found are rewritten, and their other rows go straight from the old files to the new.
+        known = self.read().select("line_id", "billing_period")
+        restated = cut_lineage(known.join(delivered.select("line_id").distinct(), "line_id", "left_semi"))
+        periods = self.table.partitions_of(as_stored(restated))
+        stored, ids = as_lines(self.table.read(periods)), broadcast_if_small(restated.select("line_id"))
+        merged = self._latest(stored.join(ids, "line_id", "left_semi").unionByName(versions))
+        self.table.append(as_stored(merged.unionByName(stored.join(ids, "line_id", "left_anti"))), instead_of=periods)
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in ("line_id", "first_delivered_at")]
+        return last_per_key(versions, ["line_id"], values, "delivered_at", first_delivered_at="min(first_delivered_at)")
 
 
 class DailyCoverage:
@@ -54,9 +59,12 @@ class DailyCoverage:
 
     def refresh(self, lines: DataFrame) -> None:
         """Add the lines delivered after the table's newest. Deliveries are taken to land whole and in order."""
-        newest = self.table.read().selectExpr("string(max(delivered_at))").first()[0] if self.table.exists() else None
-        is_new = f"delivered_at > TIMESTAMP_NTZ {literal(newest)}" if newest else "true"
-        added = daily_sums(identified(lines).where(is_new), delivered_at="max(delivered_at)").select(
+        newest = self.table.read().selectExpr("max(delivered_at)").first()[0] if self.table.exists() else None
+        is_new = "true"
+        if newest:
+            is_new = f"delivered_at > {literal(newest)}"
+            lines = lines.where(f"delivery_day >= {literal(newest.date())} AND {is_new}")
+        added = daily_sums(identified(lines), delivered_at="max(delivered_at)").select(
             *DAY_KEYS,
             *named(
                 usage_month=month_of("usage_date"),

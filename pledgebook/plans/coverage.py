@@ -43,7 +43,7 @@ def sp_coverage_backfill(
     dates = DateRange(since or month_start(window.end), window.end + timedelta(1))
     table = StoredTable(spark, output_path(spark, output_dir, "coverage_history"), "as_of")
     history = plan_coverage.coverage_history(inputs.lines, inputs.roster, dates, window.days)
-    table.replace_partitions(history, also=[str(dates.start + timedelta(n)) for n in range(dates.days)])
+    table.append(history, instead_of=[str(dates.start + timedelta(n)) for n in range(dates.days)])
     return table.read().where(dates.holds("as_of"))
 
 

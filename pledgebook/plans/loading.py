@@ -13,7 +13,7 @@ from pledgebook.operators import audits, spend
 from pledgebook.operators.merges import CurrentLines, DailyCoverage
 from pledgebook.plans.defaults import LOAD_CUTOFFS
 from pledgebook.session import new_work_folder, output_path, side_by_side
-from pledgebook.sinks.csv_files import read_csv, write_csv
+from pledgebook.sinks.csv_files import LINE_END, read_csv, write_csv
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, load_periods
 from pledgebook.sources.inputs import Inputs, Source
 from pledgebook.sources.roster import read_roster_csv, write_roster_csv
@@ -43,7 +43,7 @@ def read_roster(spark: SparkSession, source: Source, output_dir: str | None = No
     """Write the roster lines out as the headerless CSV that people edit, and load it: one row per account."""
     path = new_work_folder(spark, "roster", output_dir)
     write_roster_csv(Inputs(spark, source).roster_lines, path)
-    return read_roster_csv(spark, path)
+    return read_roster_csv(spark, path, LINE_END)
 
 
 def result_csv(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

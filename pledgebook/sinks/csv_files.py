@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+LINE_END = "\n"
+
 _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
@@ -24,14 +26,16 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write a new folder of part files, whose names follow the order of `rows`."""
-    rows.write.options(**_DIALECT, header=header, lineSep="\n").csv(path)
+    rows.write.options(**_DIALECT, header=header, lineSep=LINE_END).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, header: bool = True, line_end: str | None = LINE_END
+) -> DataFrame:
     """Read a file or a folder of part files with a fixed schema.
 
     Files with a header must match the schema. Files without one are taken to be hand-kept: missing fields are
-    null and further ones are ignored.
+    null and further ones are ignored. Without a `line_end`, a file's first line break says which kind it uses.
     """
     return (
         spark.read.schema(schema)
@@ -39,5 +43,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
         .option("mode", "FAILFAST" if header else "PERMISSIVE")
         # Spark reads every field equal to this word as null. By default that is '', which would swallow `""`.
         .option("nullValue", uuid.uuid4().hex)
-        .csv(path)
+        .csv(path, lineSep=line_end)
     )

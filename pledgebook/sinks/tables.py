@@ -28,6 +28,7 @@ from pledgebook.sinks.files import Editions, Folder
 Partition = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SOURCE_TABLE = "source table"
 
 
 class Load(NamedTuple):
@@ -42,7 +43,6 @@ class _Manifest:
     edition: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, Partition] = field(default_factory=dict)
-    changed: list[Partition] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
 
@@ -54,8 +54,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._editions = Editions(spark, f"{self.path}/_manifests")
-        edition = self._editions.latest()
-        self._manifest = _Manifest(**json.loads(self._editions.read(edition))) if edition else _Manifest()
+        self._manifest = self._manifest_of(self._editions.latest())
 
     def exists(self) -> bool:
         return self._manifest.edition > 0
@@ -63,10 +62,6 @@ class StoredTable:
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self._manifest.loads.get(load.source, -1) >= load.number
 
-    def last_changed(self) -> list[Partition]:
-        """The partitions that the latest write touched."""
-        return self._manifest.changed
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in."""
         if self.partition_by is None:
@@ -93,19 +88,19 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).selectExpr(*schema.names)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, instead_of: Collection[Partition] = ()) -> None:
+        """Add `rows`, and in the same step drop the stored rows of the partitions `instead_of`."""
         if not self.has_applied(load):
-            self._commit(rows, self._write(rows), (), load)
+            self._commit(rows, self._write(rows), instead_of, load)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, self._write(rows), set(self._manifest.folders.values()), None)
+        self.append(rows, instead_of=set(self._manifest.folders.values()))
 
-    def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = (), load: Load | None = None) -> None:
-        """Replace the partitions that `rows` fall in, and those in `also` even if they end up empty."""
-        if not self.has_applied(load):
-            written = self._write(rows)
-            self._commit(rows, written, {*written.values(), *also}, load)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in, and no others."""
+        written = self._write(rows)
+        self._commit(rows, written, set(written.values()), None)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Rewrite only the partitions that `changes` fall in.
@@ -117,7 +112,13 @@ class StoredTable:
             self.append(changes, load)
         elif not self.has_applied(load):
             touched = self.partitions_of(changes)
-            self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, load)
+            self.append(combine(self.read(touched).unionByName(changes)), load, instead_of=touched)
+
+    def follow(self, source: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep this table derived from an equally partitioned one, redoing only what has changed there since."""
+        followed = source._manifest_of(self._manifest.loads.get(_SOURCE_TABLE, 0))
+        changed = {partition for _, partition in followed.folders.items() ^ source._manifest.folders.items()}
+        self.append(derive(source.read(changed)), Load(_SOURCE_TABLE, source._manifest.edition), instead_of=changed)
 
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never completed, which a retention job may remove between runs."""
@@ -125,6 +126,9 @@ class StoredTable:
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
 
+    def _manifest_of(self, edition: int) -> _Manifest:
+        return _Manifest(**json.loads(self._editions.read(edition))) if edition else _Manifest()
+
     def _write(self, rows: DataFrame) -> dict[str, Partition]:
         folder = f"write=w{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/data/{folder}"
@@ -145,7 +149,6 @@ class StoredTable:
             edition=previous.edition + 1,
             schema=rows.schema.jsonValue(),
             folders=kept | written,
-            changed=list({*written.values(), *replaced}),
             loads=previous.loads | ({load.source: load.number} if load else {}),
         )
         self._editions.add(manifest.edition, json.dumps(asdict(manifest)))

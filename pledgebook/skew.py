@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, named, over
 from pledgebook.session import cut_lineage
@@ -19,6 +20,9 @@ from pledgebook.session import cut_lineage
 JOIN_SALTS = 8
 GROUP_SALTS = 1024
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def salt(columns: Sequence[str], salts: int = GROUP_SALTS) -> str:
     """A number below `salts` that depends only on the row's values, so a retried task gives the same."""
@@ -40,6 +44,16 @@ def last_per_key(
     )
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure stored `rows`, and mark them for broadcast if they are small. Otherwise a join shuffles as usual.
+
+    Adaptive execution would find out too, but only after it has started to shuffle the join's other side.
+    """
+    text_bytes = f"octet_length(concat_ws('', {', '.join(rows.columns)}))"
+    (size,) = rows.selectExpr(f"coalesce(sum({text_bytes} + {_ROW_OVERHEAD_BYTES}), 0)").first()
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -26,11 +26,11 @@ def roster_of(roster_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_roster_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The roster in a headerless CSV file, or in a folder of them taken in name order. `pos` counts from 1."""
     place_in_files = "struct(_metadata.file_path, monotonically_increasing_id() AS line)"
-    roster_lines = read_csv(spark, path, FILE_SCHEMA, header=False).select("*", *named(line_no=place_in_files))
-    accounts = roster_of(roster_lines).withColumnRenamed("pos", "first_line")
+    records = read_csv(spark, path, FILE_SCHEMA, header=False, line_end=line_end)
+    accounts = roster_of(records.select("*", *named(line_no=place_in_files))).withColumnRenamed("pos", "first_line")
     return with_row_numbers(accounts, ["first_line"], "pos").select("account_id", "account_name", "pos")
 
 

@@ -35,7 +35,6 @@ def replayed_rows(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -
     spark = rows.sparkSession
     staged = StoredTable(spark, folder)
     if not staged.exists():
-        tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-        staged.overwrite(rows.repartition(batches * math.ceil(tasks / batches)))
+        staged.overwrite(rows.repartition(max(len(rows.inputFiles()), batches * spark.sparkContext.defaultParallelism)))
     stored = staged.read()
     return arriving_files(spark, staged.folders()[0], stored.schema, math.ceil(len(stored.inputFiles()) / batches))

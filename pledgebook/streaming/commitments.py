@@ -15,7 +15,7 @@ from pledgebook.functions.times import midnight, month_of
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import last_per_key
 from pledgebook.sources.responses import plan_recommendations
-from pledgebook.streaming.job import StreamJob, add_to_totals, follow
+from pledgebook.streaming.job import StreamJob, add_to_totals
 
 
 class CommitmentRegister(StreamJob):
@@ -96,7 +96,7 @@ class PlanLossAlerts(StreamJob):
             )
         )
         add_to_totals(self.plan_days, sums, ["plan_arn", "usage_date", "usage_month"], load)
-        follow(self.plan_days, self.alerts, self._losses, load)
+        self.alerts.follow(self.plan_days, self._losses)
 
     def open_alerts(self) -> DataFrame:
         return self.alerts.read().drop("usage_month")

@@ -23,7 +23,7 @@ from pledgebook.operators.reservation_coverage import instance_hours
 from pledgebook.session import side_by_side
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import salted_join
-from pledgebook.streaming.job import StreamJob, add_to_totals, follow
+from pledgebook.streaming.job import StreamJob, add_to_totals
 
 _HOURS = ("reserved_hours", "on_demand_hours")
 
@@ -43,7 +43,7 @@ class PlanCoverageStream(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         sums = daily_sums(batch).select("*", *named(usage_month=month_of("usage_date")))
         add_to_totals(self.days, sums, [*DAY_KEYS, "usage_month"], load)
-        follow(self.days, self.months, lambda days: listed(monthly_coverage(days), self.roster), load)
+        self.months.follow(self.days, lambda days: listed(monthly_coverage(days), self.roster))
 
     def coverage(self) -> DataFrame:
         return self.months.read()

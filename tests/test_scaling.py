@@ -11,7 +11,14 @@ from pledgebook.cli import all_jobs
 from pledgebook.operators.recommendations import uncovered_compute_steps
 from pledgebook.plans import commitments, coverage, loading
 from pledgebook.plans.defaults import WINDOW
-from pledgebook.skew import JOIN_SALTS, salted_join, with_group_minimum, with_row_numbers, with_running_total
+from pledgebook.skew import (
+    JOIN_SALTS,
+    broadcast_if_small,
+    salted_join,
+    with_group_minimum,
+    with_row_numbers,
+    with_running_total,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import line, roster
 
@@ -98,6 +105,12 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, skewe
     assert len(tasks) >= JOIN_SALTS / 2
 
 
+def test_rows_are_broadcast_only_up_to_a_measured_size(skewed, plan_of):
+    for max_bytes, is_broadcast in [(1_000_000, True), (10_000, False)]:
+        plan = plan_of(skewed.join(broadcast_if_small(skewed.select("id"), max_bytes), "id", "left_anti"))
+        assert ("Broadcast" in plan) == is_broadcast
+
+
 def test_split_windows_equal_plain_ones(skewed):
     numbered = with_row_numbers(with_group_minimum(skewed, "key", "id", "least"), ["key", "id"], "number")
     actual = rows_of(with_running_total(numbered, ["key"], ["id"], "id DIV 30", "id", "total"))

@@ -10,14 +10,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pledgebook import Inputs, Locations
-from pledgebook.plans import advice, audits, coverage
+from pledgebook.plans import advice, audits, coverage, loading
 from pledgebook.session import new_work_folder
 from pledgebook.sinks.csv_files import read_csv, write_csv
 from pledgebook.sinks.tables import StoredTable
 from pledgebook.sources.billing import EXPORT_COLUMNS, read_lines
 from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, write_roster_csv
 from tests.compare import rows_of
-from tests.rows import arrow_table, covered, line, plan_advice, plan_detail, rates, response, roster
+from tests.rows import arrow_table, covered, line, plan_advice, plan_detail, rates, response
 
 REQUIRED = [column.name for column in EXPORT_COLUMNS if column.required]
 
@@ -74,6 +74,12 @@ def test_roster_order_holds_across_part_files(spark, configure, tmp_path):
     assert sorted(rows_of(read_roster_csv(spark, f"{tmp_path}/roster"))) == sorted(expected)
 
 
+def test_line_breaks_in_the_first_roster_name_survive(spark, data):
+    lines = [{"account_id": "A", "account_name": "one\r\ntwo\rthree"}, {"account_id": " ", "account_name": None}]
+    loaded = loading.read_roster(spark, data(account_roster=lines))
+    assert rows_of(loaded) == [("A", "one\r\ntwo\rthree", 1), (" ", "", 2)]
+
+
 AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🚀﻿', max_size=6)
 
 
@@ -113,5 +119,5 @@ def test_only_one_complete_json_object_counts(spark, data, tmp_path):
 
 
 def test_the_last_of_repeated_rates_counts(spark, data):
-    source = data(discount_rates=[*rates(COMPUTE_SP="0.2"), *rates(COMPUTE_SP="0.3")], account_roster=roster())
+    source = data(discount_rates=[*rates(COMPUTE_SP="0.2"), *rates(COMPUTE_SP="0.3")])
     assert [offer.discount for offer in Inputs(spark, source).offers] == [Decimal("0.3")]

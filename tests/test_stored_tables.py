@@ -51,7 +51,7 @@ def test_replaced_files_are_listed_but_never_removed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "month")
     table.append(numbers(spark, 1, month="date(NULL)"))
     earlier = table.read()
-    table.replace_partitions(numbers(spark, 2), also=[None])
+    table.append(numbers(spark, 2), instead_of=[None])
 
     assert stored_values(spark, tmp_path) == [2] and rows_of(earlier) == [(1, None)]
     (unused,) = table.unused_folders()
@@ -99,11 +99,12 @@ def test_rows_that_cannot_be_told_apart_fail_a_merge(spark, data, job, column):
         job(spark, data(line(**{column: None})))
 
 
-def test_a_merge_leaves_the_files_of_other_periods_alone(spark, data, tmp_path):
+def test_a_merge_rewrites_only_the_periods_with_a_restated_line(spark, data, tmp_path):
     current = CurrentLines(spark, str(tmp_path))
     current.merge(Inputs(spark, data(line("2023-10-05", line_id="x"), line("2023-11-05", line_id="y"))).lines)
     before = set(current.table.folders())
-    current.merge(Inputs(spark, data(line("2023-11-06", line_id="z"))).lines)
+    restated = line("2023-11-05", line_id="y", delivered_at="2024-02-02")
+    current.merge(Inputs(spark, data(line("2023-10-06", line_id="z"), restated)).lines)
     (kept,) = before & set(current.table.folders())
     assert "2023-10-01" in Path(kept).name
 
