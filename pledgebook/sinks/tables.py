@@ -93,9 +93,9 @@ class StoredTable:
         if not self.has_applied(load):
             self._commit(rows, self._write(rows), instead_of, load)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, **writer_options: object) -> None:
         """Make `rows` the whole table."""
-        self.append(rows, instead_of=set(self._manifest.folders.values()))
+        self._commit(rows, self._write(rows, **writer_options), set(self._manifest.folders.values()), None)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
@@ -129,10 +129,10 @@ class StoredTable:
     def _manifest_of(self, edition: int) -> _Manifest:
         return _Manifest(**json.loads(self._editions.read(edition))) if edition else _Manifest()
 
-    def _write(self, rows: DataFrame) -> dict[str, Partition]:
+    def _write(self, rows: DataFrame, **writer_options: object) -> dict[str, Partition]:
         folder = f"write=w{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/data/{folder}"
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        rows.write.options(**writer_options).parquet(path, partitionBy=self.partition_by)
         if self.partition_by is None:
             return {folder: None}
         values = {name: name.partition("=")[2] for name in Folder(self.spark, path).names() if "=" in name}

@@ -30,11 +30,12 @@ def stored_files(spark: SparkSession, path: str, schema: str, batches: int = REP
 def replayed_rows(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stream that delivers any `rows` in several batches, such as those of one file or of a catalog table.
 
-    The rows are dealt into equal files under `folder`, once: a resumed replay reads the same files again.
+    The rows are cut into enough files under `folder`, once: a resumed replay reads the same files again.
     """
     spark = rows.sparkSession
     staged = StoredTable(spark, folder)
     if not staged.exists():
-        staged.overwrite(rows.repartition(max(len(rows.inputFiles()), batches * spark.sparkContext.defaultParallelism)))
+        files = batches * spark.sparkContext.defaultParallelism
+        staged.overwrite(rows, maxRecordsPerFile=math.ceil(rows.count() / files))
     stored = staged.read()
     return arriving_files(spark, staged.folders()[0], stored.schema, math.ceil(len(stored.inputFiles()) / batches))
