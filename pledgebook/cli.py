@@ -26,6 +26,7 @@ _OPTION_KINDS = {
     "str": {"type": str},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[date]": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "*"},
+    "Sequence[str]": {"nargs": "+"},
 }
 
 
@@ -53,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="the folder with one <table>.parquet per input")
         command.add_argument("--catalog-table", help="read the billing lines from this catalog table instead")
         command.add_argument("--roster-csv", help="read the roster from this headerless CSV file instead")
+        command.add_argument("--responses-dir", help="read the responses from JSON files in this folder instead")
         result = command.add_mutually_exclusive_group()
         result.add_argument("--to-parquet", metavar="FOLDER", help="write the result to this new folder")
         result.add_argument("--to-csv", metavar="FOLDER", help="write the result to this new folder, with a header")
@@ -88,7 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     arguments = {parameter.name: _argument(options, parameter.name) for parameter in _own_parameters(options.job)}
     spark = build_session(f"pledgebook {options.job.__name__}")
-    result = options.job(spark, Locations(options.data_dir, options.catalog_table, options.roster_csv), **arguments)
+    source = Locations(options.data_dir, options.catalog_table, options.roster_csv, options.responses_dir)
+    result = options.job(spark, source, **arguments)
     if options.to_parquet:
         result.write.parquet(options.to_parquet)
     elif options.to_csv:

@@ -169,7 +169,7 @@ def coverage_after_expiry(
     )
     expires = f"expiry_day < date_add({literal(window.end)}, horizon_days)"
     projected = (
-        salted_join(listed(usage, roster), expiries, ["plan_arn"], ["account_id"], "left")
+        salted_join(usage, expiries, ["plan_arn"], ["account_id"], "left")
         .select("*", *named(horizon_days=f"explode(array({', '.join(f'{days:d}' for days in horizons)}))"))
         .groupBy("account_id", "horizon_days")
         .agg(
@@ -182,4 +182,4 @@ def coverage_after_expiry(
         .where("eligible_spend > 0")
         .select("*", *named(projected_coverage_pct=percent("covered_spend - expiring_spend", "eligible_spend")))
     )
-    return with_doubles(projected)
+    return with_doubles(listed(projected, roster))

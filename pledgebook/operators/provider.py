@@ -29,10 +29,10 @@ def daily_advice(advice: DataFrame) -> DataFrame:
     return last_per_key(advice, ["account_id", "fetch_date"], ["recommended_hourly_commitment"], "arrival")
 
 
-def reservation_advice(details: DataFrame, all_groups: bool = False) -> DataFrame:
-    """The recommendations in each response's first group, or in all groups, with their `arrival` order."""
+def reservation_advice(details: DataFrame, service: str, all_groups: bool = False) -> DataFrame:
+    """A service's recommendations in each response's first group, or in all groups, with their `arrival` order."""
     chosen = details if all_groups else details.where("group_pos = 0")
-    return chosen.select("*", *named(arrival="struct(response_id, group_pos, pos)"))
+    return chosen.select("*", *named(service=literal(service), arrival="struct(response_id, group_pos, pos)"))
 
 
 def commitment_on(buckets: DataFrame, day: date) -> DataFrame:
@@ -41,10 +41,10 @@ def commitment_on(buckets: DataFrame, day: date) -> DataFrame:
     return last_per_key(first_buckets, ["account_id"], ["total_commitment"], "response_id")
 
 
-def hourly_commitment(day_totals: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each roster account's commitment per hour: one day's `total_commitment` over 24, in cents, halves to even."""
+def with_hourly_commitment(roster: DataFrame, day_totals: DataFrame) -> DataFrame:
+    """The roster with each account's commitment per hour: a day's total over 24, in cents, halves to even."""
     hourly = f"double(bround(try_cast(total_commitment AS DECIMAL(33, 18)) / {HOURS_PER_DAY}, 2))"
-    return roster.join(day_totals, "account_id", "left").select("account_id", *named(hourly_commitment=hourly))
+    return roster.join(day_totals, "account_id", "left").select(*roster.columns, *named(hourly_commitment=hourly))
 
 
 def current_plans(plans: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.expressions import literal, named, over
+from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE
 from pledgebook.functions.times import midnight
-from pledgebook.operators.provider import PLAN_FIGURES
+from pledgebook.operators.provider import PLAN_FIGURES, with_hourly_commitment
 from pledgebook.skew import last_per_key, salted_join
 
 _NAME = "coalesce(account_name, '') AS account_name"
@@ -25,11 +26,11 @@ def computed_advice(recommendations: DataFrame, as_of: date, order: Sequence[str
     return recommendations.select("*", *named(generated_at=midnight(as_of), arrival=f"struct({', '.join(order)})"))
 
 
-def compute_plan_sheet(roster: DataFrame, hourly: DataFrame, coverage: DataFrame, advice: DataFrame) -> DataFrame:
+def compute_plan_sheet(roster: DataFrame, day_totals: DataFrame, coverage: DataFrame, advice: DataFrame) -> DataFrame:
     """Commitment, coverage and the last advice per account: in roster order, then unlisted ones as first seen."""
     latest = last_per_key(advice, ["account_id"], PLAN_FIGURES, "arrival", first_seen="min(arrival)")
     return (
-        roster.join(hourly, "account_id", "left")
+        with_hourly_commitment(roster, day_totals)
         .join(coverage, "account_id", "left")
         .join(latest, "account_id", "full")
         .orderBy(F.asc_nulls_last("pos"), "first_seen")
@@ -53,12 +54,14 @@ def instance_plan_sheet(roster: DataFrame, advice: DataFrame, all_regions: bool
 
 def cache_reservation_sheet(roster: DataFrame, advice: DataFrame) -> DataFrame:
     """All cache advice for roster accounts, in arrival order."""
-    return _reservation_sheet(roster, advice, "instance_type AS node_type", "engine AS cache_engine")
+    caches = advice.where(f"service = '{CACHE_SERVICE}'")
+    return _reservation_sheet(roster, caches, "instance_type AS node_type", "engine AS cache_engine")
 
 
 def database_reservation_sheet(roster: DataFrame, advice: DataFrame) -> DataFrame:
     """All database advice for roster accounts, in arrival order."""
-    return _reservation_sheet(roster, advice, "engine AS database_engine", "instance_type")
+    databases = advice.where(f"service = '{DATABASE_SERVICE}'")
+    return _reservation_sheet(roster, databases, "engine AS database_engine", "instance_type")
 
 
 def _reservation_sheet(roster: DataFrame, advice: DataFrame, before_quantity: str, after_quantity: str) -> DataFrame:

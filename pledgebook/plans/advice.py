@@ -31,7 +31,7 @@ def saved_plan_advice(inputs: Inputs, plan_type: str, fetch_date: date | None =
 
 def saved_reservation_advice(inputs: Inputs, service: str, fetch_date: date, all_groups: bool = False) -> DataFrame:
     details = responses.reservation_recommendations(inputs.responses(RESERVATION_RECOMMENDATIONS, fetch_date), service)
-    return provider.reservation_advice(details, all_groups)
+    return provider.reservation_advice(details, service, all_groups)
 
 
 def reported_commitments(inputs: Inputs, fetch_date: date) -> DataFrame:
@@ -64,7 +64,8 @@ def read_plans(spark: SparkSession, source: Source) -> DataFrame:
 def hourly_commitment(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """What each roster account is committed to per hour, by the provider's figure for the first of the month."""
     inputs = Inputs(spark, source)
-    return provider.hourly_commitment(reported_commitments(inputs, window.end), inputs.roster)
+    accounts = provider.with_hourly_commitment(inputs.roster, reported_commitments(inputs, window.end))
+    return accounts.select("account_id", "hourly_commitment")
 
 
 def plan_commitment_by_account(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.dates import DateRange, month_start
+from pledgebook.functions.line_rules import of_services
 from pledgebook.operators import inventory, provider, sharing, utilization
 from pledgebook.operators.sheets import in_inventory_order
 from pledgebook.plans.defaults import WINDOW
@@ -19,11 +21,20 @@ def classify_line_items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def commitment_inventory(
-    spark: SparkSession, source: Source, window: DateRange = WINDOW, since: date = inventory.FIRST_BILLING_PERIOD
+    spark: SparkSession,
+    source: Source,
+    window: DateRange = WINDOW,
+    since: date = inventory.FIRST_BILLING_PERIOD,
+    purchase_option: str | None = None,
 ) -> DataFrame:
-    """The plans and reservations that roster accounts hold on the report date, per billing period."""
+    """The plans and reservations that roster accounts hold on the report date, per billing period.
+
+    A `purchase_option` of SavingsPlan or Reserved lists only the one kind.
+    """
     inputs = Inputs(spark, source)
     active = inventory.active_commitments(inputs.lines, inputs.roster, window.end, since)
+    if purchase_option:
+        active = active.where(active.purchase_option == purchase_option)
     return in_inventory_order(active.selectExpr(*inventory.INVENTORY_COLUMNS))
 
 
@@ -36,7 +47,7 @@ def billed_hourly_commitment(spark: SparkSession, source: Source, window: DateRa
     """What each roster account is committed to per hour, by its plan fees on the first of the month."""
     inputs = Inputs(spark, source)
     day_totals = utilization.billed_commitments(inputs.lines, month_start(window.end))
-    return provider.hourly_commitment(day_totals, inputs.roster)
+    return provider.with_hourly_commitment(inputs.roster, day_totals).select("account_id", "hourly_commitment")
 
 
 def sp_utilization_daily(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
@@ -51,15 +62,23 @@ def sp_utilization_monthly(spark: SparkSession, source: Source, window: DateRang
     return utilization.monthly_plan_utilization(inputs.lines, inputs.roster, window)
 
 
-def ri_utilization_monthly(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
-    """Reserved hours bought and used per owner, product and month."""
+def ri_utilization_monthly(
+    spark: SparkSession, source: Source, window: DateRange = WINDOW, services: Sequence[str] | None = None
+) -> DataFrame:
+    """Reserved hours bought and used per owner, product and month, for all products or some `services`."""
     inputs = Inputs(spark, source)
-    return utilization.monthly_reservation_utilization(inputs.lines, inputs.roster, window)
+    return utilization.monthly_reservation_utilization(_only(inputs.lines, services), inputs.roster, window)
+
+
+def ri_utilization_by_subscription(
+    spark: SparkSession, source: Source, window: DateRange = WINDOW, services: Sequence[str] | None = None
+) -> DataFrame:
+    """Reserved hours bought and used per reservation, for all products or some `services`."""
+    return utilization.reservation_utilization(_only(Inputs(spark, source).lines, services), window)
 
 
-def ri_utilization_by_subscription(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
-    """Reserved hours bought and used per reservation."""
-    return utilization.reservation_utilization(Inputs(spark, source).lines, window)
+def _only(lines: DataFrame, services: Sequence[str] | None) -> DataFrame:
+    return lines.where(of_services(services)) if services else lines
 
 
 def commitment_net_savings(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.dates import DateRange, month_start
+from pledgebook.functions.line_rules import RESERVABLE_SERVICES
 from pledgebook.operators import plan_coverage, reservation_coverage
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import output_path
@@ -53,20 +55,26 @@ def coverage_after_expiry(spark: SparkSession, source: Source, window: DateRange
     return plan_coverage.coverage_after_expiry(inputs.lines, inputs.roster, window)
 
 
-def ri_coverage(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+def ri_coverage(
+    spark: SparkSession, source: Source, window: DateRange = WINDOW, services: Sequence[str] = RESERVABLE_SERVICES
+) -> DataFrame:
     """How many cache and database hours of each roster account and region were reserved, and how many not."""
     inputs = Inputs(spark, source)
-    coverage = reservation_coverage.region_coverage(inputs.lines, inputs.roster, window)
+    coverage = reservation_coverage.region_coverage(inputs.lines, inputs.roster, window, services)
     return coverage.orderBy("service", F.asc_nulls_last("on_demand_hours"), "account_id", "region")
 
 
-def ri_coverage_detail(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+def ri_coverage_detail(
+    spark: SparkSession, source: Source, window: DateRange = WINDOW, services: Sequence[str] = RESERVABLE_SERVICES
+) -> DataFrame:
     """Reservation coverage down to the day, instance type, engine and deployment."""
     inputs = Inputs(spark, source)
-    return reservation_coverage.coverage_detail(inputs.lines, inputs.roster, window)
+    return reservation_coverage.coverage_detail(inputs.lines, inputs.roster, window, services)
 
 
-def ri_coverage_by_instance_type(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+def ri_coverage_by_instance_type(
+    spark: SparkSession, source: Source, window: DateRange = WINDOW, services: Sequence[str] = RESERVABLE_SERVICES
+) -> DataFrame:
     """Reservation coverage of the whole roster per instance type and region."""
     inputs = Inputs(spark, source)
-    return reservation_coverage.instance_type_coverage(inputs.lines, inputs.roster, window)
+    return reservation_coverage.instance_type_coverage(inputs.lines, inputs.roster, window, services)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.dates import DateRange, month_start
-from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE, PLAN, RESERVATION
-from pledgebook.operators import provider, recommendations, sheets
+from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE, PLAN, RESERVABLE_SERVICES, RESERVATION
+from pledgebook.operators import recommendations, sheets
 from pledgebook.operators.inventory import active_commitments
 from pledgebook.operators.plan_coverage import account_coverage
 from pledgebook.operators.reservation_coverage import region_coverage
@@ -21,15 +22,13 @@ from pledgebook.sources.inputs import Inputs, Source
 from pledgebook.sources.offers import COMPUTE_PLAN, INSTANCE_PLAN, RESERVED, STANDARD_TERMS, Terms
 
 
-@dataclass(frozen=True)
-class _Advice:
-    """What the first four sheets need besides the billing lines and the roster."""
+class _Advice(NamedTuple):
+    """What the first four sheets need besides coverage and the roster. It is the provider's or computed."""
 
     day_totals: DataFrame
     compute_plans: DataFrame
     instance_plans: DataFrame
-    caches: DataFrame
-    databases: DataFrame
+    reservations: DataFrame
 
 
 def publish_commitment_report(
@@ -40,13 +39,13 @@ def publish_commitment_report(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the eight sheets under one dated name, with the provider's saved advice. Returns the manifest."""
-    inputs = Inputs(spark, source)
+    inputs, as_of = Inputs(spark, source), window.end
+    caches, databases = (saved_reservation_advice(inputs, service, as_of) for service in RESERVABLE_SERVICES)
     advice = _Advice(
-        day_totals=reported_commitments(inputs, window.end),
-        compute_plans=saved_plan_advice(inputs, COMPUTE_PLAN, window.end),
-        instance_plans=saved_plan_advice(inputs, INSTANCE_PLAN, window.end),
-        caches=saved_reservation_advice(inputs, CACHE_SERVICE, window.end),
-        databases=saved_reservation_advice(inputs, DATABASE_SERVICE, window.end),
+        day_totals=reported_commitments(inputs, as_of),
+        compute_plans=saved_plan_advice(inputs, COMPUTE_PLAN, as_of),
+        instance_plans=saved_plan_advice(inputs, INSTANCE_PLAN, as_of),
+        reservations=caches.unionByName(databases),
     )
     return _publish(inputs, advice, window, output_dir, file_format)
 
@@ -68,58 +67,55 @@ def publish_report_from_billing(
 ) -> DataFrame:
     """Publish the eight sheets with commitments and advice computed from the billing lines. Returns the manifest."""
     inputs, as_of = Inputs(spark, source), window.end
-    lines = inputs.lines
-    compute_plans = recommendations.compute_plans(lines, inputs.offer(COMPUTE_PLAN, terms), window)
-    instance_plans = recommendations.instance_plans(lines, inputs.offer(INSTANCE_PLAN, terms), window)
-    reservations = sheets.computed_advice(
-        cut_lineage(recommendations.reservations(lines, inputs.offer(RESERVED, terms), window)),
-        as_of,
-        ["account_id", "monthly_savings", "region", "instance_type", "engine"],
-    )
+    compute_plans = recommendations.compute_plans(inputs.lines, inputs.offer(COMPUTE_PLAN, terms), window)
+    instance_plans = recommendations.instance_plans(inputs.lines, inputs.offer(INSTANCE_PLAN, terms), window)
+    reservations = recommendations.reservations(inputs.lines, inputs.offer(RESERVED, terms), window)
     advice = _Advice(
-        day_totals=billed_commitments(lines, month_start(as_of)),
+        day_totals=billed_commitments(inputs.lines, month_start(as_of)),
         compute_plans=sheets.computed_advice(compute_plans, as_of, ["account_id"]),
         # A sheet keeps a family's last advice, so the region that saves most has to arrive last.
         instance_plans=sheets.computed_advice(instance_plans, as_of, ["account_id", "estimated_savings", "region"]),
-        caches=reservations.where(reservations.service == CACHE_SERVICE),
-        databases=reservations.where(reservations.service == DATABASE_SERVICE),
+        reservations=sheets.computed_advice(reservations, as_of, ["account_id", "region", "instance_type", "engine"]),
     )
     return _publish(inputs, advice, window, output_dir, file_format)
 
 
 def _publish(inputs: Inputs, advice: _Advice, window: DateRange, output_dir: str | None, file_format: str) -> DataFrame:
-    lines, roster = inputs.lines, inputs.roster
-    # Each of these feeds two sheets, which shouldn't both scan the billing lines.
-    coverage, inventory = side_by_side(
-        inputs.spark,
-        lambda: cut_lineage(region_coverage(lines, roster, window)),
-        lambda: cut_lineage(active_commitments(lines, roster, window.end, options_apart=True)),
+    report = Report(inputs.spark, output_dir or new_work_folder(inputs.spark, "reports"), window, file_format)
+    # All the heavy work happens here, once and side by side. The sheets only join and sort these summaries.
+    summaries = (
+        inputs.roster,
+        account_coverage(inputs.lines, inputs.roster, window),
+        region_coverage(inputs.lines, inputs.roster, window),
+        active_commitments(inputs.lines, inputs.roster, window.end, options_apart=True),
+        *advice,
+    )
+    roster, by_account, by_region, inventory, day_totals, compute_plans, instance_plans, reservations = side_by_side(
+        inputs.spark, *(partial(cut_lineage, summary) for summary in summaries)
+    )
+    return report.publish(
+        {
+            "compute-sp-recommendation": sheets.compute_plan_sheet(roster, day_totals, by_account, compute_plans),
+            "ec2_sp_recommendation": sheets.instance_plan_sheet(roster, instance_plans),
+            "elasticache-ri-recommendation": sheets.cache_reservation_sheet(roster, reservations),
+            "rds-ri-recommendation": sheets.database_reservation_sheet(roster, reservations),
+            "ri-ec-coverage": sheets.coverage_sheet(roster, by_region, CACHE_SERVICE),
+            "ri-rds-coverage": sheets.coverage_sheet(roster, by_region, DATABASE_SERVICE),
+            "sp-purchased": sheets.purchased_sheet(inventory, PLAN),
+            "ri-purchased": sheets.purchased_sheet(inventory, RESERVATION),
+        }
     )
-    tables = {
-        "compute-sp-recommendation": _compute_plan_sheet(inputs, advice.day_totals, advice.compute_plans, window),
-        "ec2_sp_recommendation": sheets.instance_plan_sheet(roster, advice.instance_plans),
-        "elasticache-ri-recommendation": sheets.cache_reservation_sheet(roster, advice.caches),
-        "rds-ri-recommendation": sheets.database_reservation_sheet(roster, advice.databases),
-        "ri-ec-coverage": sheets.coverage_sheet(roster, coverage, CACHE_SERVICE),
-        "ri-rds-coverage": sheets.coverage_sheet(roster, coverage, DATABASE_SERVICE),
-        "sp-purchased": sheets.purchased_sheet(inventory, PLAN),
-        "ri-purchased": sheets.purchased_sheet(inventory, RESERVATION),
-    }
-    report = Report(inputs.spark, output_dir or new_work_folder(inputs.spark, "reports"), window)
-    return report.publish(tables, file_format)
-
-
-def _compute_plan_sheet(inputs: Inputs, day_totals: DataFrame, advice: DataFrame, window: DateRange) -> DataFrame:
-    hourly = provider.hourly_commitment(day_totals, inputs.roster)
-    coverage = account_coverage(inputs.lines, inputs.roster, window)
-    return sheets.compute_plan_sheet(inputs.roster, hourly, coverage, advice)
 
 
 def report_compute_sp(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """Sheet 1: per account, what it has committed to, how much that covers, and the compute plan advised."""
     inputs = Inputs(spark, source)
-    advice = saved_plan_advice(inputs, COMPUTE_PLAN, window.end)
-    return _compute_plan_sheet(inputs, reported_commitments(inputs, window.end), advice, window)
+    return sheets.compute_plan_sheet(
+        inputs.roster,
+        reported_commitments(inputs, window.end),
+        account_coverage(inputs.lines, inputs.roster, window),
+        saved_plan_advice(inputs, COMPUTE_PLAN, window.end),
+    )
 
 
 def report_instance_sp(

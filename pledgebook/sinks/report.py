@@ -29,9 +29,12 @@ MANIFEST_SCHEMA = (
 
 
 class Report:
-    """The report for one window under `output_dir`."""
+    """The report for one window under `output_dir`. `file_format` matters only for publishing it."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, window: DateRange) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, window: DateRange, file_format: str = "parquet") -> None:
+        if file_format not in FORMATS:
+            raise ValueError(f"Unknown report format {file_format!r}; choose one of {', '.join(FORMATS)}")
+        self.file_format = file_format
         self.spark = spark
         self.window = window
         self.path = f"{output_dir.rstrip('/')}/commitment-report-{window.start}-{window.end}"
@@ -40,15 +43,13 @@ class Report:
     def is_ready(self) -> bool:
         return self._manifests.latest() > 0
 
-    def publish(self, sheets: Mapping[str, DataFrame], file_format: str = "parquet") -> DataFrame:
+    def publish(self, sheets: Mapping[str, DataFrame]) -> DataFrame:
         """Write all sheets side by side, then mark the report ready. Returns the manifest."""
-        if file_format not in FORMATS:
-            raise ValueError(f"Unknown report format {file_format!r}; choose one of {', '.join(FORMATS)}")
         run_path = new_work_folder(self.spark, "run", self.path)
 
         def write_sheet(sheet_no: int, name: str) -> dict:
             location = f"{run_path}/{name}"
-            if file_format == "csv":
+            if self.file_format == "csv":
                 write_csv(sheets[name], location)
             else:
                 sheets[name].write.parquet(location)
@@ -58,7 +59,7 @@ class Report:
                 "window_start": str(self.window.start),
                 "window_end": str(self.window.end),
                 "location": location,
-                "format": file_format,
+                "format": self.file_format,
                 "schema": sheets[name].schema.jsonValue(),
             }
             return entry | {"row_count": self._read_sheet(entry).count()}

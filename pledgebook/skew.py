@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, named, over
+from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, any_of, named, over
 from pledgebook.session import cut_lineage
 
 # Salting a join copies its lookup side, so few salts are used; salting a grouping copies nothing.
@@ -62,7 +62,9 @@ def salted_join(
     Both sides reach the join through a shuffle of their own. That lets adaptive execution split a partition
     that is still too large, or broadcast the lookup once it has measured it to be small.
     """
-    salted = rows.select("*", *named(_salt=salt(spread_by, JOIN_SALTS)))
+    # A null key matches nothing and needs no copy of the lookup, so its rows can be spread much wider.
+    has_null = any_of(*(f"{key} IS NULL" for key in keys))
+    salted = rows.select("*", *named(_salt=f"IF({has_null}, {salt(spread_by)}, {salt(spread_by, JOIN_SALTS)})"))
     copies = lookup.select("*", *named(_salt=f"explode(sequence(0, {JOIN_SALTS - 1}))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.sources.billing import conform, read_lines
 from pledgebook.sources.offers import RATES_SCHEMA, STANDARD_TERMS, Offer, Terms, offers_on_sale
-from pledgebook.sources.responses import ResponseKind, fetched_on
+from pledgebook.sources.responses import ResponseKind, fetched_on, read_response_files
 from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, roster_of
 
 BILLING_LINES = "billing_lines"
@@ -18,11 +18,12 @@ BILLING_LINES = "billing_lines"
 
 @dataclass(frozen=True)
 class Locations:
-    """A folder with one `<table>.parquet` per input, and optional other homes for two of them."""
+    """A folder with one `<table>.parquet` per input, and optional other homes for some of them."""
 
     data_dir: str
     catalog_table: str | None = None
     roster_csv: str | None = None
+    responses_dir: str | None = None
 
 
 # A plain path stands for a data folder that holds every input.
@@ -61,7 +62,10 @@ class Inputs:
 
     def responses(self, kind: ResponseKind, fetch_date: date | None = None) -> DataFrame:
         """The saved responses of one kind: all of them, or those fetched on one day."""
-        responses = self.spark.read.schema(kind.schema).parquet(self.path(kind.table))
+        if self.locations.responses_dir:
+            responses = read_response_files(self.spark, f"{self.locations.responses_dir}/{kind.table}", kind)
+        else:
+            responses = self.spark.read.schema(kind.schema).parquet(self.path(kind.table))
         return responses if fetch_date is None else fetched_on(responses, fetch_date)
 
     @cached_property

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE
@@ -106,6 +106,21 @@ _SERVICES = {
 }
 
 
+def read_response_files(spark: SparkSession, folder: str, kind: ResponseKind) -> DataFrame:
+    """The response table of answers that were saved as they came, one to a file.
+
+    A file is named `<response_id>.json` and lies in nested `<column>=<value>` folders, one for `fetched_at` and
+    one for each request column.
+    """
+    reader = spark.read.schema(f"response_json STRING, {kind.request_schema}, fetched_at TIMESTAMP_NTZ")
+    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+        "bigint(substring_index(_metadata.file_name, '.', 1)) AS response_id",
+        *kind.request_columns,
+        "fetched_at",
+        "response_json",
+    )
+
+
 def fetched_on(responses: DataFrame, day: date) -> DataFrame:
     return responses.where(f"{day_of('fetched_at')} = {literal(day)}")
 

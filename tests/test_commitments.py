@@ -72,6 +72,7 @@ def test_inventory_has_a_row_per_period_and_statement_of_terms(spark, reservatio
         (None, "r5", 1, " db.q5.large"),
     ]
     assert commitments.commitment_inventory(spark, reservations, since=date(2023, 9, 1)).count() == 6
+    assert commitments.commitment_inventory(spark, reservations, purchase_option="SavingsPlan").count() == 0
 
 
 def test_purchased_sheet_can_show_the_latest_period_only(spark, reservations):
@@ -96,7 +97,8 @@ def test_hourly_commitment_rounds_halves_to_even_and_takes_the_last_answer(spark
 
 def test_reserved_hours_are_prorated_to_the_window_and_used_by_any_account(spark, data):
     use = database(line_type="DiscountedUsage", reservation_arn="r", account_id="B", usage_amount=540)
-    result = commitments.ri_utilization_by_subscription(spark, data(reservation_fee("2024-01-01", "r"), use))
+    source = data(reservation_fee("2024-01-01", "r"), use, reservation_fee("2024-01-01", "s", product_code="AmazonEC2"))
+    result = commitments.ri_utilization_by_subscription(spark, source, services=["RDS"])
     assert rows_of(result) == [("AmazonRDS", "r", "A", 720, 540, 180, 75)]
 
 

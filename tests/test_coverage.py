@@ -4,10 +4,8 @@ from datetime import date
 
 import pytest
 
-from pledgebook import DateRange, Inputs
-from pledgebook.operators.reservation_coverage import region_coverage
+from pledgebook import DateRange
 from pledgebook.plans import coverage, report
-from pledgebook.plans.defaults import WINDOW
 from pledgebook.sinks.tables import StoredTable
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import covered, database, line, roster
@@ -73,8 +71,8 @@ def test_coverage_sheet_keeps_the_region_with_most_on_demand_hours_or_all(spark,
 
 
 def test_reservation_coverage_of_another_service(spark, data):
-    inputs = Inputs(spark, data(database(product_code="O'Brien%Store"), database(), account_roster=roster("A")))
-    result = region_coverage(inputs.lines, inputs.roster, WINDOW, ["O'Brien%"])
+    source = data(database(product_code="O'Brien%Store"), database(), account_roster=roster("A"))
+    result = coverage.ri_coverage(spark, source, services=["O'Brien%"])
     assert rows_of(result) == [("O'Brien%", "north", "A", 0, 1, 0, 0)]
 
 

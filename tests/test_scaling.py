@@ -105,6 +105,16 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, skewe
     assert len(tasks) >= JOIN_SALTS / 2
 
 
+def test_adaptive_execution_can_split_a_salted_join_further(spark, configure, plan_of):
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 200_000, numPartitions=4).selectExpr("IF(id % 100 = 0, id, 0) AS key", "id")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"]).where("id + count < 200")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_rows_are_broadcast_only_up_to_a_measured_size(skewed, plan_of):
     for max_bytes, is_broadcast in [(1_000_000, True), (10_000, False)]:
         plan = plan_of(skewed.join(broadcast_if_small(skewed.select("id"), max_bytes), "id", "left_anti"))

@@ -17,7 +17,7 @@ from pledgebook.sinks.tables import StoredTable
 from pledgebook.sources.billing import EXPORT_COLUMNS, read_lines
 from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, write_roster_csv
 from tests.compare import rows_of
-from tests.rows import arrow_table, covered, line, plan_advice, plan_detail, rates, response
+from tests.rows import arrow_table, covered, line, plan_advice, plan_detail, rates, response, roster, utilization
 
 REQUIRED = [column.name for column in EXPORT_COLUMNS if column.required]
 
@@ -118,6 +118,16 @@ def test_only_one_complete_json_object_counts(spark, data, tmp_path):
     assert {row.request for row in quarantined} == {'{"payer_account_id":"P","plan_type":"COMPUTE_SP","page_no":1}'}
 
 
+def test_responses_saved_as_json_files(spark, data, tmp_path):
+    for number, (fetched, total) in enumerate([("2024-01-31", "24"), ("2024-01-31", "48"), ("2024-02-07", "72")], 9):
+        request = f"fetched_at={fetched}/account_id=007/start_date=2024-01-01/end_date=2024-01-02"
+        file = tmp_path / "sp_utilization_responses" / request / f"{number}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(utilization("007", total)["response_json"].replace(" ", "\n"))
+    source = Locations(data(account_roster=roster("007")), responses_dir=str(tmp_path))
+    assert rows_of(advice.hourly_commitment(spark, source)) == [("007", 2)]
+
+
 def test_the_last_of_repeated_rates_counts(spark, data):
     source = data(discount_rates=[*rates(COMPUTE_SP="0.2"), *rates(COMPUTE_SP="0.3")])
     assert [offer.discount for offer in Inputs(spark, source).offers] == [Decimal("0.3")]
