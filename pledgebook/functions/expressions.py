@@ -21,6 +21,7 @@ def named(**expressions: str) -> list[Column]:
 
 
 def all_of(*conditions: str) -> str:
+    """Spark tests the conditions in this order, so dates, which are cheapest, should come before texts."""
     return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
 
 

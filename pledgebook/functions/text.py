@@ -29,7 +29,8 @@ def wall_clock(text: str) -> str:
 
 def second_piece(text: str, separator: str) -> str:
     """The untrimmed text between the first and the second separator; null without a separator."""
-    return f"get(split({text}, {literal(re.escape(separator))}, 3), 1)"
+    mark = literal(separator)
+    return f"IF(contains({text}, {mark}), substring_index(substring_index({text}, {mark}, 2), {mark}, -1), NULL)"
 
 
 def first_word(text: str) -> str:

@@ -20,6 +20,12 @@ def month_of(time: str) -> str:
     return f"trunc({day_of(time)}, 'month')"
 
 
+def months_through(first_month: str, last_month: str) -> str:
+    """The array of months' first days from one to another. Spark's `sequence` of months depends on the zone."""
+    later = f"12 * (year({last_month}) - year({first_month})) + month({last_month}) - month({first_month})"
+    return f"transform(sequence(0, {later}), later -> add_months({first_month}, later))"
+
+
 def seconds_between(start: str, end: str) -> str:
     return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
 

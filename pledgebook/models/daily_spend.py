@@ -11,10 +11,10 @@ from pledgebook.functions.line_rules import IS_UNCOVERED_COMPUTE
 from pledgebook.functions.text import non_empty
 
 
-def daily_spend(lines: DataFrame, key: str, span: DateRange) -> DataFrame:
+def daily_spend(lines: DataFrame, condition: str, key: str, span: DateRange) -> DataFrame:
     """The positive exact `spend` at list cost per `key` and `day` of usage start, counted from the span's start."""
     return (
-        lines.where(all_of(non_empty(key), span.holds("start_day")))
+        lines.where(all_of(span.holds("start_day"), condition, non_empty(key)))
         .groupBy(key, *named(day=f"datediff(start_day, {literal(span.start)})"))
         .agg(*named(spend=exact_sum("list_cost")))
         .where("spend > 0")
@@ -23,13 +23,16 @@ def daily_spend(lines: DataFrame, key: str, span: DateRange) -> DataFrame:
 
 def uncovered_daily_spend(lines: DataFrame, span: DateRange) -> DataFrame:
     """Each account's daily on-demand spend that a plan could pay for."""
-    return daily_spend(lines.where(IS_UNCOVERED_COMPUTE), "account_id", span)
+    return daily_spend(lines, IS_UNCOVERED_COMPUTE, "account_id", span)
 
 
 def as_series(days: DataFrame, length: int) -> DataFrame:
     """One row per account, with `series` holding its spend on each of `length` days, as doubles."""
+    idle_before = "array_repeat(0D, entry.day - coalesce(get(busy, index - 1).day, -1) - 1)"
+    idle_after = f"array_repeat(0D, {length - 1} - element_at(busy, -1).day)"
+    series = f"flatten(transform(busy, (entry, index) -> {idle_before} || array(entry.spend))) || {idle_after}"
     return (
         days.groupBy("account_id")
-        .agg(*named(by_day="map_from_entries(collect_list(struct(day, double(spend))))"))
-        .select("account_id", *named(series=f"transform(sequence(0, {length - 1}), day -> coalesce(by_day[day], 0))"))
+        .agg(*named(busy="sort_array(collect_list(struct(day, double(spend) AS spend)))"))
+        .select("account_id", *named(series=series))
     )

@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.expressions import all_of, literal, named
 from pledgebook.functions.text import non_empty
@@ -39,11 +40,11 @@ FEATURES = {
 
 def snapshots(lines: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
     """The resources alive on each date, with `features` from earlier usage and whether they `survived` the horizon."""
-    first, end = min(dates) - timedelta(HISTORY_DAYS), max(dates) + timedelta(horizon_days)
+    span = DateRange(min(dates) - timedelta(HISTORY_DAYS), max(dates) + timedelta(horizon_days))
     ran = all_of(rules.IS_USAGE, non_empty("resource_id"), "usage_amount > 0")
     is_known = f"days_ago BETWEEN 1 AND {HISTORY_DAYS}"
     return (
-        lines.where(all_of(ran, f"start_day >= {literal(first)} AND start_day < {literal(end)}"))
+        lines.where(all_of(span.holds("start_day"), ran))
         .select("*", *named(snapshot=f"explode(array({', '.join(map(literal, dates))}))"))
         .select("*", *named(days_ago="datediff(snapshot, start_day)"))
         .groupBy("snapshot", "resource_id")

@@ -76,7 +76,8 @@ def description_mismatches(lines: DataFrame) -> DataFrame:
         ELSE 'neither' END"""
     instances = all_of(any_of(rules.IS_ON_DEMAND, rules.IS_RESERVATION_COVERED), non_empty("instance_type"))
     return with_doubles(
-        per_service(lines.where(instances))
+        per_service(lines)
+        .where(instances)
         .select("*", *named(described_as=described_as))
         .where(f"described_as <> IF({rules.IS_ON_DEMAND}, 'on_demand', 'reserved')")
         .groupBy("service", "account_id", "line_type", "described_as")
@@ -175,7 +176,7 @@ def reconcile_commitments(lines: DataFrame, buckets: DataFrame, plans: DataFrame
     """Each account's hourly commitment on a day by three sources, which agree if they are within a cent."""
     # All three are compared as exact daily amounts, since a 24th has no finite decimal form.
     billed = (
-        lines.where(all_of(rules.IS_PLAN_FEE, f"start_day = {literal(day)}", non_empty("account_id")))
+        lines.where(all_of(f"start_day = {literal(day)}", rules.IS_PLAN_FEE, non_empty("account_id")))
         .groupBy("account_id")
         .agg(*named(billed=exact_sum("commitment_amount")))
     )

@@ -50,9 +50,9 @@ def per_hour(amount: str) -> str:
     return f"IF(abs({amount}) < double('infinity'), ({amount}) / duration, 0)"
 
 
-def spend_steps(lines: DataFrame, keys: Sequence[str], window: DateRange) -> DataFrame:
-    """The steps of each series' list cost per hour."""
-    return steps(intervals(lines, window), keys, per_hour("list_cost"), window.hours)
+def spend_steps(lines: DataFrame, condition: str, keys: Sequence[str], window: DateRange) -> DataFrame:
+    """The steps of each series' list cost per hour, over the lines that meet `condition`."""
+    return steps(intervals(lines, window).where(condition), keys, per_hour("list_cost"), window.hours)
 
 
 def steps(

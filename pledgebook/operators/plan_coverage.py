@@ -51,7 +51,7 @@ def daily_sums(
     """
     recent = "end_day IS NOT NULL" if since is None else f"end_day >= {literal(since)}"
     return (
-        lines.where(all_of(IS_PLAN_ELIGIBLE, "account_id IS NOT NULL", recent))
+        lines.where(all_of(recent, IS_PLAN_ELIGIBLE, "account_id IS NOT NULL"))
         .withColumnRenamed("end_day", "usage_date")
         .groupBy(*DAY_KEYS, *more_keys)
         .agg(*named(plan_paid=total("list_cost", IS_PLAN_COVERED), total_spend=exact_sum("list_cost"), **aggregates))
@@ -103,7 +103,8 @@ def coverage_rollup(lines: DataFrame, window: DateRange) -> DataFrame:
     keys = ["payer_account_id", "account_id", "service_code"]
     grain = "get(array('service', 'account', 'payer', 'total'), bit_count(grouping_id()))"
     return (
-        daily_sums(lines.where(non_empty("payer_account_id", "account_id")), window.start, ["payer_account_id"])
+        daily_sums(lines, window.start, ["payer_account_id"])
+        .where(non_empty("payer_account_id", "account_id"))
         .rollup(*keys)
         .agg(*named(grain=grain, **_SPEND_SUMS))
         .select("grain", *keys, *named(**_UNROUNDED_COVERAGE))
@@ -162,7 +163,7 @@ def coverage_after_expiry(
         .agg(*named(expiry_day=f"max({day_of(wall_clock('plan_end_time'))})"))
     )
     usage = (
-        lines.where(all_of(IS_PLAN_ELIGIBLE, window.holds("start_day")))
+        lines.where(all_of(window.holds("start_day"), IS_PLAN_ELIGIBLE))
         .groupBy("account_id", *named(paying_plan=f"IF({IS_PLAN_COVERED} AND {HAS_PLAN}, plan_arn, NULL)"))
         .agg(*named(eligible=total("list_cost"), covered=total("list_cost", IS_PLAN_COVERED)))
         .withColumnRenamed("paying_plan", "plan_arn")

@@ -43,36 +43,38 @@ def _price(offer: Offer | None) -> str:
 
 def uncovered_compute_steps(lines: DataFrame, keys: Sequence[str], window: DateRange) -> DataFrame:
     """The hourly on-demand spend that a compute plan could pay for, per series with non-empty keys."""
-    return spend_steps(lines.where(all_of(rules.IS_UNCOVERED_COMPUTE, non_empty(*keys))), keys, window)
+    return spend_steps(lines, all_of(rules.IS_UNCOVERED_COMPUTE, non_empty(*keys)), keys, window)
 
 
 def instance_and_other_steps(lines: DataFrame, window: DateRange) -> DataFrame:
     """An account's uncovered compute spend per instance family and region, and under nulls all the rest of it."""
     fits_instance_plan = all_of(rules.IS_SERVER, non_empty("instance_family", "region"))
     series = {name: F.expr(f"IF({fits_instance_plan}, {name}, NULL)") for name in ("instance_family", "region")}
-    uncovered = lines.where(all_of(rules.IS_UNCOVERED_COMPUTE, non_empty("account_id")))
-    return spend_steps(uncovered.withColumns(series), INSTANCE_SERIES, window)
+    uncovered = all_of(rules.IS_UNCOVERED_COMPUTE, non_empty("account_id"))
+    return spend_steps(lines.withColumns(series), uncovered, INSTANCE_SERIES, window)
 
 
-def _plans(lines: DataFrame, keys: Sequence[str], offers: Sequence[Offer], window: DateRange) -> DataFrame:
-    demand = uncovered_compute_steps(lines, keys, window)
-    return best_commitments(demand, keys, offers, window.hours).where(WORTH_BUYING)
+def _account_plans(lines: DataFrame, offers: Sequence[Offer], window: DateRange) -> DataFrame:
+    demand = uncovered_compute_steps(lines, ["account_id"], window)
+    return best_commitments(demand, ["account_id"], offers, window.hours).where(WORTH_BUYING)
 
 
 def compute_plans(lines: DataFrame, offer: Offer | None, window: DateRange) -> DataFrame:
     """The compute plan that would have saved each account most over the window."""
-    return _plans(lines, ["account_id"], _on_sale(offer), window).selectExpr("account_id", *_PLAN_FIGURES)
+    return _account_plans(lines, _on_sale(offer), window).selectExpr("account_id", *_PLAN_FIGURES)
 
 
 def instance_plans(lines: DataFrame, offer: Offer | None, window: DateRange) -> DataFrame:
     """The best instance plan per account, family and region. An alternative to `compute_plans`, not an addition."""
-    plans = _plans(lines.where(rules.IS_SERVER), INSTANCE_SERIES, _on_sale(offer), window)
-    return plans.selectExpr(*INSTANCE_SERIES, *_PLAN_FIGURES)
+    servers = all_of(rules.IS_ON_DEMAND, rules.IS_SERVER, non_empty(*INSTANCE_SERIES))
+    demand = spend_steps(lines, servers, INSTANCE_SERIES, window)
+    plans = best_commitments(demand, INSTANCE_SERIES, _on_sale(offer), window.hours)
+    return plans.where(WORTH_BUYING).selectExpr(*INSTANCE_SERIES, *_PLAN_FIGURES)
 
 
 def compare_offers(lines: DataFrame, offers: Sequence[Offer], window: DateRange) -> DataFrame:
     """Each account's best compute plan under every offer, with the money that it ties up over its term."""
-    return _plans(lines, ["account_id"], offers, window).selectExpr(
+    return _account_plans(lines, offers, window).selectExpr(
         "account_id",
         "term_years",
         "payment_option",
@@ -86,9 +88,9 @@ def compare_offers(lines: DataFrame, offers: Sequence[Offer], window: DateRange)
 def pooled_plans(lines: DataFrame, offer: Offer | None, window: DateRange) -> DataFrame:
     """One compute plan for all of a payer's accounts, next to the sum of one plan for each."""
     keys = ["payer_account_id", "member"]
-    uncovered = lines.where(all_of(rules.IS_UNCOVERED_COMPUTE, non_empty("payer_account_id", "account_id")))
+    uncovered = all_of(rules.IS_UNCOVERED_COMPUTE, non_empty("payer_account_id", "account_id"))
     # Every line counts for its own account and for the pool, which is the null member.
-    spans = intervals(uncovered, window).select("*", *named(member="explode(array(account_id, NULL))"))
+    spans = intervals(lines, window).where(uncovered).select("*", *named(member="explode(array(account_id, NULL))"))
     demand = steps(spans, keys, per_hour("list_cost"), window.hours)
     return (
         best_commitments(demand, keys, _on_sale(offer), window.hours)
@@ -181,8 +183,8 @@ def backtest(
     )
 
 
-def _on_demand_instances(lines: DataFrame, services: Sequence[str]) -> DataFrame:
-    return per_service(lines.where(all_of(rules.IS_ON_DEMAND, rules.SAYS_ON_DEMAND)), services)
+def _on_demand_instances(lines: DataFrame, services: Sequence[str], window: DateRange) -> DataFrame:
+    return per_service(intervals(lines, window), services).where(all_of(rules.IS_ON_DEMAND, rules.SAYS_ON_DEMAND))
 
 
 def reservations(
@@ -191,8 +193,11 @@ def reservations(
     """How many instances of each type to reserve, priced at what the series paid per hour in the window."""
     keys = ["service", "account_id", "region", "instance_type", "engine"]
     engine = f"IF(service = '{rules.CACHE_SERVICE}', cache_engine, database_engine)"
-    instances = _on_demand_instances(lines, services).select("*", *named(engine=engine)).where(non_empty(*keys))
-    spans = intervals(instances, window).select("*", *named(window_cost=f"{per_hour('list_cost')} * {STEP_HOURS}"))
+    spans = (
+        _on_demand_instances(lines, services, window)
+        .select("*", *named(engine=engine, window_cost=f"{per_hour('list_cost')} * {STEP_HOURS}"))
+        .where(non_empty(*keys))
+    )
     carry = {"window_cost": "sum", "normalization_factor": "max"}
     sized = best_commitments(
         steps(spans, keys, per_hour("usage_amount"), window.hours, carry),
@@ -217,8 +222,8 @@ def reservations(
 def size_flexible_reservations(lines: DataFrame, offer: Offer | None, window: DateRange) -> DataFrame:
     """How many size units of each database family to reserve, so that one purchase serves all of its sizes."""
     keys = ["account_id", "region", "instance_family", "database_engine"]
-    databases = _on_demand_instances(lines.where(non_empty(*keys)), [rules.DATABASE_SERVICE])
-    demand = steps(intervals(databases, window), keys, per_hour("usage_amount * normalization_factor"), window.hours)
+    databases = _on_demand_instances(lines, [rules.DATABASE_SERVICE], window).where(non_empty(*keys))
+    demand = steps(databases, keys, per_hour("usage_amount * normalization_factor"), window.hours)
     return (
         best_commitments(demand, keys, _on_sale(offer), window.hours, WHOLE_UNITS)
         .where(WORTH_BUYING)

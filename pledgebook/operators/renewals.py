@@ -86,9 +86,9 @@ def _with_interest(offer: Offer, policy: Policy) -> Offer:
 
 def _monthly_growth(lines: DataFrame, window: DateRange, policy: Policy) -> DataFrame:
     """Each payer's trend per month, relative to its mean. Covered usage counts, so buying a plan is no decline."""
-    committable = lines.where(any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE))
+    committable = any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE)
     growth = f"slope_per_day * {HOURS_PER_MONTH} / {HOURS_PER_DAY} / mean_daily_spend"
-    trends = fit_lines(daily_spend(committable, "payer_account_id", window), "payer_account_id", window.days)
+    trends = fit_lines(daily_spend(lines, committable, "payer_account_id", window), "payer_account_id", window.days)
     return trends.select(*_PAYER, *named(growth=f"least({growth}, {policy.max_monthly_growth!r}D)"))
 
 
@@ -137,7 +137,7 @@ def _renewals(
     first_use = f"min(IF(demand > {NEGLIGIBLE}, from_hour, NULL)) {over(commitment)}"
     stretch = f"{window.hours} / ({window.hours} - first_use)"
     covered = (
-        spend_steps(committed.where(rules.IS_COVERED), commitment, window)
+        spend_steps(committed, rules.IS_COVERED, commitment, window)
         .select("*", *named(first_use=first_use))
         .where("from_hour >= first_use")
         .select(*commitment, "demand", *named(from_hour=f"from_hour * {stretch}", to_hour=f"to_hour * {stretch}"))

@@ -43,7 +43,8 @@ def per_service(lines: DataFrame, services: Sequence[str] = RESERVABLE_SERVICES)
 
 def instance_hours(lines: DataFrame, services: Sequence[str] = RESERVABLE_SERVICES) -> DataFrame:
     """The services' classified lines, with their hours under each class and their cost."""
-    return per_service(lines.where(SAYS_INSTANCE_HOURS), services).select(
+    classified = per_service(lines, services).where(SAYS_INSTANCE_HOURS)
+    return classified.select(
         "*",
         *named(
             reserved_hours=f"IF({SAYS_RESERVED}, usage_amount, 0)",

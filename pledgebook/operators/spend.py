@@ -55,7 +55,7 @@ def spot_savings(lines: DataFrame) -> DataFrame:
 def top_uncovered_resources(lines: DataFrame, roster: DataFrame, window: DateRange, count: int = 5) -> DataFrame:
     """Each roster account's `count` resources with the most on-demand spend that a plan could pay for."""
     resources = (
-        lines.where(all_of(rules.IS_UNCOVERED_COMPUTE, non_empty("resource_id"), window.holds("start_day")))
+        lines.where(all_of(window.holds("start_day"), rules.IS_UNCOVERED_COMPUTE, non_empty("resource_id")))
         .groupBy("account_id", "resource_id")
         .agg(*named(spend=total("list_cost"), active_days="count(DISTINCT start_day)"))
         .where("spend > 0")
@@ -150,7 +150,7 @@ def rate_percentiles(lines: DataFrame, window: DateRange) -> DataFrame:
     fractions = ", ".join(str(percentile / 100) for percentile in _PERCENTILES)
     rate = f"list_cost / {hours_between('usage_start', 'usage_end')}"
     rates = f"approx_percentile({rate}, array({fractions}), {_PERCENTILE_ACCURACY})"
-    priced = all_of(rules.IS_UNCOVERED_COMPUTE, window.holds("start_day"), "list_cost > 0", "usage_end > usage_start")
+    priced = all_of(window.holds("start_day"), "usage_end > usage_start", "list_cost > 0", rules.IS_UNCOVERED_COMPUTE)
     return (
         lines.where(priced)
         .groupBy("service_code", "region")

@@ -12,7 +12,7 @@ from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import NEGLIGIBLE, decimal_sum, percent, total, with_doubles
 from pledgebook.functions.expressions import UP_TO_THIS_ROW, all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty
-from pledgebook.functions.times import midnight, month_of, seconds_between
+from pledgebook.functions.times import midnight, month_of, months_through, seconds_between
 from pledgebook.operators.accounts import listed
 from pledgebook.operators.demand import overlapping
 
@@ -26,7 +26,7 @@ COMMITMENT_COST = " + ".join(
 )
 
 _RESERVATION_KEYS = ["product_code", "reservation_arn"]
-_HOUR_SUMS = {"purchased": decimal_sum("purchased"), "used": decimal_sum("used")}
+_HOUR_SUMS = {"purchased": "sum(purchased)", "used": decimal_sum("used")}
 _HOUR_FIGURES = {
     "purchased_hours": "double(purchased)",
     "used_hours": "double(used)",
@@ -37,7 +37,7 @@ _HOUR_FIGURES = {
 
 def billed_commitments(lines: DataFrame, day: date) -> DataFrame:
     """Each account's exact `total_commitment` on a day, by its plan fees."""
-    fees = lines.where(all_of(rules.IS_PLAN_FEE, f"start_day = {literal(day)}"))
+    fees = lines.where(all_of(f"start_day = {literal(day)}", rules.IS_PLAN_FEE))
     return fees.groupBy("account_id").agg(*named(total_commitment=total("commitment_amount")))
 
 
@@ -53,7 +53,7 @@ def monthly_plan_utilization(lines: DataFrame, roster: DataFrame, window: DateRa
 
 def _plan_utilization(lines: DataFrame, roster: DataFrame, window: DateRange, **period: str) -> DataFrame:
     sums = (
-        lines.where(all_of(rules.IS_PLAN_FEE, window.holds("start_day")))
+        lines.where(all_of(window.holds("start_day"), rules.IS_PLAN_FEE))
         .groupBy("account_id", *named(**period))
         .agg(*named(committed=total("commitment_amount"), used=total("commitment_used")))
     )
@@ -102,32 +102,35 @@ def _reservation_months(lines: DataFrame, window: DateRange) -> DataFrame:
     """
     is_fee = all_of(rules.IS_RESERVATION_FEE, overlapping(window))
     is_use = all_of(rules.IS_RESERVATION_COVERED, window.holds("start_day"))
-    clipped = lines.where(all_of(non_empty(*_RESERVATION_KEYS), any_of(is_fee, is_use))).select(
-        "*",
-        *named(
-            is_fee=rules.IS_RESERVATION_FEE,
-            since=f"greatest(usage_start, {midnight(window.start)})",
-            until=f"least(usage_end, {midnight(window.end)})",
-        ),
+    of_fees = {name: f"IF({rules.IS_RESERVATION_FEE}, {name}, NULL)" for name in ("usage_start", "usage_end")}
+    sums = (
+        lines.where(all_of(any_of(is_fee, is_use), non_empty(*_RESERVATION_KEYS)))
+        .groupBy(
+            *_RESERVATION_KEYS,
+            *named(
+                **of_fees,
+                fee_account_id=f"IF({rules.IS_RESERVATION_FEE}, account_id, NULL)",
+                first_month=month_of(f"greatest(start_day, {literal(window.start)})"),
+            ),
+        )
+        .agg(*named(hours=total("usage_amount")))
     )
-    first_month, last_month = month_of("since"), month_of("until - INTERVAL 1 MICROSECOND")
-    months = f"IF(is_fee, sequence({first_month}, {last_month}, INTERVAL 1 MONTH), array({first_month}))"
+    until = f"least(usage_end, {midnight(window.end)})"
+    last_month = f"IF(usage_end IS NULL, first_month, {month_of(f'{until} - INTERVAL 1 MICROSECOND')})"
     seconds_in_month = seconds_between(
-        "greatest(since, CAST(usage_month AS TIMESTAMP_NTZ))",
-        "least(until, CAST(add_months(usage_month, 1) AS TIMESTAMP_NTZ))",
+        f"greatest(usage_start, {midnight(window.start)}, CAST(usage_month AS TIMESTAMP_NTZ))",
+        f"least({until}, CAST(add_months(usage_month, 1) AS TIMESTAMP_NTZ))",
     )
-    share = f"IF(is_fee, {seconds_in_month} / {seconds_between('usage_start', 'usage_end')}, NULL)"
-    return (
-        clipped.select("*", *named(usage_month=f"explode({months})"))
-        .select("*", *named(share=share, fee_account_id="IF(is_fee, account_id, NULL)"))
-        .groupBy(*_RESERVATION_KEYS, "usage_month", "fee_account_id")
-        .agg(
-            *named(
-                has_fee="bool_or(is_fee)",
-                purchased=total("usage_amount * share"),
-                used=total("usage_amount", "NOT is_fee"),
-            )
-        )
+    share = f"{seconds_in_month} / {seconds_between('usage_start', 'usage_end')}"
+    months = sums.select("*", *named(usage_month=f"explode({months_through('first_month', last_month)})"))
+    return months.select(
+        "*",
+        *named(
+            has_fee="usage_end IS NOT NULL",
+            # A share has no last decimal, so it keeps more than the usual ten.
+            purchased=f"IF(has_fee, CAST(double(hours) * ({share}) AS DECIMAL(33, 18)), 0)",
+            used="IF(has_fee, 0, hours)",
+        ),
     )
 
 

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from pledgebook import DateRange
 from pledgebook.operators.sharing import component_roots
 from pledgebook.plans import advice, commitments, report
 from tests.compare import assert_same_rows, rows_of
@@ -102,6 +103,14 @@ def test_reserved_hours_are_prorated_to_the_window_and_used_by_any_account(spark
     assert rows_of(result) == [("AmazonRDS", "r", "A", 720, 540, 180, 75)]
 
 
+def test_a_fee_is_shared_out_over_all_of_its_months(spark, data):
+    source = data(reservation_fee("2023-10-01", "r", hours=92 * 24), account_roster=roster("A"))
+    months = commitments.ri_utilization_monthly(spark, source, DateRange(date(2023, 10, 1), date(2023, 12, 11)))
+    assert dict(rows_of(months.selectExpr("month(usage_month)", "purchased_hours"))) == pytest.approx(
+        {10: 744, 11: 720, 12: 240}
+    )
+
+
 def test_chargeback_splits_by_use_and_leaves_idle_cost_with_the_owner(spark, data):
     source = data(
         plan_fee(commitment_amount=12),
