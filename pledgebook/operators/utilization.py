@@ -26,7 +26,8 @@ COMMITMENT_COST = " + ".join(
 )
 
 _RESERVATION_KEYS = ["product_code", "reservation_arn"]
-_HOUR_SUMS = {"purchased": "sum(purchased)", "used": decimal_sum("used")}
+# Shares that cancel out to ten decimals have bought nothing.
+_HOUR_SUMS = {"purchased": "IF(round(sum(purchased), 10) = 0, 0, sum(purchased))", "used": decimal_sum("used")}
 _HOUR_FIGURES = {
     "purchased_hours": "double(purchased)",
     "used_hours": "double(used)",
