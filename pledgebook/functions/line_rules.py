@@ -64,6 +64,8 @@ def of_commitment(attribute: str, otherwise: str = "NULL") -> str:
     )
 
 
+IS_UNRESERVED_INSTANCE = f"({IS_ON_DEMAND} AND {of_services(RESERVABLE_SERVICES)} AND {SAYS_ON_DEMAND})"
+
 COMMITMENT_ARN = of_commitment("arn")
 EXPIRES_AT = wall_clock(of_commitment("end_time"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pledgebook.dates import DateRange
 from pledgebook.functions.expressions import named
 from pledgebook.models.daily_spend import uncovered_daily_spend
-from pledgebook.session import cut_lineage
+from pledgebook.session import cut_lineage, side_by_side
 
 WEEKDAYS = range(7)
 
@@ -35,14 +36,18 @@ def weekday_profiles(lines: DataFrame, span: DateRange) -> DataFrame:
     return uncovered_daily_spend(lines, span).groupBy("account_id").agg(*named(profile=f"array({', '.join(shares)})"))
 
 
-def cluster_accounts(lines: DataFrame, as_of: date, weeks: int = 8, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Each account's profile, its k-means `cluster_id` and that cluster's `centre`. Cluster 0 is the flattest."""
+def cluster_accounts(lines: DataFrame, as_of: date, weeks: int = 8, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Each account's profile, its k-means `cluster_id` and that cluster's `centre`. Cluster 0 is the flattest.
+
+    One start often ends in a poor local optimum, so the tightest of several fits is kept.
+    """
     profiles = cut_lineage(weekday_profiles(lines, DateRange.before(as_of, 7 * weeks)))
     if profiles.isEmpty():
         centres = [[0.0 for _ in WEEKDAYS]]
     else:
         vectors = profiles.select(array_to_vector(profiles.profile).alias("features"))
-        model = KMeans(k=clusters, seed=seed, tol=MAX_DRIFT / 2).fit(vectors)
+        fits = (partial(KMeans(k=clusters, seed=seed, tol=MAX_DRIFT / 2).fit, vectors) for seed in range(starts))
+        model = min(side_by_side(lines.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
         centres = settle_centres(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
     return _assign(profiles, centres).drop("distance")
 

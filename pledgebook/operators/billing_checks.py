@@ -1,4 +1,4 @@
-"""Checks on the inputs, which explain blanks and distortions in the report."""
+"""Checks on the billing lines, which explain blanks and distortions in the report."""
 
 from __future__ import annotations
 
@@ -8,20 +8,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pledgebook.dates import HOURS_PER_DAY, DateRange
+from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
-from pledgebook.functions.amounts import NEGLIGIBLE, exact, exact_sum, total, with_doubles
+from pledgebook.functions.amounts import total, with_doubles
 from pledgebook.functions.expressions import all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty
-from pledgebook.functions.times import day_of, midnight
+from pledgebook.functions.times import midnight
 from pledgebook.operators.accounts import unlisted
 from pledgebook.operators.inventory import FIRST_BILLING_PERIOD, commitment_facts
 from pledgebook.operators.plan_coverage import account_coverage
-from pledgebook.operators.provider import commitment_on, current_plans, daily_advice
 from pledgebook.operators.reservation_coverage import per_service
 from pledgebook.skew import last_per_key, salted_join
 from pledgebook.sources.billing import identified
-from pledgebook.sources.responses import ResponseKind, with_body
 
 # Why a line is set aside. The first reason that applies is given.
 REJECTION_REASONS = {
@@ -67,6 +65,43 @@ def control_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(lines: DataFrame, window: DateRange) -> DataFrame:
+    """The runs of days without any usage between a payer's first and last, and how many lie in the window."""
+    in_window = f"datediff(least(start_day, {literal(window.end)}), greatest(gap_start, {literal(window.start)}))"
+    return (
+        lines.where(all_of(rules.IS_USAGE, non_empty("payer_account_id"), "start_day IS NOT NULL"))
+        .select("payer_account_id", "start_day")
+        .distinct()
+        .select("*", *named(gap_start=f"lag(start_day) {over(['payer_account_id'], 'start_day')} + 1"))
+        .where("gap_start < start_day")
+        .select(
+            "payer_account_id",
+            *named(
+                first_missing_day="gap_start",
+                last_missing_day="start_day - 1",
+                day_count="bigint(datediff(start_day, gap_start))",
+                days_in_window=f"bigint(greatest({in_window}, 0))",
+            ),
+        )
+    )
+
+
+def restatement_impact(lines: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
+    """The roster accounts whose plan coverage would read differently if only each line's latest version counted.
+
+    The report takes the export as it is, so a line that was loaded twice or restated counts more than once.
+    """
+    columns = ["account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost"]
+    figures = ("covered_spend", "on_demand_spend", "coverage_pct")
+    reported = account_coverage(lines, roster, window).select("account_id", *figures)
+    latest_versions = last_per_key(identified(lines), ["line_id"], columns, "delivered_at")
+    corrected = account_coverage(latest_versions, roster, window).select(
+        "account_id", *named(**{f"corrected_{name}": name for name in figures})
+    )
+    differs = any_of(*(f"{name} IS DISTINCT FROM corrected_{name}" for name in figures))
+    return reported.join(corrected, "account_id", "left").where(differs)
+
+
 def description_mismatches(lines: DataFrame) -> DataFrame:
     """Instance hours whose description, which reservation coverage goes by, contradicts their line type."""
     described_as = f"""CASE
@@ -104,56 +139,6 @@ def orphan_usage(lines: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(lines: DataFrame, window: DateRange) -> DataFrame:
-    """The runs of days without any usage between a payer's first and last, and how many lie in the window."""
-    in_window = f"datediff(least(start_day, {literal(window.end)}), greatest(gap_start, {literal(window.start)}))"
-    return (
-        lines.where(all_of(rules.IS_USAGE, non_empty("payer_account_id"), "start_day IS NOT NULL"))
-        .select("payer_account_id", "start_day")
-        .distinct()
-        .select("*", *named(gap_start=f"lag(start_day) {over(['payer_account_id'], 'start_day')} + 1"))
-        .where("gap_start < start_day")
-        .select(
-            "payer_account_id",
-            *named(
-                first_missing_day="gap_start",
-                last_missing_day="start_day - 1",
-                day_count="bigint(datediff(start_day, gap_start))",
-                days_in_window=f"bigint(greatest({in_window}, 0))",
-            ),
-        )
-    )
-
-
-def graded_responses(responses: DataFrame, kind: ResponseKind) -> DataFrame:
-    """Each response's `status` and `item_count`. Failed ones keep their `request` and text for a retry."""
-    status = f"""CASE
-        WHEN response_json IS NULL THEN 'missing'
-        WHEN body IS NULL THEN 'malformed'
-        WHEN body.Error IS NOT NULL THEN 'error'
-        WHEN {kind.item_count} > 0 THEN 'ok'
-        ELSE 'empty' END"""
-    return with_body(responses, kind).select(
-        "response_id",
-        "fetched_at",
-        *named(
-            source=literal(kind.table),
-            fetch_date=day_of("fetched_at"),
-            status=status,
-            failed="status IN ('malformed', 'error')",
-            item_count=f"IF(status = 'ok', {kind.item_count}, 0)",
-            request=f"IF(failed, to_json(struct({', '.join(kind.request_columns)})), NULL)",
-            response_json="IF(failed, response_json, NULL)",
-        ),
-    )
-
-
-def response_counts(graded: DataFrame) -> DataFrame:
-    """Responses and their items per source, fetch day and status."""
-    counts = named(response_count="count(*)", item_count="sum(item_count)")
-    return graded.groupBy("source", "fetch_date", "status").agg(*counts)
-
-
 def skipped_accounts(
     lines: DataFrame, advice: Mapping[str, DataFrame], roster: DataFrame, since: date = FIRST_BILLING_PERIOD
 ) -> DataFrame:
@@ -170,105 +155,3 @@ def skipped_accounts(
         .agg(*named(record_count="count(*)"))
     )
     return unlisted(counts, roster)
-
-
-def reconcile_commitments(lines: DataFrame, buckets: DataFrame, plans: DataFrame, day: date) -> DataFrame:
-    """Each account's hourly commitment on a day by three sources, which agree if they are within a cent."""
-    # All three are compared as exact daily amounts, since a 24th has no finite decimal form.
-    billed = (
-        lines.where(all_of(f"start_day = {literal(day)}", rules.IS_PLAN_FEE, non_empty("account_id")))
-        .groupBy("account_id")
-        .agg(*named(billed=exact_sum("commitment_amount")))
-    )
-    reported = commitment_on(buckets.where(non_empty("account_id")), day).select(
-        "account_id", *named(reported=exact("total_commitment"))
-    )
-    listed = (
-        current_plans(plans)
-        .where("state = 'active'")
-        .groupBy("account_id")
-        .agg(*named(listed=f"{exact_sum('hourly_commitment')} * {HOURS_PER_DAY}"))
-    )
-    status = f"""CASE
-        WHEN billed IS NULL OR reported IS NULL OR listed IS NULL THEN 'incomplete'
-        WHEN greatest(billed, reported, listed) - least(billed, reported, listed) <= 0.01 * {HOURS_PER_DAY} THEN 'agree'
-        ELSE 'differ' END"""
-    hourly = {name: f"double({name}) / {HOURS_PER_DAY}" for name in ("billed", "reported", "listed")}
-    return (
-        billed.join(reported, "account_id", "full")
-        .join(listed, "account_id", "full")
-        .where("coalesce(billed, reported, listed) IS NOT NULL")
-        .select("account_id", *named(**hourly, status=status))
-    )
-
-
-def restatement_impact(lines: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
-    """The roster accounts whose plan coverage would read differently if only each line's latest version counted.
-
-    The report takes the export as it is, so a line that was loaded twice or restated counts more than once.
-    """
-    columns = ["account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost"]
-    figures = ("covered_spend", "on_demand_spend", "coverage_pct")
-    reported = account_coverage(lines, roster, window).select("account_id", *figures)
-    latest_versions = last_per_key(identified(lines), ["line_id"], columns, "delivered_at")
-    corrected = account_coverage(latest_versions, roster, window).select(
-        "account_id", *named(**{f"corrected_{name}": name for name in figures})
-    )
-    differs = any_of(*(f"{name} IS DISTINCT FROM corrected_{name}" for name in figures))
-    return reported.join(corrected, "account_id", "left").where(differs)
-
-
-def _verdict(theirs: str, ours: str, tolerance: float) -> str:
-    return f"""CASE
-        WHEN {ours} IS NULL THEN 'provider_only'
-        WHEN {theirs} IS NULL THEN 'computed_only'
-        WHEN abs({theirs} - {ours}) <= {tolerance!r}D * {ours} + {NEGLIGIBLE} THEN 'agree'
-        WHEN {theirs} > {ours} THEN 'provider_higher'
-        ELSE 'provider_lower' END"""
-
-
-def compare_plan_advice(advice: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """The provider's last advice per account against ours. They agree within `tolerance` of our commitment."""
-    commitment = "recommended_hourly_commitment"
-    theirs = last_per_key(advice, ["account_id"], [f"{commitment} AS provider_commitment"], "arrival")
-    return (
-        theirs.where("provider_commitment IS NOT NULL")
-        .join(computed.selectExpr("account_id", f"{commitment} AS computed_commitment"), "account_id", "full")
-        .select("*", *named(verdict=_verdict("provider_commitment", "computed_commitment", tolerance)))
-    )
-
-
-def compare_reservation_advice(details: DataFrame, computed: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """The instances that the provider advises against ours, per account and type over all regions and engines."""
-    keys = ["account_id", "instance_type"]
-    theirs = (
-        details.where(all_of(non_empty(*keys), "quantity IS NOT NULL"))
-        .groupBy(*keys)
-        .agg(*named(provider_quantity=f"double({total('quantity')})"))
-    )
-    ours = computed.groupBy(*keys).agg(*named(computed_quantity="double(sum(quantity))"))
-    verdict = _verdict("provider_quantity", "computed_quantity", tolerance)
-    return theirs.join(ours, keys, "full").select("*", *named(verdict=verdict))
-
-
-def advice_follow_up(advice: DataFrame, lines: DataFrame, within_days: int = 14) -> DataFrame:
-    """For each account and fetch day with advice, the plans whose first fee came in the next `within_days`."""
-    purchase_days = (
-        lines.where(all_of(rules.IS_PLAN_FEE, rules.HAS_PLAN, non_empty("account_id"), "start_day IS NOT NULL"))
-        .groupBy("account_id", "plan_arn")
-        .agg(*named(purchase_date="min(start_day)"))
-        .groupBy("account_id", "purchase_date")
-        .agg(*named(plans="count(*)", plan_arn="min(plan_arn)"))
-    )
-    following = (
-        purchase_days.selectExpr("*", f"explode(sequence(1, {within_days:d})) AS delay")
-        .groupBy("account_id", *named(fetch_date="purchase_date - delay"))
-        .agg(
-            *named(
-                plans_bought="sum(plans)",
-                first_plan_arn="min_by(plan_arn, purchase_date)",
-                first_purchase_date="min(purchase_date)",
-            )
-        )
-    )
-    return daily_advice(advice).join(following, ["account_id", "fetch_date"], "left").fillna(0, ["plans_bought"])

@@ -1,7 +1,7 @@
 """A payer's buying calendar: what to renew, what to let lapse and what to add over the coming months.
 
 Demand is assumed to keep the hourly shape that it had in the window, scaled by the payer's trend, which fades from
-month to month. A purchase is sized on the lowest demand forecast for its term, so a shrinking payer commits to
+month to month. A purchase is sized on the lowest demand between now and its end, so a shrinking payer commits to
 less and for shorter, and a growing one tops up each quarter. Offers compete on monthly savings after interest on
 what is paid in advance.
 """
@@ -23,7 +23,6 @@ from pledgebook.functions.times import day_of
 from pledgebook.models.daily_spend import daily_spend
 from pledgebook.models.trend import fit_lines
 from pledgebook.operators.demand import spend_steps
-from pledgebook.operators.recommendations import uncovered_compute_steps
 from pledgebook.operators.sizing import best_commitments
 from pledgebook.session import cut_lineage
 from pledgebook.skew import salted_join
@@ -44,19 +43,21 @@ class Policy:
     yearly_interest: Decimal = Decimal("0.08")
     trend_fade: float = 0.8
     max_monthly_growth: float = 0.1
+    min_hourly_commitment: float = 0.001
 
 
 def renewal_schedule(
     lines: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy = Policy()
 ) -> DataFrame:
-    """One row per decision from the report date on: `renew` or `lapse` for each expiry, and `buy` for new plans.
+    """One row per decision from the report date on: `renew` or `lapse` for each expiry, and `buy` for the rest.
 
-    `demand_factor` is the share of the window's best level that the row buys.
+    A new purchase is a compute plan, or a reservation for the kind of instance named in `reserved_for`. Sizes are
+    dollars per hour, and `demand_factor` is the share of the window's best level that a row buys.
     """
     financed = [offer for offer in (_with_interest(offer, policy) for offer in offers) if offer.discount > 0]
     growth = cut_lineage(_monthly_growth(lines, window, policy))
     decisions = _renewals(lines, growth, financed, window, policy).unionByName(
-        _new_plans(lines, growth, financed, window, policy), allowMissingColumns=True
+        _new_purchases(lines, growth, financed, window, policy), allowMissingColumns=True
     )
     upfront_share = " ".join(f"WHEN {literal(option)} THEN {share}D" for option, share in UPFRONT_SHARES.items())
     return decisions.select(
@@ -65,6 +66,7 @@ def renewal_schedule(
         "action",
         "commitment_arn",
         "plan_type",
+        "reserved_for",
         "term_years",
         "payment_option",
         *named(
@@ -98,13 +100,17 @@ def _forecast(months_ahead: str, policy: Policy) -> str:
     return f"greatest(1 + coalesce(growth, 0) * {fade} * (1 - pow({fade}, {months_ahead})) / (1 - {fade}), 0)"
 
 
+def _is_large_enough(policy: Policy) -> str:
+    return f"factor * recommended_hourly_commitment >= {policy.min_hourly_commitment!r}D"
+
+
 def _best_offers(sized: DataFrame, keys: Sequence[str], months_ahead: str, policy: Policy) -> DataFrame:
-    """Each series' most rewarding offer, if any, with `factor`, the lowest forecast over that offer's term."""
-    factor = f"least({_forecast(months_ahead, policy)}, {_forecast(f'{months_ahead} + 12 * term_years', policy)})"
+    """Each series' most rewarding offer, if any, with `factor`, the lowest forecast until that offer ends."""
+    factor = f"least({_forecast(f'{months_ahead} + 12 * term_years', policy)}, 1)"
     choice = f"row_number() {over(keys, 'factor * monthly_savings DESC, term_years, payment_option')}"
     return (
         sized.select("*", *named(factor=factor))
-        .where(f"factor * level > {NEGLIGIBLE}")
+        .where(_is_large_enough(policy))
         .select("*", *named(choice=choice))
         .where("choice = 1")
     )
@@ -149,15 +155,22 @@ def _renewals(
     )
 
 
-def _new_plans(
+def _new_purchases(
     lines: DataFrame, growth: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy
 ) -> DataFrame:
-    """One shared compute plan for what runs on demand now, and top-ups for the growth since the last purchase."""
-    compute_offers = [offer for offer in offers if offer.plan_type == COMPUTE_PLAN]
-    sized = best_commitments(uncovered_compute_steps(lines, _PAYER, window), _PAYER, compute_offers, window.hours)
+    """Shared commitments for what runs on demand now, and top-ups for the growth since the last purchase."""
+    series = [*_PAYER, "reserved_for"]
+    engine = "coalesce(nullif(database_engine, ''), nullif(cache_engine, ''))"
+    instance = f"concat_ws(' ', product_code, region, instance_type, {engine})"
+    labelled = lines.select("*", *named(reserved_for=f"IF({rules.IS_UNCOVERED_COMPUTE}, NULL, {instance})"))
+    reservable = all_of(rules.IS_UNRESERVED_INSTANCE, non_empty("region", "instance_type"))
+    wanted = all_of(any_of(rules.IS_UNCOVERED_COMPUTE, reservable), non_empty(*_PAYER))
+    sized = best_commitments(spend_steps(labelled, wanted, series, window), series, offers, window.hours).where(
+        f"plan_type = IF(reserved_for IS NULL, '{COMPUTE_PLAN}', '{RESERVED}')"
+    )
     grown = f"{_forecast('month', policy)} - {_forecast(f'month - {policy.top_up_months:d}', policy)}"
     return (
-        _best_offers(sized.join(growth, _PAYER, "left"), _PAYER, "0", policy)
+        _best_offers(sized.join(growth, _PAYER, "left"), series, "0", policy)
         .withColumnRenamed("factor", "first_factor")
         .select("*", *named(month=f"explode(sequence(0, {policy.horizon_months - 1:d}, {policy.top_up_months:d}))"))
         .select(
@@ -168,5 +181,6 @@ def _new_plans(
                 action="'buy'",
             ),
         )
-        .where(f"factor * level > {NEGLIGIBLE}")
+        # Reservations come in whole instances, so a quarter's growth is too small a step for them.
+        .where(f"{_is_large_enough(policy)} AND (month = 0 OR reserved_for IS NULL)")
     )

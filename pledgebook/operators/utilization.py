@@ -203,8 +203,7 @@ def effective_savings(lines: DataFrame) -> DataFrame:
 
     Coverage rises and utilization falls as a payer buys more. This one figure weighs the two against each other.
     """
-    reservable = all_of(rules.IS_ON_DEMAND, rules.of_services(rules.RESERVABLE_SERVICES), rules.SAYS_ON_DEMAND)
-    committable = any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE, reservable)
+    committable = any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE, rules.IS_UNRESERVED_INSTANCE)
     billed = all_of(non_empty("payer_account_id"), "billing_period IS NOT NULL")
     return with_doubles(
         lines.where(all_of(billed, any_of(rules.IS_FEE, committable)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.dates import DateRange, month_start
 from pledgebook.functions.expressions import literal
 from pledgebook.functions.times import day_of
-from pledgebook.operators import audits, budget, provider
+from pledgebook.operators import budget, provider, provider_checks
 from pledgebook.operators.merges import AdviceHistory
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import output_path
@@ -99,7 +99,7 @@ def recommendation_history_merge(spark: SparkSession, source: Source, output_dir
 def recommendation_follow_up(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a plan purchase followed within two weeks of each piece of compute plan advice."""
     inputs = Inputs(spark, source)
-    return audits.advice_follow_up(saved_plan_advice(inputs, COMPUTE_PLAN), inputs.lines)
+    return provider_checks.advice_follow_up(saved_plan_advice(inputs, COMPUTE_PLAN), inputs.lines)
 
 
 def budgeted_purchase_plan(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:

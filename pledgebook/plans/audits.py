@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.dates import DateRange, month_start
 from pledgebook.functions.line_rules import CACHE_SERVICE, DATABASE_SERVICE
-from pledgebook.operators import audits, recommendations
+from pledgebook.operators import billing_checks, provider_checks, recommendations
 from pledgebook.plans.advice import saved_plan_advice, saved_reservation_advice
 from pledgebook.plans.defaults import FIRST_FETCH_OF_MONTH, WINDOW
 from pledgebook.session import cut_lineage, output_path
@@ -22,11 +22,11 @@ from pledgebook.sources.offers import COMPUTE_PLAN, RESERVED
 def response_audit(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Count the provider's good, empty and failed answers per fetch, and quarantine the failed ones for a retry."""
     inputs = Inputs(spark, source)
-    per_kind = (audits.graded_responses(inputs.responses(kind), kind) for kind in responses.RESPONSE_KINDS)
+    per_kind = (provider_checks.graded_responses(inputs.responses(kind), kind) for kind in responses.RESPONSE_KINDS)
     graded = cut_lineage(reduce(DataFrame.unionByName, per_kind))
     quarantine = StoredTable(spark, output_path(spark, output_dir, "failed_responses"))
     quarantine.overwrite(graded.where("failed").drop("failed", "item_count"))
-    return audits.response_counts(graded)
+    return provider_checks.response_counts(graded)
 
 
 def unlisted_accounts(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
@@ -36,7 +36,7 @@ def unlisted_accounts(spark: SparkSession, source: Source, window: DateRange = W
         "cache_ri": saved_reservation_advice(inputs, CACHE_SERVICE, window.end),
         "database_ri": saved_reservation_advice(inputs, DATABASE_SERVICE, window.end),
     }
-    return audits.skipped_accounts(inputs.lines, advice, inputs.roster)
+    return billing_checks.skipped_accounts(inputs.lines, advice, inputs.roster)
 
 
 def commitment_reconciliation(
@@ -46,14 +46,14 @@ def commitment_reconciliation(
     inputs = Inputs(spark, source)
     buckets = responses.plan_utilization(inputs.responses(responses.PLAN_UTILIZATION, fetch_date))
     plans = responses.listed_plans(inputs.responses(responses.PLAN_LISTS, fetch_date))
-    return audits.reconcile_commitments(inputs.lines, buckets, plans, month_start(fetch_date))
+    return provider_checks.reconcile_commitments(inputs.lines, buckets, plans, month_start(fetch_date))
 
 
 def recommendation_comparison(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """Whether the provider's compute plan advice matches what the billing lines support."""
     inputs = Inputs(spark, source)
     computed = recommendations.compute_plans(inputs.lines, inputs.offer(COMPUTE_PLAN), window)
-    return audits.compare_plan_advice(saved_plan_advice(inputs, COMPUTE_PLAN, window.end), computed)
+    return provider_checks.compare_plan_advice(saved_plan_advice(inputs, COMPUTE_PLAN, window.end), computed)
 
 
 def ri_recommendation_comparison(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
@@ -61,25 +61,25 @@ def ri_recommendation_comparison(spark: SparkSession, source: Source, window: Da
     inputs, kind = Inputs(spark, source), responses.RESERVATION_RECOMMENDATIONS
     details = responses.reservation_recommendations(responses.without_retries(inputs.responses(kind, window.end), kind))
     computed = recommendations.reservations(inputs.lines, inputs.offer(RESERVED), window)
-    return audits.compare_reservation_advice(details, computed)
+    return provider_checks.compare_reservation_advice(details, computed)
 
 
 def restatement_impact(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """How far copied and restated billing rows shift each roster account's reported plan coverage."""
     inputs = Inputs(spark, source)
-    return audits.restatement_impact(inputs.lines, inputs.roster, window)
+    return billing_checks.restatement_impact(inputs.lines, inputs.roster, window)
 
 
 def ri_description_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The hours that reservation coverage misplaces because a description contradicts its line type."""
-    return audits.description_mismatches(Inputs(spark, source).lines)
+    return billing_checks.description_mismatches(Inputs(spark, source).lines)
 
 
 def orphan_covered_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Usage shown as covered by a commitment that had ended or wasn't billed."""
-    return audits.orphan_usage(Inputs(spark, source).lines)
+    return billing_checks.orphan_usage(Inputs(spark, source).lines)
 
 
 def billing_gap_days(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """Holes in each payer's export, which would pass for idle days."""
-    return audits.missing_days(Inputs(spark, source).lines, window)
+    return billing_checks.missing_days(Inputs(spark, source).lines, window)

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.functions.expressions import all_of, literal
-from pledgebook.operators import audits, spend
+from pledgebook.operators import billing_checks, spend
 from pledgebook.operators.merges import CurrentLines, DailyCoverage
 from pledgebook.plans.defaults import LOAD_CUTOFFS
 from pledgebook.session import new_work_folder, output_path, side_by_side
@@ -26,7 +26,7 @@ def read_billing(spark: SparkSession, source: Source, output_dir: str | None = N
     """
     table = billing_table(spark, output_path(spark, output_dir, "billing_lines.parquet"))
     load_periods(Inputs(spark, source).lines, table)
-    return audits.control_totals(as_lines(table.read()))
+    return billing_checks.control_totals(as_lines(table.read()))
 
 
 def validate_billing_lines(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def validate_billing_lines(spark: SparkSession, source: Source, output_dir: str
     folder = output_dir or new_work_folder(spark, "validated")
     table = billing_table(spark, f"{folder}/billing_lines.parquet")
     quarantine = billing_table(spark, f"{folder}/rejected_lines")
-    accepted, rejected = audits.split_valid_lines(Inputs(spark, source).lines)
+    accepted, rejected = billing_checks.split_valid_lines(Inputs(spark, source).lines)
     side_by_side(spark, lambda: table.overwrite(as_stored(accepted)), lambda: quarantine.overwrite(as_stored(rejected)))
     return as_lines(quarantine.read()).select("line_id", "delivered_at", "account_id", "reason")
 

@@ -12,13 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from pledgebook import Inputs
+from pledgebook import DateRange, Inputs
 from pledgebook.operators import budget
 from pledgebook.operators.demand import steps
 from pledgebook.operators.portfolio import cheapest_mix
+from pledgebook.operators.renewals import Policy, renewal_schedule
 from pledgebook.operators.sizing import best_commitments
 from pledgebook.plans import purchasing
 from pledgebook.plans.advice import saved_plan_advice
+from pledgebook.plans.defaults import WINDOW
 from pledgebook.plans.sql import statement
 from pledgebook.sources.offers import COMPUTE_PLAN, Offer, Terms
 from tests.compare import assert_same_rows, duckdb_over, rows_of
@@ -237,6 +239,34 @@ def test_new_purchases_follow_the_trend(spark, data):
     assert [row.term_years for row in shrinking] == [1] and shrinking[0].demand_factor < 0.2
 
 
+def test_steady_instances_of_all_accounts_are_reserved_together(spark, data):
+    halves = (database(WINDOW_START + timedelta(30 * n), 720, account_id="AB"[n], list_cost=720) for n in (0, 1))
+    source = data(*halves, discount_rates=rates(1, "NO_UPFRONT", RESERVED="0.3", COMPUTE_SP="0.9"))
+    inputs = Inputs(spark, source)
+    (row,) = renewal_schedule(inputs.lines, inputs.offers, WINDOW, Policy(trend_fade=0)).collect()
+    assert (row.action, row.plan_type, row.reserved_for) == ("buy", "RESERVED", "AmazonRDS north db.q5.large MySQL")
+    assert (row.hourly_commitment, row.expected_monthly_savings) == pytest.approx((0.7, 0.3 * 730))
+
+
+def test_scheduled_plans_keep_most_of_their_promise_in_the_held_out_month(spark, large_sample_dir):
+    schedule = purchasing.renewal_schedule_plan(spark, large_sample_dir, DateRange.before(date(2024, 1, 1), 60))
+    tables = duckdb_over(large_sample_dir)
+    first_plans = "action = 'buy' AND plan_type = 'COMPUTE_SP' AND due_date = '2024-01-01'"
+    tables.register("bought", schedule.where(first_plans).toArrow())
+    ((realized, promised),) = tables.sql(f"""
+        WITH january AS (
+            SELECT payer_account_id, hour, greatest(sum(cost), 0) AS demand FROM ({statement("line_hours")})
+            WHERE is_uncovered AND hour >= '2024-01-01' AND hour < '2024-01-31' GROUP BY ALL
+        ), replaced AS (
+            SELECT payer_account_id, sum(least(demand, hourly_commitment / (1 - discount))) AS list_cost
+            FROM bought JOIN discount_rates USING (plan_type, term_years, payment_option)
+            JOIN january USING (payer_account_id) GROUP BY ALL
+        )
+        SELECT sum(list_cost) - 720 * sum(hourly_commitment), sum(expected_monthly_savings) * 720 / 730
+        FROM bought LEFT JOIN replaced USING (payer_account_id)""").fetchall()
+    assert realized >= 0.75 * promised > 0
+
+
 def test_every_commitment_due_within_a_year_gets_one_decision(spark, messy_dir):
     due = f"""
         SELECT commitment_arn, max(expires_at)::DATE AS due FROM ({statement("lines")})

@@ -1,5 +1,7 @@
 """Every job against the SQL statement of its result, on realistic, messy and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from pledgebook.cli import all_jobs
@@ -7,6 +9,7 @@ from pledgebook.plans.sql import stated_jobs
 from tests.compare import assert_matches_statement
 
 JOBS = all_jobs()
+RESULTS_PAGE = (Path(__file__).parents[1] / "docs" / "results.md").read_text()
 
 
 @pytest.mark.parametrize("name", stated_jobs())
@@ -20,5 +23,8 @@ def test_job_matches_its_statement_on_messy_rows(spark, messy_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("publish_")])
-def test_job_returns_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_job_returns_its_documented_columns_and_no_rows_for_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    assert result.collect() == []
+    (documented,) = (row for row in RESULTS_PAGE.splitlines() if row.startswith(f"| `{name}` |"))
+    assert documented.endswith(f"| {', '.join(result.columns)} |")
