@@ -35,7 +35,8 @@ class CurrentLines:
         # A restatement can move a line to another period, so its id is looked for in all of them. Only the periods
         # where one is found are rewritten, and their other rows go straight from the old files to the new.
         known = self.read().select("line_id", "billing_period")
-        restated = cut_lineage(known.join(delivered.select("line_id").distinct(), "line_id", "left_semi"))
+        delivered_ids = broadcast_if_small(delivered.select("line_id")).distinct()
+        restated = cut_lineage(known.join(delivered_ids, "line_id", "left_semi"))
         periods = self.table.partitions_of(as_stored(restated))
         stored, ids = as_lines(self.table.read(periods)), broadcast_if_small(restated.select("line_id"))
         merged = self._latest(stored.join(ids, "line_id", "left_semi").unionByName(versions))

@@ -13,7 +13,7 @@ from pledgebook.dates import DateRange
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import output_path
 from pledgebook.sources.billing import EXPORT_SCHEMA, as_lines
-from pledgebook.sources.inputs import BILLING_LINES, Inputs, Source
+from pledgebook.sources.inputs import Inputs, Source
 from pledgebook.sources.responses import PLAN_RECOMMENDATIONS, ResponseKind
 from pledgebook.streaming.arrivals import arriving_files, stored_files
 from pledgebook.streaming.commitments import CommitmentRegister, LatestAdvice, PlanLossAlerts
@@ -25,7 +25,7 @@ from pledgebook.streaming.job import HISTORY, StreamJob
 def _feed_lines(job: StreamJob, inputs: Inputs, arrivals_dir: str | None) -> None:
     if arrivals_dir:
         job.catch_up(as_lines(arriving_files(inputs.spark, arrivals_dir, EXPORT_SCHEMA)))
-    elif (export := stored_files(inputs.spark, inputs.path(BILLING_LINES), EXPORT_SCHEMA)) and not inputs.in_catalog:
+    elif export := stored_files(inputs.spark, inputs.export_path, EXPORT_SCHEMA):
         job.catch_up(as_lines(export), HISTORY)
     else:
         job.replay(inputs.lines)
@@ -34,7 +34,7 @@ def _feed_lines(job: StreamJob, inputs: Inputs, arrivals_dir: str | None) -> Non
 def _feed_responses(job: StreamJob, inputs: Inputs, kind: ResponseKind, arrivals_dir: str | None) -> None:
     if arrivals_dir:
         job.catch_up(arriving_files(inputs.spark, arrivals_dir, kind.schema))
-    elif saved := stored_files(inputs.spark, inputs.path(kind.table), kind.schema):
+    elif saved := stored_files(inputs.spark, inputs.responses_path(kind), kind.schema):
         job.catch_up(saved, HISTORY)
     else:
         job.replay(inputs.responses(kind))

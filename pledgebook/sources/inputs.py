@@ -13,8 +13,6 @@ from pledgebook.sources.offers import RATES_SCHEMA, STANDARD_TERMS, Offer, Terms
 from pledgebook.sources.responses import ResponseKind, fetched_on, read_response_files
 from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, roster_of
 
-BILLING_LINES = "billing_lines"
-
 
 @dataclass(frozen=True)
 class Locations:
@@ -37,22 +35,24 @@ class Inputs:
         self.spark = spark
         self.locations = source if isinstance(source, Locations) else Locations(str(source))
 
-    def path(self, table: str) -> str:
-        return f"{self.locations.data_dir.rstrip('/')}/{table}.parquet"
-
     @property
-    def in_catalog(self) -> bool:
-        return self.locations.catalog_table is not None
+    def export_path(self) -> str | None:
+        """Where the billing lines lie as Parquet, unless they come from the catalog."""
+        return None if self.locations.catalog_table else self._path("billing_lines")
+
+    def responses_path(self, kind: ResponseKind) -> str | None:
+        """Where the responses lie as Parquet, unless they come from JSON files."""
+        return None if self.locations.responses_dir else self._path(kind.table)
 
     @cached_property
     def lines(self) -> DataFrame:
-        if self.in_catalog:
+        if self.export_path is None:
             return conform(self.spark.table(self.locations.catalog_table))
-        return read_lines(self.spark, self.path(BILLING_LINES))
+        return read_lines(self.spark, self.export_path)
 
     @cached_property
     def roster_lines(self) -> DataFrame:
-        return self.spark.read.schema(LINES_SCHEMA).parquet(self.path("account_roster"))
+        return self.spark.read.schema(LINES_SCHEMA).parquet(self._path("account_roster"))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -62,17 +62,20 @@ class Inputs:
 
     def responses(self, kind: ResponseKind, fetch_date: date | None = None) -> DataFrame:
         """The saved responses of one kind: all of them, or those fetched on one day."""
-        if self.locations.responses_dir:
-            responses = read_response_files(self.spark, f"{self.locations.responses_dir}/{kind.table}", kind)
+        if path := self.responses_path(kind):
+            responses = self.spark.read.schema(kind.schema).parquet(path)
         else:
-            responses = self.spark.read.schema(kind.schema).parquet(self.path(kind.table))
+            responses = read_response_files(self.spark, f"{self.locations.responses_dir}/{kind.table}", kind)
         return responses if fetch_date is None else fetched_on(responses, fetch_date)
 
     @cached_property
     def offers(self) -> list[Offer]:
-        return offers_on_sale(self.spark.read.schema(RATES_SCHEMA).parquet(self.path("discount_rates")))
+        return offers_on_sale(self.spark.read.schema(RATES_SCHEMA).parquet(self._path("discount_rates")))
 
     def offer(self, plan_type: str, terms: Terms = STANDARD_TERMS) -> Offer | None:
         """The offer of a plan type on given terms, if it is on sale."""
         on_sale = {(offer.plan_type, Terms(offer.term_years, offer.payment_option)): offer for offer in self.offers}
         return on_sale.get((plan_type, terms))
+
+    def _path(self, table: str) -> str:
+        return f"{self.locations.data_dir.rstrip('/')}/{table}.parquet"

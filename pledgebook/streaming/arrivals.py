@@ -18,12 +18,14 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in `folder`. A backlog is worked off in several batches."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default, Spark would skip a file that is copied in with a modification time over a week old.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def stored_files(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame | None:
-    """A stream that reads a folder of Parquet files in place; None if `path` has too few for several batches."""
-    files = sum(name.endswith(".parquet") for name in Folder(spark, path).names())
+def stored_files(spark: SparkSession, path: str | None, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame | None:
+    """A stream that reads a folder of Parquet files in place; None if there are too few for several batches."""
+    files = sum(name.endswith(".parquet") for name in Folder(spark, path).names()) if path else 0
     return arriving_files(spark, path, schema, math.ceil(files / batches)) if files >= batches else None
 
 

@@ -28,7 +28,8 @@ class BillingIngest(StreamJob):
         values = [name for name in batch.columns if name not in _ROW_IDENTITY]
         new_rows = last_per_key(identified(batch), _ROW_IDENTITY, values, "delivered_at")
         if self.table.exists():
-            new_rows = new_rows.join(self._possible_copies(batch), _ROW_IDENTITY, "left_anti")
+            # The batch has just been shuffled and sorted by identity, so a merge join moves only the stored ids.
+            new_rows = new_rows.join(self._possible_copies(batch).hint("merge"), _ROW_IDENTITY, "left_anti")
         self.table.append(as_stored(new_rows.selectExpr(*batch.columns)), load)
 
     def delivery_summary(self) -> DataFrame:
