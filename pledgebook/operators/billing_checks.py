@@ -94,7 +94,10 @@ def restatement_impact(lines: DataFrame, roster: DataFrame, window: DateRange) -
     columns = ["account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost"]
     figures = ("covered_spend", "on_demand_spend", "coverage_pct")
     reported = account_coverage(lines, roster, window).select("account_id", *figures)
-    latest_versions = last_per_key(identified(lines), ["line_id"], columns, "delivered_at")
+    # A row delivered before all of the window's rows can't replace any of them, so older history isn't shuffled.
+    (first_delivery,) = lines.where(f"end_day >= {literal(window.start)}").selectExpr("min(delivery_day)").first()
+    recent = lines.where(f"delivery_day >= {literal(first_delivery)}") if first_delivery else lines
+    latest_versions = last_per_key(identified(recent), ["line_id"], columns, "delivered_at")
     corrected = account_coverage(latest_versions, roster, window).select(
         "account_id", *named(**{f"corrected_{name}": name for name in figures})
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pledgebook.dates import HOURS_PER_DAY, HOURS_PER_MONTH, HOURS_PER_YEAR, Dat
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import NEGLIGIBLE
 from pledgebook.functions.expressions import all_of, any_of, literal, named, over
-from pledgebook.functions.text import non_empty
+from pledgebook.functions.text import non_empty, wall_clock
 from pledgebook.functions.times import day_of
 from pledgebook.models.daily_spend import daily_spend
 from pledgebook.models.trend import fit_lines
@@ -116,34 +117,42 @@ def _best_offers(sized: DataFrame, keys: Sequence[str], months_ahead: str, polic
     )
 
 
-def _renewals(
-    lines: DataFrame, growth: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy
-) -> DataFrame:
-    commitment, as_of = ["commitment_arn"], literal(window.end)
-    committed = lines.where(rules.HAS_COMMITMENT).select("*", *named(commitment_arn=rules.COMMITMENT_ARN))
+def _expiries(committed: DataFrame, as_of: date, policy: Policy) -> DataFrame:
+    """The commitments that end within the horizon, with their latest payer and their most often stated type."""
     plan_type = f"""CASE
-        WHEN bool_or({rules.HAS_PLAN}) IS NOT TRUE THEN '{RESERVED}'
-        WHEN avg(int(contains(nullif(plan_offering, ''), 'EC2Instance'))) > 0.5 THEN '{INSTANCE_PLAN}'
+        WHEN {rules.HAS_PLAN} IS NOT TRUE THEN '{RESERVED}'
+        WHEN contains(plan_offering, 'EC2Instance') THEN '{INSTANCE_PLAN}'
         ELSE '{COMPUTE_PLAN}' END"""
-    expiries = (
+    return (
         committed.where(all_of(rules.IS_FEE, non_empty(*_PAYER)))
-        .groupBy(*commitment)
+        .groupBy("commitment_arn", *_PAYER, *named(plan_type=plan_type, end_time=rules.of_commitment("end_time")))
+        .agg(*named(row_count="count(*)", last_day="max(start_day)"))
+        .groupBy("commitment_arn")
         .agg(
             *named(
-                payer_account_id="max_by(payer_account_id, struct(usage_start, payer_account_id))",
-                plan_type=plan_type,
-                due_date=day_of(f"max({rules.EXPIRES_AT})"),
+                payer_account_id="max_by(payer_account_id, struct(last_day, payer_account_id))",
+                plan_type="max_by(plan_type, struct(row_count, plan_type))",
+                due_date=day_of(f"max({wall_clock('end_time')})"),
             )
         )
-        .where(f"due_date >= {as_of} AND due_date < add_months({as_of}, {policy.horizon_months:d})")
+        .where(f"due_date >= {literal(as_of)} AND due_date < add_months({literal(as_of)}, {policy.horizon_months:d})")
     )
-    due = cut_lineage(salted_join(expiries, growth, _PAYER, commitment, "left"))
+
+
+def _renewals(
+    lines: DataFrame, growth: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy
+) -> DataFrame:
+    """A decision for each expiry, sized on the usage that the commitment covered in the window."""
+    commitment, as_of = ["commitment_arn"], literal(window.end)
+    committed = lines.where(rules.HAS_COMMITMENT).select("*", *named(commitment_arn=rules.COMMITMENT_ARN))
+    due = cut_lineage(salted_join(_expiries(committed, window.end, policy), growth, _PAYER, commitment, "left"))
 
     # A commitment first used inside the window is judged on the hours since then, stretched to fill the window.
     first_use = f"min(IF(demand > {NEGLIGIBLE}, from_hour, NULL)) {over(commitment)}"
     stretch = f"{window.hours} / ({window.hours} - first_use)"
     covered = (
         spend_steps(committed, rules.IS_COVERED, commitment, window)
+        .join(due.select(*commitment), commitment, "left_semi")
         .select("*", *named(first_use=first_use))
         .where("from_hour >= first_use")
         .select(*commitment, "demand", *named(from_hour=f"from_hour * {stretch}", to_hour=f"to_hour * {stretch}"))

@@ -24,30 +24,21 @@ WHOLE_UNITS = f"double(floor(greatest(demand, 0) + {NEGLIGIBLE}))"
 
 WORTH_BUYING = f"(level > {NEGLIGIBLE})"
 
-_OFFER_COLUMNS = {
-    "plan_type": "STRING",
-    "term_years": "INT",
-    "payment_option": "STRING",
-    "price": "DOUBLE",
-    "best_rank": "INT",
-}
-
-
-def per_offer(rows: DataFrame, offers: Sequence[Offer], hours: int) -> DataFrame:
-    """Repeat each row for every offer, with its terms, `price` and `best_rank`. No offers give no rows."""
-    structs = ", ".join(
-        f"struct({literal(offer.plan_type)}, {offer.term_years}, {literal(offer.payment_option)}, "
-        f"{offer.price!r}D, {offer.best_rank(hours)})"
+_OFFER_TYPE = "STRUCT<plan_type STRING, term_years INT, payment_option STRING, price DOUBLE>"
+
+
+def _as_array(offers: Sequence[Offer]) -> str:
+    structs = (
+        f"struct({literal(offer.plan_type)}, {offer.term_years}, {literal(offer.payment_option)}, {offer.price!r}D)"
         for offer in offers
     )
-    fields = ", ".join(f"{name} {type_name}" for name, type_name in _OFFER_COLUMNS.items())
-    return rows.selectExpr("*", f"inline(CAST(array({structs}) AS ARRAY<STRUCT<{fields}>>))")
+    return f"CAST(array({', '.join(structs)}) AS ARRAY<{_OFFER_TYPE}>)"
 
 
 def best_commitments(
     steps: DataFrame, keys: Sequence[str], offers: Sequence[Offer], hours: int, counted: str = SPEND, **aggregates: str
 ) -> DataFrame:
-    """One row per series and offer, with any further `aggregates` over the series' steps.
+    """One row per series and offer, with the offer's terms and any further `aggregates` over the series' steps.
 
     `level` is the best level, `covered` the demand that it replaces and `total_demand` all demand. They and the
     savings are in the demand's unit. All offers share one sort of the series.
@@ -55,10 +46,11 @@ def best_commitments(
     ranked = steps.select("*", *named(need=counted, span=STEP_HOURS)).select(
         "*", *named(reached=f"sum(span) {over(keys, 'need', UP_TO_THIS_ROW)}")
     )
+    ranks = f"CAST(array({', '.join(str(offer.best_rank(hours)) for offer in offers)}) AS ARRAY<INT>)"
     # The hours up to the best rank are covered in full, and each of the others up to the level.
     return (
-        per_offer(ranked, offers, hours)
-        .groupBy(*keys, *_OFFER_COLUMNS)
+        ranked.selectExpr("*", f"posexplode({ranks}) AS (offer_no, best_rank)")
+        .groupBy(*keys, "offer_no", "best_rank")
         .agg(
             *named(
                 level="min(IF(reached >= best_rank, need, NULL))",
@@ -67,6 +59,8 @@ def best_commitments(
                 **aggregates,
             )
         )
+        .selectExpr("*", f"get({_as_array(offers)}, offer_no) AS offer")
+        .selectExpr("*", "offer.*")
         .select(
             "*",
             *named(

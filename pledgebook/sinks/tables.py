@@ -22,6 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pledgebook.session import cut_lineage
 from pledgebook.sinks.files import Editions, Folder
 
 # A partition is known by its value as text. None stands for null, and for all of an unpartitioned table.
@@ -111,6 +112,8 @@ class StoredTable:
         if not self.exists():
             self.append(changes, load)
         elif not self.has_applied(load):
+            if self.partition_by:
+                changes = cut_lineage(changes)
             touched = self.partitions_of(changes)
             self.append(combine(self.read(touched).unionByName(changes)), load, instead_of=touched)
 

@@ -15,7 +15,7 @@ from pledgebook.functions.times import midnight, month_of
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import last_per_key
 from pledgebook.sources.responses import plan_recommendations
-from pledgebook.streaming.job import StreamJob, add_to_totals
+from pledgebook.streaming.job import StreamJob, added_up
 
 
 class CommitmentRegister(StreamJob):
@@ -95,13 +95,14 @@ class PlanLossAlerts(StreamJob):
                 covered_list_cost=total("list_cost", rules.IS_PLAN_COVERED),
             )
         )
-        add_to_totals(self.plan_days, sums, ["plan_arn", "usage_date", "usage_month"], load)
+        self.plan_days.append(sums, load)
         self.alerts.follow(self.plan_days, self._losses)
 
     def open_alerts(self) -> DataFrame:
         return self.alerts.read().drop("usage_month")
 
-    def _losses(self, plan_days: DataFrame) -> DataFrame:
+    def _losses(self, partial_sums: DataFrame) -> DataFrame:
+        plan_days = added_up(partial_sums, ["plan_arn", "usage_date", "usage_month"])
         losses = plan_days.select("*", *named(loss="total_commitment - covered_list_cost"))
         return with_doubles(losses.where(f"total_commitment > 0 AND loss >= {self.min_loss:f}"))
 

@@ -23,7 +23,7 @@ from pledgebook.operators.reservation_coverage import instance_hours
 from pledgebook.session import side_by_side
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import salted_join
-from pledgebook.streaming.job import StreamJob, add_to_totals
+from pledgebook.streaming.job import StreamJob, added_up
 
 _HOURS = ("reserved_hours", "on_demand_hours")
 
@@ -41,13 +41,15 @@ class PlanCoverageStream(StreamJob):
         self.months = self._table("monthly_coverage", "usage_month")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        sums = daily_sums(batch).select("*", *named(usage_month=month_of("usage_date")))
-        add_to_totals(self.days, sums, [*DAY_KEYS, "usage_month"], load)
-        self.months.follow(self.days, lambda days: listed(monthly_coverage(days), self.roster))
+        self.days.append(daily_sums(batch).select("*", *named(usage_month=month_of("usage_date"))), load)
+        self.months.follow(self.days, self._monthly)
 
     def coverage(self) -> DataFrame:
         return self.months.read()
 
+    def _monthly(self, partial_sums: DataFrame) -> DataFrame:
+        return listed(monthly_coverage(added_up(partial_sums.drop("usage_month"), DAY_KEYS)), self.roster)
+
 
 class ReservationCoverageStream(StreamJob):
     """Keeps reserved and on-demand hours in windows that start every midnight. Late rows go to `late_rows`."""
@@ -87,14 +89,12 @@ class ReservationCoverageStream(StreamJob):
         )
 
     def _count(self, batch: DataFrame, load: Load) -> None:
-        keys = ["service", "account_id", "end_day", "usage_month"]
         sums = (
             instance_hours(batch.where(f"{IS_LATE} IS NOT TRUE"))
-            .select("*", *named(usage_month=month_of("end_day")))
-            .groupBy(*keys)
+            .groupBy("service", "account_id", "end_day", *named(usage_month=month_of("end_day")))
             .agg(*named(**{name: total(name) for name in _HOURS}))
         )
-        add_to_totals(self.days, sums, keys, load)
+        self.days.append(sums, load)
 
     def _set_aside(self, batch: DataFrame, load: Load) -> None:
         late, accounts = batch.where(IS_LATE), self.roster.select("account_id")

@@ -61,7 +61,7 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 
 
-def add_to_totals(table: StoredTable, sums: DataFrame, keys: Sequence[str], load: Load) -> None:
-    """Add a batch's exact sums per key to the stored ones."""
-    totals = named(**{name: decimal_sum(name) for name in sums.columns if name not in keys})
-    table.merge(sums, lambda rows: rows.groupBy(*keys).agg(*totals).selectExpr(*sums.columns), load)
+def added_up(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals per key of the exact sums that the batches have appended."""
+    amounts = (name for name in partial_sums.columns if name not in keys)
+    return partial_sums.groupBy(*keys).agg(*named(**{name: decimal_sum(name) for name in amounts}))
