@@ -28,6 +28,20 @@ _OPTION_KINDS = {
     "Sequence[date]": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "*"},
     "Sequence[str]": {"nargs": "+"},
 }
+_OPTION_HELP = {
+    "all_groups": "use every group of a response, not only its first",
+    "all_regions": "give each region a row of its own",
+    "arrivals_dir": "take new Parquet files from this folder instead of replaying the stored table",
+    "cutoffs": "the delivery days on which a new load begins; give none for a single load",
+    "fetch_date": "use the responses fetched on this day",
+    "file_format": "parquet or csv",
+    "horizon_days": "how many days to look ahead",
+    "latest_only": "list a commitment for its last billing period only",
+    "output_dir": "where the job stores its tables, instead of a new folder under spark.checkpoint.dir",
+    "purchase_option": "SavingsPlan or Reserved",
+    "services": "the names to look for in product codes",
+    "since": "the first day to include",
+}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -74,7 +88,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+        shows_default = parameter.default and not isinstance(parameter.default, tuple)
+        text = _OPTION_HELP[parameter.name] + (" (default: %(default)s)" if shows_default else "")
+        command.add_argument(option, default=parameter.default, help=text, **kind)
 
 
 def _argument(options: argparse.Namespace, name: str) -> object:

@@ -42,20 +42,24 @@ class Load(NamedTuple):
 @dataclass(frozen=True)
 class _Manifest:
     edition: int = 0
+    partition_by: str | None = None
     schema: dict = field(default_factory=dict)
     folders: dict[str, Partition] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A table at `path`, as it was when this object was made plus the changes made through it."""
+    """A table at `path`, as it was when this object was made plus the changes made through it.
+
+    `partition_by` matters only for a new table. An existing one keeps the partition column that it has.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
         self._editions = Editions(spark, f"{self.path}/_manifests")
         self._manifest = self._manifest_of(self._editions.latest())
+        self.partition_by = self._manifest.partition_by if self.exists() else partition_by
 
     def exists(self) -> bool:
         return self._manifest.edition > 0
@@ -150,6 +154,7 @@ class StoredTable:
         kept = {folder: partition for folder, partition in previous.folders.items() if partition not in replaced}
         manifest = _Manifest(
             edition=previous.edition + 1,
+            partition_by=self.partition_by,
             schema=rows.schema.jsonValue(),
             folders=kept | written,
             loads=previous.loads | ({load.source: load.number} if load else {}),

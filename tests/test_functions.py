@@ -23,7 +23,7 @@ def doubles(spark, values):
     return spark.sql(f"SELECT explode(array({', '.join(f'double({literal(str(value))})' for value in values)})) AS x")
 
 
-@settings(max_examples=25, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(st.decimals(-10**5, 10**5, places=10) | st.decimals(-10**10, 10**10, places=4), min_size=1))
 def test_exact_sum_equals_the_decimal_sum(spark, amounts):
     assert doubles(spark, amounts).selectExpr(exact_sum("x")).first()[0] == sum(amounts)

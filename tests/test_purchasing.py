@@ -106,7 +106,7 @@ def cost_of(total, demands, hours, levels, compute_level, instance_price, comput
     return hours.sum() * (instance_price * sum(levels) + compute_price * compute_level) + hours @ rest.clip(min=0)
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(
     demands=arrays(float, (2, 4), elements=st.integers(0, 4), fill=st.nothing()),
     other=arrays(float, 4, elements=st.integers(-2, 3), fill=st.nothing()),

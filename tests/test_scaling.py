@@ -115,9 +115,11 @@ def test_adaptive_execution_can_split_a_salted_join_further(spark, configure, pl
     assert "skew=true" in plan_of(joined)
 
 
-def test_rows_are_broadcast_only_up_to_a_measured_size(skewed, plan_of):
+@pytest.mark.parametrize("spark_threshold", ["-1", "1g"])
+def test_rows_are_broadcast_only_up_to_a_measured_size(skewed, plan_of, configure, spark_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", spark_threshold)
     for max_bytes, is_broadcast in [(1_000_000, True), (10_000, False)]:
-        plan = plan_of(skewed.join(broadcast_if_small(skewed.select("id"), max_bytes), "id", "left_anti"))
+        plan = plan_of(skewed.join(broadcast_if_small(skewed.select("id"), max_bytes).distinct(), "id", "left_anti"))
         assert ("Broadcast" in plan) == is_broadcast
 
 

@@ -53,7 +53,7 @@ def test_billing_from_a_catalog_table_and_the_roster_from_a_file(spark, data, tm
 
 
 def test_a_hand_kept_roster_file(spark, tmp_path):
-    text = '﻿007,Old name\r\n\r\n,No id\r\nB\r\n C ," Two, ""quoted"" ",note\r\n#7,測試\r\n007,New name'
+    text = '\ufeff007,Old name\r\n\r\n,No id\r\nB\r\n C ," Two, ""quoted"" ",note\r\n#7,測試\r\n007,New name'
     (tmp_path / "roster.csv").write_bytes(text.encode())
     assert sorted(rows_of(read_roster_csv(spark, str(tmp_path / "roster.csv"))), key=lambda row: row[2]) == [
         ("007", "New name", 1),
@@ -80,10 +80,10 @@ def test_line_breaks_in_the_first_roster_name_survive(spark, data):
     assert rows_of(loaded) == [("A", "one\r\ntwo\rthree", 1), (" ", "", 2)]
 
 
-AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🚀﻿', max_size=6)
+AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🚀\ufeff', max_size=6)
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=30, max_size=60))
 @example([])
 @example([("", None), (None, ""), ("\\N", "null"), ('""', "\r\n"), ("007", "long " * 20_000)])

@@ -58,6 +58,15 @@ def test_replaced_files_are_listed_but_never_removed(spark, tmp_path):
     assert all(unused in file for file in earlier.inputFiles())
 
 
+def test_a_table_opened_by_its_path_can_be_compacted_month_by_month(spark, tmp_path):
+    writer = StoredTable(spark, str(tmp_path), "month")
+    for rows in (numbers(spark, 1), numbers(spark, 2), numbers(spark, 3, month="DATE'2024-02-01'")):
+        writer.append(rows)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace_partitions(table.read(["2024-01-01"]))
+    assert stored_values(spark, tmp_path) == [1, 2, 3] and len(table.folders()) == 2
+
+
 def test_a_loaded_table_holds_the_export_unchanged_and_feeds_the_reports(spark, messy_dir, tmp_path):
     for _ in range(2):
         loading.read_billing(spark, messy_dir, str(tmp_path))

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result, however rows are split, ordered or interrupted."""
 
-from datetime import date
+import os
+import time
+from datetime import date, datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,6 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pledgebook.plans import streams
 from pledgebook.sinks.files import Editions
 from pledgebook.sinks.tables import StoredTable
+from pledgebook.sources.billing import EXPORT_SCHEMA, as_lines
+from pledgebook.streaming.arrivals import arriving_files
+from pledgebook.streaming.commitments import PlanLossAlerts
 from tests.compare import assert_matches_statement, rows_of
 from tests.rows import arrow_table, covered, database, line, plan_fee, roster
 
@@ -89,6 +94,26 @@ def test_late_rows_are_set_aside(spark, deliver, tmp_path):
     assert rows_of(late_rows.select("line_id", "account_id")) == [("late", "A")]
 
 
+def test_a_running_job_takes_files_as_they_land_whatever_their_age(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = PlanLossAlerts(spark, f"{tmp_path}/alerts")
+    query = job.start(as_lines(arriving_files(spark, str(arrivals), EXPORT_SCHEMA)), every="100 milliseconds")
+    try:
+        for number, modified in enumerate([datetime(2024, 1, 31), datetime(2023, 1, 31)], start=1):
+            upload = tmp_path / f"{number}.parquet"
+            pq.write_table(arrow_table("billing_lines", [plan_fee(commitment_amount=1)]), upload)
+            os.utime(upload, (modified.timestamp(), modified.timestamp()))
+            (arrivals / upload.name).hardlink_to(upload)
+            deadline = time.monotonic() + 60
+            while sum(progress.numInputRows > 0 for progress in query.recentProgress) < number:
+                assert time.monotonic() < deadline
+                query.processAllAvailable()
+            assert [row.loss for row in job.open_alerts().collect()] == [number]
+    finally:
+        query.stop()
+
+
 def test_arrivals_add_to_a_replayed_history(spark, data, deliver, tmp_path):
     streams.stream_sp_coverage(spark, data(covered(list_cost=3), account_roster=roster("A")), str(tmp_path))
     assert rows_of(deliver(streams.stream_sp_coverage, line(list_cost=1))) == [("A", date(2024, 1, 1), 3, 1, 75)]
