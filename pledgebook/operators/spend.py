@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import HOURS_PER_DAY, DateRange
@@ -87,26 +89,35 @@ def steady_runs(lines: DataFrame, min_hours: int = 720) -> DataFrame:
     """Stretches of at least `min_hours` in which an instance was billed on demand without a break."""
     keys = ["account_id", "resource_id"]
     running = all_of(rules.IS_ON_DEMAND, rules.SAYS_ON_DEMAND, "usage_amount > 0", "usage_end > usage_start")
-    # One row per start time is all that the window sees, however often a resource's lines are repeated.
+    # A hot resource shrinks to a row per start time and then to its runs in each month, before one task sees it all.
     starts = (
         lines.where(all_of(running, non_empty(*keys)))
         .groupBy(*keys, "usage_start")
         .agg(*named(usage_end="max(usage_end)", row_count="count(*)", list_cost=total("list_cost")))
     )
+    monthly_runs = _join_touching(starts.select("*", *named(month=month_of("usage_start"))), [*keys, "month"])
+    return with_doubles(
+        _join_touching(monthly_runs, keys)
+        .where(f"usage_end - usage_start >= INTERVAL {min_hours:d} HOURS")
+        .withColumnsRenamed({"usage_start": "run_start", "usage_end": "run_end"})
+    )
+
+
+def _join_touching(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge each key's intervals that overlap or touch, adding up their rows and cost."""
     after_gap = f"usage_start > max(usage_end) {over(keys, 'usage_start', BEFORE_THIS_ROW)}"
     return (
-        starts.select("*", *named(after_gap=after_gap))
+        intervals.select("*", *named(after_gap=after_gap))
         .select("*", *named(run=f"count_if(after_gap) {over(keys, 'usage_start', UP_TO_THIS_ROW)}"))
         .groupBy(*keys, "run")
         .agg(
             *named(
-                run_start="min(usage_start)",
-                run_end="max(usage_end)",
+                usage_start="min(usage_start)",
+                usage_end="max(usage_end)",
                 row_count="sum(row_count)",
-                list_cost="double(sum(list_cost))",
+                list_cost=decimal_sum("list_cost"),
             )
         )
-        .where(f"run_end - run_start >= INTERVAL {min_hours:d} HOURS")
         .drop("run")
     )
 
