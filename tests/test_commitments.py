@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from pledgebook import DateRange
-from pledgebook.operators.sharing import component_roots
+from pledgebook.components import component_roots
 from pledgebook.plans import advice, commitments, report
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import covered, database, line, plan_fee, roster, utilization
