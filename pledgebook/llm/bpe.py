@@ -8,7 +8,7 @@ piece of n bytes takes O(n log n). Pieces of similar length are merged side by s
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -21,13 +21,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.llm.arrays import from_lists, offsets_of, ranges, slices_by_size, to_lists
-from pledgebook.llm.batches import column, strings_of
+from pledgebook.llm.arrays import distinct, from_lists, offsets_of, ranges, slices_by_size, to_lists
+from pledgebook.llm.batches import column
 
 # The split rule of byte-level tokenizers: contractions, letters, digits, other signs and white space.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**23
+_LEAVES_AT_ONCE = 2**16
 _NO_SYMBOL = -1
 _NO_RANK = 2**30
 
@@ -53,6 +54,8 @@ class Vocabulary:
         ids = model["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         special_ids = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        if any(" " in token for token in special_ids):
+            raise ValueError(f"{path} has a special token with a space")
         letters = _byte_letters()
         to_latin = {ord(letter): byte for byte, letter in enumerate(letters)}
         contents = {number: token.translate(to_latin).encode("latin-1", "replace") for token, number in ids.items()}
@@ -85,7 +88,7 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES):
-                yield to_lists(*encode_texts(strings_of(texts[rows]), vocabulary))
+                yield encode_texts(texts[rows].fill_null(""), vocabulary)
 
     return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text.cast("string")))
 
@@ -115,45 +118,70 @@ def packed_ids(ids: Column) -> Column:
     return F.arrow_udf(pack, "binary")(ids)
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and values of the texts' ids."""
-    pieces_by_text = [_split(text, vocabulary) for text in texts]
-    pieces = pa.array(list(chain.from_iterable(pieces_by_text)), pa.string()).dictionary_encode()
-    distinct_offsets, distinct_ids = _encode_pieces(pieces.dictionary, vocabulary)
-    which = pieces.indices.to_numpy()
-    lengths = np.diff(distinct_offsets)[which]
-    offsets = offsets_of(lengths)[offsets_of([len(own) for own in pieces_by_text])]
-    return offsets, distinct_ids[ranges(distinct_offsets[which], lengths)]
+def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each text. Equal words are split once, and equal pieces merged once."""
+    text_offsets, words = _cut_before_spaces(texts)
+    words = words.dictionary_encode()
+    pieces_by_word = list(map(_splitter(words.dictionary, vocabulary), words.dictionary.to_numpy(zero_copy_only=False)))
+    pieces = pa.array(list(chain.from_iterable(pieces_by_word)), pa.string()).dictionary_encode()
+    piece_ids = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
+    word_ids = _concatenated(piece_ids, offsets_of(list(map(len, pieces_by_word)))).take(words.indices)
+    return _concatenated(word_ids, text_offsets)
 
 
-def _split(text: str, vocabulary: Vocabulary) -> list[str]:
-    specials = sorted((token for token in vocabulary.special_ids if token in text), key=len, reverse=True)
+def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    content = b"".join(strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return offsets_of(pc.binary_length(strings).to_numpy()), np.frombuffer(content, np.uint8)
+
+
+def _cut_before_spaces(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+    """The texts' offsets into their words. No piece reaches across a space that follows a visible ASCII sign."""
+    offsets, content = _bytes_of(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] >= ord("!")) & (content[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return np.searchsorted(cuts, offsets), words
+
+
+def _splitter(words: pa.StringArray, vocabulary: Vocabulary) -> Callable[[str], list[str]]:
+    """A function that splits any of the words into pieces, of which a special token is one."""
+    specials = [token for token in vocabulary.special_ids if pc.any(pc.match_substring(words, token)).as_py()]
     if not specials:
-        return _PIECES.findall(text)
-    parts = regex.split(f"({'|'.join(map(regex.escape, specials))})", text)
-    return [piece for part in parts for piece in ([part] if part in specials else _PIECES.findall(part))]
+        return _PIECES.findall
+    special = regex.compile(f"({'|'.join(map(regex.escape, sorted(specials, key=len, reverse=True)))})")
+    return lambda word: [
+        piece for part in special.split(word) for piece in ([part] if part in specials else _PIECES.findall(part))
+    ]
+
+
+def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """Join the lists from each offset up to the next."""
+    list_offsets, values = from_lists(lists)
+    return to_lists(list_offsets[offsets], values)
 
 
-def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     """Every byte starts as a symbol. A merge puts its result in the place of the left symbol and blanks the right."""
-    lengths = pc.binary_length(pieces).to_numpy()
-    offsets = offsets_of(lengths)
-    content = b"".join(pieces.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    symbols = vocabulary.byte_ids[np.frombuffer(content, np.uint8)]
+    offsets, content = _bytes_of(pieces)
+    lengths = np.diff(offsets)
+    symbols = vocabulary.byte_ids[content]
     for token, number in vocabulary.special_ids.items():
         if (piece := pc.index(pieces, token).as_py()) >= 0:
             symbols[offsets[piece] : offsets[piece + 1]] = _NO_SYMBOL
             symbols[offsets[piece]] = number
-    depths = np.frexp(lengths)[1]
-    for depth in np.unique(depths):
-        chosen = np.flatnonzero(depths == depth)
-        places = ranges(offsets[chosen], lengths[chosen])
-        is_filled = np.arange(2**depth) < lengths[chosen, None]
-        rows = np.full(is_filled.shape, _NO_SYMBOL)
-        rows[is_filled] = symbols[places]
-        symbols[places] = _merge_rows(rows, vocabulary)[is_filled]
+    widths = 2 ** np.frexp(lengths)[1].astype(int)
+    for width in distinct(widths):
+        alike = np.flatnonzero(widths == width)
+        for part in slices_by_size(widths[alike], _LEAVES_AT_ONCE):
+            places = ranges(offsets[alike[part]], lengths[alike[part]])
+            is_filled = np.arange(width) < lengths[alike[part], None]
+            rows = np.full(is_filled.shape, _NO_SYMBOL)
+            rows[is_filled] = symbols[places]
+            symbols[places] = _merge_rows(rows, vocabulary)[is_filled]
     is_left = symbols != _NO_SYMBOL
-    return offsets_of(is_left)[offsets], symbols[is_left].astype(np.int32)
+    return to_lists(offsets_of(is_left)[offsets], symbols[is_left].astype(np.int32))
 
 
 def _merge_rows(rows: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
