@@ -105,3 +105,8 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def split_lists(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    offsets, values = from_lists(lists)
+    return [values[start:end] for start, end in zip(offsets.tolist(), offsets[1:].tolist())]

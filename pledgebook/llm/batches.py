@@ -27,6 +27,12 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_key() -> Column:
+    """Sixteen bytes that name a document by `doc_id` and `text`. Unlike the id, only repeated rows share them."""
+    identity = "concat(coalesce(string(doc_id), ''), ' ', coalesce(make_valid_utf8(text), ''))"
+    return F.expr(f"unhex(left(sha2({identity}, 256), 32)) AS row_key")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about `max_bytes` in their `text` column."""
     for batch in batches:
@@ -60,6 +66,18 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, compute: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like `map_groups`, for the rows of two tables that share a key. Either side of a group may be empty."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(left_group, right_group):
+        return pa.Table.from_batches([_as_batch(compute(left_group, right_group), arrow_schema)])
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, schema)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[list[str]], Columns],

@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with production settings.
 
-Where an operator returns texts or ids, its job reports their sizes and digests, so that runs can be compared.
+Where an operator returns texts or ids, its job reports their sizes and digests, so that runs can be compared. Spans
+are written with colons between their fields and commas between them.
 """
 
 from __future__ import annotations
@@ -8,10 +9,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm import bpe, quality, toxicity, vector_search
+from pledgebook.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    main_text,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    toxicity,
+    vector_search,
+)
 from pledgebook.llm.corpus import QUALITY, TOXICITY, Split, read_table, read_vocabulary
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in strings of 400 bytes that occur again, and a digest of the rest."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(remaining) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(remaining, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of all the other documents predicts each one."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and digest of its pattern matches, and all `spans` of personal data."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), personal_data.fit_tagger())
+    return found.selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+            for kind in personal_data.PATTERN_KINDS
+        ),
+        f"sha2({_written('pattern_spans', 'kind', 'start', 'end')}, 256) AS base_sha256",
+        f"{_written('spans', 'kind', 'start', 'end')} AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_block_classifier(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products among all embeddings, for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -26,10 +80,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score, verdict and offending `spans`, written as start:end and joined by commas."""
+    """Every document's toxicity score, verdict and offending spans, from a model blind to the held-out labels."""
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(documents, TOXICITY.training_labels(spark, data_dir))
-    spans = "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS spans"
+    spans = f"{_written('spans', 'start', 'end')} AS spans"
     return _with_verdicts(toxicity.score_toxicity(documents, model), TOXICITY, spans)
 
 
@@ -44,6 +98,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and if so which, how much of it and where."""
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    verdicts = decontamination.find_contamination(documents, benchmark)
+    return verdicts.withColumn("spans", F.expr(_written("spans", "start", "end")))
+
+
+def _written(spans: str, *fields: str) -> str:
+    values = ", ".join(f"string(span.{field})" for field in fields)
+    return f"array_join(transform({spans}, span -> concat_ws(':', {values})), ',')"
+
+
 def _with_verdicts(scored: DataFrame, split: Split, *more: str) -> DataFrame:
     return scored.withColumn("held_out", split.is_held_out()).selectExpr(
         "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", *more

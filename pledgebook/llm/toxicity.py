@@ -85,6 +85,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
     return map_texts(documents, score, f"score double, spans {SPANS}", keep)
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, max_score: float = 0.5) -> DataFrame:
+    """The rows that score below `max_score`, with all their columns."""
+    scored = score_toxicity(documents.select(F.struct("*").alias("row"), "text"), model, ["row"])
+    return scored.where(F.col("score") < max_score).select("row.*")
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> ToxicityModel:
     """Learn from at most `max_examples` documents (`doc_id`, `text`) with `labels` (`doc_id`, `label`: 1 is toxic).
 

@@ -32,17 +32,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     )
 
 
-def minimize(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int) -> np.ndarray:
+def minimize(
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, ceilings: np.ndarray | float = np.inf
+) -> np.ndarray:
     """Descend by resilient propagation (Igel and Hüsken, 2000), which needs no loss values and no learning rate."""
     weights = start.astype(float)
     step_sizes = np.full_like(weights, 0.1)
     last_signs = np.zeros_like(weights)
     for _ in range(steps):
         signs = np.sign(gradient(weights))
+        signs[(weights >= ceilings) & (signs < 0)] = 0.0
         agreement = signs * last_signs
         step_sizes = np.minimum(step_sizes * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 2.0)
         last_signs = np.where(agreement < 0, 0.0, signs)
-        weights -= last_signs * step_sizes
+        weights = np.minimum(weights - last_signs * step_sizes, ceilings)
     return weights
 
 
@@ -50,10 +53,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: float, counts: np.ndarray | int = 1
+) -> np.ndarray:
     """Logistic regression weights, drawn towards `prior` by a squared penalty. Without examples they are `prior`."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return features.T @ (sigmoid(features @ weights) - labels) + penalty * (weights - prior)
+        return features.T @ (counts * (sigmoid(features @ weights) - labels)) + penalty * (weights - prior)
 
     return minimize(gradient, prior, steps=200)
