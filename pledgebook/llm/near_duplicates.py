@@ -90,12 +90,16 @@ def _members(documents: DataFrame, settings: Settings) -> DataFrame:
         .agg(*named(keeper="min(keeper)", n_shingles="max(n_shingles)", signature="first(signature)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = settle(nodes.select("node", "set_key", "keeper").join(_components(documents, nodes, settings), "node"))
+    components = settle(
+        nodes.join(_components(documents, nodes, settings), "node", "left").selectExpr(
+            "set_key", "keeper", "coalesce(component, node) AS component"
+        )
+    )
     keepers = settle(components.groupBy("component").agg(*named(group_keeper="min(keeper)")))
     columns = ("doc_id", "row_key", "n_shingles")
     return (
-        worded.join(components.join(keepers, "component").select("set_key", "group_keeper"), "set_key", "left")
-        .selectExpr(*columns, "coalesce(group_keeper, keeper) AS keeper")
+        worded.join(components.join(keepers, "component").select("set_key", "group_keeper"), "set_key")
+        .selectExpr(*columns, "group_keeper AS keeper")
         .union(sketches.where("n_shingles = 0").select(*columns, "keeper"))
     )
 
