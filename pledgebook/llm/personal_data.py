@@ -30,6 +30,7 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 _LABELS = ("other", *PATTERN_KINDS, "name")
 _JOINING_SIGNS = [ord(sign) for sign in " -./)"]
 _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n"]
+_NO_FEATURE = 0
 _SIMILAR_DIGITS = 4
 _SHORTEST_LINKED_WORD = 3
 
@@ -65,9 +66,13 @@ def fit_tagger(annotated: DataFrame | None = None, max_examples: int = 1_000) ->
     numbers, surroundings = pd.factorize(nodes.surroundings[:, nodes.fixed == FREE].ravel())
     is_personal = np.tile(labels[nodes.fixed == FREE] > 0, len(nodes.surroundings))
     hits, uses = np.bincount(numbers, is_personal), np.bincount(numbers)
-    cues, forms = surroundings[(hits >= 5) & (hits >= 0.9 * uses)], np.unique(nodes.forms)
+    cues, forms = surroundings[(hits >= 5) & (hits >= 0.9 * uses)], np.setdiff1d(nodes.forms, [_NO_FEATURE])
     features = pd.Index(np.concatenate([cues, forms]))
-    field = SkipChainField.fit(nodes.graph(features), labels, len(_LABELS), np.arange(len(features)) < len(cues))
+    # A cost that every mention paid would add up until a frequent name is better left unlabelled. So agreeing is
+    # free, and so is a name after another capitalized word.
+    may_cost = np.array([~np.eye(len(_LABELS), dtype=bool)] * 2)
+    may_cost[0, 0, _LABELS.index("name")] = False
+    field = SkipChainField.fit(nodes.graph(features), labels, np.arange(len(features)) < len(cues), may_cost)
     return PersonalDataTagger(features, field)
 
 
@@ -137,7 +142,8 @@ class _Nodes:
     @classmethod
     def of(cls, splitter: WordSplitter, texts: list[str]) -> _Nodes:
         words, matches = splitter.split(texts), [pattern_spans(text) for text in texts]
-        fixed, shapes = _labels(words, matches), words.shapes()
+        fixed = _labels(words, [[*_mailbox_names(*found), *found[1]] for found in zip(texts, matches)])
+        shapes = words.shapes()
         places = np.flatnonzero((shapes != PLAIN) | (fixed != FREE))
         fixed, shapes, positions = fixed[places], shapes[places], words.positions[places]
         starts, ends = words.starts[places], words.ends[places]
@@ -150,26 +156,27 @@ class _Nodes:
         follows_previous = (np.diff(places, prepend=-2) == 1) & is_joined & are_alike
 
         can_link = np.where(is_number, ends - starts >= _SIMILAR_DIGITS, ends - starts >= _SHORTEST_LINKED_WORD)
-        can_link &= (fixed != _LABELS.index("email")) | (_labels(words, _named_mailboxes(texts, matches))[places] > 0)
+        can_link &= fixed != _LABELS.index("email")
         likeness = splitter.hash_between(np.where(is_number & can_link, ends - _SIMILAR_DIGITS, starts), ends)
         skip_edges = _consecutive_mentions(combine(likeness, words.texts[places]), np.flatnonzero(can_link))
-        is_repeat = np.zeros(len(places), bool)
-        is_repeat[skip_edges[1]] = True
 
         runs = np.cumsum(~follows_previous)
         digits_in_run = np.minimum(np.bincount(runs, is_number * (ends - starts)), 20).astype(int)[runs]
         digit_class = np.searchsorted([0, 3, 4, 6, 12, 19], digits_in_run)
         opens_sentence = (positions == 0) | np.isin(sign, _SENTENCE_ENDS)
-        forms = [
-            combine(is_repeat + 1),
-            combine(shapes + 1, is_repeat),
-            combine(shapes + 1, opens_sentence, np.roll(follows_previous, -1)),
-            combine(shapes + 1, digit_class, follows_previous, is_repeat),
-        ]
+        forms = np.array(
+            [
+                combine(np.ones_like(shapes)),
+                combine(shapes + 1, digit_class, follows_previous),
+                combine(shapes + 1, digit_class, opens_sentence, np.roll(follows_previous, -1)),
+            ]
+        )
+        # Linked mentions share one potential for their form, which the first of them carries.
+        forms[:, skip_edges[1]] = _NO_FEATURE
         one_back, two_back = (np.where(positions >= n, words.hashes[np.maximum(places - n, 0)], 0) for n in (1, 2))
         after_word = combine(one_back, sign, shapes, digits_in_run > 6)
         surroundings = np.array([after_word, combine(after_word, two_back)])
-        return cls(words, matches, places, fixed, np.array(forms), surroundings, follows_previous, skip_edges)
+        return cls(words, matches, places, fixed, forms, surroundings, follows_previous, skip_edges)
 
     def graph(self, known: pd.Index) -> Graph:
         features = np.vstack([self.forms, self.surroundings])
@@ -188,14 +195,11 @@ class _Nodes:
         return zip(self.words.texts[firsts], map(Span, kinds, starts.tolist(), ends.tolist()))
 
 
-def _named_mailboxes(texts: list[str], matches: list[list[Span]]) -> list[list[Span]]:
-    """The parts before the @ that read like a full name. Other words of an address say nothing about a person."""
-    found = [[] for _ in texts]
-    for text, spans, own in zip(texts, matches, found):
-        for start, end in ((span.start, text.index("@", span.start)) for span in spans if span.kind == "email"):
-            if sum(part.isalpha() for part in text[start:end].replace("_", ".").split(".")) >= 2:
-                own.append(Span("name", start, end))
-    return found
+def _mailbox_names(text: str, matches: list[Span]) -> Iterable[Span]:
+    """The parts before an @ that read like a full name. Other words of an address say nothing about a person."""
+    for start, end in ((span.start, text.index("@", span.start)) for span in matches if span.kind == "email"):
+        if sum(part.isalpha() for part in text[start:end].replace("_", ".").split(".")) >= 2:
+            yield Span("name", start, end)
 
 
 def _consecutive_mentions(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:

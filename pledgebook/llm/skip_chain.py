@@ -38,31 +38,30 @@ class SkipChainField:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, label_count: int, may_favour: np.ndarray, penalty: float = 0.05
+        cls, graph: Graph, labels: np.ndarray, may_favour: np.ndarray, may_cost: np.ndarray, penalty: float = 0.05
     ) -> SkipChainField:
         """Maximize the likelihood of `labels`, with expectations from belief propagation, less a squared `penalty`.
 
-        Only the features marked in `may_favour` may speak for a label; other features and all couplings can only
-        speak against one. So no number of tokens can talk each other into a label that none has evidence for.
+        Only the features marked in `may_favour` may speak for a label, so no number of tokens can talk each other into
+        one that none has evidence for. The couplings marked in `may_cost` are negative or 0, and the others stay 0.
         """
+        label_count = may_cost.shape[1]
         weight_ceilings = np.tile(np.where(may_favour, np.inf, 0.0), (label_count, 1))
-        coupling_shape = (len(graph.edges), label_count, label_count)
         truth = np.eye(label_count)[:, labels]
         true_pairs = np.array([truth[:, earlier] @ truth[:, later].T for earlier, later in graph.edges])
         nodes, present = np.nonzero(graph.features >= 0)[1], graph.features[graph.features >= 0]
 
         def unpack(values: np.ndarray) -> SkipChainField:
             weights, couplings = np.split(values, [weight_ceilings.size])
-            return cls(weights.reshape(weight_ceilings.shape), couplings.reshape(coupling_shape))
+            return cls(weights.reshape(weight_ceilings.shape), couplings.reshape(may_cost.shape))
 
         def gradient(values: np.ndarray) -> np.ndarray:
             marginals, pairs = unpack(values).propagate(graph, max_rounds=4, from_all_nodes=True)
             by_feature = np.array([np.bincount(present, own[nodes], len(may_favour)) for own in marginals - truth])
-            by_pair = pairs - true_pairs
-            by_feature[0] = by_pair[:, 0, 0] = 0.0
-            return np.append(by_feature, by_pair) + penalty * values
+            by_feature[0] = 0.0
+            return np.append(by_feature, (pairs - true_pairs) * may_cost) + penalty * values
 
-        ceilings = np.append(weight_ceilings, np.zeros(coupling_shape))
+        ceilings = np.append(weight_ceilings, np.zeros(may_cost.shape))
         return unpack(minimize(gradient, np.zeros(len(ceilings)), 40, ceilings))
 
     def propagate(
