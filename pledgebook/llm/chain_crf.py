@@ -29,7 +29,8 @@ class ChainField:
     ) -> ChainField:
         """Maximize the conditional likelihood of `tags`, less a squared `penalty`. Without tokens, tag 1 is rare.
 
-        `features` has one column per token, with the numbers of its features, or -1 for none.
+        `features` has one column per token, with the numbers of its features, or -1 for none. Keeping a tag is free
+        and changing it may cost, so two neighbours never weaken each other's evidence.
         """
         prior = np.concatenate([np.zeros(feature_count), [-10.0], np.zeros(4)])
         tokens = np.nonzero(features >= 0)[1]
@@ -45,9 +46,9 @@ class ChainField:
             excess = pairs[:, 1].sum(axis=0) - tags
             by_feature = np.bincount(present, excess[tokens], feature_count)
             by_pair = (pairs @ (1.0 - is_first)).ravel() - observed_pairs
-            return np.concatenate([by_feature, [excess.sum()], by_pair]) + penalty * (values - prior)
+            return np.concatenate([by_feature, [excess.sum()], by_pair * [0, 1, 1, 0]]) + penalty * (values - prior)
 
-        return unpack(minimize(gradient, prior, steps=50))
+        return unpack(minimize(gradient, prior, 50, ceilings=np.append(np.full(feature_count + 1, np.inf), np.zeros(4))))
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """What each token's own features say for tag 1."""

@@ -97,10 +97,10 @@ def _densest_container(
     page: Page, candidates: list[int], lengths: list[float], landmarks: dict[Element, tuple[int, Element]]
 ) -> Element:
     """The element with the most unlinked text close below it. Marked content and headlines count for more."""
-    scores = Counter()
+    scores, in_records = Counter(), _in_records(page)
     for number in candidates:
         element = page.blocks[number].element
-        weight = (lengths[number] + 100 * (element.tag == "h1")) * 3 ** landmarks[element][0]
+        weight = (lengths[number] + 100 * (element.tag == "h1")) * 3.0 ** (landmarks[element][0] - (element in in_records))
         # Wrappers around a single block are passed over, as they group nothing.
         while element.stop - element.first == 1 and element.parent and landmarks[element][1] is not element:
             element = element.parent
@@ -111,6 +111,21 @@ def _densest_container(
     return max(scores, key=scores.get)
 
 
+def _in_records(page: Page) -> set[Element]:
+    """The elements inside a row of like-shaped containers without headings, which is how comments and teasers look."""
+
+    def shape(element: Element) -> tuple:
+        return element.parent, element.tag, element.stop - element.first
+
+    groups = (element for element in page.elements if element.stop - element.first > 1)
+    shapes = Counter(shape(group) for group in groups if page.blocks[group.first].element.tag not in ("h1", "h2"))
+    found = set()
+    for element in page.elements:
+        if shapes[shape(element)] >= 3 or element.parent in found:
+            found.add(element)
+    return found
+
+
 def _like_siblings(page: Page, core: Element) -> list[Element]:
     """The core, and the elements beside it that continue it: other sections, or containers of the same class."""
     kind = (core.parent, core.tag, core.attributes.get("class"))
