@@ -48,7 +48,8 @@ class ChainField:
             by_pair = (pairs @ (1.0 - is_first)).ravel() - observed_pairs
             return np.concatenate([by_feature, [excess.sum()], by_pair * [0, 1, 1, 0]]) + penalty * (values - prior)
 
-        return unpack(minimize(gradient, prior, 50, ceilings=np.append(np.full(feature_count + 1, np.inf), np.zeros(4))))
+        ceilings = np.append(np.full(feature_count + 1, np.inf), np.zeros(4))
+        return unpack(minimize(gradient, prior, 50, ceilings))
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """What each token's own features say for tag 1."""

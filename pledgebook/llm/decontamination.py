@@ -131,17 +131,21 @@ def _telling_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> Dat
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            chosen = []
-            for positions, own_seeds in zip(split_lists(batch["positions"]), split_lists(batch["seeds"])):
-                first_cover = np.full(len(positions) + min_match - 1, len(positions))
-                np.minimum.at(first_cover, positions[:, None] + np.arange(min_match), np.arange(len(positions))[:, None])
-                coverage = np.bincount(first_cover, minlength=len(positions)).cumsum() / len(first_cover)
-                chosen.append(distinct(own_seeds[coverage >= min_coverage]))
+            items = zip(split_lists(batch["positions"]), split_lists(batch["seeds"]))
+            chosen = [distinct(own[_coverage_so_far(positions, min_match) >= min_coverage]) for positions, own in items]
             yield {"item": batch["item"], "seeds": chosen}
 
     return map_batches(by_item, choose, "item long, seeds array<long>").selectExpr("item", "explode(seeds) AS seed")
 
 
+def _coverage_so_far(positions: np.ndarray, min_match: int) -> np.ndarray:
+    """The share of an item's words that its first seed covers, its first two, and so on, in the given order."""
+    turns = np.arange(len(positions))
+    first_cover = np.full(len(turns) + min_match - 1, len(turns))
+    np.minimum.at(first_cover, positions[:, None] + np.arange(min_match), turns[:, None])
+    return np.bincount(first_cover, minlength=len(turns)).cumsum() / len(first_cover)
+
+
 def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
     """Per document, the `seeds` that pass the filter and the words they cover, with a blank after each stretch."""
     shared = documents.sparkSession.sparkContext.broadcast(seed_filter)

@@ -136,7 +136,7 @@ def _components(documents: DataFrame, nodes: DataFrame, settings: Settings) -> D
 
 
 def _prefixes(nodes: DataFrame, threshold: int) -> DataFrame:
-    """The shared lists in each node's `prefix`, shortest first, each with its `pair` and its smallest node as `head`."""
+    """The shared lists in each node's `prefix`, shortest first, with their `pair` and smallest node (`head`)."""
     postings = nodes.select("node", F.explode("signature").alias("pair"))
     shared_lists = settle(postings.groupBy("pair").agg(*named(length="count(*)", head="min(node)")).where("length > 1"))
     return (
@@ -155,7 +155,8 @@ def _full_sets(documents: DataFrame, settings: Settings) -> DataFrame:
         sets = shingler.sets(texts)
         return {"shingles": sets, "signature": matrix_to_lists(signatures(sets, settings.coordinates))}
 
-    return map_texts(documents.select(row_key(), "text"), expand, "shingles array<long>, signature array<long>", ["row_key"])
+    rows = documents.select(row_key(), "text")
+    return map_texts(rows, expand, "shingles array<long>, signature array<long>", ["row_key"])
 
 
 def _visits_to_heads(suspects: DataFrame, blocks: int, _: Settings) -> tuple[DataFrame, DataFrame]:
@@ -210,7 +211,7 @@ def _visits_across_components(suspects: DataFrame, blocks: int, settings: Settin
 
 
 def _links(hosts: DataFrame, visitors: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct edges from a component (`node`) to a smaller one (`parent`). A busy block gets its visitors in shifts."""
+    """Distinct edges from a component (`node`) to a smaller one (`parent`). A busy block is visited in shifts."""
     columns = ("block", "row_key", "component")
     visitors = settle(visitors.select(*columns, "weight").distinct())
     shifts = settle(visitors.groupBy("block").agg(*named(shifts=f"ceil(sum(weight) / {settings.block_values})")))

@@ -100,7 +100,8 @@ def _densest_container(
     scores, in_records = Counter(), _in_records(page)
     for number in candidates:
         element = page.blocks[number].element
-        weight = (lengths[number] + 100 * (element.tag == "h1")) * 3.0 ** (landmarks[element][0] - (element in in_records))
+        standing = landmarks[element][0] - (element in in_records)
+        weight = (lengths[number] + 100 * (element.tag == "h1")) * 3.0**standing
         # Wrappers around a single block are passed over, as they group nothing.
         while element.stop - element.first == 1 and element.parent and landmarks[element][1] is not element:
             element = element.parent

@@ -76,11 +76,13 @@ def fit_tagger(annotated: DataFrame | None = None, max_examples: int = 1_000) ->
     return PersonalDataTagger(features, field)
 
 
-def find_personal_data(documents: DataFrame, tagger: PersonalDataTagger, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, tagger: PersonalDataTagger, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The `keep` columns of every row, the `pattern_spans` of its whole `text`, and all its `spans`, those included.
 
     A span has a `kind` (email, ip, card, phone or name), a `start` and an exclusive `end` in code points, and spans
-    come in that order. A null or empty text has none. Results depend on the text alone, so repeated rows get equal ones.
+    come in that order. A null or empty text has none. Repeated rows get equal results.
     """
     splitter = WordSplitter()
 

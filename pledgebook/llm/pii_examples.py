@@ -14,7 +14,7 @@ from pledgebook.llm.pii_patterns import Span
 _CUES = {
     "title": "Mr|Mr.|Mrs|Mrs.|Ms|Ms.|Dr|Dr.|Prof.|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr.|Sra.",
     "naming": "my name is|Name:|signed by|Best regards,|Sincerely,|ich heiße|mein Name ist|je m'appelle|me llamo",
-    "calling": "call|call me at|call us on|phone|Phone:|phone number is|Tel.|Tel:|mobile|fax|Telefon:|téléphone|teléfono",
+    "calling": "call|call me at|call us on|phone|Phone:|phone number is|Tel.|Tel:|mobile|Telefon:|téléphone|teléfono",
     "paying": "card|Card:|card number|card number is|Visa|Mastercard|Kreditkarte|carte bancaire|tarjeta",
 }
 
@@ -38,7 +38,7 @@ _TEMPLATES = (
     "{word} {word} {word} ~ {shout} {shout} ~ {area} {line} {year} ~ {last} ~ {calling} {small} ~ {paying} {small} ~.",
 )
 
-_PHONE_FORMS = ("###-###-####", "### ### ####", "###-####", "###.###.####", "##########", "0### #######", "0# ## ## ## ##")
+_PHONE_FORMS = ("###-###-####", "### ### ####", "###-####", "###.###.####", "#" * 10, "0### #######", "0# ## ## ## ##")
 _CARD_FORMS = ("#### #### #### ", "####-####-####-", "############", "####.####.####.")
 _COMMON_WORDS = "the of and to in is by at on a me us ist der die und de la le el que number".split()
 

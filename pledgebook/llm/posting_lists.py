@@ -16,7 +16,7 @@ _LISTS_PER_SKIP = 24
 
 
 def match_threshold(coordinates: int, similarity: float, miss_chance: float) -> int:
-    """The most collisions that can be asked of a pair with this `similarity`, so that it fails only by `miss_chance`."""
+    """The most collisions that a pair with this `similarity` reaches but for a chance of `miss_chance`."""
     chances = (
         math.comb(coordinates, hits) * similarity**hits * (1 - similarity) ** (coordinates - hits)
         for hits in range(coordinates)

@@ -41,7 +41,9 @@ class QualityModel(NamedTuple):
     labels: np.ndarray
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 8_000, dimensions: int = 48) -> QualityModel:
+def fit_quality(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 8_000, dimensions: int = 48
+) -> QualityModel:
     """Place at most `max_examples` documents (`doc_id`, `text`) with `labels` (`doc_id`, `label`: 1 is good).
 
     Term weights are counted over all documents. See `labelled_sample` for null and repeated labels.

@@ -87,7 +87,7 @@ def remove_repeated_passages(
 
 
 def _repeats(strings: DataFrame, settings: Settings) -> Iterator[DataFrame]:
-    """Tables of spans that together cover the repeated windows. `strings` are the `content` at an `offset` of a text."""
+    """Tables of spans that cover the repeated windows. `strings` are the `content` at an `offset` of a text."""
     for anchor_bytes in settings.anchor_lengths:
         pieces = settle(_pieces(strings, Cutter(settings.window, anchor_bytes)))
         uses = f"sum(IF(anchor_start = {SEVERAL_PLACES}, 2, 1))"

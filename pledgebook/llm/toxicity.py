@@ -114,7 +114,8 @@ def fit_tagger(annotated: DataFrame, max_features: int = 100_000, max_excerpts:
     The field knows the `max_features` most common features of toxic words. It is fitted on at most `max_excerpts`
     runs of a few words, drawn evenly from all the places where such a feature occurs, toxic or not.
     """
-    annotated = annotated.selectExpr("make_valid_utf8(text) AS text", f"coalesce(spans, CAST(array() AS {SPANS})) spans")
+    spans = f"coalesce(spans, CAST(array() AS {SPANS}))"
+    annotated = annotated.select(*named(text="make_valid_utf8(text)", spans=spans))
     known = _toxic_features(annotated, max_features)
     excerpts = _excerpts(annotated, known).orderBy("draw", "text").limit(max_excerpts).toArrow()
     words, kinds, features = _word_features(WordSplitter(), excerpts["text"].to_pylist())
@@ -215,8 +216,9 @@ def _cues(examples: DataFrame, min_odds_ratio: float = 15.0, max_cues: int = 100
             counts = {name: np.bincount(own.ravel(), minlength=len(hashes)) for name, own in counted.items()}
             yield {"feature": hashes, **counts}
 
+    schema = "feature long, total long, toxic long, toxic_texts long"
     counts = settle(
-        map_batches(examples.select("text", "label"), count_uses, "feature long, total long, toxic long, toxic_texts long")
+        map_batches(examples.select("text", "label"), count_uses, schema)
         .groupBy("feature")
         .agg(*named(total="sum(total)", toxic="sum(toxic)", toxic_texts="sum(toxic_texts)"))
         .where(f"feature <> {_NO_FEATURE} AND total >= 3")

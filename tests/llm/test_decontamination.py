@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -19,7 +21,7 @@ def by_definition(pattern, text, min_match):
 
     def common(left, right):
         pairs = zip(pattern[left:], text[right:])
-        return next((at for at, (a, b) in enumerate(pairs) if a is None or a != b), min(len(pattern) - left, len(text) - right))
+        return len(list(takewhile(lambda pair: pair[0] is not None and pair[0] == pair[1], pairs)))
 
     while True:
         runs = [(-common(left, right), left, right) for left in range(len(pattern)) for right in range(len(text))]
@@ -38,7 +40,8 @@ def benchmark_of(spark, rows):
 @given(sequences, sequences, st.integers(1, 5), st.booleans())
 def test_tiles_equal_those_of_the_definition(pattern, text, min_match, holds_pattern):
     text = text + pattern[3:] * holds_pattern
-    assert greedy_tiles(np.array(pattern, int), np.array(text, int), min_match) == by_definition(pattern, text, min_match)
+    tiles = greedy_tiles(np.array(pattern, int), np.array(text, int), min_match)
+    assert tiles == by_definition(pattern, text, min_match)
 
 
 def test_whole_reordered_and_partial_items_among_odd_rows(spark):

@@ -18,8 +18,8 @@ def words_of(text):
 
 def ngrams_of(texts, order):
     """The empty n-gram is counted once per word."""
-    split = map(words_of, texts)
-    return Counter(own[end - n : end] for own in split for end in range(1, len(own) + 1) for n in range(min(order, end) + 1))
+    ends = ((own, end) for own in map(words_of, texts) for end in range(1, len(own) + 1))
+    return Counter(own[end - n : end] for own, end in ends for n in range(min(order, end) + 1))
 
 
 def by_definition(text, counts, own_counts, order):

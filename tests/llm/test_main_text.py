@@ -87,7 +87,8 @@ def test_a_fitted_classifier_on_all_layouts_and_odd_rows(spark):
     rows = [(number, name, markup) for number, (name, markup) in enumerate(LAYOUTS.items())]
     odd_rows = [(100, None, None), (101, "", ""), (None, "menu", f"<nav>{LINKS}</nav>")]
     schema = "page_id long, url string, html string"
-    pages = with_clashing_columns(spark.createDataFrame([*rows, rows[0], *odd_rows], schema)).selectExpr("*", "1 AS text")
+    pages = spark.createDataFrame([*rows, rows[0], *odd_rows], schema).coalesce(2)
+    pages = with_clashing_columns(pages.selectExpr("*", "1 AS text"))
     weights = fit_block_classifier(pages)
     assert list(weights) != list(PRIOR_WEIGHTS)
     expected = [(*row[:2], ARTICLE) for row in [*rows, rows[0]]] + [(*row[:2], "") for row in odd_rows]

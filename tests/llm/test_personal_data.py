@@ -45,7 +45,8 @@ def by_plain_patterns(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (rule, holds) in rules.items() for hit in re.finditer(rule, text) if holds(hit[0])]
+    hits = ((kind, hit, holds) for kind, (rule, holds) in rules.items() for hit in re.finditer(rule, text))
+    return [(kind, *hit.span()) for kind, hit, holds in hits if holds(hit[0])]
 
 
 @settings(max_examples=500, deadline=None)
@@ -112,7 +113,7 @@ def test_a_corpus_without_cues_gets_hardly_any_spans_beyond_the_patterns(tagger,
 
 
 def test_annotated_rows_teach_new_cues(spark, tagger):
-    rows = [(f"seen by nurse {name} today", [("name", 14, 14 + len(name))]) for name in "Ana Bea Cem Dov Eli Fay".split()]
+    rows = [(f"seen by nurse {name} today", [("name", 14, 17)]) for name in "Ana Bea Cem Dov Eli Fay".split()]
     taught = fit_tagger(spark.createDataFrame([*rows, (None, None)], f"text string, spans {SPANS}"))
     assert (found_in(tagger, "ask nurse Gil"), found_in(taught, "ask nurse Gil")) == ([], [("name", "Gil")])
 
@@ -128,5 +129,6 @@ def test_spans_and_masks_of_odd_rows(spark, tagger):
     assert len(found) == 1 + len(odd_documents())
     masked = mask_personal_data(documents, tagger)
     assert masked.columns == documents.columns
-    assert counted(masked.select("doc_id", "text")) == Counter([(1, "😀 [EMAIL] and Mrs [NAME] at [IP]"), *odd_documents()])
+    expected = [(1, "😀 [EMAIL] and Mrs [NAME] at [IP]"), *odd_documents()]
+    assert counted(masked.select("doc_id", "text")) == Counter(expected)
     assert find_personal_data(documents_of(spark, []), tagger).isEmpty()

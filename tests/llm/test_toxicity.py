@@ -74,4 +74,5 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
 def test_without_labels_nothing_is_toxic(spark):
     documents = documents_of(spark, [(1, insulting(1)), (2, None)])
     untrained = fit_toxicity(documents, spark.createDataFrame([], "doc_id long, label int"))
-    assert [(0 <= row.score < 0.5, row.spans) for row in score_toxicity(documents, untrained).collect()] == [(True, [])] * 2
+    scored = score_toxicity(documents, untrained).collect()
+    assert [(0 <= row.score < 0.5, row.spans) for row in scored] == [(True, [])] * 2
