@@ -24,14 +24,17 @@ def exact(amount: str) -> str:
 def exact_sum(amount: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of doubles, skipping nulls; null if there is nothing to add.
 
-    Each amount is split into whole ten-thousandths and the six decimals below them. Both parts are added as
-    64-bit integers, which is over ten times faster than casting every row to a decimal, and has room for
-    totals of 9e14 and groups of 1e13 rows.
+    Each amount is split into a multiple of 2^40, whole ten-thousandths and the six decimals below them. The parts
+    add up without error as a double and two 64-bit integers, which is over ten times faster than casting every row to
+    a decimal. What isn't finite is skipped like a null, and a total beyond 9e17 is an error.
     """
-    value = f"({amount})" if where is None else f"IF({where}, {amount}, NULL)"
-    upper = f"try_cast(rint({value} * 1e4) AS BIGINT)"
-    lower = f"CAST(rint(({value} - {upper} / 1e4) * 1e10) AS BIGINT)"
-    return f"CAST(sum({upper}) * 0.0001 + sum({lower}) * 0.0000000001 AS {EXACT})"
+    value = f"double({amount})" if where is None else f"IF({where}, double({amount}), NULL)"
+    rest = f"({value} % {2**40}D)"
+    huge = f"sum(nanvl({value} - {rest}, NULL))"
+    upper = f"try_cast(rint({rest} * 1e4) AS BIGINT)"
+    lower = f"CAST(rint(({rest} - {upper} / 1e4) * 1e10) AS BIGINT)"
+    checked = f"IF(abs({huge}) > 9e17, raise_error('A sum of amounts is beyond 9e17'), CAST({huge} AS BIGINT))"
+    return f"CAST({checked} + sum({upper}) * 0.0001 + sum({lower}) * 0.0000000001 AS {EXACT})"
 
 
 def total(amount: str, where: str | None = None) -> str:

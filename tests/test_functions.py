@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from pledgebook.dates import DateRange, month_start
 from pledgebook.functions.amounts import exact_sum, total, whole_coverage_pct
@@ -33,6 +34,18 @@ def test_exact_sum_keeps_a_tiny_amount_between_huge_ones(spark):
     assert doubles(spark, [1e12, 1e-10, -1e12]).selectExpr(exact_sum("x")).first()[0] == Decimal("1e-10")
 
 
+@pytest.mark.parametrize(
+    "amounts", [[10**15, 1], [5 * 10**14] * 2, [2**200, 3, -(2**200)], [-(10**17), Decimal("1e-10")]]
+)
+def test_exact_sum_loses_no_finite_amount(spark, amounts):
+    assert doubles(spark, amounts).selectExpr(exact_sum("x")).first()[0] == sum(amounts)
+
+
+def test_a_sum_beyond_the_exact_range_fails(spark):
+    with pytest.raises(SparkRuntimeException, match="beyond 9e17"):
+        doubles(spark, [1e18, 1]).selectExpr(total("x")).collect()
+
+
 def test_sums_skip_what_is_not_a_finite_amount(spark):
     amounts = doubles(spark, ["NaN", "Infinity", 1.5])
     sums = amounts.selectExpr(exact_sum("x"), exact_sum("x", "false"), total("x", "false"))
