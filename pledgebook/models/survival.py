@@ -13,7 +13,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.expressions import all_of, literal, named
 from pledgebook.functions.text import non_empty
@@ -21,8 +20,8 @@ from pledgebook.session import cut_lineage
 
 ALIVE_DAYS = 7
 
-# Age stops mattering after this long. The cap also bounds how much history is read.
-HISTORY_DAYS = 56
+# The days whose activity is kept one by one. Age and the kinds of usage come from all earlier lines.
+RECENT_DAYS = 56
 
 # Over a snapshot, where bit n of `active` says that the resource ran n + 1 days before the date. Snapshots fall on
 # different weekdays, so idle days count only if the resource did run on that weekday one week earlier.
@@ -32,7 +31,7 @@ FEATURES = {
     "has_stopped": f"{_MISSED_DAYS} > 0",
     "missed_days": _MISSED_DAYS,
     "new_and_idle": "idle_days > 0 AND age_days < 7 + idle_days",
-    "share_of_days_active": "round(bit_count(active) / age_days, 1)",
+    "share_of_days_active": f"round(bit_count(active) / least(age_days, {RECENT_DAYS}), 1)",
     "is_committed": "is_committed",
     "is_spot": "is_spot",
 }
@@ -40,17 +39,17 @@ FEATURES = {
 
 def snapshots(lines: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
     """The resources alive on each date, with `features` from earlier usage and whether they `survived` the horizon."""
-    span = DateRange(min(dates) - timedelta(HISTORY_DAYS), max(dates) + timedelta(horizon_days))
+    before_horizon = f"start_day < {literal(max(dates) + timedelta(horizon_days))}"
     ran = all_of(rules.IS_USAGE, non_empty("resource_id"), "usage_amount > 0")
-    is_known = f"days_ago BETWEEN 1 AND {HISTORY_DAYS}"
+    is_known = "days_ago >= 1"
     return (
-        lines.where(all_of(span.holds("start_day"), ran))
+        lines.where(all_of(before_horizon, ran))
         .select("*", *named(snapshot=f"explode(array({', '.join(map(literal, dates))}))"))
         .select("*", *named(days_ago="datediff(snapshot, start_day)"))
         .groupBy("snapshot", "resource_id")
         .agg(
             *named(
-                active=f"bit_or(IF({is_known}, shiftleft(1L, days_ago - 1), 0))",
+                active=f"bit_or(IF(days_ago BETWEEN 1 AND {RECENT_DAYS}, shiftleft(1L, days_ago - 1), 0))",
                 idle_days=f"min(IF({is_known}, days_ago - 1, NULL))",
                 age_days=f"max(IF({is_known}, days_ago, NULL))",
                 is_committed=f"bool_or({is_known} AND {rules.IS_COVERED})",

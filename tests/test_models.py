@@ -12,7 +12,7 @@ import pytest
 from pledgebook import DateRange, Inputs
 from pledgebook.models.clusters import settle_centres
 from pledgebook.models.forecast import forecast_spend
-from pledgebook.models.survival import predict_survival
+from pledgebook.models.survival import predict_survival, snapshots
 from pledgebook.plans import usage
 from pledgebook.plans.sql import statement
 from tests.compare import assert_same_rows, duckdb_over, rows_of
@@ -180,6 +180,13 @@ def test_survival_learns_from_the_past_alone(spark, data):
     assert all((chance > 0.5) == resource.startswith("Box") for resource, chance in without.items())
 
 
+def test_survival_features_see_all_earlier_usage(spark, data):
+    scoring_day = datetime(2024, 1, 1)
+    lines = (line(scoring_day - timedelta(days), resource_id=str(age)) for age in (56, 90, 400) for days in (age, 1))
+    resources = snapshots(Inputs(spark, data(*lines)).lines, [scoring_day.date()], 30).collect()
+    assert {row.resource_id: round(np.exp(row.features[0])) for row in resources} == {"56": 56, "90": 90, "400": 400}
+
+
 def test_survival_with_one_outcome_in_training_is_a_smoothed_rate(spark, data):
     lines = (line(day, resource_id="r") for day in ("2023-11-30", "2023-12-30"))
     assert rows_of(usage.resource_survival_model(spark, data(*lines))) == [("r", False, 2 / 3)]
