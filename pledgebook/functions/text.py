@@ -16,9 +16,9 @@ def non_empty(*columns: str) -> str:
     return all_of(*(f"{column} <> ''" for column in columns))
 
 
-def number(text: str) -> str:
-    """A decimal number written as text, as a double."""
-    return f"IF({text} RLIKE {literal(_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+def number(text: str, as_type: str = "DOUBLE") -> str:
+    """A decimal number written as text."""
+    return f"IF({text} RLIKE {literal(_NUMBER)}, try_cast({text} AS {as_type}), NULL)"
 
 
 def wall_clock(text: str) -> str:

@@ -2,89 +2,130 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgebook.functions.amounts import decimal_sum, exact
-from pledgebook.functions.expressions import UP_TO_THIS_ROW, literal, named, over
-from pledgebook.functions.times import midnight, month_of
+from pledgebook.functions.expressions import UP_TO_THIS_ROW, any_of, named, over
+from pledgebook.functions.times import month_of
 from pledgebook.operators.plan_coverage import COVERED, DAY_KEYS, daily_sums
 from pledgebook.operators.provider import daily_advice
 from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import StoredTable
-from pledgebook.skew import broadcast_if_small, last_per_key
+from pledgebook.skew import broadcast_if_small, last_per_key, salted_join
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
+from pledgebook.sources.places import MAX_BROADCAST_EDITS, PLACE, joined_in_place, uris_of, with_places
+
+_VERSION = ("line_id", "delivered_at", "first_delivered_at", *PLACE)
 
 
 class CurrentLines:
     """A billing table with only the latest delivery of every line id, and the time of its first."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_edits: int = MAX_BROADCAST_EDITS) -> None:
         self.table = billing_table(spark, path)
+        self.max_edits = max_edits
 
     def read(self) -> DataFrame:
         return as_lines(self.table.read())
 
     def merge(self, delivered: DataFrame) -> None:
-        """Insert new lines and replace restated ones. The order of the deliveries doesn't matter."""
-        versions = identified(delivered).select("*", *named(first_delivered_at="delivered_at"))
-        if not self.table.exists():
-            self.table.append(as_stored(self._latest(versions)))
-            return
-        # A restatement can move a line to another period, so its id is looked for in all of them. Only the periods
-        # where one is found are rewritten, and their other rows go straight from the old files to the new.
-        known = self.read().select("line_id", "billing_period")
-        delivered_ids = broadcast_if_small(delivered.select("line_id")).distinct()
-        restated = cut_lineage(known.join(delivered_ids, "line_id", "left_semi"))
-        periods = self.table.partitions_of(as_stored(restated))
-        stored, ids = as_lines(self.table.read(periods)), broadcast_if_small(restated.select("line_id"))
-        merged = self._latest(stored.join(ids, "line_id", "left_semi").unionByName(versions))
-        self.table.append(as_stored(merged.unionByName(stored.join(ids, "line_id", "left_anti"))), instead_of=periods)
+        """Insert new lines and replace restated ones. The order of the deliveries doesn't matter.
+
+        Which version stays is decided on ids and times alone. Whole rows then go straight from file to file, and only
+        from the files that bring or lose something, so a load that was applied before writes nothing.
+        """
+        delivered = with_places(identified(delivered).selectExpr("*", "delivered_at AS first_delivered_at"))
+        versions = delivered.selectExpr(*_VERSION, "false AS is_stored")
+        if self.table.exists():
+            # A restatement can move a line to another period, so its id is looked for in all of them.
+            ids = broadcast_if_small(delivered.select("line_id")).distinct()
+            known = with_places(self.read()).selectExpr(*_VERSION, "true AS is_stored")
+            versions = versions.union(known.join(ids, "line_id", "left_semi"))
+        versions = cut_lineage(versions)
+        edits = cut_lineage(self._edits(versions))
+
+        row_counts = versions.where("NOT is_stored").groupBy("file").count()
+        files = (
+            edits.groupBy("file", "is_stored")
+            .agg(*named(edits="count(*)", dropped="count_if(is_dropped)"))
+            .join(row_counts.selectExpr("*", "false AS is_stored"), ["file", "is_stored"], "full")
+            .fillna(0)
+            .where("is_stored OR dropped < count")
+            .collect()
+        )
+        changed, incoming = ({row.file: row.edits for row in files if row.is_stored == own} for own in (True, False))
+        parts, replaced = list(self._edited(delivered, edits.where("NOT is_stored"), incoming)), []
+        if changed:
+            parts += self._edited(with_places(self.read()), edits.where("is_stored"), changed)
+            replaced = uris_of(self.read(), changed)
+        if parts:
+            self.table.replace_files(replaced, parts)
+        elif not self.table.exists():
+            self.table.append(as_stored(delivered.drop(*PLACE)))
 
     @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in ("line_id", "first_delivered_at")]
-        return last_per_key(versions, ["line_id"], values, "delivered_at", first_delivered_at="min(first_delivered_at)")
+    def _edits(versions: DataFrame) -> DataFrame:
+        """The versions that are dropped, and those that stay with an earlier first delivery. Stored ones win ties."""
+        rank = f"struct(delivered_at, is_stored, {', '.join(PLACE)})"
+        repeated = (
+            versions.groupBy("line_id")
+            .agg(*named(versions="count(*)", best=f"max({rank})", earliest="min(first_delivered_at)"))
+            .where("versions > 1")
+        )
+        return (
+            salted_join(versions, repeated, ["line_id"], PLACE)
+            .select("*", *named(is_dropped=f"{rank} <> best"))
+            .where("is_dropped OR earliest < first_delivered_at")
+            .select(*PLACE, "is_stored", "is_dropped", "earliest")
+        )
+
+    def _edited(self, lines: DataFrame, edits: DataFrame, edits_by_file: Mapping[int, int]) -> Iterator[DataFrame]:
+        for joined in joined_in_place(lines, edits.drop("is_stored"), edits_by_file, self.max_edits):
+            kept = joined.where("is_dropped IS NOT TRUE").withColumn(
+                "first_delivered_at", F.coalesce("earliest", "first_delivered_at")
+            )
+            yield as_stored(kept.drop(*PLACE, "is_dropped", "earliest"))
 
 
 class DailyCoverage:
-    """Plan coverage per day, account and service, stored by month, that takes in late lines without a rebuild.
+    """Plan coverage per day, account and service, stored by month, in which only the groups with new lines change.
 
-    Next to `covered_spend`, a row keeps the sum before it is raised to 0, so that adding to it gives what a full
-    rebuild would. It also keeps its newest delivery, and its figures from before the refresh that brought it.
+    A group also keeps the number of its lines, and its figures from before the refresh that last changed it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, partition_by="usage_month")
 
     def refresh(self, lines: DataFrame) -> None:
-        """Add the lines delivered after the table's newest. Deliveries are taken to land whole and in order."""
-        newest = self.table.read().selectExpr("max(delivered_at)").first()[0] if self.table.exists() else None
-        is_new = "true"
-        if newest:
-            is_new = f"delivered_at > {literal(newest)}"
-            lines = lines.where(f"delivery_day >= {literal(newest.date())} AND {is_new}")
-        added = daily_sums(identified(lines), delivered_at="max(delivered_at)").select(
+        """Make every group that `lines` have equal to its sums over them, whenever and in whatever order they came.
+
+        So `lines` must hold all lines of those groups. Stored groups that have none of them stay as they are.
+        """
+        figures = ("row_count", "covered_spend", "total_spend")
+        current = daily_sums(identified(lines), row_count="count(*)").select(
             *DAY_KEYS,
-            *named(
-                usage_month=month_of("usage_date"),
-                delivered_at="delivered_at",
-                plan_paid="plan_paid",
-                covered_spend=COVERED,
-                total_spend="coalesce(total_spend, 0)",
-                old_covered_spend=exact("NULL"),
-                old_total_spend=exact("NULL"),
-            ),
+            "row_count",
+            *named(usage_month=month_of("usage_date"), covered_spend=COVERED, total_spend="coalesce(total_spend, 0)"),
+        )
+        stored = self.table.read() if self.table.exists() else current.where("false")
+        earlier = stored.select(*DAY_KEYS, *named(**{f"old_{name}": name for name in figures}))
+        changed = cut_lineage(
+            current.join(earlier, list(DAY_KEYS), "left")
+            .where(any_of(*(f"{name} IS DISTINCT FROM old_{name}" for name in figures)))
+            .select("*", *named(refresh=str(self.table.edition)))
         )
-        self.table.merge(added, lambda rows: self._add_up(rows, is_new))
+        if not (self.table.exists() and changed.isEmpty()):
+            values = [name for name in changed.columns if name not in DAY_KEYS]
+            self.table.merge(changed, lambda rows: last_per_key(rows, DAY_KEYS, values, "refresh"))
 
-    def changes(self, since: date) -> DataFrame:
-        """The groups with a line delivered from `since` on, with their figures before and after their last change."""
+    def changes(self) -> DataFrame:
+        """The groups that have changed since the table was built, before and after their last change."""
         figures = ("old_covered_spend", "old_total_spend", "covered_spend", "total_spend")
         return (
             self.table.read()
-            .where(f"delivered_at >= {midnight(since)}")
+            .where("refresh > 0")
             .selectExpr(
                 *DAY_KEYS,
                 "IF(old_total_spend IS NULL, 'inserted', 'updated') AS change_type",
@@ -92,22 +133,6 @@ class DailyCoverage:
             )
         )
 
-    @staticmethod
-    def _add_up(rows: DataFrame, is_new: str) -> DataFrame:
-        def before(figure: str) -> str:
-            return f"IF(bool_or({is_new}), max(IF({is_new}, NULL, {figure})), max(old_{figure}))"
-
-        return rows.groupBy(*DAY_KEYS, "usage_month").agg(
-            *named(
-                delivered_at="max(delivered_at)",
-                plan_paid=decimal_sum("plan_paid"),
-                covered_spend=f"greatest({decimal_sum('plan_paid')}, 0)",
-                total_spend=decimal_sum("total_spend"),
-                old_covered_spend=before("covered_spend"),
-                old_total_spend=before("total_spend"),
-            )
-        )
-
 
 class AdviceHistory:
     """Dated versions of each account's recommended commitment. A new one starts whenever the value changes.

@@ -77,16 +77,16 @@ def billing_delivery_upsert(
 def sp_coverage_late_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None, since: date = LOAD_CUTOFFS[-1]
 ) -> DataFrame:
-    """Add newly delivered rows to the stored daily coverage. Returns what deliveries from `since` have changed.
+    """Bring the stored daily coverage up to date with the export. Returns the groups that late rows have changed.
 
-    A first run builds the table from the deliveries before that day.
+    A first run builds the table from the deliveries before `since`, and then adds the others.
     """
     coverage = DailyCoverage(spark, output_path(spark, output_dir, "daily_coverage"))
     lines = Inputs(spark, source).lines
     if not coverage.table.exists():
         coverage.refresh(_delivered(lines, None, since))
     coverage.refresh(lines)
-    return coverage.changes(since)
+    return coverage.changes()
 
 
 def _delivered(lines: DataFrame, since: date | None, until: date | None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Jobs that bring a streaming job up to date and return its table.
 
-With an `arrivals_dir`, a job takes the Parquet files that have landed there since it last ran. Without one, it
-replays the stored input, which fills a new job's tables with history. Either way, a job that is run again with the
-same `output_dir` resumes where it stopped.
+A job streams the files of its input table, or those in an `arrivals_dir`. When it is run again with the same
+`output_dir`, it resumes where it stopped and takes in the files that have been added since.
 """
 
 from __future__ import annotations
@@ -12,32 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.dates import DateRange
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.session import output_path
-from pledgebook.sources.billing import EXPORT_SCHEMA, as_lines
 from pledgebook.sources.inputs import Inputs, Source
-from pledgebook.sources.responses import PLAN_RECOMMENDATIONS, ResponseKind
-from pledgebook.streaming.arrivals import arriving_files, stored_files
+from pledgebook.sources.responses import PLAN_RECOMMENDATIONS
+from pledgebook.streaming.arrivals import lines_feed, responses_feed
 from pledgebook.streaming.commitments import CommitmentRegister, LatestAdvice, PlanLossAlerts
 from pledgebook.streaming.coverage import PlanCoverageStream, ReservationCoverageStream
 from pledgebook.streaming.ingest import BillingIngest
-from pledgebook.streaming.job import HISTORY, StreamJob
-
-
-def _feed_lines(job: StreamJob, inputs: Inputs, arrivals_dir: str | None) -> None:
-    if arrivals_dir:
-        job.catch_up(as_lines(arriving_files(inputs.spark, arrivals_dir, EXPORT_SCHEMA)))
-    elif export := stored_files(inputs.spark, inputs.export_path, EXPORT_SCHEMA):
-        job.catch_up(as_lines(export), HISTORY)
-    else:
-        job.replay(inputs.lines)
-
-
-def _feed_responses(job: StreamJob, inputs: Inputs, kind: ResponseKind, arrivals_dir: str | None) -> None:
-    if arrivals_dir:
-        job.catch_up(arriving_files(inputs.spark, arrivals_dir, kind.schema))
-    elif saved := stored_files(inputs.spark, inputs.responses_path(kind), kind.schema):
-        job.catch_up(saved, HISTORY)
-    else:
-        job.replay(inputs.responses(kind))
 
 
 def stream_billing_ingest(
@@ -45,7 +24,7 @@ def stream_billing_ingest(
 ) -> DataFrame:
     """Append arriving billing rows to a table once each. Returns how many came on each day, and how many late."""
     job = BillingIngest(spark, output_path(spark, output_dir, "billing_ingest"))
-    _feed_lines(job, Inputs(spark, source), arrivals_dir)
+    job.catch_up(lines_feed(Inputs(spark, source), arrivals_dir))
     return job.delivery_summary()
 
 
@@ -55,7 +34,7 @@ def stream_sp_coverage(
     """Keep the monthly plan coverage of roster accounts current."""
     inputs = Inputs(spark, source)
     job = PlanCoverageStream(spark, output_path(spark, output_dir, "plan_coverage"), inputs.roster)
-    _feed_lines(job, inputs, arrivals_dir)
+    job.catch_up(lines_feed(inputs, arrivals_dir))
     return job.coverage()
 
 
@@ -65,7 +44,7 @@ def stream_ri_coverage_sliding(
     """Keep the reservation coverage of roster accounts over every seven days in a row, without late rows."""
     inputs = Inputs(spark, source)
     job = ReservationCoverageStream(spark, output_path(spark, output_dir, "reservation_coverage"), inputs.roster)
-    _feed_lines(job, inputs, arrivals_dir)
+    job.catch_up(lines_feed(inputs, arrivals_dir))
     return job.coverage()
 
 
@@ -78,7 +57,7 @@ def stream_commitment_register(
 ) -> DataFrame:
     """Keep a register of all plans and reservations with their current owner and expiry."""
     job = CommitmentRegister(spark, output_path(spark, output_dir, "commitment_register"))
-    _feed_lines(job, Inputs(spark, source), arrivals_dir)
+    job.catch_up(lines_feed(Inputs(spark, source), arrivals_dir))
     return job.commitments(window.end)
 
 
@@ -87,7 +66,7 @@ def stream_plan_loss_alerts(
 ) -> DataFrame:
     """Keep the open alerts for days on which a plan cost more than it was worth."""
     job = PlanLossAlerts(spark, output_path(spark, output_dir, "plan_loss_alerts"))
-    _feed_lines(job, Inputs(spark, source), arrivals_dir)
+    job.catch_up(lines_feed(Inputs(spark, source), arrivals_dir))
     return job.open_alerts()
 
 
@@ -96,5 +75,5 @@ def stream_latest_recommendations(
 ) -> DataFrame:
     """Keep the provider's newest plan advice for each account and instance family."""
     job = LatestAdvice(spark, output_path(spark, output_dir, "latest_advice"))
-    _feed_responses(job, Inputs(spark, source), PLAN_RECOMMENDATIONS, arrivals_dir)
+    job.catch_up(responses_feed(Inputs(spark, source), PLAN_RECOMMENDATIONS, arrivals_dir))
     return job.recommendations()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +19,20 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, name: str | None = None) -> bool:
+        """Whether this is a folder, or given a `name`, whether it holds anything of that name."""
+        return self._files.exists(self._hadoop_path(self._root, name)) if name else self._files.isDirectory(self._root)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self._files.isDirectory(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def size_of(self, uri: str) -> int:
+        """The bytes of a file on the same file system."""
+        return self._files.getFileStatus(self._hadoop_path(unquote(uri))).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
@@ -43,6 +53,16 @@ class Folder:
             raise FileExistsError(f"Another run has written {self.path}/{name} in the meantime")
 
 
+def total_bytes(spark: SparkSession, uris: Sequence[str], at_most: int) -> int:
+    """The size of a table's files, counted no further than `at_most`."""
+    total, folder = 0, uris and Folder(spark, unquote(uris[0]))
+    for uri in uris:
+        total += folder.size_of(uri)
+        if total >= at_most:
+            return at_most
+    return total
+
+
 class Editions:
     """Numbered JSON files, of which the highest is in force. Adding one is what makes a write count."""
 

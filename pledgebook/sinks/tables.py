@@ -4,10 +4,13 @@ Spark's overwrite mode deletes the old files before the new ones are in place, s
 data. Here every write goes to a fresh folder, and a small manifest, added last, lists the folders that make up
 the table. A stopped job leaves the previous state readable, and nothing is ever deleted::
 
-    <table>/data/write=<id>/<partition column>=<value>/part-*.parquet
+    <table>/_data/write=<id>/<partition column>=<value>/part-*.parquet
     <table>/_manifests/00000001.json
 
-A table has one writer at a time. Its partition column should be a calendar value, so that the list stays short.
+Parquet readers pass over folders that start with an underscore. So a tool that is pointed at the table finds nothing,
+rather than old and new rows together; `StoredTable.folders` names what to hand it instead.
+
+A table has one writer at a time. Its partition column should take few values, so that the list stays short.
 """
 
 from __future__ import annotations
@@ -57,12 +60,21 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.data_path = f"{self.path}/_data"
         self._editions = Editions(spark, f"{self.path}/_manifests")
         self._manifest = self._manifest_of(self._editions.latest())
         self.partition_by = self._manifest.partition_by if self.exists() else partition_by
 
+    @property
+    def edition(self) -> int:
+        """The number of changes so far."""
+        return self._manifest.edition
+
     def exists(self) -> bool:
-        return self._manifest.edition > 0
+        return self.edition > 0
+
+    def has_replaced_rows_since(self, edition: int) -> bool:
+        return not self._manifest_of(edition).folders.keys() <= self._manifest.folders.keys()
 
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self._manifest.loads.get(load.source, -1) >= load.number
@@ -75,9 +87,9 @@ class StoredTable:
         return {value for (value,) in values.collect()}
 
     def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The folders that hold the table's Parquet files, or those of some partitions."""
+        """The folders and single files that hold the table's rows as Parquet, or those of some partitions."""
         return [
-            f"{self.path}/data/{folder}"
+            f"{self.data_path}/{folder}"
             for folder, partition in self._manifest.folders.items()
             if partitions is None or partition in partitions
         ]
@@ -90,22 +102,34 @@ class StoredTable:
         paths = self.folders(partitions)
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>)) WHERE false")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
         return reader.parquet(*paths).selectExpr(*schema.names)
 
     def append(self, rows: DataFrame, load: Load | None = None, instead_of: Collection[Partition] = ()) -> None:
         """Add `rows`, and in the same step drop the stored rows of the partitions `instead_of`."""
         if not self.has_applied(load):
-            self._commit(rows, self._write(rows), instead_of, load)
+            self._commit(rows, self._outside(instead_of) | self._write(rows), load)
 
-    def overwrite(self, rows: DataFrame, **writer_options: object) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, self._write(rows, **writer_options), set(self._manifest.folders.values()), None)
+        self._commit(rows, self._write(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
         written = self._write(rows)
-        self._commit(rows, written, set(written.values()), None)
+        self._commit(rows, self._outside(set(written.values())) | written)
+
+    def replace_files(self, uris: Collection[str], parts: Sequence[DataFrame]) -> None:
+        """Write the `parts` one after the other, and then in one step put them in the place of some files."""
+        folders, replaced = dict(self._manifest.folders), {unquote(uri).rpartition("/_data/")[2] for uri in uris}
+        for folder in folders.keys() & {file.rpartition("/")[0] for file in replaced}:
+            names = Folder(self.spark, f"{self.data_path}/{folder}").names()
+            files = (f"{folder}/{name}" for name in names if name.endswith(".parquet"))
+            folders |= dict.fromkeys(files, folders.pop(folder))
+        folders = {path: partition for path, partition in folders.items() if path not in replaced}
+        for rows in parts:
+            folders |= self._write(rows)
+        self._commit(parts[0], folders)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Rewrite only the partitions that `changes` fall in.
@@ -125,21 +149,24 @@ class StoredTable:
         """Keep this table derived from an equally partitioned one, redoing only what has changed there since."""
         followed = source._manifest_of(self._manifest.loads.get(_SOURCE_TABLE, 0))
         changed = {partition for _, partition in followed.folders.items() ^ source._manifest.folders.items()}
-        self.append(derive(source.read(changed)), Load(_SOURCE_TABLE, source._manifest.edition), instead_of=changed)
+        self.append(derive(source.read(changed)), Load(_SOURCE_TABLE, source.edition), instead_of=changed)
 
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never completed, which a retention job may remove between runs."""
         in_use = {folder.split("/")[0] for folder in self._manifest.folders}
-        data = Folder(self.spark, f"{self.path}/data")
+        data = Folder(self.spark, self.data_path)
         return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
 
     def _manifest_of(self, edition: int) -> _Manifest:
         return _Manifest(**json.loads(self._editions.read(edition))) if edition else _Manifest()
 
-    def _write(self, rows: DataFrame, **writer_options: object) -> dict[str, Partition]:
+    def _outside(self, partitions: Collection[Partition]) -> dict[str, Partition]:
+        return {folder: own for folder, own in self._manifest.folders.items() if own not in partitions}
+
+    def _write(self, rows: DataFrame) -> dict[str, Partition]:
         folder = f"write=w{uuid.uuid4().hex[:12]}"
-        path = f"{self.path}/data/{folder}"
-        rows.write.options(**writer_options).parquet(path, partitionBy=self.partition_by)
+        path = f"{self.data_path}/{folder}"
+        rows.write.parquet(path, partitionBy=self.partition_by)
         if self.partition_by is None:
             return {folder: None}
         values = {name: name.partition("=")[2] for name in Folder(self.spark, path).names() if "=" in name}
@@ -147,16 +174,13 @@ class StoredTable:
             f"{folder}/{name}": None if value == _NULL_PARTITION else unquote(value) for name, value in values.items()
         }
 
-    def _commit(
-        self, rows: DataFrame, written: dict[str, Partition], replaced: Collection[Partition], load: Load | None
-    ) -> None:
+    def _commit(self, rows: DataFrame, folders: dict[str, Partition], load: Load | None = None) -> None:
         previous = self._manifest
-        kept = {folder: partition for folder, partition in previous.folders.items() if partition not in replaced}
         manifest = _Manifest(
             edition=previous.edition + 1,
             partition_by=self.partition_by,
             schema=rows.schema.jsonValue(),
-            folders=kept | written,
+            folders=folders,
             loads=previous.loads | ({load.source: load.number} if load else {}),
         )
         self._editions.add(manifest.edition, json.dumps(asdict(manifest)))

@@ -112,9 +112,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     table = billing_table(spark, path)
     if table.exists():
         return as_lines(table.read())
+    return conform(spark.read.schema(export_schema(spark, path)).parquet(path))
+
+
+def export_schema(spark: SparkSession, path: str) -> str:
+    """The fixed schema, spelled as the Parquet export at `path` spells it. Fails if a required column is missing."""
     spelling = _spelling_of(spark.read.parquet(path).columns)
-    schema = ", ".join(f"{spelling.get(column.name, column.name)} {column.type}" for column in EXPORT_COLUMNS)
-    return conform(spark.read.schema(schema).parquet(path))
+    return ", ".join(f"{spelling.get(column.name, column.name)} {column.type}" for column in EXPORT_COLUMNS)
 
 
 def conform(export: DataFrame) -> DataFrame:

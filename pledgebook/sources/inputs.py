@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.sources.billing import conform, read_lines
 from pledgebook.sources.offers import RATES_SCHEMA, STANDARD_TERMS, Offer, Terms, offers_on_sale
 from pledgebook.sources.responses import ResponseKind, fetched_on, read_response_files
-from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, roster_of
+from pledgebook.sources.roster import LINES_SCHEMA, read_roster_csv, roster_of, roster_of_ids
 
 
 @dataclass(frozen=True)
 class Locations:
-    """A folder with one `<table>.parquet` per input, and optional other homes for some of them."""
+    """A folder with one `<table>.parquet` per input, and optional other homes for some of them.
+
+    `accounts` stands in for the roster: those ids are reported on, in that order and without names.
+    """
 
     data_dir: str
     catalog_table: str | None = None
     roster_csv: str | None = None
     responses_dir: str | None = None
+    accounts: Sequence[str] | None = None
 
 
 # A plain path stands for a data folder that holds every input.
@@ -56,6 +61,8 @@ class Inputs:
 
     @cached_property
     def roster(self) -> DataFrame:
+        if self.locations.accounts is not None:
+            return roster_of_ids(self.spark, self.locations.accounts)
         if self.locations.roster_csv:
             return read_roster_csv(self.spark, self.locations.roster_csv)
         return roster_of(self.roster_lines)

@@ -17,6 +17,8 @@ from pledgebook.functions.text import number, text_between, wall_clock
 from pledgebook.functions.times import day_of
 from pledgebook.skew import last_per_key
 
+FILE_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.json"}
+
 
 @dataclass(frozen=True)
 class ResponseKind:
@@ -27,6 +29,10 @@ class ResponseKind:
     body_fields: str
     item_count: str
 
+    @property
+    def file_schema(self) -> str:
+        return f"response_json STRING, {self.request_schema}, fetched_at TIMESTAMP_NTZ"
+
     @property
     def schema(self) -> str:
         return f"response_id BIGINT, {self.request_schema}, fetched_at TIMESTAMP_NTZ, response_json STRING"
@@ -83,6 +89,8 @@ PLAN_LISTS = ResponseKind(
 )
 RESPONSE_KINDS = (PLAN_UTILIZATION, PLAN_RECOMMENDATIONS, RESERVATION_RECOMMENDATIONS, PLAN_LISTS)
 
+FILE_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.json"}
+
 
 @dataclass(frozen=True)
 class _ServiceFields:
@@ -112,8 +120,12 @@ def read_response_files(spark: SparkSession, folder: str, kind: ResponseKind) ->
     A file is named `<response_id>.json` and lies in nested `<column>=<value>` folders, one for `fetched_at` and
     one for each request column.
     """
-    reader = spark.read.schema(f"response_json STRING, {kind.request_schema}, fetched_at TIMESTAMP_NTZ")
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+    return as_responses(spark.read.schema(kind.file_schema).text(folder, **FILE_OPTIONS), kind)
+
+
+def as_responses(files: DataFrame, kind: ResponseKind) -> DataFrame:
+    """The response table of files that were read as text, with `FILE_OPTIONS` and the kind's `file_schema`."""
+    return files.selectExpr(
         "bigint(substring_index(_metadata.file_name, '.', 1)) AS response_id",
         *kind.request_columns,
         "fetched_at",
@@ -163,8 +175,8 @@ def plan_utilization(responses: DataFrame) -> DataFrame:
     )
 
 
-def plan_recommendations(responses: DataFrame) -> DataFrame:
-    """One row per recommended compute or instance plan."""
+def plan_recommendations(responses: DataFrame, amount_type: str = "DOUBLE") -> DataFrame:
+    """One row per recommended compute or instance plan. As STRING, the amounts keep every digit that was written."""
     return _items(responses, PLAN_RECOMMENDATIONS, _PLAN_DETAILS).select(
         "response_id",
         "pos",
@@ -175,8 +187,8 @@ def plan_recommendations(responses: DataFrame) -> DataFrame:
             account_id="item.AccountId",
             instance_family="item.SavingsPlansDetails.InstanceFamily",
             region="item.SavingsPlansDetails.Region",
-            recommended_hourly_commitment=number("item.HourlyCommitmentToPurchase"),
-            estimated_savings=number("item.EstimatedSavingsAmount"),
+            recommended_hourly_commitment=number("item.HourlyCommitmentToPurchase", amount_type),
+            estimated_savings=number("item.EstimatedSavingsAmount", amount_type),
             estimated_savings_pct=number("item.EstimatedSavingsPercentage"),
         ),
     )

@@ -6,9 +6,11 @@ text and match exactly as written. A repeated id keeps its first place and takes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.functions.expressions import named
+from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.text import non_empty
 from pledgebook.sinks.csv_files import read_csv, write_csv
 from pledgebook.skew import with_row_numbers
@@ -26,6 +28,13 @@ def roster_of(roster_lines: DataFrame) -> DataFrame:
     )
 
 
+def roster_of_ids(spark: SparkSession, account_ids: Sequence[str]) -> DataFrame:
+    """The roster of some accounts that a caller names."""
+    ids = f"CAST(array({', '.join(map(literal, account_ids))}) AS ARRAY<STRING>)"
+    numbered = spark.sql(f"SELECT pos + 1L AS line_no, col AS account_id, '' AS account_name FROM posexplode({ids})")
+    return roster_of(numbered)
+
+
 def read_roster_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The roster in a headerless CSV file, or in a folder of them taken in name order. `pos` counts from 1."""
     place_in_files = "struct(_metadata.file_path, monotonically_increasing_id() AS line)"

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as billing rows and provider responses arrive.
 
 Billing rows can come any number of weeks late, so no watermark could ever let Spark's state store forget a key.
-These jobs keep their state in stored tables instead. A batch appends its own sums, and only the months that it
-touches are added up again. A table records each batch's number together with its data, so a batch that is replayed
-after a stop counts once.
+These jobs keep their state in stored tables instead. A batch is reduced to one row per key and merged into the
+buckets that those keys fall in. A table records each batch's number together with its data, so a batch that is
+replayed after a stop counts once.
 """

@@ -1,43 +1,102 @@
-"""File streams: following a folder that deliveries land in, or replaying stored rows batch by batch."""
+"""Input tables as file streams. They are read where they lie, be they one file, a folder or a stored table."""
 
 from __future__ import annotations
 
-import math
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pledgebook.sinks.files import Folder
+from pledgebook.sinks.files import Folder, total_bytes
 from pledgebook.sinks.tables import StoredTable
+from pledgebook.sources.billing import EXPORT_SCHEMA, billing_table, conform, export_schema
+from pledgebook.sources.inputs import Inputs
+from pledgebook.sources.responses import FILE_OPTIONS, ResponseKind, as_responses
 
-FILES_PER_BATCH = 1000
-REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 32 * 2**30
+
+# Even a small backlog is stored in about this many steps, so that a stop loses only part of the work.
+MIN_BATCHES = 3
+
+ARRIVALS, HISTORY = "arrivals", "history"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A `stream` of the rows that `stored` holds now or later. A job keeps its progress in it under `name`."""
+
+    name: str
+    stored: DataFrame
+    stream: DataFrame
+    batch_bytes: int
+    table: StoredTable | None = None
+
+    def shaped(self, shape: Callable[[DataFrame], DataFrame]) -> Feed:
+        return replace(self, stored=shape(self.stored), stream=shape(self.stream))
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in `folder`. A backlog is worked off in several batches."""
-    # By default, Spark would skip a file that is copied in with a modification time over a week old.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The rows of the Parquet files that appear in `folder`, at most `batch_bytes` of files or one file at a time."""
+    return _reader(spark, batch_bytes).schema(schema).parquet(folder)
+
+
+def lines_feed(inputs: Inputs, arrivals_dir: str | None = None) -> Feed:
+    """The billing lines that land in `arrivals_dir`, or else those of the inputs. Required columns are checked."""
+    spark, name, path = inputs.spark, ARRIVALS if arrivals_dir else HISTORY, arrivals_dir or inputs.export_path
+    if path is None:
+        stored = spark.table(inputs.locations.catalog_table)
+        size = _batch_bytes(stored)
+        feed = Feed(name, stored, _reader(spark, size).table(inputs.locations.catalog_table), size)
+    elif (table := billing_table(spark, path)).exists():
+        feed = _table_feed(name, table)
+    else:
+        has_files = spark.read.schema(EXPORT_SCHEMA).parquet(path).inputFiles()
+        feed = _file_feed(spark, name, path, export_schema(spark, path) if has_files else EXPORT_SCHEMA)
+    return feed.shaped(conform)
 
 
-def stored_files(spark: SparkSession, path: str | None, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame | None:
-    """A stream that reads a folder of Parquet files in place; None if there are too few for several batches."""
-    files = sum(name.endswith(".parquet") for name in Folder(spark, path).names()) if path else 0
-    return arriving_files(spark, path, schema, math.ceil(files / batches)) if files >= batches else None
+def responses_feed(inputs: Inputs, kind: ResponseKind, arrivals_dir: str | None = None) -> Feed:
+    """The responses of one kind that land in `arrivals_dir`, or else those of the inputs."""
+    if path := arrivals_dir or inputs.responses_path(kind):
+        return _file_feed(inputs.spark, ARRIVALS if arrivals_dir else HISTORY, path, kind.schema)
+    folder = f"{inputs.locations.responses_dir}/{kind.table}"
+    files = _file_feed(inputs.spark, HISTORY, folder, kind.file_schema, "text", **FILE_OPTIONS)
+    return files.shaped(lambda rows: as_responses(rows, kind))
 
 
-def replayed_rows(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers any `rows` in several batches, such as those of one file or of a catalog table.
+def _file_feed(
+    spark: SparkSession, name: str, path: str, schema: str, file_format: str = "parquet", **options: object
+) -> Feed:
+    stored = spark.read.load(path, file_format, schema, **options)
+    size = _batch_bytes(stored)
+    # Spark streams a single file only if it is named by a pattern.
+    parent, separator, leaf = path.rpartition("/")
+    pattern = path if Folder(spark, path).exists() else f"{parent}{separator}{_any_of([leaf])}"
+    return Feed(name, stored, _reader(spark, size).load(pattern, file_format, schema, **options), size)
 
-    The rows are cut into enough files under `folder`, once: a resumed replay reads the same files again.
-    """
-    spark = rows.sparkSession
-    staged = StoredTable(spark, folder)
-    if not staged.exists():
-        files = batches * spark.sparkContext.defaultParallelism
-        staged.overwrite(rows, maxRecordsPerFile=math.ceil(rows.count() / files))
-    stored = staged.read()
-    return arriving_files(spark, staged.folders()[0], stored.schema, math.ceil(len(stored.inputFiles()) / batches))
+
+def _table_feed(name: str, table: StoredTable) -> Feed:
+    stored = table.read()
+    size = _batch_bytes(stored)
+    in_use = [folder.removeprefix(f"{table.data_path}/") for folder in table.folders()]
+    reader = _reader(table.spark, size).schema(stored.schema).option("basePath", table.data_path)
+    return Feed(name, stored, reader.parquet(f"{table.data_path}/{_any_of(in_use or ['none'])}"), size, table)
+
+
+def _any_of(names: list[str]) -> str:
+    return "{" + ",".join(re.sub(r"([][{}*?,\\])", r"\\\1", name) for name in names) + "}"
+
+
+def _batch_bytes(stored: DataFrame) -> int:
+    backlog = total_bytes(stored.sparkSession, stored.inputFiles(), at_most=MIN_BATCHES * MAX_BATCH_BYTES)
+    return backlog // MIN_BATCHES or MAX_BATCH_BYTES
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default, Spark would skip a file that is copied in with a modification time over a week old.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

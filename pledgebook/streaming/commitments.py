@@ -11,11 +11,11 @@ from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import total, with_doubles
 from pledgebook.functions.expressions import all_of, any_of, named
 from pledgebook.functions.text import non_empty, wall_clock
-from pledgebook.functions.times import midnight, month_of
+from pledgebook.functions.times import midnight
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import last_per_key
 from pledgebook.sources.responses import plan_recommendations
-from pledgebook.streaming.job import StreamJob, added_up
+from pledgebook.streaming.job import BUCKET, StreamJob, add_sums, in_key_buckets, in_month_buckets
 
 
 class CommitmentRegister(StreamJob):
@@ -70,7 +70,8 @@ class CommitmentRegister(StreamJob):
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
         current = ["purchase_option", "account_id", "payer_account_id", "end_time", "newest_row"]
-        return last_per_key(rows, ["commitment_arn"], current, "newest_row", first_seen="min(first_seen)")
+        newest = last_per_key(rows, ["commitment_arn"], current, "newest_row", first_seen="min(first_seen)")
+        return in_key_buckets(newest, "commitment_arn")
 
 
 class PlanLossAlerts(StreamJob):
@@ -85,24 +86,23 @@ class PlanLossAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_loss: Decimal = Decimal("0.01")) -> None:
         super().__init__(spark, folder)
         self.min_loss = min_loss
-        self.plan_days = self._table("plan_days", "usage_month")
-        self.alerts = self._table("open_alerts", "usage_month")
+        self.plan_days = self._table("plan_days")
+        self.alerts = self._table("open_alerts")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        sums = batch.groupBy("plan_arn", *named(usage_date="start_day", usage_month=month_of("start_day"))).agg(
+        sums = batch.groupBy("plan_arn", *named(usage_date="start_day")).agg(
             *named(
                 total_commitment=total("commitment_amount", rules.IS_PLAN_FEE),
                 covered_list_cost=total("list_cost", rules.IS_PLAN_COVERED),
             )
         )
-        self.plan_days.append(sums, load)
+        add_sums(self.plan_days, in_month_buckets(sums, "usage_date", "plan_arn"), ["plan_arn", "usage_date"], load)
         self.alerts.follow(self.plan_days, self._losses)
 
     def open_alerts(self) -> DataFrame:
-        return self.alerts.read().drop("usage_month")
+        return self.alerts.read().drop(BUCKET)
 
-    def _losses(self, partial_sums: DataFrame) -> DataFrame:
-        plan_days = added_up(partial_sums, ["plan_arn", "usage_date", "usage_month"])
+    def _losses(self, plan_days: DataFrame) -> DataFrame:
         losses = plan_days.select("*", *named(loss="total_commitment - covered_list_cost"))
         return with_doubles(losses.where(f"total_commitment > 0 AND loss >= {self.min_loss:f}"))
 
@@ -119,10 +119,11 @@ class LatestAdvice(StreamJob):
         self.latest.merge(self._newest(details), self._newest, load)
 
     def recommendations(self) -> DataFrame:
-        return self.latest.read().drop("response_id", "pos")
+        return self.latest.read().drop("response_id", "pos", BUCKET)
 
     @staticmethod
     def _newest(details: DataFrame) -> DataFrame:
         columns = ["fetched_at", "response_id", "pos", "recommended_hourly_commitment", "estimated_savings"]
         keys = ["plan_type", "account_id", "instance_family"]
-        return last_per_key(details, keys, columns, "struct(fetched_at, response_id, pos)")
+        newest = last_per_key(details, keys, columns, "struct(fetched_at, response_id, pos)")
+        return in_key_buckets(newest, "account_id")

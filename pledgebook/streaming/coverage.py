@@ -16,14 +16,13 @@ from pledgebook.functions.line_rules import (
     SAYS_INSTANCE_HOURS,
     of_services,
 )
-from pledgebook.functions.times import month_of
 from pledgebook.operators.accounts import listed
 from pledgebook.operators.plan_coverage import DAY_KEYS, daily_sums, monthly_coverage
 from pledgebook.operators.reservation_coverage import instance_hours
 from pledgebook.session import side_by_side
 from pledgebook.sinks.tables import Load
 from pledgebook.skew import salted_join
-from pledgebook.streaming.job import StreamJob, added_up
+from pledgebook.streaming.job import BUCKET, StreamJob, add_sums, in_month_buckets
 
 _HOURS = ("reserved_hours", "on_demand_hours")
 
@@ -37,18 +36,18 @@ class PlanCoverageStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, roster: DataFrame) -> None:
         super().__init__(spark, folder)
         self.roster = roster
-        self.days = self._table("daily_sums", "usage_month")
-        self.months = self._table("monthly_coverage", "usage_month")
+        self.days = self._table("daily_sums")
+        self.months = self._table("monthly_coverage")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.days.append(daily_sums(batch).select("*", *named(usage_month=month_of("usage_date"))), load)
+        add_sums(self.days, in_month_buckets(daily_sums(batch), "usage_date", "account_id"), DAY_KEYS, load)
         self.months.follow(self.days, self._monthly)
 
     def coverage(self) -> DataFrame:
-        return self.months.read()
+        return self.months.read().drop(BUCKET)
 
-    def _monthly(self, partial_sums: DataFrame) -> DataFrame:
-        return listed(monthly_coverage(added_up(partial_sums.drop("usage_month"), DAY_KEYS)), self.roster)
+    def _monthly(self, days: DataFrame) -> DataFrame:
+        return in_month_buckets(listed(monthly_coverage(days), self.roster), "usage_month", "account_id")
 
 
 class ReservationCoverageStream(StreamJob):
@@ -71,8 +70,8 @@ class ReservationCoverageStream(StreamJob):
         super().__init__(spark, folder)
         self.roster = roster
         self.window_days = window_days
-        self.days = self._table("daily_hours", "usage_month")
-        self.late_rows = self._table("late_rows")
+        self.days = self._table("daily_hours")
+        self.late_rows = self._table("late_rows", partition_by=None)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         side_by_side(self.spark, lambda: self._count(batch, load), lambda: self._set_aside(batch, load))
@@ -89,12 +88,10 @@ class ReservationCoverageStream(StreamJob):
         )
 
     def _count(self, batch: DataFrame, load: Load) -> None:
-        sums = (
-            instance_hours(batch.where(f"{IS_LATE} IS NOT TRUE"))
-            .groupBy("service", "account_id", "end_day", *named(usage_month=month_of("end_day")))
-            .agg(*named(**{name: total(name) for name in _HOURS}))
-        )
-        self.days.append(sums, load)
+        keys = ("service", "account_id", "end_day")
+        in_time = instance_hours(batch.where(f"{IS_LATE} IS NOT TRUE"))
+        sums = in_time.groupBy(*keys).agg(*named(**{name: total(name) for name in _HOURS}))
+        add_sums(self.days, in_month_buckets(sums, "end_day", "account_id"), keys, load)
 
     def _set_aside(self, batch: DataFrame, load: Load) -> None:
         late, accounts = batch.where(IS_LATE), self.roster.select("account_id")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.functions.amounts import total
 from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import IS_LATE
+from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import Load
-from pledgebook.skew import last_per_key
+from pledgebook.skew import broadcast_if_small
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 from pledgebook.streaming.job import StreamJob
 
@@ -25,11 +26,19 @@ class BillingIngest(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self.table.has_applied(load):
             return
-        values = [name for name in batch.columns if name not in _ROW_IDENTITY]
-        new_rows = last_per_key(identified(batch), _ROW_IDENTITY, values, "delivered_at")
+        # Copies are found on the identity columns. Only they are shuffled whole, and the other rows not at all.
+        identities = cut_lineage(identified(batch).select(*_ROW_IDENTITY, "billing_period", "delivery_day"))
+        sightings = identities.selectExpr(*_ROW_IDENTITY, "false AS is_stored")
         if self.table.exists():
-            # The batch has just been shuffled and sorted by identity, so a merge join moves only the stored ids.
-            new_rows = new_rows.join(self._possible_copies(batch).hint("merge"), _ROW_IDENTITY, "left_anti")
+            sightings = sightings.union(self._possible_copies(identities).selectExpr("*", "true AS is_stored"))
+        repeated = cut_lineage(
+            sightings.groupBy(*_ROW_IDENTITY)
+            .agg(*named(sightings="count(*)", is_stored="bool_or(is_stored)"))
+            .where("sightings > 1")
+            .drop("sightings")
+        )
+        judged = batch.join(broadcast_if_small(repeated), _ROW_IDENTITY, "left")
+        new_rows = judged.where("is_stored IS NULL").union(judged.where("NOT is_stored").dropDuplicates(_ROW_IDENTITY))
         self.table.append(as_stored(new_rows.selectExpr(*batch.columns)), load)
 
     def delivery_summary(self) -> DataFrame:

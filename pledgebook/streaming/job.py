@@ -10,10 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook.functions.amounts import decimal_sum
 from pledgebook.functions.expressions import named
+from pledgebook.functions.times import month_of
+from pledgebook.sinks.files import Folder
 from pledgebook.sinks.tables import Load, StoredTable
-from pledgebook.streaming.arrivals import REPLAY_BATCHES, replayed_rows
+from pledgebook.skew import salt
+from pledgebook.streaming.arrivals import ARRIVALS, Feed
 
-ARRIVALS, HISTORY = "arrivals", "history"
+# The column that state is stored by. A batch reads and rewrites only the buckets that its keys fall in.
+BUCKET = "bucket"
+KEY_BUCKETS = 16
+BUCKETS_PER_MONTH = 4
+
+_MAX_PARTS = 10**6
 
 
 class StreamJob(ABC):
@@ -32,36 +40,68 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Bring the tables up to date with one batch. A repeated load must change nothing."""
 
-    def start(self, stream: DataFrame, every: str | None = None, source: str = ARRIVALS) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, source: str = ARRIVALS, batch_bytes: int | None = None
+    ) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or without one stop after those already there.
 
-        Each stream that feeds the job needs a `source` name of its own, under which its progress is kept.
+        Each stream that feeds the job needs a `source` name of its own, under which its progress is kept. Spark never
+        splits a file between batches, so one of several times `batch_bytes` is applied in that many parts here.
         """
+        parts = f"greatest(_metadata.file_size DIV {batch_bytes:d}, 1)" if batch_bytes else "1"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self._needed(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load(source, number)))
+            self._needed(stream, f"{parts} AS parts")
+            .writeStream.foreachBatch(lambda batch, number: self._apply_in_parts(batch, source, number))
             .option("checkpointLocation", f"{self.folder}/checkpoints/{source}")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame, source: str = ARRIVALS) -> None:
-        """Process everything that has arrived, and return when it is stored."""
-        self.start(stream, source=source).awaitTermination()
+    def catch_up(self, feed: Feed) -> None:
+        """Process every file that the job hasn't seen yet, and return when it is stored."""
+        if feed.table:
+            self._expect_only_appends(feed.table, feed.name)
+        if feed.stored.inputFiles():
+            self.start(feed.stream, source=feed.name, batch_bytes=feed.batch_bytes).awaitTermination()
+        else:
+            self.apply(self._needed(feed.stored), Load("no files yet"))
+
+    def _apply_in_parts(self, batch: DataFrame, source: str, number: int) -> None:
+        # A batch that is replayed must be cut as before, even if `batch_bytes` has changed since.
+        cuts = Folder(self.spark, f"{self.folder}/checkpoints/{source}/parts")
+        if not cuts.exists(str(number)):
+            cuts.create_text(str(number), str(max((row.parts for row in batch.select("parts").take(1)), default=1)))
+        parts, rows = min(int(cuts.read_text(str(number))), _MAX_PARTS), batch.drop("parts")
+        for part in range(parts):
+            own = rows.where(f"{salt(rows.columns, parts)} = {part}") if parts > 1 else rows
+            self.apply(own, Load(source, number * _MAX_PARTS + part))
+
+    def _expect_only_appends(self, table: StoredTable, source: str) -> None:
+        """Rewritten files would look new to the stream, and their rows would count twice."""
+        seen = Folder(self.spark, f"{self.folder}/checkpoints/{source}/editions")
+        last_seen = max((int(name) for name in seen.names() if name.isdigit()), default=0)
+        if table.has_replaced_rows_since(last_seen):
+            raise ValueError(f"Rows of {table.path} were replaced after {self.folder} had read them; start a new job")
+        if table.edition > last_seen:
+            seen.create_text(str(table.edition), "")
+
+    def _needed(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self.columns, *more)
+
+    def _table(self, name: str, partition_by: str | None = BUCKET) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+
 
-    def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> None:
-        """Stream stored rows through the job. A job has one history: replaying again only finishes that one."""
-        self.catch_up(replayed_rows(self._needed(history), f"{self.folder}/{HISTORY}", batches), HISTORY)
+def in_key_buckets(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"{salt([key], KEY_BUCKETS)} AS {BUCKET}")
 
-    def _needed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.condition).selectExpr(*self.columns)
 
-    def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+def in_month_buckets(rows: DataFrame, day: str, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"concat({month_of(day)}, '_', {salt([key], BUCKETS_PER_MONTH)}) AS {BUCKET}")
 
 
-def added_up(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The totals per key of the exact sums that the batches have appended."""
-    amounts = (name for name in partial_sums.columns if name not in keys)
-    return partial_sums.groupBy(*keys).agg(*named(**{name: decimal_sum(name) for name in amounts}))
+def add_sums(table: StoredTable, sums: DataFrame, keys: Sequence[str], load: Load) -> None:
+    """Fold a batch's exact sums into the stored ones, so that the table keeps one row per key."""
+    amounts = named(**{name: decimal_sum(name) for name in sums.columns if name not in (*keys, BUCKET)})
+    table.merge(sums, lambda rows: rows.groupBy(*keys, BUCKET).agg(*amounts), load)

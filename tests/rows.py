@@ -156,3 +156,12 @@ def utilization(account_id: str, *totals: str | None, start_date: date = date(20
     buckets = [{"Utilization": {"TotalCommitment": total, "UsedCommitment": "1"}} for total in totals]
     days = {"start_date": start_date, "end_date": start_date + timedelta(1)}
     return response({"SavingsPlansUtilizationsByTime": buckets}, account_id=account_id, **days, **request)
+
+
+def listed_plan(owner: str, name: str, hourly: str, state: str = "active") -> dict:
+    arn = f"arn:cloud:savingsplans::{owner}:savingsplan/{name}"
+    return {"savingsPlanArn": arn, "commitment": hourly, "state": state}
+
+
+def plan_list(*entries: dict, **request: object) -> dict:
+    return response({"savingsPlans": entries}, **request)

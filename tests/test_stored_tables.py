@@ -5,7 +5,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from pledgebook import Inputs
 from pledgebook.operators.merges import AdviceHistory, CurrentLines, DailyCoverage
@@ -118,6 +118,47 @@ def test_a_merge_rewrites_only_the_periods_with_a_restated_line(spark, data, tmp
     assert "2023-10-01" in Path(kept).name
 
 
+def test_a_merge_rewrites_only_the_files_with_a_restated_line_in_as_many_parts_as_needed(spark, data, tmp_path):
+    export = spark.read.parquet(f"{data(*(line(line_id=name) for name in 'wxyz'))}/billing_lines.parquet")
+    export.repartition(4).write.parquet(f"{tmp_path}/billing_lines.parquet")
+    current = CurrentLines(spark, f"{tmp_path}/current", max_edits=1)
+    current.merge(Inputs(spark, tmp_path).lines)
+    before = set(current.read().inputFiles())
+    restated = [line(line_id=name, delivered_at="2024-02-02", list_cost=5) for name in "xxxy"]
+    current.merge(Inputs(spark, data(*restated)).lines.distinct().union(Inputs(spark, data(*restated)).lines))
+    assert (len(before), len(before & set(current.read().inputFiles()))) == (4, 2)
+    assert sorted(rows_of(current.read().selectExpr("line_id", "day(first_delivered_at)", "list_cost"))) == [
+        ("w", 1, 0),
+        ("x", 1, 5),
+        ("y", 1, 5),
+        ("z", 1, 0),
+    ]
+
+
+@pytest.mark.parametrize("job", [loading.billing_delivery_upsert, loading.sp_coverage_late_refresh])
+def test_a_rerun_writes_nothing(spark, messy_dir, tmp_path, job):
+    job(spark, messy_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*"))
+    assert_matches_statement(job(spark, messy_dir, str(tmp_path)), job.__name__, messy_dir)
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_plain_parquet_read_of_a_table_fails_rather_than_doubling_it(spark, data, tmp_path):
+    for _ in range(2):
+        loading.read_billing(spark, data(line(), line()), str(tmp_path))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{tmp_path}/billing_lines.parquet")
+    assert spark.read.parquet(*StoredTable(spark, f"{tmp_path}/billing_lines.parquet").folders()).count() == 2
+
+
+def test_split_and_out_of_order_deliveries_refresh_to_what_a_rebuild_gives(spark, data, tmp_path):
+    deliveries = {1: "2024-01-11", 10: "2024-01-20", 100: "2024-01-20", 1000: "2024-01-12"}
+    lines = [line(list_cost=cost, delivered_at=day) for cost, day in deliveries.items()]
+    refreshed = (loading.sp_coverage_late_refresh(spark, data(*lines[:known]), str(tmp_path)) for known in (2, 3, 4))
+    totals = [rows_of(changes.select("old_total_spend", "total_spend")) for changes in refreshed]
+    assert totals == [[(1, 11)], [(11, 111)], [(111, 1111)]]
+
+
 def test_late_lines_add_to_the_unclamped_sum_once(spark, data, tmp_path):
     source = data(
         covered("2023-12-05", delivered_at="2023-12-06", list_cost=7),
