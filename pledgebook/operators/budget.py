@@ -15,13 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import HOURS_PER_YEAR
-from pledgebook.functions.amounts import EXACT, decimal_sum, exact
-from pledgebook.functions.expressions import named
+from pledgebook.functions.expressions import all_of, named
 from pledgebook.session import cut_lineage
 from pledgebook.skew import last_per_key, salted_join, with_row_numbers, with_running_total
 
 MAX_FOLDED_CANDIDATES = 2000
 
+# Narrow enough that a price, a difference or a share of a budget never costs Spark a decimal place.
+_FIGURE = "DECIMAL(30, 18)"
+_MONEY = "DECIMAL(36, 18)"
+
 _PAYER = ["payer_account_id"]
 _TURN_BLOCK = "turn_no DIV 100000"
 _PLAN_COLUMNS = (
@@ -40,9 +43,8 @@ def purchase_plan(
 ) -> DataFrame:
     """One row per candidate and its turn. A payer's budget is `budget_share` of the price of all its candidates."""
     candidates = cut_lineage(_candidates(advice))
-    budgets = candidates.groupBy(*_PAYER).agg(
-        *named(budget=f"CAST({decimal_sum('price')} * {budget_share:.6f} AS {EXACT})", candidate_count="count(*)")
-    )
+    budget = f"CAST(CAST(sum(price) AS {_MONEY}) * {budget_share:.6f} AS {_MONEY})"
+    budgets = candidates.groupBy(*_PAYER).agg(*named(budget=budget, candidate_count="count(*)"))
     few, many = budgets.where(f"candidate_count <= {max_folded:d}"), budgets.where(f"candidate_count > {max_folded:d}")
     plan = _fold(salted_join(candidates, few, _PAYER, ["account_id"]))
     if many.isEmpty():
@@ -52,29 +54,49 @@ def purchase_plan(
 
 def _candidates(advice: DataFrame) -> DataFrame:
     """The last advice per payer and account that costs and saves something, with `price` and ascending `priority`."""
-    hourly, savings = exact("recommended_hourly_commitment"), exact("estimated_savings")
-    # Savings per price by long division to 36 decimals, which tells any two different ratios apart. As doubles,
-    # equal ratios such as 0.3/0.1 and 3/1 would differ and unequal ones could tie.
-    whole, shift = "DECIMAL(19, 0)", f"{10**18}BD"
-    long_division = named(
-        dividend=f"CAST({savings} * {10**10}BD AS DECIMAL(28, 0))",
-        divisor=f"CAST({hourly} * {10**10}BD AS {whole})",
-        first_rest=f"CAST(dividend % divisor AS {whole}) * {shift}",
-        second_rest=f"CAST(first_rest % divisor AS {whole}) * {shift}",
-        priority="struct(-(dividend DIV divisor), -(first_rest DIV divisor), -(second_rest DIV divisor))",
-    )
+    figures = {"hourly": "recommended_hourly_commitment", "savings": "estimated_savings"}
     return (
-        last_per_key(advice, [*_PAYER, "account_id"], ["recommended_hourly_commitment", "estimated_savings"], "arrival")
-        .where(f"{hourly} > 0 AND {savings} > 0")
-        .select("*", *long_division, *named(price=f"CAST({hourly} * {HOURS_PER_YEAR} AS {EXACT})"))
-        .selectExpr(*_PAYER, "account_id", "priority", "price", "estimated_savings")
+        last_per_key(advice, [*_PAYER, "account_id"], list(figures.values()), "arrival")
+        .where(all_of(*(f"double({written}) > 0" for written in figures.values())))
+        .select("*", *named(**{name: _as_figure(written) for name, written in figures.items()}))
+        .select(
+            *_PAYER,
+            "account_id",
+            *named(
+                priority=_descending_ratio("savings", "hourly"),
+                price=f"CAST(hourly * {HOURS_PER_YEAR} AS {_MONEY})",
+                estimated_savings="double(estimated_savings)",
+            ),
+        )
     )
 
 
+def _as_figure(positive: str) -> str:
+    """A figure with eighteen decimals, which stays positive. One of a trillion dollars or more is an error."""
+    too_large = f"raise_error(concat('An advised amount is too large to budget: ', {positive}))"
+    return f"CAST(greatest(coalesce(try_cast({positive} AS {_FIGURE}), {too_large}), 1e-18BD) AS {_FIGURE})"
+
+
+def _descending_ratio(dividend: str, divisor: str) -> str:
+    """The negated quotient by long division to 63 decimals, which tells any two different ratios of figures apart.
+
+    As doubles, equal ratios such as 0.3/0.1 and 3/1 would differ, and unequal ones could tie.
+    """
+    shifted = "CAST(step.rest * 9999999BD AS DECIMAL(37, 18)) + step.rest"
+    decimals = f"""aggregate(
+        sequence(1, 9),
+        struct(CAST({dividend} % {divisor} AS {_FIGURE}) AS rest, CAST(array() AS ARRAY<BIGINT>) AS digits),
+        (step, _) -> struct(
+            CAST(({shifted}) % {divisor} AS {_FIGURE}) AS rest,
+            array_append(step.digits, -(({shifted}) DIV {divisor})) AS digits),
+        step -> step.digits)"""
+    return f"struct(-({dividend} - {dividend} % {divisor}) / {divisor} AS whole, {decimals} AS decimals)"
+
+
 def _fold(candidates: DataFrame) -> DataFrame:
     left = "element_at(balances, -1)"
     balances = f"""aggregate(turns, array(budget), (balances, turn) ->
-        array_append(balances, IF(turn.price <= {left}, CAST({left} - turn.price AS {EXACT}), {left})))"""
+        array_append(balances, IF(turn.price <= {left}, CAST({left} - turn.price AS {_MONEY}), {left})))"""
     return (
         candidates.groupBy(*_PAYER, "budget")
         .agg(*named(turns="sort_array(collect_list(struct(priority, account_id, price, estimated_savings)))"))
@@ -125,7 +147,7 @@ def _spend_half(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
             *named(
                 available="budget - spent + IF(cheap, price, 0)",
                 fits="price <= available",
-                remaining=f"CAST(available - IF(fits, price, 0) AS {EXACT})",
+                remaining=f"CAST(available - IF(fits, price, 0) AS {_MONEY})",
             ),
         )
     )

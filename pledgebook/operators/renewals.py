@@ -1,50 +1,59 @@
 """A payer's buying calendar: what to renew, what to let lapse and what to add over the coming months.
 
-Demand is assumed to keep the hourly shape that it had in the window, scaled by the payer's trend, which fades from
-month to month. A purchase is sized on the lowest demand between now and its end, so a shrinking payer commits to
-less and for shorter, and a growing one tops up each quarter. Offers compete on monthly savings after interest on
-what is paid in advance.
+A *pool* is the demand that one kind of purchase serves: a payer's compute spend, or its instances of one reservable
+kind. It counts all such usage, covered or not. Demand is assumed to keep the hourly shape that it had in the window,
+scaled by the pool's own trend, which fades from month to month.
+
+On every date, a pool should hold the best level for the lowest demand until a purchase of that date would end. What
+the commitments still in force leave of that level is bought, first by renewing those that expire on the date. So a
+shrinking pool lets commitments lapse, and a growing one tops up each quarter. Offers compete on monthly savings after
+interest on what is paid in advance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import HOURS_PER_DAY, HOURS_PER_MONTH, HOURS_PER_YEAR, DateRange
 from pledgebook.functions import line_rules as rules
-from pledgebook.functions.amounts import NEGLIGIBLE
-from pledgebook.functions.expressions import all_of, any_of, literal, named, over
+from pledgebook.functions.amounts import NEGLIGIBLE, total
+from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty, wall_clock
-from pledgebook.functions.times import day_of
-from pledgebook.models.daily_spend import daily_spend
-from pledgebook.models.trend import fit_lines
-from pledgebook.operators.demand import spend_steps
-from pledgebook.operators.sizing import best_commitments
-from pledgebook.session import cut_lineage
-from pledgebook.skew import salted_join
+from pledgebook.functions.times import day_of, hours_between
+from pledgebook.operators.demand import STEP_HOURS, intervals, per_hour, steps
+from pledgebook.operators.sizing import SPEND, WHOLE_UNITS, best_commitments
+from pledgebook.session import cut_lineage, side_by_side
+from pledgebook.skew import last_per_key, salt, salted_join, with_running_total
 from pledgebook.sources.offers import COMPUTE_PLAN, INSTANCE_PLAN, RESERVED, Offer
 
 # The share of a commitment that each of the provider's payment options asks for in advance.
 UPFRONT_SHARES = {"ALL_UPFRONT": Decimal(1), "PARTIAL_UPFRONT": Decimal("0.5"), "NO_UPFRONT": Decimal(0)}
 
-_PAYER = ["payer_account_id"]
+# The compute pool is named '' and counted in dollars of list cost per hour. The others are counted in instances.
+_POOL = ["payer_account_id", "pool"]
+_IS_COMPUTE = "(pool = '')"
+_POOL_PLAN_TYPE = f"IF({_IS_COMPUTE}, '{COMPUTE_PLAN}', '{RESERVED}')"
+_NEED = f"IF({_IS_COMPUTE}, {SPEND}, {WHOLE_UNITS})"
+_OCCASION = [*_POOL, "due_date"]
+_TERMS = ("term_years", "payment_option", "level", "unit_price", "utilization")
 
 
 @dataclass(frozen=True)
 class Policy:
-    """The planning assumptions."""
+    """The planning assumptions.
+
+    A commitment whose expiry is unknown stays in force if it paid for usage in the window's last `recent_days`.
+    """
 
     horizon_months: int = 12
     top_up_months: int = 3
     yearly_interest: Decimal = Decimal("0.08")
     trend_fade: float = 0.8
-    max_monthly_growth: float = 0.1
-    min_hourly_commitment: float = 0.001
+    recent_days: int = 7
 
 
 def renewal_schedule(
@@ -52,31 +61,56 @@ def renewal_schedule(
 ) -> DataFrame:
     """One row per decision from the report date on: `renew` or `lapse` for each expiry, and `buy` for the rest.
 
-    A new purchase is a compute plan, or a reservation for the kind of instance named in `reserved_for`. Sizes are
-    dollars per hour, and `demand_factor` is the share of the window's best level that a row buys.
+    A new purchase is a compute plan, or a reservation. Reservations are for a whole `quantity` of the instances named
+    in `reserved_for`. `demand_factor` is the share of the window's best level for its pool that a row buys.
     """
     financed = [offer for offer in (_with_interest(offer, policy) for offer in offers) if offer.discount > 0]
-    growth = cut_lineage(_monthly_growth(lines, window, policy))
-    decisions = _renewals(lines, growth, financed, window, policy).unionByName(
-        _new_purchases(lines, growth, financed, window, policy), allowMissingColumns=True
+    usage = _pooled_usage(lines, window)
+    demand, commitments = side_by_side(
+        lines.sparkSession,
+        lambda: cut_lineage(steps(usage, _POOL, "units_per_hour", window.hours, {"window_cost": "sum"})),
+        lambda: cut_lineage(_in_force(lines, usage, window, policy)),
+    )
+    purchases = _purchases(_best_offers(demand, financed, window, policy), commitments, window, policy)
+    purchases = cut_lineage(_with_utilization(purchases, demand, window))
+    expiring = commitments.where(f"due_date < {_horizon(window, policy)}")
+    renewals = cut_lineage(_renewals(expiring, purchases, financed))
+
+    renewed = renewals.groupBy(*_OCCASION).agg(*named(renewed="sum(units)"))
+    additions = purchases.join(renewed, _OCCASION, "left").select(
+        *_OCCASION,
+        *_TERMS,
+        "price",
+        *named(
+            action="'buy'",
+            plan_type=_POOL_PLAN_TYPE,
+            reserved_for="nullif(pool, '')",
+            units="amount - coalesce(renewed, 0)",
+            quantity=f"IF({_IS_COMPUTE}, NULL, bigint(round(units)))",
+        ),
     )
+    return _priced(renewals.unionByName(additions.where(f"units > {NEGLIGIBLE}"), allowMissingColumns=True), policy)
+
+
+def _priced(decisions: DataFrame, policy: Policy) -> DataFrame:
     upfront_share = " ".join(f"WHEN {literal(option)} THEN {share}D" for option, share in UPFRONT_SHARES.items())
+    if_bought = {name: f"IF(action = 'lapse', NULL, {name})" for name in ("term_years", "payment_option")}
     return decisions.select(
-        *_PAYER,
+        "payer_account_id",
         "due_date",
         "action",
         "commitment_arn",
         "plan_type",
         "reserved_for",
-        "term_years",
-        "payment_option",
+        "quantity",
         *named(
-            demand_factor="coalesce(factor, 0)",
+            **if_bought,
+            demand_factor="coalesce(units / level, 0)",
             upfront_share=f"CASE payment_option {upfront_share} ELSE 0 END",
             markup=f"1 + upfront_share * {policy.yearly_interest:f}D * term_years / 2",
-            hourly_commitment="coalesce(factor * recommended_hourly_commitment / markup, 0)",
+            hourly_commitment="coalesce(units * unit_price * price / markup, 0)",
             upfront_payment=f"coalesce(upfront_share * hourly_commitment * {HOURS_PER_YEAR} * term_years, 0)",
-            expected_monthly_savings="coalesce(factor * monthly_savings, 0)",
+            expected_monthly_savings=f"coalesce(units * unit_price * (utilization - price) * {HOURS_PER_MONTH}, 0)",
         ),
     ).drop("upfront_share", "markup")
 
@@ -87,109 +121,210 @@ def _with_interest(offer: Offer, policy: Policy) -> Offer:
     return replace(offer, discount=1 - (1 - offer.discount) * markup)
 
 
-def _monthly_growth(lines: DataFrame, window: DateRange, policy: Policy) -> DataFrame:
-    """Each payer's trend per month, relative to its mean. Covered usage counts, so buying a plan is no decline."""
-    committable = any_of(rules.IS_COVERED, rules.IS_UNCOVERED_COMPUTE)
-    growth = f"slope_per_day * {HOURS_PER_MONTH} / {HOURS_PER_DAY} / mean_daily_spend"
-    trends = fit_lines(daily_spend(lines, committable, "payer_account_id", window), "payer_account_id", window.days)
-    return trends.select(*_PAYER, *named(growth=f"least({growth}, {policy.max_monthly_growth!r}D)"))
-
-
-def _forecast(months_ahead: str, policy: Policy) -> str:
-    """Demand so many months after the report date, relative to the window's."""
-    fade = f"{policy.trend_fade!r}D"
-    return f"greatest(1 + coalesce(growth, 0) * {fade} * (1 - pow({fade}, {months_ahead})) / (1 - {fade}), 0)"
-
-
-def _is_large_enough(policy: Policy) -> str:
-    return f"factor * recommended_hourly_commitment >= {policy.min_hourly_commitment!r}D"
+def _horizon(window: DateRange, policy: Policy) -> str:
+    return f"add_months({literal(window.end)}, {policy.horizon_months:d})"
 
 
-def _best_offers(sized: DataFrame, keys: Sequence[str], months_ahead: str, policy: Policy) -> DataFrame:
-    """Each series' most rewarding offer, if any, with `factor`, the lowest forecast until that offer ends."""
-    factor = f"least({_forecast(f'{months_ahead} + 12 * term_years', policy)}, 1)"
-    choice = f"row_number() {over(keys, 'factor * monthly_savings DESC, term_years, payment_option')}"
+def _pooled_usage(lines: DataFrame, window: DateRange) -> DataFrame:
+    """The window's usage that a commitment did or could pay for. Reserved servers are compute, as a plan could pay."""
+    is_compute = any_of(rules.IS_PLAN_ELIGIBLE, all_of(rules.IS_RESERVATION_COVERED, rules.IS_SERVER))
+    is_instance = any_of(rules.IS_UNRESERVED_INSTANCE, rules.IS_RESERVATION_COVERED)
+    is_pooled = any_of(is_compute, all_of(is_instance, non_empty("region", "instance_type")))
+    engine = "coalesce(nullif(database_engine, ''), nullif(cache_engine, ''))"
     return (
-        sized.select("*", *named(factor=factor))
-        .where(_is_large_enough(policy))
-        .select("*", *named(choice=choice))
-        .where("choice = 1")
+        intervals(lines, window)
+        .where(all_of(is_pooled, non_empty("payer_account_id")))
+        .select(
+            "*",
+            *named(
+                instance=f"concat_ws(' ', product_code, region, instance_type, {engine})",
+                pool=f"IF({is_compute}, '', instance)",
+                units_per_hour=f"IF({_IS_COMPUTE}, {per_hour('list_cost')}, {per_hour('usage_amount')})",
+                window_cost=f"{per_hour('list_cost')} * {STEP_HOURS}",
+            ),
+        )
     )
 
 
-def _expiries(committed: DataFrame, as_of: date, policy: Policy) -> DataFrame:
-    """The commitments that end within the horizon, with their latest payer and their most often stated type."""
+def _stated_terms(lines: DataFrame, window: DateRange) -> DataFrame:
+    """Each commitment's latest payer and hourly `size`, usual type, expiry, and the spend `used` in the window."""
     plan_type = f"""CASE
         WHEN {rules.HAS_PLAN} IS NOT TRUE THEN '{RESERVED}'
         WHEN contains(plan_offering, 'EC2Instance') THEN '{INSTANCE_PLAN}'
         ELSE '{COMPUTE_PLAN}' END"""
+    bought = f"IF({rules.IS_PLAN_FEE}, commitment_amount, usage_amount)"
+    size = f"IF({bought} > 0 AND usage_end > usage_start, {bought} / {hours_between('usage_start', 'usage_end')}, NULL)"
+    used = total("commitment_used", window.holds("start_day"))
+    keys = named(commitment_arn=rules.COMMITMENT_ARN, plan_type=plan_type, end_time=rules.of_commitment("end_time"))
     return (
-        committed.where(all_of(rules.IS_FEE, non_empty(*_PAYER)))
-        .groupBy("commitment_arn", *_PAYER, *named(plan_type=plan_type, end_time=rules.of_commitment("end_time")))
-        .agg(*named(row_count="count(*)", last_day="max(start_day)"))
+        lines.where(all_of(rules.IS_FEE, rules.HAS_COMMITMENT, non_empty("payer_account_id")))
+        .groupBy("payer_account_id", *keys, *named(size=size))
+        .agg(*named(rows="count(*)", last_day="max(start_day)", used=used))
         .groupBy("commitment_arn")
         .agg(
             *named(
-                payer_account_id="max_by(payer_account_id, struct(last_day, payer_account_id))",
-                plan_type="max_by(plan_type, struct(row_count, plan_type))",
+                owner="max_by(payer_account_id, struct(last_day, payer_account_id))",
+                plan_type="max_by(plan_type, struct(rows, plan_type))",
                 due_date=day_of(f"max({wall_clock('end_time')})"),
+                size="max_by(size, struct(size IS NOT NULL, last_day, size))",
+                used="double(sum(used))",
             )
         )
-        .where(f"due_date >= {literal(as_of)} AND due_date < add_months({literal(as_of)}, {policy.horizon_months:d})")
     )
 
 
-def _renewals(
-    lines: DataFrame, growth: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy
-) -> DataFrame:
-    """A decision for each expiry, sized on the usage that the commitment covered in the window."""
-    commitment, as_of = ["commitment_arn"], literal(window.end)
-    committed = lines.where(rules.HAS_COMMITMENT).select("*", *named(commitment_arn=rules.COMMITMENT_ARN))
-    due = cut_lineage(salted_join(_expiries(committed, window.end, policy), growth, _PAYER, commitment, "left"))
-
-    # A commitment first used inside the window is judged on the hours since then, stretched to fill the window.
-    first_use = f"min(IF(demand > {NEGLIGIBLE}, from_hour, NULL)) {over(commitment)}"
-    stretch = f"{window.hours} / ({window.hours} - first_use)"
-    covered = (
-        spend_steps(committed, rules.IS_COVERED, commitment, window)
-        .join(due.select(*commitment), commitment, "left_semi")
-        .select("*", *named(first_use=first_use))
-        .where("from_hour >= first_use")
-        .select(*commitment, "demand", *named(from_hour=f"from_hour * {stretch}", to_hour=f"to_hour * {stretch}"))
+def _in_force(lines: DataFrame, usage: DataFrame, window: DateRange, policy: Policy) -> DataFrame:
+    """The commitments in force on the report date, with the pool that they serve most and their `capacity` in it.
+
+    What a compute plan leaves idle can serve any compute usage, at the rate it has shown. An instance plan or a
+    reservation of servers can't, so it counts only as far as it is used. One instance takes `instance_units`.
+    """
+    sums = {"cost": total("window_cost"), "hours": total(f"{per_hour('usage_amount')} * {STEP_HOURS}")}
+    by_instance = (
+        usage.where(all_of(rules.IS_COVERED, rules.HAS_COMMITMENT))
+        .groupBy(*named(commitment_arn=rules.COMMITMENT_ARN), *_POOL, "instance")
+        .agg(*named(**sums, since="min(from_hour)", until="max(to_hour)"))
     )
-    sized = best_commitments(covered, commitment, offers, window.hours).join(due, [*commitment, "plan_type"])
-    chosen = _best_offers(sized, commitment, f"months_between(due_date, {as_of})", policy)
-    return due.join(chosen.drop(*_PAYER, "plan_type", "due_date", "growth"), commitment, "left").select(
-        "*", *named(action="IF(factor IS NULL, 'lapse', 'renew')")
+    uses = last_per_key(
+        by_instance,
+        ["commitment_arn"],
+        [*_POOL, "instance"],
+        "struct(cost, hours, payer_account_id, pool, instance)",
+        **{name: f"greatest(double(sum({name})), 0)" for name in sums},
+        span="max(until) - min(since)",
+        until="max(until)",
+    )
+    is_recent = f"until > {window.hours - policy.recent_days * HOURS_PER_DAY}"
+    capacity = f"""CASE
+        WHEN NOT {_IS_COMPUTE} THEN round(coalesce(size, hours / span))
+        WHEN plan_type = '{RESERVED}' THEN round(least(size, hours / span)) * instance_units
+        WHEN plan_type = '{COMPUTE_PLAN}' THEN greatest(size, size * try_divide(cost, used), cost / span)
+        ELSE cost / span END"""
+    return (
+        _stated_terms(lines, window)
+        .join(uses.withColumnsRenamed({"payer_account_id": "user", "pool": "served"}), "commitment_arn", "full")
+        .where(f"coalesce(due_date >= {literal(window.end)}, {is_recent})")
+        .select(
+            "commitment_arn",
+            "plan_type",
+            "due_date",
+            *named(
+                payer_account_id="coalesce(user, owner)",
+                pool="coalesce(served, '')",
+                reserved_for=f"IF(plan_type = '{RESERVED}', instance, NULL)",
+                instance_units=f"IF({_IS_COMPUTE}, nullif(try_divide(cost, hours), 0), 1)",
+                capacity=f"coalesce({capacity}, 0)",
+            ),
+        )
     )
 
 
-def _new_purchases(
-    lines: DataFrame, growth: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy
-) -> DataFrame:
-    """Shared commitments for what runs on demand now, and top-ups for the growth since the last purchase."""
-    series = [*_PAYER, "reserved_for"]
-    engine = "coalesce(nullif(database_engine, ''), nullif(cache_engine, ''))"
-    instance = f"concat_ws(' ', product_code, region, instance_type, {engine})"
-    labelled = lines.select("*", *named(reserved_for=f"IF({rules.IS_UNCOVERED_COMPUTE}, NULL, {instance})"))
-    reservable = all_of(rules.IS_UNRESERVED_INSTANCE, non_empty("region", "instance_type"))
-    wanted = all_of(any_of(rules.IS_UNCOVERED_COMPUTE, reservable), non_empty(*_PAYER))
-    sized = best_commitments(spend_steps(labelled, wanted, series, window), series, offers, window.hours).where(
-        f"plan_type = IF(reserved_for IS NULL, '{COMPUTE_PLAN}', '{RESERVED}')"
+def _slope(first_hour: float, last_hour: float) -> str:
+    """Aggregate over steps: the least-squares slope per hour of their `need` between two hours."""
+    start, end = (f"least(greatest({edge}, {first_hour!r}D), {last_hour!r}D)" for edge in ("from_hour", "to_hour"))
+    moment = f"sum(need * ({end} - {start}) * ({end} + {start} - {first_hour + last_hour!r}D) / 2)"
+    return f"{moment} / {(last_hour - first_hour) ** 3 / 12!r}D"
+
+
+def _lowest_forecast(month: str, policy: Policy) -> str:
+    """The least demand, relative to the window's, during a term that starts so many months after the report date."""
+    fade = f"{policy.trend_fade!r}D"
+    term = (month, f"{month} + 12 * term_years")
+    ends = (f"1 + growth * {fade} * (1 - pow({fade}, {months})) / (1 - {fade})" for months in term)
+    return f"greatest(least({', '.join(ends)}), 0)"
+
+
+def _best_offers(demand: DataFrame, offers: Sequence[Offer], window: DateRange, policy: Policy) -> DataFrame:
+    """Each pool's most rewarding offer and the best `level` under it, if it has one, and its monthly `growth`.
+
+    Growth is the slope that both halves of the window bear out, so a single step up or down is not projected on.
+    """
+    middle = window.hours / 2
+    aggregates = {
+        "early": _slope(0.0, middle),
+        "late": _slope(middle, 2 * middle),
+        "unit_price": f"IF({_IS_COMPUTE}, 1, try_divide(sum(window_cost), sum(demand * {STEP_HOURS})))",
+    }
+    slope = "IF(early * late > 0, sign(early) * least(abs(early), abs(late)), 0)"
+    reward = f"{_lowest_forecast('0', policy)} * monthly_savings"
+    return (
+        best_commitments(demand, _POOL, offers, window.hours, _NEED, **aggregates)
+        .where(f"level > {NEGLIGIBLE} AND unit_price > 0 AND plan_type = {_POOL_PLAN_TYPE}")
+        .select("*", *named(growth=f"round({slope} * {HOURS_PER_MONTH * window.hours} / total_demand, 9)"))
+        .select("*", *named(choice=f"row_number() {over(_POOL, f'{reward} DESC, term_years, payment_option')}"))
+        .where("choice = 1")
+        .select(*_POOL, "term_years", "payment_option", "price", "level", "growth", "unit_price")
+    )
+
+
+def _purchases(pools: DataFrame, commitments: DataFrame, window: DateRange, policy: Policy) -> DataFrame:
+    """The `amount` of capacity that each pool buys on each `due_date`, which brings it up to its `target`.
+
+    Expiries are summed per day first, so the calendar bounds a pool's rows however many commitments it has.
+    """
+    as_of, horizon, step = literal(window.end), _horizon(window, policy), f"{policy.top_up_months:d}"
+    top_ups = f"explode(transform(sequence(0, {policy.horizon_months - 1:d}, {step}), n -> add_months({as_of}, n)))"
+    occasions = (
+        commitments.selectExpr(*_POOL, f"least(due_date, {horizon}) AS due_date", "capacity")
+        .union(pools.selectExpr(*_POOL, top_ups, "0D"))
+        .groupBy(*_OCCASION)
+        .agg(*named(expiring="sum(capacity)"))
     )
-    grown = f"{_forecast('month', policy)} - {_forecast(f'month - {policy.top_up_months:d}', policy)}"
+    last_top_up = f"floor(months_between(due_date, {as_of}) / {step}) * {step}"
+    in_force = f"sum(expiring) {over(_POOL)} - sum(expiring) {over(_POOL, 'due_date', UP_TO_THIS_ROW)}"
+    bought_before = f"greatest(max(lacking) {over(_POOL, 'due_date', BEFORE_THIS_ROW)}, 0)"
     return (
-        _best_offers(sized.join(growth, _PAYER, "left"), series, "0", policy)
-        .withColumnRenamed("factor", "first_factor")
-        .select("*", *named(month=f"explode(sequence(0, {policy.horizon_months - 1:d}, {policy.top_up_months:d}))"))
+        occasions.join(pools, _POOL)
+        .select("*", *named(factor=_lowest_forecast(last_top_up, policy), in_force=in_force))
         .select(
             "*",
             *named(
-                factor=f"IF(month = 0, first_factor, {grown})",
-                due_date=f"add_months({literal(window.end)}, month)",
-                action="'buy'",
+                target=f"IF({_IS_COMPUTE}, level * factor, floor(level * factor + {NEGLIGIBLE}))",
+                lacking="target - in_force",
             ),
         )
-        # Reservations come in whole instances, so a quarter's growth is too small a step for them.
-        .where(f"{_is_large_enough(policy)} AND (month = 0 OR reserved_for IS NULL)")
+        .select("*", *named(amount=f"lacking - {bought_before}"))
+        .where(f"amount > {NEGLIGIBLE} AND due_date < {horizon}")
+    )
+
+
+def _with_utilization(purchases: DataFrame, demand: DataFrame, window: DateRange) -> DataFrame:
+    """Add the share of each purchase that the forecast demand takes up, on top of all that is in force by then."""
+    used = f"greatest(least(factor * {_NEED}, target) - (target - amount), 0)"
+    return (
+        purchases.join(demand, _POOL)
+        .groupBy(*_OCCASION, "term_years", "payment_option", "level", "unit_price", "price", "amount")
+        .agg(*named(utilization=f"sum({used} * {STEP_HOURS} / amount) / {window.hours}"))
+    )
+
+
+def _renewals(expiring: DataFrame, purchases: DataFrame, offers: Sequence[Offer]) -> DataFrame:
+    """Deal each date's purchase out to the commitments that expire then, none getting more than it had.
+
+    A commitment keeps its type, on the terms of its pool's offer. If that is dearer or not on sale, it lapses, and
+    its share is bought anew.
+    """
+    price_list = " ".join(
+        f"WHEN {literal(f'{offer.plan_type} {offer.term_years} {offer.payment_option}')} THEN {offer.price!r}D"
+        for offer in offers
+    )
+    own_price = f"CASE concat_ws(' ', plan_type, term_years, payment_option) WHEN '' THEN double(NULL) {price_list} END"
+    offered = salted_join(expiring, purchases, _OCCASION, ["commitment_arn"], "left").select(
+        "*", *named(own_price=own_price, claim="IF(own_price <= price, capacity, 0)")
+    )
+    share = "greatest(least(coalesce(amount, 0) - (claimed - claim), claim), 0)"
+    return with_running_total(
+        cut_lineage(offered), _OCCASION, ["commitment_arn"], salt(["commitment_arn"]), "claim", "claimed"
+    ).select(
+        *_OCCASION,
+        *_TERMS,
+        "commitment_arn",
+        "plan_type",
+        "reserved_for",
+        *named(
+            price="own_price",
+            quantity=f"IF(plan_type = '{RESERVED}', coalesce(floor({share} / instance_units + {NEGLIGIBLE}), 0), NULL)",
+            units=f"coalesce(IF(quantity IS NULL AND {share} > {NEGLIGIBLE}, {share}, quantity * instance_units), 0)",
+            action="IF(units > 0, 'renew', 'lapse')",
+        ),
     )

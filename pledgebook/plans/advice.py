@@ -24,8 +24,10 @@ from pledgebook.sources.responses import (
 )
 
 
-def saved_plan_advice(inputs: Inputs, plan_type: str, fetch_date: date | None = None) -> DataFrame:
-    details = responses.plan_recommendations(inputs.responses(PLAN_RECOMMENDATIONS, fetch_date))
+def saved_plan_advice(
+    inputs: Inputs, plan_type: str, fetch_date: date | None = None, amount_type: str = "DOUBLE"
+) -> DataFrame:
+    details = responses.plan_recommendations(inputs.responses(PLAN_RECOMMENDATIONS, fetch_date), amount_type)
     return provider.plan_advice(details, plan_type)
 
 
@@ -104,4 +106,4 @@ def recommendation_follow_up(spark: SparkSession, source: Source) -> DataFrame:
 
 def budgeted_purchase_plan(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
     """The advised compute plans that each payer buys with half of the money that all of them would take."""
-    return budget.purchase_plan(saved_plan_advice(Inputs(spark, source), COMPUTE_PLAN, window.end))
+    return budget.purchase_plan(saved_plan_advice(Inputs(spark, source), COMPUTE_PLAN, window.end, "STRING"))

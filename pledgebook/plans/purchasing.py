@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.dates import DateRange, month_start
+from pledgebook.functions.line_rules import RESERVABLE_SERVICES
 from pledgebook.operators import portfolio, recommendations, renewals
 from pledgebook.plans.defaults import WINDOW
 from pledgebook.sources.inputs import Inputs, Source
@@ -28,11 +31,15 @@ def instance_sp_recommendation(
 
 
 def ri_recommendation(
-    spark: SparkSession, source: Source, window: DateRange = WINDOW, terms: Terms = STANDARD_TERMS
+    spark: SparkSession,
+    source: Source,
+    window: DateRange = WINDOW,
+    terms: Terms = STANDARD_TERMS,
+    services: Sequence[str] = RESERVABLE_SERVICES,
 ) -> DataFrame:
     """The cache nodes and database instances worth reserving, and when they break even."""
     inputs = Inputs(spark, source)
-    return recommendations.reservations(inputs.lines, inputs.offer(RESERVED, terms), window)
+    return recommendations.reservations(inputs.lines, inputs.offer(RESERVED, terms), window, services)
 
 
 def size_flexible_ri_recommendation(
@@ -89,4 +96,4 @@ def renewal_schedule_plan(spark: SparkSession, source: Source, window: DateRange
     """Each payer's calendar of renewals, lapses and new purchases for the next twelve months."""
     inputs = Inputs(spark, source)
     schedule = renewals.renewal_schedule(inputs.lines, inputs.offers, window)
-    return schedule.orderBy("payer_account_id", "due_date", "commitment_arn")
+    return schedule.orderBy("payer_account_id", "due_date", "commitment_arn", "reserved_for")

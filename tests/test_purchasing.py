@@ -197,14 +197,90 @@ def test_budget_plan_equals_playing_the_turns_one_by_one(spark, data, max_folded
     assert sorted(rows_of(budget.purchase_plan(advice, max_folded=max_folded))) == sorted(expected)
 
 
+@pytest.mark.parametrize("max_folded", [budget.MAX_FOLDED_CANDIDATES, 0])
+def test_extreme_figures_are_budgeted_exactly(spark, data, max_folded):
+    candidates = {
+        "tiny": [("a", "0.00000000004", "1"), ("b", "0.00000000004", "2")],
+        "close": [("a", "1", "1"), ("b", "1", "1.00000000004"), ("c", "1", "1.000000000000000001")],
+        "huge": [("a", "1e9", "1"), ("b", "1", "1")],
+    }
+    responses = [
+        plan_advice(*(plan_detail(*offer) for offer in offers), payer_account_id=payer)
+        for payer, offers in candidates.items()
+    ]
+    advice = saved_plan_advice(Inputs(spark, data(sp_recommendation_responses=responses)), COMPUTE_PLAN, None, "STRING")
+    assert sorted(rows_of(budget.purchase_plan(advice, max_folded=max_folded).drop("estimated_savings"))) == [
+        ("close", "a", 3, 8760, False, 4380),
+        ("close", "b", 1, 8760, True, 4380),
+        ("close", "c", 2, 8760, False, 4380),
+        ("huge", "a", 2, 8760e9, False, 4380e9 - 4380),
+        ("huge", "b", 1, 8760, True, 4380e9 - 4380),
+        ("tiny", "a", 2, 3.504e-7, False, 0),
+        ("tiny", "b", 1, 3.504e-7, True, 0),
+    ]
+
+
+def decisions_of(spark, source):
+    schedule = purchasing.renewal_schedule_plan(spark, source)
+    return rows_of(schedule.selectExpr("string(due_date)", "action", "plan_type", "quantity", "hourly_commitment"))
+
+
+@pytest.mark.parametrize("end_time", ["2027-01-20T00:00:00Z", "unreadable"])
+def test_a_load_that_a_plan_has_taken_over_buys_nothing(spark, data, end_time):
+    fee = plan_fee("2024-01-21", plan_end_time=end_time)
+    source = data(line(WINDOW_START, 1200, list_cost=1200), covered("2024-01-21", 240, list_cost=240), fee)
+    assert decisions_of(spark, source) == []
+
+
+def test_the_load_of_an_expired_plan_is_bought(spark, data):
+    fee = plan_fee("2023-12-10", plan_end_time="2024-01-01T00:00:00Z")
+    source = data(covered(WINDOW_START, 720, list_cost=720), line("2024-01-01", 720, list_cost=720), fee)
+    assert_same_rows(decisions_of(spark, source), [("2024-01-31", "buy", "COMPUTE_SP", None, 0.75)])
+
+
+def test_a_plan_lapses_if_another_has_room_for_its_load(spark, data):
+    source = data(
+        plan_fee(plan_arn="ending", plan_end_time="2024-03-15T00:00:00Z"),
+        plan_fee(plan_arn="roomy", plan_end_time="2027-01-01T00:00:00Z", commitment_amount=36, commitment_used=1080),
+        *(covered(WINDOW_START, 1440, plan_arn=name, list_cost=1440) for name in ("ending", "roomy")),
+    )
+    assert decisions_of(spark, source) == [("2024-03-15", "lapse", "COMPUTE_SP", None, 0)]
+
+
+def test_the_load_of_a_lapsing_reservation_returns_to_the_pool(spark, data):
+    reserved = {"reservation_arn": "r", "reservation_end_time": "2024-03-15T00:00:00Z", "instance_type": "q5.large"}
+    usage = line(WINDOW_START, 1440, line_type="DiscountedUsage", list_cost=2880, **reserved)
+    source = data(usage, line(line_type="RIFee", **reserved), discount_rates=rates(COMPUTE_SP="0.25", RESERVED="0.1"))
+    assert_same_rows(
+        decisions_of(spark, source),
+        [("2024-03-15", "lapse", "RESERVED", 0, 0.0), ("2024-03-15", "buy", "COMPUTE_SP", None, 1.5)],
+    )
+
+
+def test_reservations_are_whole_and_follow_their_own_trend(spark, data):
+    days = [WINDOW_START + timedelta(day) for day in range(60)]
+    reserved = {"reservation_arn": "r", "reservation_end_time": "2024-03-15T00:00:00Z"}
+    source = data(
+        *(line(start, 24, list_cost=24 - 0.3 * day) for day, start in enumerate(days)),
+        database(WINDOW_START, 1440, usage_amount=1440 * 1.6, list_cost=1440 * 1.6),
+        database(WINDOW_START, 1440, line_type="DiscountedUsage", usage_amount=2880, list_cost=2880, **reserved),
+        database(line_type="RIFee", usage_amount=2, **reserved),
+    )
+    assert_same_rows(
+        decisions_of(spark, source),
+        [("2024-01-31", "buy", "RESERVED", 1, 0.7), ("2024-03-15", "renew", "RESERVED", 2, 1.4)],
+    )
+
+
 def test_renewals_follow_what_each_commitment_covered(spark, data):
     source = data(
         plan_fee(plan_arn="busy", plan_end_time="2024-03-15T00:00:00Z"),
-        covered(WINDOW_START, 1440, plan_arn="busy", list_cost=2880, payer_account_id="elsewhere"),
+        covered(WINDOW_START, 1440, plan_arn="busy", list_cost=2880),
         plan_fee(plan_arn="young", plan_end_time="2025-01-20T00:00:00Z", plan_offering="EC2InstanceSavingsPlans"),
-        covered("2024-01-21", 240, plan_arn="young", list_cost=240, payer_account_id="elsewhere"),
+        line(WINDOW_START, 1200, list_cost=1200),
+        covered("2024-01-21", 240, plan_arn="young", list_cost=240),
         plan_fee(plan_arn="abandoned", plan_end_time="2024-02-10T00:00:00Z"),
-        covered(WINDOW_START, 24, plan_arn="abandoned", list_cost=24, payer_account_id="elsewhere"),
+        covered(WINDOW_START, 24, plan_arn="abandoned", list_cost=24),
         plan_fee(plan_arn="unused", plan_end_time="2024-01-31T00:00:00Z"),
         plan_fee(plan_arn="distant", plan_end_time="2025-01-31T00:00:00Z"),
         plan_fee(plan_arn="expired", plan_end_time="2024-01-30T00:00:00Z"),
@@ -276,3 +352,32 @@ def test_every_commitment_due_within_a_year_gets_one_decision(spark, messy_dir):
     assert_same_rows(decisions, duckdb_over(messy_dir).sql(due).fetchall())
     for row in schedule:
         assert (row.hourly_commitment > 0) == (row.expected_monthly_savings > 0) == (row.action != "lapse")
+
+
+def test_size_units_are_pooled_across_the_sizes_of_a_family(spark, data):
+    source = data(
+        database(WINDOW_START, 720, usage_amount=720 * 2.2),
+        database("2024-01-01", 720, instance_type="db.q5.2xlarge", normalization_factor=16),
+        database(WINDOW_START, 1440, database_engine=""),
+        database(WINDOW_START, 1008, instance_family="idle for exactly the discount"),
+    )
+    expected = [("A", "north", "q5", "MySQL", 8, 100.0, 100 * 8 / 12)]
+    assert_same_rows(rows_of(purchasing.size_flexible_ri_recommendation(spark, source)), expected)
+
+
+def test_accounts_that_take_turns_are_worth_a_plan_only_together(spark, data):
+    source = data(
+        line(WINDOW_START, 720, list_cost=720),
+        line("2024-01-01", 720, account_id="B", list_cost=720),
+        line(WINDOW_START, 1440, account_id="C", list_cost=2880),
+        line(WINDOW_START, 1440, account_id="", list_cost=9999),
+        line(payer_account_id="brief", list_cost=9),
+    )
+    assert_same_rows(rows_of(purchasing.pooled_sp_recommendation(spark, source)), [("P", 2.25, 1080.0, 1.5, 720.0)])
+
+
+def test_a_deeper_discount_pays_for_a_plan_that_is_idle_more_often(spark, data):
+    offers = [*rates(COMPUTE_SP="0.25"), *rates(3, COMPUTE_SP="0.5"), *rates(3, "NO_UPFRONT", COMPUTE_SP="1")]
+    source = data(line(WINDOW_START, 1080, list_cost=2160), discount_rates=offers)
+    expected = [("A", 3, "ALL_UPFRONT", 1.0, 3 * 8760.0, 0.5 * 730, 75.0)]
+    assert_same_rows(rows_of(purchasing.sp_offer_comparison(spark, source)), expected)
