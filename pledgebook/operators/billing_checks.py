@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 
 from pledgebook.dates import DateRange
 from pledgebook.functions import line_rules as rules
-from pledgebook.functions.amounts import total, with_doubles
+from pledgebook.functions.amounts import decimal_sum, total, with_doubles
 from pledgebook.functions.expressions import all_of, any_of, literal, named, over
 from pledgebook.functions.text import non_empty
 from pledgebook.functions.times import midnight
 from pledgebook.operators.accounts import unlisted
 from pledgebook.operators.inventory import FIRST_BILLING_PERIOD, commitment_facts
-from pledgebook.operators.plan_coverage import account_coverage
+from pledgebook.operators.plan_coverage import DAY_KEYS, coverage_of_days, daily_sums
 from pledgebook.operators.reservation_coverage import per_service
-from pledgebook.skew import last_per_key, salted_join
+from pledgebook.operators.versions import repeated_ids
+from pledgebook.session import cut_lineage
+from pledgebook.skew import salted_join
 from pledgebook.sources.billing import identified
 
 # Why a line is set aside. The first reason that applies is given.
@@ -91,14 +93,35 @@ def restatement_impact(lines: DataFrame, roster: DataFrame, window: DateRange) -
 
     The report takes the export as it is, so a line that was loaded twice or restated counts more than once.
     """
-    columns = ["account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost"]
     figures = ("covered_spend", "on_demand_spend", "coverage_pct")
-    reported = account_coverage(lines, roster, window).select("account_id", *figures)
-    # A row delivered before all of the window's rows can't replace any of them, so older history isn't shuffled.
-    (first_delivery,) = lines.where(f"end_day >= {literal(window.start)}").selectExpr("min(delivery_day)").first()
-    recent = lines.where(f"delivery_day >= {literal(first_delivery)}") if first_delivery else lines
-    latest_versions = last_per_key(identified(recent), ["line_id"], columns, "delivered_at")
-    corrected = account_coverage(latest_versions, roster, window).select(
+    counts = {"row_count": "count(*)", "cost_count": "count(list_cost)"}
+    days = cut_lineage(daily_sums(identified(lines), window.start, first_delivery="min(delivery_day)", **counts))
+    reported = coverage_of_days(days, roster, window).select("account_id", *figures)
+
+    # A row delivered before all of the counted rows can't replace any of them, so older ids aren't shuffled.
+    (first_delivery,) = days.selectExpr("min(first_delivery)").first()
+    recent = lines.where(f"delivery_day >= {literal(first_delivery)}" if first_delivery else "false")
+    columns = ("account_id", "line_type", "service_code", "usage_type", "end_day", "list_cost")
+    counted = recent.where(all_of(f"end_day >= {literal(window.start)}", rules.IS_PLAN_ELIGIBLE))
+    repeated = cut_lineage(counted.select("line_id", "delivered_at", *columns).join(repeated_ids(recent), "line_id"))
+    latest = repeated.where("delivered_at = last_delivered_at").dropDuplicates(["line_id"])
+
+    # All versions of the repeated lines are taken out of the daily sums, and their latest put back in.
+    amounts = ("plan_paid", "total_spend", *counts)
+    taken_out = daily_sums(repeated, **counts).selectExpr(*DAY_KEYS, *(f"-{name} AS {name}" for name in amounts))
+    corrected_days = (
+        reduce(DataFrame.unionByName, [days.drop("first_delivery"), taken_out, daily_sums(latest, **counts)])
+        .groupBy(*DAY_KEYS)
+        .agg(
+            *named(
+                plan_paid=decimal_sum("plan_paid"),
+                total_spend=f"IF(sum(cost_count) > 0, {decimal_sum('total_spend')}, NULL)",
+                row_count="sum(row_count)",
+            )
+        )
+        .where("row_count > 0")
+    )
+    corrected = coverage_of_days(corrected_days, roster, window).select(
         "account_id", *named(**{f"corrected_{name}": name for name in figures})
     )
     differs = any_of(*(f"{name} IS DISTINCT FROM corrected_{name}" for name in figures))

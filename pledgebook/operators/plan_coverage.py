@@ -72,10 +72,13 @@ def daily_coverage(lines: DataFrame, window: DateRange) -> DataFrame:
 
 def account_coverage(lines: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
     """Whole dollars and percent per roster account. Usage that ends after the report date counts too."""
-    accounts = (
-        daily_sums(lines, window.start)
-        .groupBy("account_id")
-        .agg(*named(covered=decimal_sum(COVERED), on_demand=decimal_sum(f"total_spend - {COVERED}")))
+    return coverage_of_days(daily_sums(lines, window.start), roster, window)
+
+
+def coverage_of_days(days: DataFrame, roster: DataFrame, window: DateRange) -> DataFrame:
+    """`account_coverage` from the result of `daily_sums`."""
+    accounts = days.groupBy("account_id").agg(
+        *named(covered=decimal_sum(COVERED), on_demand=decimal_sum(f"total_spend - {COVERED}"))
     )
     return listed(accounts, roster).select(
         *named(
