@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import DateRange
-from pledgebook.plans import advice, audits, commitments, coverage, loading, purchasing, report, streams, usage
+from pledgebook.plans import advice, audits, commitments, coverage, finance, loading, purchasing, report, streams, usage
 from pledgebook.plans.defaults import LOOKBACK_DAYS
 from pledgebook.session import build_session
 from pledgebook.sinks.csv_files import write_csv
@@ -31,7 +32,8 @@ _OPTION_KINDS = {
 _OPTION_HELP = {
     "all_groups": "use every group of a response, not only its first",
     "all_regions": "give each region a row of its own",
-    "arrivals_dir": "take new Parquet files from this folder instead of replaying the stored table",
+    "arrivals_dir": "take new Parquet files from this folder instead of the input table",
+    "closing_day": "the day of the next month on which a billing period closes",
     "cutoffs": "the delivery days on which a new load begins; give none for a single load",
     "fetch_date": "use the responses fetched on this day",
     "file_format": "parquet or csv",
@@ -48,7 +50,7 @@ def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a source."""
     return {
         name: job
-        for module in (report, loading, advice, coverage, commitments, purchasing, audits, usage, streams)
+        for module in (report, loading, advice, coverage, commitments, purchasing, finance, audits, usage, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
     }
@@ -67,7 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder with one <table>.parquet per input")
         command.add_argument("--catalog-table", help="read the billing lines from this catalog table instead")
-        command.add_argument("--roster-csv", help="read the roster from this headerless CSV file instead")
+        roster = command.add_mutually_exclusive_group()
+        roster.add_argument("--roster-csv", help="read the roster from this headerless CSV file instead")
+        roster.add_argument("--accounts", nargs="+", metavar="ID", help="take these accounts as the roster instead")
         command.add_argument("--responses-dir", help="read the responses from JSON files in this folder instead")
         result = command.add_mutually_exclusive_group()
         result.add_argument("--to-parquet", metavar="FOLDER", help="write the result to this new folder")
@@ -106,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     arguments = {parameter.name: _argument(options, parameter.name) for parameter in _own_parameters(options.job)}
     spark = build_session(f"pledgebook {options.job.__name__}")
-    source = Locations(options.data_dir, options.catalog_table, options.roster_csv, options.responses_dir)
+    source = Locations(**{field.name: getattr(options, field.name) for field in fields(Locations)})
     result = options.job(spark, source, **arguments)
     if options.to_parquet:
         result.write.parquet(options.to_parquet)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from pledgebook.dates import HOURS_PER_DAY, DateRange
 from pledgebook.functions import line_rules as rules
 from pledgebook.functions.amounts import NEGLIGIBLE, decimal_sum, percent, total, with_doubles
-from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, all_of, named, over
+from pledgebook.functions.expressions import BEFORE_THIS_ROW, UP_TO_THIS_ROW, all_of, literal, named, over
 from pledgebook.functions.text import first_word, non_empty
 from pledgebook.functions.times import hours_between, month_of
 from pledgebook.operators.accounts import listed
@@ -169,3 +170,38 @@ def rate_percentiles(lines: DataFrame, window: DateRange) -> DataFrame:
         .selectExpr("*", *(f"rates[{index}] AS p{percentile}" for index, percentile in enumerate(_PERCENTILES)))
         .drop("rates")
     )
+
+
+def change_drivers(lines: DataFrame, window: DateRange) -> DataFrame:
+    """Why each account's on-demand spend on a product changed from the window's first half to its second.
+
+    A resource that started or ended explains its whole change. For the others, the change in usage counts at the
+    earlier on-demand share, and the rest is a change in coverage. Spot usage is left out.
+    """
+    keys = ["account_id", "product_code"]
+    halves = {"0": "<", "1": ">="}
+    middle = literal(window.start + timedelta(window.days // 2))
+    sums = {
+        f"{name}{half}": total("list_cost", all_of(f"start_day {side} {middle}", condition))
+        for half, side in halves.items()
+        for name, condition in (("usage", "true"), ("spend", rules.IS_ON_DEMAND))
+    }
+    resources = (
+        lines.where(all_of(window.holds("start_day"), rules.IS_USAGE, non_empty(*keys), f"{rules.IS_SPOT} IS NOT TRUE"))
+        .groupBy(*keys, *named(resource_id="coalesce(resource_id, '')"))
+        .agg(*named(**sums))
+    )
+    share0, share1 = (f"double(spend{half}) / double(usage{half})" for half in halves)
+    goes_on = "usage0 > 0 AND usage1 > 0"
+    return with_doubles(
+        resources.groupBy(*keys).agg(
+            *named(
+                previous_spend=decimal_sum("spend0"),
+                current_spend=decimal_sum("spend1"),
+                new_effect=decimal_sum("IF(usage0 <= 0 AND usage1 > 0, spend1 - spend0, 0)"),
+                ended_effect=decimal_sum("IF(usage1 <= 0, spend1 - spend0, 0)"),
+                usage_effect=f"sum(IF({goes_on}, double(usage1 - usage0) * {share0}, 0))",
+                coverage_effect=f"sum(IF({goes_on}, double(usage1) * ({share1} - {share0}), 0))",
+            )
+        )
+    )

@@ -18,6 +18,11 @@ def spend_by_purchase_option(spark: SparkSession, source: Source) -> DataFrame:
     return spend.purchase_option_mix(Inputs(spark, source).lines)
 
 
+def on_demand_change_drivers(spark: SparkSession, source: Source, window: DateRange = WINDOW) -> DataFrame:
+    """Why on-demand spend changed within the window: new resources, ended ones, changed usage or changed coverage."""
+    return spend.change_drivers(Inputs(spark, source).lines, window)
+
+
 def spot_savings(spark: SparkSession, source: Source) -> DataFrame:
     """What running servers on spot capacity saved."""
     return spend.spot_savings(Inputs(spark, source).lines)

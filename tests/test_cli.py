@@ -7,7 +7,7 @@ import pytest
 
 from pledgebook.cli import all_jobs, main
 from pledgebook.session import cut_lineage, new_work_folder, shared_folder
-from tests.rows import covered, line, roster
+from tests.rows import WINDOW_START, covered, database, line, roster
 
 
 def test_a_job_runs_with_its_options_and_writes_csv(spark, data, tmp_path):
@@ -21,6 +21,21 @@ def test_a_job_runs_with_its_options_and_writes_csv(spark, data, tmp_path):
     ]
 
 
+def test_accounts_can_be_named_without_a_roster(spark, data, tmp_path):
+    source = data(*(line(account_id=account, list_cost=1) for account in ("007", "7", "it's")))
+    options = ["--as-of", "2024-01-31", "--accounts", "it's", "007", "007", "--to-parquet", f"{tmp_path}/result"]
+    main(["sp_coverage", "--data-dir", source, *options])
+    assert sorted(row.account_id for row in spark.read.parquet(f"{tmp_path}/result").collect()) == ["007", "it's"]
+
+
+def test_reservation_advice_can_be_asked_for_one_service(spark, data, tmp_path):
+    steady = database(WINDOW_START, 1440, list_cost=1440)
+    source = data(steady, steady | {"product_code": "AmazonElastiCache", "cache_engine": "redis"})
+    options = ["--as-of", "2024-01-31", "--services", "RDS", "--to-parquet", f"{tmp_path}/result"]
+    main(["ri_recommendation", "--data-dir", source, *options])
+    assert [row.service for row in spark.read.parquet(f"{tmp_path}/result").collect()] == ["RDS"]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
