@@ -137,3 +137,94 @@ def test_component_roots_equal_those_of_merging_sets(spark, shape):
         component.update(dict.fromkeys(merged, merged))
     expected = [(node, min(members)) for node, members in component.items() if node != min(members)]
     assert_same_rows(rows_of(component_roots(spark.createDataFrame(edges, "node INT, parent INT"))), expected)
+
+
+def test_monthly_plan_utilization_comes_from_the_sums_inside_the_window(spark, data):
+    days = {"2023-12-01T23:00": (9, 9), "2023-12-02": (10, 10), "2023-12-31": (30, None), "2024-01-30": (0, 1)}
+    fees = (plan_fee(day, commitment_amount=bought, commitment_used=used) for day, (bought, used) in days.items())
+    left_out = plan_fee("2024-01-31", commitment_amount=9), plan_fee(account_id="B")
+    source = data(*fees, *left_out, account_roster=roster("A", "A"))
+    assert sorted(rows_of(commitments.sp_utilization_monthly(spark, source))) == [
+        ("A", date(2023, 12, 1), 40, 10, 30, 25),
+        ("A", date(2024, 1, 1), 0, 1, -1, None),
+    ]
+
+
+def test_net_savings_run_on_from_period_to_period(spark, data):
+    source = data(
+        plan_fee("2023-11-05", commitment_amount=10, unblended_cost=99),
+        *[covered("2024-01-05", list_cost=7, reservation_arn="r")] * 2,
+        covered(None, list_cost=99),
+        line(line_type="RIFee", reservation_arn="r", unblended_cost=None, amortized_upfront_fee=3),
+    )
+    assert sorted(rows_of(commitments.commitment_net_savings(spark, source))) == [
+        ("plan", datetime(2023, 11, 1), 10, 0, -10, -10),
+        ("plan", datetime(2024, 1, 1), 0, 14, 14, 4),
+        ("r", datetime(2024, 1, 1), 3, 0, -3, -3),
+    ]
+
+
+def test_a_streak_ends_at_exactly_eighty_percent_or_at_a_missing_day(spark, data):
+    used = {"2023-12-30": 0.23, "2023-12-31": None, "2024-01-01": 0.1, "2024-01-02": 0.24}
+    used |= dict.fromkeys(["2024-01-03", "2024-01-04", "2024-01-06"], 0)
+    source = data(*(plan_fee(day, commitment_amount=0.3, commitment_used=amount) for day, amount in used.items()))
+    expected = [("plan", date(2023, 12, 30), date(2024, 1, 1), 3, 0.57)]
+    assert rows_of(commitments.underused_plan_streaks(spark, source)) == expected
+
+
+def test_an_overused_reservation_does_not_hide_an_idle_one(spark, data):
+    source = data(
+        database(line_type="RIFee", reservation_arn="idle", usage_amount=10),
+        database(line_type="DiscountedUsage", reservation_arn="idle", usage_amount=2, normalization_factor=8),
+        database(line_type="DiscountedUsage", reservation_arn="overused", usage_amount=50),
+        database(usage_amount=5, region="south", account_id="B"),
+        database(usage_amount=9, normalization_factor=None),
+        database(usage_amount=9, instance_family="other"),
+    )
+    expected = [("P", datetime(2024, 1, 1), "AmazonRDS", "q5", 24, 20, 20)]
+    assert rows_of(commitments.idle_reservation_matches(spark, source)) == expected
+
+
+def test_sharing_names_the_smallest_fee_account_as_owner(spark, data):
+    source = data(
+        *(plan_fee("2023-10-01", account_id=account) for account in ("C", "B", "B", "")),
+        plan_fee(plan_arn="second", account_id="B"),
+        *(covered(plan_arn=arn, list_cost=2) for arn in ("plan", "plan", "second", "unowned")),
+        covered(account_id="B", list_cost=None),
+        covered(account_id="", list_cost=9),
+    )
+    assert set(rows_of(commitments.commitment_sharing(spark, source).drop("billing_period"))) == {
+        ("B", "A", True, 2, 6),
+        ("B", "B", False, 1, 0),
+        (None, "A", None, 1, 2),
+    }
+
+
+def test_the_savings_rate_is_taken_over_all_usage_that_could_be_committed_to(spark, data):
+    source = data(
+        covered(list_cost=60),
+        line(list_cost=30),
+        database(list_cost=10),
+        line(list_cost=99, usage_type="SpotUsage"),
+        database(list_cost=99, description="storage"),
+        plan_fee(commitment_amount=45),
+        plan_fee("2023-12-10", commitment_amount=5),
+    )
+    assert sorted(rows_of(commitments.effective_savings_rate(spark, source))) == [
+        ("P", datetime(2023, 12, 1), 0, 0, 5, -5, None, None),
+        ("P", datetime(2024, 1, 1), 100, 60, 45, 15, 60, 15),
+    ]
+
+
+def test_commitments_expire_from_the_report_date_until_ninety_days_later(spark, data):
+    ends = {"past": "01-30T23:59:59Z", "today": "01-31T00:00+09:00", "plan": "04-29T23:00Z", "far": "04-30T00:00Z"}
+    source = data(
+        *(plan_fee(plan_arn=arn, plan_end_time=f"2024-{end}", account_id="") for arn, end in ends.items()),
+        plan_fee(plan_end_time="2024-02-01T00:00:00Z", account_id="B"),
+        *(covered("2024-01-01", account_id=account, list_cost=1) for account in ("A", "A", "C", "")),
+        covered("2023-12-31T23:00", account_id="D", list_cost=9),
+    )
+    assert sorted(rows_of(commitments.expiring_commitments(spark, source))) == [
+        ("plan", "B", datetime(2024, 4, 29, 23), 89, 4, 2),
+        ("today", None, datetime(2024, 1, 31), 0, 0, 0),
+    ]

@@ -8,7 +8,7 @@ from pledgebook import DateRange
 from pledgebook.plans import coverage, report
 from pledgebook.sinks.tables import StoredTable
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import covered, database, line, roster
+from tests.rows import covered, database, line, plan_fee, roster
 
 FARGATE = {"service_code": "AmazonECS", "usage_type": "Fargate"}
 
@@ -92,3 +92,36 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, data, tmp_path)
     backfill(date(2024, 1, 1))
     history = StoredTable(spark, f"{tmp_path}/coverage_history").read()
     assert sorted(rows_of(history.select("as_of", "covered_spend"))) == [(date(2024, 1, 2), 5), (date(2024, 1, 3), 1)]
+
+
+def test_coverage_by_instance_type_goes_by_usage_start_and_keeps_null_apart_from_empty(spark, data):
+    source = data(
+        database("2023-12-02", description="reserved instance applied", unblended_cost=1),
+        database("2024-01-30T23:00", 7, account_id="B", unblended_cost=1.5),
+        *(database(start) for start in ("2023-12-01T23:00", "2024-01-31")),
+        database(account_id="unlisted"),
+        database(instance_type="", description="running, reserved instance applied", unblended_cost=-0.5),
+        database(instance_type=None, usage_amount=None, unblended_cost=None),
+        account_roster=roster("A", "B"),
+    )
+    assert set(rows_of(coverage.ri_coverage_by_instance_type(spark, source))) == {
+        ("RDS", "db.q5.large", "north", 1, 7, 13, 3),
+        ("RDS", "", "north", 1, 1, 50, -1),
+        ("RDS", None, "north", 0, None, 0, None),
+    }
+
+
+def test_coverage_falls_once_a_plan_expires_before_the_horizon(spark, data):
+    source = data(
+        plan_fee(plan_end_time="2024-03-01T00:00:00Z", account_id="owner"),
+        covered(list_cost=5, plan_end_time="2024-02-01T00:00:00Z"),
+        covered(list_cost=2, plan_arn="unknown"),
+        line(list_cost=3),
+        line(list_cost=-1, account_id="B"),
+        account_roster=roster("A", "B"),
+    )
+    assert sorted(rows_of(coverage.coverage_after_expiry(spark, source))) == [
+        ("A", 30, 10, 7, 0, 70),
+        ("A", 90, 10, 7, 5, 20),
+        ("A", 180, 10, 7, 5, 20),
+    ]

@@ -5,6 +5,7 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pledgebook import Inputs
 from pledgebook.cli import all_jobs
@@ -22,15 +23,24 @@ from pledgebook.skew import (
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import line, roster
 
-JOBS = {name: job for name, job in all_jobs().items() if not name.startswith(("publish_", "stream_"))}
+JOBS = all_jobs()
 
-# Jobs that join two different summaries of the billing lines.
+# Jobs that broadcast something, each after measuring it.
+MEASURED_BROADCASTS = {
+    "amortized_cost_ledger",
+    "billing_delivery_upsert",
+    "commitment_runoff_schedule",
+    "restatement_impact",
+    "stream_billing_ingest",
+}
+
+# Jobs that join two different summaries of the billing lines, or take the repeated lines apart from the others.
 SCANNED_TWICE = {
+    "amortized_cost_ledger",
+    "commitment_runoff_schedule",
     "commitment_sharing",
     "coverage_after_expiry",
     "orphan_covered_usage",
-    "renewal_schedule_plan",
-    "restatement_impact",
 }
 
 
@@ -48,13 +58,45 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def plans_of_job(spark, plan_of, monkeypatch):
+    """The plans of a job's result and of all that it checkpoints or writes on the way, stream batches included."""
+    computed = []
+
+    def recording(method, rows_of_caller):
+        def record(caller, *arguments, **options):
+            computed.append(rows_of_caller(caller))
+            return method(caller, *arguments, **options)
+
+        return record
+
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+    for name in ("parquet", "csv", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+
+    def run(name, source):
+        computed.append(JOBS[name](spark, source))
+        return [plan_of(rows.select("*")) for rows in computed]
+
+    return run
+
+
+def widest_shuffle(plan):
+    """The most columns that a shuffle takes straight from a scan or a projection."""
+    inputs = re.findall(r"Exchange (?:hash|range)partitioning.*\n.*?(?:Project |Scan [\w ]*)\[(.*)", plan)
+    return max((columns.count("#") for columns in inputs), default=0)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_step_that_a_large_input_would_overwhelm(spark, messy_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, messy_dir))
-    assert not re.search("Broadcast|Cartesian|EvalPython", plan)
-    assert ("MapInArrow" in plan) == (name == "commitment_portfolio_plan")
-    assert "SinglePartition" not in plan
-    assert len(re.findall("FileScan.*billing_lines", plan)) <= (2 if name in SCANNED_TWICE else 1)
+def test_plan_has_no_step_that_a_large_input_would_overwhelm(messy_dir, plans_of_job, name):
+    plans = plans_of_job(name, messy_dir)
+    assert any("MapInArrow" in plan for plan in plans) == (name == "commitment_portfolio_plan")
+    assert any("Broadcast" in plan for plan in plans) == (name in MEASURED_BROADCASTS)
+    for plan in plans:
+        assert not re.search("NestedLoop|Cartesian|EvalPython|SinglePartition", plan)
+        assert len(re.findall(f"FileScan.*{messy_dir}/billing_lines", plan)) <= (2 if name in SCANNED_TWICE else 1)
+        assert widest_shuffle(plan) < 30
 
 
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
