@@ -41,12 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their number, and whether they decode to its text again."""
-    vocabulary = read_vocabulary()
-    return bpe.encode_documents(docs, vocabulary, keep=["doc_id", "text"]).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (bpe.decoded_text(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    encoded = bpe.encode_documents(docs, read_vocabulary(), keep=["doc_id", "text"], with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
     )
 
 

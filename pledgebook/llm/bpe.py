@@ -8,7 +8,7 @@ piece of n bytes takes O(n log n). Pieces of similar length are merged side by s
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.llm.arrays import distinct, from_lists, offsets_of, ranges, slices_by_size, to_lists
-from pledgebook.llm.batches import column
+from pledgebook.llm.arrays import distinct, from_lists, offsets_of, ranges, slices_by_size, split_lists, to_lists
+from pledgebook.llm.batches import Columns, map_texts
 
 # The split rule of byte-level tokenizers: contractions, letters, digits, other signs and white space.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
 _LEAVES_AT_ONCE = 2**16
 _NO_SYMBOL = -1
 _NO_RANK = 2**30
@@ -73,49 +73,46 @@ class Vocabulary:
         return np.where(found < 0, _NO_RANK, found)
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The `keep` columns of every row, repeated rows included, and the `ids` of its `text`. See `token_ids`."""
-    kept = (column(name) for name in keep if name.lower() != "ids")
-    return documents.select(*kept, token_ids(F.col("text"), vocabulary).alias("ids"))
+def encode_documents(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    packed: bool = False,
+    with_decoded: bool = False,
+) -> DataFrame:
+    """The `keep` columns of every row, repeated rows included, and the `ids` of its whole `text`.
 
-
-def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a whole text; none for a null or empty one.
-
-    No special token is added, but one that is spelled out in the text gets its own id.
+    A null or empty text has no ids. No special token is added, but one that is spelled out in the text gets its id.
+    The ids are an array, or if `packed` the little-endian unsigned 32-bit integers that training shards store.
+    `with_decoded` adds the text that they decode to as `decoded`, in the same pass.
     """
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES):
-                yield encode_texts(texts[rows].fill_null(""), vocabulary)
+    def encode(texts: list[str]) -> Columns:
+        ids = encode_texts(pa.array(texts, pa.string()), vocabulary)
+        columns = {"ids": [own.astype("<u4").tobytes() for own in split_lists(ids)] if packed else ids}
+        return columns | {"decoded": decode_ids(ids, vocabulary)} if with_decoded else columns
 
-    return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text.cast("string")))
+    schema = f"ids {'binary' if packed else 'array<int>'}" + ", decoded string" * with_decoded
+    return map_texts(documents, encode, schema, keep, max_bytes=_CHUNK_BYTES)
 
 
 def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that an array of ids spells. Null and unknown ids spell nothing, and broken UTF-8 gives U+FFFD."""
+    """The text that a column of id arrays spells. See `decode_ids`."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        numbers = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
-        is_unknown = (numbers < 0) | (numbers >= len(vocabulary.token_bytes))
-        tokens = vocabulary.token_bytes.take(pa.array(numbers, mask=is_unknown)).fill_null(b"")
-        joined = pc.binary_join(to_lists(offsets, tokens), pa.scalar(b""))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        return pa.array(decode_ids(lists, vocabulary), pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
 
-def packed_ids(ids: Column) -> Column:
-    """The result of `token_ids` as little-endian unsigned 32-bit integers, the form that training shards store."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets, numbers = from_lists(lists)
-        numbers = numbers.astype("<u4")
-        return pa.array([numbers[start:end].tobytes() for start, end in zip(offsets, offsets[1:])], pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
+def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
+    """Null lists and null or unknown ids spell nothing, and bytes that aren't UTF-8 give U+FFFD."""
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    numbers = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
+    is_unknown = (numbers < 0) | (numbers >= len(vocabulary.token_bytes))
+    tokens = vocabulary.token_bytes.take(pa.array(numbers, mask=is_unknown)).fill_null(b"")
+    joined = pc.binary_join(to_lists(offsets, tokens), pa.scalar(b""))
+    return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
 def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:

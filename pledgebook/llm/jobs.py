@@ -89,12 +89,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document, the number of its tokens and digests of their ids and of the text that they decode to."""
-    vocabulary = read_vocabulary(tokenizer_file)
-    return bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    documents, vocabulary = read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_file)
+    return bpe.encode_documents(documents, vocabulary, packed=True, with_decoded=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
