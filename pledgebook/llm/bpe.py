@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -29,6 +30,7 @@ _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 
 _CHUNK_BYTES = 2**22
 _LEAVES_AT_ONCE = 2**16
+_MAX_ROW_WIDTH = 256
 _NO_SYMBOL = -1
 _NO_RANK = 2**30
 
@@ -68,6 +70,10 @@ class Vocabulary:
             special_ids=special_ids,
         )
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
         return np.where(found < 0, _NO_RANK, found)
@@ -169,7 +175,10 @@ def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArr
             symbols[offsets[piece] : offsets[piece + 1]] = _NO_SYMBOL
             symbols[offsets[piece]] = number
     widths = 2 ** np.frexp(lengths)[1].astype(int)
-    for width in distinct(widths):
+    for piece in np.flatnonzero(widths > _MAX_ROW_WIDTH):
+        own = symbols[offsets[piece] : offsets[piece + 1]]
+        own[:] = _merge_long_piece(own.tolist(), vocabulary)
+    for width in distinct(widths[widths <= _MAX_ROW_WIDTH]):
         alike = np.flatnonzero(widths == width)
         for part in slices_by_size(widths[alike], _LEAVES_AT_ONCE):
             places = ranges(offsets[alike[part]], lengths[alike[part]])
@@ -203,6 +212,31 @@ def _merge_rows(rows: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
             trees.update(leaves, new_ranks)
 
 
+def _merge_long_piece(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
+    """`_merge_rows` for a single piece. Long pieces are too rare to share the cost of an array operation per step."""
+    length, width, rank_of = len(symbols), 1 << len(symbols).bit_length(), vocabulary.rank_of_pair.get
+    symbols = [*symbols, _NO_SYMBOL]
+    before, after = [length, *range(length)], [*range(1, length + 1), 0]
+    tree = [_NO_RANK << 32] * (2 * width)
+
+    def update(leaf: int) -> None:
+        node, least = width + leaf, rank_of(symbols[leaf] << 32 | symbols[after[leaf]], _NO_RANK) << 32 | leaf
+        while node and tree[node] != least:
+            tree[node] = least
+            node, least = node >> 1, min(least, tree[node ^ 1])
+
+    for leaf in range(length):
+        update(leaf)
+    while (rank := tree[1] >> 32) != _NO_RANK:
+        left = tree[1] & 0xFFFFFFFF
+        right = after[left]
+        symbols[left], symbols[right] = int(vocabulary.merged[rank]), _NO_SYMBOL
+        after[left], before[after[right]] = after[right], left
+        for leaf in (before[left], left, right):
+            update(leaf)
+    return symbols[:length]
+
+
 class RankTrees:
     """One segment tree of minimums per row of ranks. A leaf is named by its place in the flattened rows.
 

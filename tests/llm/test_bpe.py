@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from pledgebook.llm.bpe import RankTrees, Vocabulary, decode_ids, decoded_text, encode_documents, encode_texts
 from pledgebook.llm.corpus import read_vocabulary
-from tests.llm.corpus_rows import documents_of, odd_documents
+from tests.llm.corpus_rows import documents_of, odd_documents, prose
 
 FRAGMENTS = [*"aé漢😀1²!' \n\t\r\x00\x1c\x85\xa0 ​́", "  ", "'s", "'LL", " the", "<|endoftext|>", "<|"]
 
@@ -56,7 +56,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(vocabulary, library, text
 
 
 def test_long_pieces_with_many_equal_pairs(vocabulary, library):
-    texts = ["a" * 4097, "=" * 1023, "ab" * 512, " " * 300, "9" * 777]
+    texts = ["a" * 100_001, "=" * 255, "=" * 256, "ab" * 512, " " * 300, "9" * 127, prose(900, seed=1).replace(" ", "")]
     assert encode_texts(pa.array(texts), vocabulary).to_pylist() == [ids_by(library, text) for text in texts]
 
 
