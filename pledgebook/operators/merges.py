@@ -37,20 +37,18 @@ class CurrentLines:
         from the files that bring or lose something, so a load that was applied before writes nothing.
         """
         delivered = with_places(identified(delivered).selectExpr("*", "delivered_at AS first_delivered_at"))
-        versions = delivered.selectExpr(*_VERSION, "false AS is_stored")
+        arrived = versions = cut_lineage(delivered.selectExpr(*_VERSION, "false AS is_stored"))
         if self.table.exists():
             # A restatement can move a line to another period, so its id is looked for in all of them.
-            ids = broadcast_if_small(delivered.select("line_id")).distinct()
+            ids = broadcast_if_small(arrived.select("line_id")).distinct()
             known = with_places(self.read()).selectExpr(*_VERSION, "true AS is_stored")
-            versions = versions.union(known.join(ids, "line_id", "left_semi"))
-        versions = cut_lineage(versions)
+            versions = arrived.union(cut_lineage(known.join(ids, "line_id", "left_semi")))
         edits = cut_lineage(self._edits(versions))
 
-        row_counts = versions.where("NOT is_stored").groupBy("file").count()
         files = (
             edits.groupBy("file", "is_stored")
             .agg(*named(edits="count(*)", dropped="count_if(is_dropped)"))
-            .join(row_counts.selectExpr("*", "false AS is_stored"), ["file", "is_stored"], "full")
+            .join(arrived.groupBy("file", "is_stored").count(), ["file", "is_stored"], "full")
             .fillna(0)
             .where("is_stored OR dropped < count")
             .collect()

@@ -76,7 +76,9 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     minimums = (
         salted.groupBy(key, "_salt")
         .agg(*named(_least=f"min({value})"))
-        .select(key, "_salt", *named(**{name: f"min(_least) {over([key])}"}))
+        .groupBy(key)
+        .agg(*named(_salts="collect_list(_salt)", **{name: "min(_least)"}))
+        .selectExpr(key, "explode(_salts) AS _salt", name)
     )
     return salted.join(minimums, [key, "_salt"]).drop("_salt")
 
