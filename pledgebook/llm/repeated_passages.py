@@ -32,7 +32,7 @@ from pledgebook.llm.lineage import settle
 from pledgebook.llm.suffix_array import MAX_STRING_BYTES, sorted_suffixes
 from pledgebook.session import shared_folder
 
-_COLLECTION_BYTES = 2**17
+_COLLECTION_BYTES = 2**16
 _CONTENT = "binary(coalesce(make_valid_utf8(text), '')) AS content"
 _SPANS = "row_key binary, start long, end long"
 
@@ -50,7 +50,7 @@ class Settings:
 
     window: int = 400
     max_group: int = 1024
-    task_bytes: int = 2**21
+    task_bytes: int = 2**20
     scratch_dir: str | None = None
 
     def __post_init__(self) -> None:
@@ -60,7 +60,7 @@ class Settings:
     @property
     def anchor_lengths(self) -> list[int]:
         """Ever longer anchors. The last is the window itself, which leaves no different pieces under one anchor."""
-        return sorted({math.ceil(self.window * share) for share in (0.5, 0.95, 1)})
+        return sorted({math.ceil(self.window * share) for share in (0.7, 0.96, 1)})
 
 
 def remove_repeated_passages(
@@ -106,7 +106,7 @@ def _repeats(strings: DataFrame, settings: Settings) -> Iterator[DataFrame]:
         is_crowded = (F.col("size") > settings.max_group) & F.lit(anchor_bytes < settings.window)
         volumes = dict(contents.groupBy(is_crowded).agg(F.sum(F.length("content"))).collect())
         if False in volumes:
-            yield _repeats_in_groups(contents.where(~is_crowded), volumes[False], anchor_bytes, settings)
+            yield settle(_repeats_in_groups(contents.where(~is_crowded), volumes[False], anchor_bytes, settings))
         if True not in volumes:
             return
         strings = contents.where(is_crowded).select("row_key", "offset", "content")
@@ -163,6 +163,14 @@ def _repeats_in_groups(pieces: DataFrame, total_bytes: int, anchor_bytes: int, s
     return map_groups(dealt, ["task"], lambda group: _repeated_windows(group, anchor_bytes, settings), _SPANS)
 
 
+def _short_groups_first(pieces: pa.Table) -> pa.Table:
+    """A collection takes as many rounds as its longest string has bytes, so groups of like length go together."""
+    groups = np.unique(pieces["anchor"].to_numpy(), return_inverse=True)[1]
+    longest = np.zeros(len(pieces), np.int32)
+    np.maximum.at(longest, groups, pc.binary_length(pieces["content"]).to_numpy())
+    return pieces.take(np.lexsort((groups, longest[groups])))
+
+
 def _abbreviated(pieces: pa.Table, anchor_bytes: int) -> list[bytes]:
     """The pieces with a short tag in place of the anchor, which saves a round for each byte left out.
 
@@ -180,7 +188,7 @@ def _abbreviated(pieces: pa.Table, anchor_bytes: int) -> list[bytes]:
 
 def _repeated_windows(pieces: pa.Table, anchor_bytes: int, settings: Settings) -> Columns:
     """Sort the suffixes of whole groups, and report each run of windows that a neighbouring suffix shares."""
-    pieces = pieces.sort_by("anchor")
+    pieces = _short_groups_first(pieces)
     contents = _abbreviated(pieces, anchor_bytes)
     lengths = np.array([len(content) for content in contents])
     window_lengths = settings.window + lengths - pc.binary_length(pieces["content"]).to_numpy()

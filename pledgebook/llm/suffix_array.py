@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -37,28 +38,30 @@ class SortedSuffixes(NamedTuple):
 def sorted_suffixes(collections: list[list[bytes]], scratch_dir: str) -> Iterator[SortedSuffixes]:
     """The suffix array of each collection. Equal suffixes come in the order of their strings.
 
-    The files lie in a new folder inside `scratch_dir`, a path or URI, which is removed at the end.
+    A collection leaves the files once it and those before it are complete, so those with short strings should come
+    first. The files lie in a new folder inside `scratch_dir`, a path or URI, which is removed at the end.
     """
     files, parent = FileSystem.from_uri(scratch_dir if urlsplit(scratch_dir).scheme else os.path.abspath(scratch_dir))
     folder = f"{parent}/suffixes-{uuid.uuid4().hex}"
-    builders = [_Builder(strings) for strings in collections]
-    rounds = max((len(string) for strings in collections for string in strings), default=0)
+    builders = deque(_Builder(strings) for strings in collections)
     files.create_dir(folder)
     try:
         with files.open_output_stream(f"{folder}/0") as target:
             for builder in builders:
                 _write(target, *builder.start())
-        for done in range(rounds):
+        done = 0
+        while builders:
             with (
                 files.open_input_stream(f"{folder}/{done}") as source,
                 files.open_output_stream(f"{folder}/{done + 1}") as target,
             ):
+                while builders and builders[0].rounds <= done:
+                    finished = builders.popleft()
+                    yield finished.finish(*_read(source, finished.rows))
                 for builder in builders:
                     _write(target, *builder.insert_column(*_read(source, builder.rows)))
             files.delete_file(f"{folder}/{done}")
-        with files.open_input_stream(f"{folder}/{rounds}") as source:
-            for builder in builders:
-                yield builder.finish(*_read(source, builder.rows))
+            done += 1
     finally:
         files.delete_dir(folder)
 
@@ -85,6 +88,7 @@ class _Builder:
         self._count = len(strings)
         self._cursors, self._places = self._offsets[1:] - 1, np.arange(self._count)
         self.rows = self._count + 1
+        self.rounds = max(map(len, strings))
 
     def start(self) -> tuple[np.ndarray, np.ndarray]:
         return np.append(self._content[self._cursors], np.uint8(_STRING_START)), np.zeros(self.rows, np.uint16)
