@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The `doc_id`, `text` and `label` of at most `max_examples` labelled documents, chosen by a hash of their ids.
 
-    `labels` has `doc_id` and `label`. Only labels 0 and 1 count, and an id that has both is left out. Of several
+    `labels` has `doc_id` and `label`. Only 0 and 1, or booleans, count; an id with both is left out. Of several
     documents with one id, the greatest text is taken.
     """
     chosen = (
-        labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+        labels.where("doc_id IS NOT NULL AND double(label) IN (0, 1)")
         .groupBy("doc_id")
-        .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
+        .agg(F.min("label").cast("int").alias("label"), F.max("label").cast("int").alias("highest"))
         .where("label = highest")
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
