@@ -118,11 +118,10 @@ def test_a_merge_rewrites_only_the_periods_with_a_restated_line(spark, data, tmp
     assert "2023-10-01" in Path(kept).name
 
 
-def test_a_merge_rewrites_only_the_files_with_a_restated_line_in_as_many_parts_as_needed(spark, data, tmp_path):
-    export = spark.read.parquet(f"{data(*(line(line_id=name) for name in 'wxyz'))}/billing_lines.parquet")
-    export.repartition(4).write.parquet(f"{tmp_path}/billing_lines.parquet")
-    current = CurrentLines(spark, f"{tmp_path}/current", max_edits=1)
-    current.merge(Inputs(spark, tmp_path).lines)
+def test_a_merge_rewrites_only_the_files_with_a_restated_line_part_by_part(spark, data, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    current = CurrentLines(spark, str(tmp_path), max_edits=1)
+    current.merge(Inputs(spark, data(*(line(line_id=name) for name in "wxyz"))).lines)
     before = set(current.read().inputFiles())
     restated = [line(line_id=name, delivered_at="2024-02-02", list_cost=5) for name in "xxxy"]
     current.merge(Inputs(spark, data(*restated)).lines.distinct().union(Inputs(spark, data(*restated)).lines))
