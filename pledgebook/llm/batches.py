@@ -16,6 +16,9 @@ from pledgebook.llm.arrays import slices_by_size
 
 CHUNK_BYTES = 2**19
 
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Counted for every row, so that a chunk of short texts stays small as well.
 _ROW_BYTES = 256
 
@@ -33,11 +36,22 @@ def row_key() -> Column:
     return F.expr(f"unhex(left(sha2({identity}, 256), 32)) AS row_key")
 
 
+def text_apart(documents: DataFrame) -> DataFrame:
+    """The `text`, and all other columns packed into `row`, where their names can clash with nothing."""
+    return documents.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+
+
+def with_text_restored(rows: DataFrame, text: Column) -> DataFrame:
+    """Undo `text_apart`."""
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about `max_bytes` in their `text` column."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy() + _ROW_BYTES
-        for rows in slices_by_size(sizes, max_bytes):
+        even_share = sizes.sum() // max(round(sizes.sum() / max_bytes), 1) + 1
+        for rows in slices_by_size(sizes, even_share):
             yield batch[rows]
 
 
@@ -48,10 +62,23 @@ def strings_of(texts: pa.Array) -> list[str]:
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields its columns by name, in any type that converts to `schema`."""
+    """`mapInArrow` for a function that yields its columns by name, in any type that converts to `schema`.
+
+    A batch is held several times over outside the executor's heap. So unless the session sets their size itself, this
+    lowers it from Spark's 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
-    return rows.mapInArrow(lambda batches: (_as_batch(made, arrow_schema) for made in compute(batches)), fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker is reused, and Arrow would go on holding what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
+        yield from (_as_batch(made, arrow_schema) for made in compute(batches))
+
+    return rows.mapInArrow(apply, fields)
 
 
 def map_groups(

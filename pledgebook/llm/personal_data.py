@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.llm.arrays import combine, run_starts
-from pledgebook.llm.batches import Columns, map_texts
+from pledgebook.llm.batches import Columns, map_texts, text_apart, with_text_restored
 from pledgebook.llm.pii_examples import starter_examples
 from pledgebook.llm.pii_patterns import Span, pattern_spans
 from pledgebook.llm.skip_chain import FREE, Graph, SkipChainField
@@ -102,8 +102,8 @@ def mask_personal_data(documents: DataFrame, tagger: PersonalDataTagger) -> Data
     def mask(texts: list[str]) -> Columns:
         return {"masked": [_masked(*found) for found in zip(texts, tagger.tag(splitter, texts)[1])]}
 
-    masked = map_texts(documents.select(F.struct("*").alias("row"), "text"), mask, "masked string", ["row"])
-    return masked.select(F.col("row").withField("text", F.coalesce("masked", "row.text")).alias("row")).select("row.*")
+    masked = map_texts(text_apart(documents), mask, "masked string", ["row", "text"])
+    return with_text_restored(masked, F.coalesce("masked", "text"))
 
 
 def _masked(text: str, spans: list[Span]) -> str | None:

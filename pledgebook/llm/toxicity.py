@@ -31,7 +31,7 @@ from pledgebook.llm.arrays import (
     to_lists,
     to_structs,
 )
-from pledgebook.llm.batches import Columns, chunks, map_batches, map_texts, strings_of
+from pledgebook.llm.batches import Columns, chunks, map_batches, map_texts, strings_of, text_apart, with_text_restored
 from pledgebook.llm.chain_crf import ChainField
 from pledgebook.llm.lineage import settle
 from pledgebook.llm.shingles import Shingler, signatures
@@ -87,8 +87,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, max_score: float = 0.5) -> DataFrame:
     """The rows that score below `max_score`, with all their columns."""
-    scored = score_toxicity(documents.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    return scored.where(F.col("score") < max_score).select("row.*")
+    scored = score_toxicity(text_apart(documents), model, ["row", "text"])
+    return with_text_restored(scored.where(F.col("score") < max_score), F.col("text"))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> ToxicityModel:
@@ -115,7 +115,8 @@ def fit_tagger(annotated: DataFrame, max_features: int = 100_000, max_excerpts:
     runs of a few words, drawn evenly from all the places where such a feature occurs, toxic or not.
     """
     spans = f"coalesce(spans, CAST(array() AS {SPANS}))"
-    annotated = annotated.select(*named(text="make_valid_utf8(text)", spans=spans))
+    # Two Python steps in one task would double an executor's workers, which stay for the rest of the session.
+    annotated = settle(annotated.select(*named(text="make_valid_utf8(text)", spans=spans)))
     known = _toxic_features(annotated, max_features)
     excerpts = _excerpts(annotated, known).orderBy("draw", "text").limit(max_excerpts).toArrow()
     words, kinds, features = _word_features(WordSplitter(), excerpts["text"].to_pylist())
@@ -205,7 +206,7 @@ def _cues(examples: DataFrame, min_odds_ratio: float = 15.0, max_cues: int = 100
     splitter = WordSplitter()
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches, "text", 2**21):
+        for chunk in chunks(batches, "text"):
             words, kinds, features = _word_features(splitter, strings_of(chunk["text"]))
             numbers, hashes = pd.factorize(features.ravel())
             used_kinds, texts = np.divmod(distinct(kinds * len(chunk) + words.texts), len(chunk))
