@@ -26,7 +26,7 @@ from pledgebook.functions.text import non_empty, wall_clock
 from pledgebook.functions.times import day_of, hours_between
 from pledgebook.operators.demand import STEP_HOURS, intervals, per_hour, steps
 from pledgebook.operators.sizing import SPEND, WHOLE_UNITS, best_commitments
-from pledgebook.session import cut_lineage, side_by_side
+from pledgebook.session import cut_lineage
 from pledgebook.skew import last_per_key, salt, salted_join, with_running_total
 from pledgebook.sources.offers import COMPUTE_PLAN, INSTANCE_PLAN, RESERVED, Offer
 
@@ -66,11 +66,8 @@ def renewal_schedule(
     """
     financed = [offer for offer in (_with_interest(offer, policy) for offer in offers) if offer.discount > 0]
     usage = _pooled_usage(lines, window)
-    demand, commitments = side_by_side(
-        lines.sparkSession,
-        lambda: cut_lineage(steps(usage, _POOL, "units_per_hour", window.hours, {"window_cost": "sum"})),
-        lambda: cut_lineage(_in_force(lines, usage, window, policy)),
-    )
+    demand = cut_lineage(steps(usage, _POOL, "units_per_hour", window.hours, {"window_cost": "sum"}))
+    commitments = cut_lineage(_in_force(lines, usage, window, policy))
     purchases = _purchases(_best_offers(demand, financed, window, policy), commitments, window, policy)
     purchases = cut_lineage(_with_utilization(purchases, demand, window))
     expiring = commitments.where(f"due_date < {_horizon(window, policy)}")

@@ -95,7 +95,9 @@ def test_plan_has_no_step_that_a_large_input_would_overwhelm(messy_dir, plans_of
     assert any("MapInArrow" in plan for plan in plans) == (name == "commitment_portfolio_plan")
     assert any("Broadcast" in plan for plan in plans) == (name in MEASURED_BROADCASTS)
     for plan in plans:
-        assert not re.search("NestedLoop|Cartesian|EvalPython|SinglePartition", plan)
+        assert not re.search("NestedLoop|Cartesian|EvalPython", plan)
+        # Only the parts of one of Spark's runtime filters, which have a fixed size, may meet in a single task.
+        assert [step for step in re.findall(r"SinglePartition.*\n\W*(.*)", plan) if "bloom_filter" not in step] == []
         assert len(re.findall(f"FileScan.*{messy_dir}/billing_lines", plan)) <= (2 if name in SCANNED_TWICE else 1)
         assert widest_shuffle(plan) < 30
 
