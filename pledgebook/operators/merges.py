@@ -135,21 +135,28 @@ class DailyCoverage:
 class AdviceHistory:
     """Dated versions of each account's recommended commitment. A new one starts whenever the value changes.
 
-    A version keeps the fetch days that confirmed it, so days can be merged again or out of order.
+    A version keeps the fetch days that confirmed it, so days can be merged again or out of order. Versions are stored
+    by the month in which they ended, and a merge neither reads nor rewrites the months before its first day.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, partition_by="end_month")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fetch_dates")
+        return self.table.read().drop("fetch_dates", "end_month")
 
     def merge(self, advice: DataFrame) -> None:
         """Merge the advice of whole fetch days. A day without a readable value leaves the history as it is."""
         value = "recommended_hourly_commitment"
         days = daily_advice(advice).where(f"{value} IS NOT NULL")
+        reopened = set()
         if self.table.exists():
-            known = self.table.read().selectExpr("account_id", "explode(fetch_dates) AS fetch_date", value)
+            days = cut_lineage(days)
+            (first_month,) = days.selectExpr(f"string({month_of('min(fetch_date)')})").first()
+            if first_month is None:
+                return
+            reopened = {month for month in self.table.partitions() if month is None or month >= first_month}
+            known = self.table.read(reopened).selectExpr("account_id", "explode(fetch_dates) AS fetch_date", value)
             both = known.selectExpr("*", "false AS is_new").unionByName(days.selectExpr("*", "true AS is_new"))
             days = last_per_key(both, ["account_id", "fetch_date"], [value], "is_new")
         account = ["account_id"]
@@ -167,4 +174,4 @@ class AdviceHistory:
                 "fetch_dates",
             )
         )
-        self.table.overwrite(versions)
+        self.table.append(versions.select("*", *named(end_month=month_of("valid_to"))), instead_of=reopened)

@@ -79,6 +79,10 @@ class StoredTable:
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self._manifest.loads.get(load.source, -1) >= load.number
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that the table has."""
+        return set(self._manifest.folders.values())
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in."""
         if self.partition_by is None:

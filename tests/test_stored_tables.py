@@ -188,3 +188,17 @@ def test_a_later_run_closes_the_version_that_has_changed(spark, data, tmp_path):
         history = advice.recommendation_history_merge(spark, source, str(tmp_path))
     days = history.selectExpr("day(valid_from)", "day(valid_to)", "day(last_seen)", "recommended_hourly_commitment")
     assert sorted(rows_of(days)) == [(3, 24, 10, 1), (24, 31, 24, 2), (31, None, 31, 1)]
+
+
+def test_a_merge_leaves_the_versions_that_ended_in_earlier_months(spark, data, tmp_path):
+    values = {"2023-11-01": "1", "2023-12-06": "2", "2024-01-03": "3", "2024-01-10": "4"}
+    fetches = [plan_advice(plan_detail("A", value), fetched_at=day) for day, value in values.items()]
+    saved = advice.saved_plan_advice(Inputs(spark, data(sp_recommendation_responses=fetches)), COMPUTE_PLAN)
+    history = AdviceHistory(spark, str(tmp_path))
+    history.merge(saved.where("day(fetch_date) < 10"))
+    (december,) = history.table.folders({"2023-12-01"})
+    history.merge(saved.where("day(fetch_date) = 10"))
+    history.merge(saved.where("false"))
+    assert (history.table.folders({"2023-12-01"}), history.table.edition) == ([december], 2)
+    days = history.read().selectExpr("recommended_hourly_commitment", "day(valid_from)", "day(valid_to)")
+    assert sorted(rows_of(days)) == [(1, 1, 6), (2, 6, 3), (3, 3, 10), (4, 10, None)]
