@@ -28,7 +28,7 @@ from pledgebook.llm.batches import Columns, map_texts
 # The split rule of byte-level tokenizers: contractions, letters, digits, other signs and white space.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**20
 _LEAVES_AT_ONCE = 2**16
 _MAX_ROW_WIDTH = 256
 _NO_SYMBOL = -1
