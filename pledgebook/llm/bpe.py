@@ -8,6 +8,7 @@ piece of n bytes takes O(n log n). Pieces of similar length are merged side by s
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,15 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.llm.arrays import distinct, from_lists, offsets_of, ranges, slices_by_size, split_lists, to_lists
 from pledgebook.llm.batches import Columns, map_texts
-
-# The split rule of byte-level tokenizers: contractions, letters, digits, other signs and white space.
-_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from pledgebook.llm.split_rule import piece_pattern
 
 _CHUNK_BYTES = 2**20
 _LEAVES_AT_ONCE = 2**16
@@ -44,6 +42,7 @@ class Vocabulary:
     merged: np.ndarray
     token_bytes: pa.BinaryArray
     special_ids: dict[str, int]
+    pieces: re.Pattern[str]
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -68,6 +67,7 @@ class Vocabulary:
             merged=np.array([ids[left + right] for left, right in merges], np.int64),
             token_bytes=pa.array([contents.get(number, b"") for number in range(max(contents) + 1)]),
             special_ids=special_ids,
+            pieces=piece_pattern(),
         )
 
     @cached_property
@@ -151,11 +151,12 @@ def _cut_before_spaces(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArra
 def _splitter(words: pa.StringArray, vocabulary: Vocabulary) -> Callable[[str], list[str]]:
     """A function that splits any of the words into pieces, of which a special token is one."""
     specials = [token for token in vocabulary.special_ids if pc.any(pc.match_substring(words, token)).as_py()]
+    split = vocabulary.pieces.findall
     if not specials:
-        return _PIECES.findall
-    special = regex.compile(f"({'|'.join(map(regex.escape, sorted(specials, key=len, reverse=True)))})")
+        return split
+    special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True)))})")
     return lambda word: [
-        piece for part in special.split(word) for piece in ([part] if part in specials else _PIECES.findall(part))
+        piece for part in special.split(word) for piece in ([part] if part in specials else split(part))
     ]
 
 

@@ -55,6 +55,19 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(vocabulary, library, text
     assert decode_ids(ids, vocabulary) == texts
 
 
+def test_every_character_splits_as_it_does_in_the_library(vocabulary, library):
+    for plane in range(4):
+        points = (point for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000)
+        text = "".join(f"a{chr(point)}1" for point in points)
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [piece.span() for piece in vocabulary.pieces.finditer(text)] == expected
+
+
+def test_contractions_after_characters_that_unicode_has_added_lately(vocabulary, library):
+    texts = [f"{character}'s{character}'ll" for character in "\u088f\u1c89\ua7ce\U00010d40\U00011de0\U000323b0"]
+    assert encode_texts(pa.array(texts), vocabulary).to_pylist() == [ids_by(library, text) for text in texts]
+
+
 def test_long_pieces_with_many_equal_pairs(vocabulary, library):
     texts = ["a" * 100_001, "=" * 255, "=" * 256, "ab" * 512, " " * 300, "9" * 127, prose(900, seed=1).replace(" ", "")]
     assert encode_texts(pa.array(texts), vocabulary).to_pylist() == [ids_by(library, text) for text in texts]
