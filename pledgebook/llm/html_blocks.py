@@ -5,7 +5,12 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import accumulate
+
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # HTML's elements by how they treat text: starting a new block, having no content, holding code instead of markup, and
 # showing no running text.
@@ -41,7 +46,10 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """The blocks inside it are those numbered from `first` up to `stop`."""
+    """The blocks inside it are those numbered from `first` up to `stop`.
+
+    The `wrapper` of an inline element is the outermost inline one around it in its block, which may be itself.
+    """
 
     tag: str
     attributes: dict[str, str]
@@ -50,15 +58,40 @@ class Element:
     stop: int = 0
     is_hidden: bool = False
     is_link: bool = False
+    wrapper: Element | None = None
+
+    @property
+    def numbers(self) -> range:
+        return range(self.first, self.stop)
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.first
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """`link_share` is the part of the text that lies in links, and `element` the innermost block element around it."""
+    """`link_share` is the part of the text that lies in links, and `element` the innermost block element around it.
+
+    `wrapper` is the outermost inline element that holds all of the text, if there is one.
+    """
 
     text: str
     link_share: float
     element: Element
+    wrapper: Element | None
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > 0.5
+
+    @property
+    def unlinked_length(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?。"
 
 
 @dataclass
@@ -68,6 +101,28 @@ class Page:
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    @cached_property
+    def headlines(self) -> list[int]:
+        """The numbers of the blocks that are top-level headings."""
+        return [number for number, block in enumerate(self.blocks) if block.element.tag == "h1"]
+
+    @cached_property
+    def headlines_in(self) -> Callable[[Element], float]:
+        return _sum_over_element(block.element.tag == "h1" for block in self.blocks)
+
+    @cached_property
+    def links_in(self) -> Callable[[Element], float]:
+        return _sum_over_element(block.is_link for block in self.blocks)
+
+    @cached_property
+    def length_in(self) -> Callable[[Element], float]:
+        return _sum_over_element(block.unlinked_length for block in self.blocks)
+
+
+def _sum_over_element(by_block: Iterable[float]) -> Callable[[Element], float]:
+    before = [0, *accumulate(by_block)]
+    return lambda element: before[element.stop] - before[element.first]
+
 
 def read_page(markup: str) -> Page:
     """Character references are decoded, and a block's white space, line breaks included, becomes single spaces."""
@@ -90,11 +145,13 @@ class _Reader:
         root = Element("body", {}, None, 0)
         self._page = Page([root])
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
-        self._parts, self._link_length = [], 0
+        self._parts, self._link_length, self._wrappers = [], 0, set()
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_hidden:
             self._parts.append(html.unescape(raw))
+            if not raw.isspace():
+                self._wrappers.add(self._open[-1].wrapper)
             if self._open[-1].is_link:
                 self._link_length += len(" ".join(self._parts[-1].split()))
 
@@ -111,11 +168,13 @@ class _Reader:
         element = Element(tag, attributes, self._open_blocks[-1], len(self._page.blocks))
         element.is_hidden = self._open[-1].is_hidden or _hides(tag, attributes)
         element.is_link = self._open[-1].is_link or tag == "a" and "href" in attributes
-        self._open.append(element)
-        self._open_tags[tag] += 1
         if tag in _BLOCK_TAGS:
             self._open_blocks.append(element)
             self._page.elements.append(element)
+        else:
+            element.wrapper = self._open[-1].wrapper or element
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost open element with this tag, if there is one, and all that is open inside it."""
@@ -138,8 +197,9 @@ class _Reader:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self._page.blocks.append(Block(text, self._link_length / len(text), self._open_blocks[-1]))
-        self._parts, self._link_length = [], 0
+            wrapper = self._wrappers.pop() if len(self._wrappers) == 1 else None
+            self._page.blocks.append(Block(text, self._link_length / len(text), self._open_blocks[-1], wrapper))
+        self._parts, self._link_length, self._wrappers = [], 0, set()
 
 
 def _hides(tag: str, attributes: dict[str, str]) -> bool:

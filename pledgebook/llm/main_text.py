@@ -88,8 +88,7 @@ def main_text(markup: str, weights: np.ndarray = PRIOR_WEIGHTS) -> str:
 
 def _wording(blocks: list[Block]) -> np.ndarray:
     """Per block: a constant, its number of words on a log scale, and whether it ends a sentence or claims copyright."""
-    texts = (block.text for block in blocks)
-    rows = [(1, text.count(" ").bit_length(), text[-1] in ".!?。", "©" in text) for text in texts]
+    rows = [(1, block.text.count(" ").bit_length(), block.ends_sentence, "©" in block.text) for block in blocks]
     return np.array(rows, int).reshape(-1, len(PRIOR_WEIGHTS))
 
 

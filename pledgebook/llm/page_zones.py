@@ -2,108 +2,52 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from itertools import accumulate
+from collections.abc import Callable
 
-from pledgebook.llm.html_blocks import Element, Page
+from pledgebook.llm.html_blocks import HEADINGS, Element, Page
+from pledgebook.llm.page_marks import ARTICLE, MAIN, UNMARKED, Landmark, marks_of
 
 # In the main container; elsewhere; outside a main container that the markup itself declares; in page furniture.
 CORE, ELSEWHERE, OUTSIDE, FURNITURE = range(4)
 
-# The elements, and the words of ids, classes and roles, with which sites usually mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header"
-    " login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall popup"
-    " promo recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
-# A class such as "has-sidebar" or "tag-social" describes a page, and doesn't name one of its parts.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-_UNMARKED, _NAMED_CONTENT, _MAIN, _ARTICLE = range(4)
+_MIN_LINKS_IN_BOX = 0.3
+_MAX_BLOCKS_IN_LEAD = 3
 
 
 def zones_of(page: Page) -> list[int]:
     """The zone of each block."""
-    lengths = [len(block.text) * (1 - block.link_share) for block in page.blocks]
-    is_furniture, landmarks = _marks(page, lengths)
-    zones = [FURNITURE if is_furniture[block.element] else ELSEWHERE for block in page.blocks]
+    is_furniture, landmarks = marks_of(page)
+    zones = [FURNITURE if own else ELSEWHERE for own in is_furniture]
     candidates = [number for number, zone in enumerate(zones) if zone != FURNITURE]
     if not candidates:
         return zones
 
-    core = _densest_container(page, candidates, lengths, landmarks)
-    rank, core = landmarks[core] if landmarks[core][0] else (_UNMARKED, core)
-    in_core = {number for part in _like_siblings(page, core) for number in range(part.first, part.stop)}
-    headlines = [number for number in candidates if page.blocks[number].element.tag == "h1" and number < core.stop]
-    if in_core.isdisjoint(headlines):
-        in_core.update(headlines[-1:])
+    in_link_boxes = _in_link_boxes(page)
+    densest = _densest_container(page, candidates, landmarks, in_link_boxes)
+    rank, core = landmarks[densest] if landmarks[densest].rank else (UNMARKED, densest)
+    in_core = {number for part in _like_siblings(page, core) for number in part.numbers}.intersection(candidates)
+    if rank < ARTICLE:
+        in_core -= _fringe(page, in_core, densest, in_link_boxes)
     for number in candidates:
-        zones[number] = CORE if number in in_core else OUTSIDE if rank >= _MAIN else ELSEWHERE
+        zones[number] = CORE if number in in_core else OUTSIDE if rank >= MAIN else ELSEWHERE
+    if in_core and in_core.isdisjoint(page.headlines):
+        for number in _headlines_before(page, min(in_core), is_furniture, rank)[-1:]:
+            zones[number] = CORE
     return zones
 
 
-def _marks(page: Page, lengths: list[float]) -> tuple[dict[Element, bool], dict[Element, tuple[int, Element]]]:
-    """Whether each element lies in furniture, and the strongest mark of content around it, with its element."""
-    root, *elements = page.elements
-    length_before = [0, *accumulate(lengths)]
-    headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
-    is_furniture, in_lead, landmarks = {root: False}, {root: False}, {root: (_UNMARKED, root)}
-    for element in elements:
-        parent, words = element.parent, _name_words(element)
-        signs = words & _FURNITURE_WORDS | {element.tag} & (_FURNITURE_TAGS | {"form"})
-        # Some sites wrap the whole article in a form, or in an element that they forget to close.
-        wraps_article = (
-            headlines_before[element.stop] > headlines_before[element.first]
-            and length_before[element.stop] - length_before[element.first] > max(length_before[-1] / 2, 200)
-        )
-        if wraps_article:
-            signs = set()
-        # An article's own header is furniture but for the headline.
-        opens_lead = signs == {"header"} and landmarks[parent][0] > _UNMARKED and not is_furniture[parent]
-        in_lead[element] = opens_lead or in_lead[parent] and not signs
-        is_headline = in_lead[element] and element.tag in ("h1", "h2")
-        is_furniture[element] = (is_furniture[parent] or bool(signs)) and not is_headline and element.tag != "main"
-        rank = _UNMARKED if is_furniture[element] else _content_rank(element, words)
-        is_stronger = rank > landmarks[parent][0] or rank == landmarks[parent][0] == _NAMED_CONTENT
-        landmarks[element] = (rank, element) if is_stronger else landmarks[parent]
-    return is_furniture, landmarks
-
-
-def _name_words(element: Element) -> set[str]:
-    """A heading's id is made from its text, so it says nothing about its part in the page."""
-    if not element.attributes:
-        return set()
-    sources = ("class", "role") if re.fullmatch(r"h\d", element.tag) else ("id", "class", "role")
-    names = _DESCRIPTION.sub("", " ".join(element.attributes.get(name, "") for name in sources))
-    return {word.lower() for word in _NAME_WORD.findall(names)}
-
-
-def _content_rank(element: Element, words: set[str]) -> int:
-    if element.tag == "article":
-        return _ARTICLE
-    if "main" in (element.tag, element.attributes.get("role")):
-        return _MAIN
-    return _NAMED_CONTENT if words & _CONTENT_WORDS and element.tag in ("div", "section", "td") else _UNMARKED
-
-
 def _densest_container(
-    page: Page, candidates: list[int], lengths: list[float], landmarks: dict[Element, tuple[int, Element]]
+    page: Page, candidates: list[int], landmarks: dict[Element, Landmark], in_link_boxes: set[Element]
 ) -> Element:
     """The element with the most unlinked text close below it. Marked content and headlines count for more."""
     scores, in_records = Counter(), _in_records(page)
     for number in candidates:
         element = page.blocks[number].element
-        standing = landmarks[element][0] - (element in in_records)
-        weight = (lengths[number] + 100 * (element.tag == "h1")) * 3.0**standing
+        standing = landmarks[element].rank - (element in in_records) - 2 * (element in in_link_boxes)
+        weight = (page.blocks[number].unlinked_length + 100 * (element.tag == "h1")) * 3.0**standing
         # Wrappers around a single block are passed over, as they group nothing.
-        while element.stop - element.first == 1 and element.parent and landmarks[element][1] is not element:
+        while element.size == 1 and element.parent and landmarks[element].element is not element:
             element = element.parent
         for share in (1.0, 0.6, 0.35):
             scores[element] += share * weight
@@ -116,13 +60,29 @@ def _in_records(page: Page) -> set[Element]:
     """The elements inside a row of like-shaped containers without headings, which is how comments and teasers look."""
 
     def shape(element: Element) -> tuple:
-        return element.parent, element.tag, element.stop - element.first
+        return element.parent, element.tag, element.size
+
+    groups = (element for element in page.elements if element.size > 1)
+    shapes = Counter(shape(group) for group in groups if page.blocks[group.first].element.tag not in HEADINGS[:2])
+    return _inside(page, lambda element: shapes[shape(element)] >= 3)
+
+
+def _in_link_boxes(page: Page) -> set[Element]:
+    """The elements inside containers that open with a link or a minor heading and hold many links, as sidebars do."""
+
+    def is_box(element: Element) -> bool:
+        if element.size < 3 or page.headlines_in(element) or page.links_in(element) < _MIN_LINKS_IN_BOX * element.size:
+            return False
+        opening = page.blocks[element.first]
+        return element.parent is not None and (opening.is_link or opening.element.tag in HEADINGS[2:])
 
-    groups = (element for element in page.elements if element.stop - element.first > 1)
-    shapes = Counter(shape(group) for group in groups if page.blocks[group.first].element.tag not in ("h1", "h2"))
+    return _inside(page, is_box)
+
+
+def _inside(page: Page, is_wanted: Callable[[Element], bool]) -> set[Element]:
     found = set()
     for element in page.elements:
-        if shapes[shape(element)] >= 3 or element.parent in found:
+        if element.parent in found or is_wanted(element):
             found.add(element)
     return found
 
@@ -133,3 +93,28 @@ def _like_siblings(page: Page, core: Element) -> list[Element]:
     if core.tag != "section" and not core.attributes.get("class"):
         return [core]
     return [other for other in page.elements if (other.parent, other.tag, other.attributes.get("class")) == kind]
+
+
+def _fringe(page: Page, in_core: set[int], densest: Element, in_link_boxes: set[Element]) -> set[int]:
+    """What a loosely marked core takes in by accident: links above the headline, link boxes and the page's imprint."""
+    headline = min(in_core.intersection(page.headlines), default=0)
+    fringe = {number for number in range(headline) if page.blocks[number].is_link}
+    if densest not in in_link_boxes:
+        fringe.update(number for number in in_core if page.blocks[number].element in in_link_boxes)
+    last = len(page.blocks) - 1
+    if "©" in page.blocks[last].text and (last not in densest.numbers or densest.parent is None):
+        fringe.add(last)
+    return fringe
+
+
+def _headlines_before(page: Page, first: int, is_furniture: list[bool], rank: int) -> list[int]:
+    """The headlines above the core's `first` block that may be its own. The others are the names of the site."""
+    lacks_heading = page.blocks[first].element.tag not in HEADINGS
+
+    def is_own(number: int) -> bool:
+        is_attached = first - number <= _MAX_BLOCKS_IN_LEAD and not any(b.is_link for b in page.blocks[number:first])
+        if is_furniture[number]:
+            return is_attached and lacks_heading and rank < MAIN
+        return is_attached or lacks_heading
+
+    return [number for number in page.headlines if number < first and is_own(number)]

@@ -20,6 +20,7 @@ PARAGRAPHS = f"<p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 5 + "</ul>"
 NOTE = "We use cookies to make this site work better for you."
+SIDE_BOX = f"<h3>About</h3><p>{NOTE}</p>{LINKS}"
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{NOTE}</footer>",
@@ -38,6 +39,21 @@ LAYOUTS = {
     "wrapped": f"<body class='sidebar'><form><div class='has-sidebar'>{BODY}</div><aside>{NOTE}</aside></form>",
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}",
     "hidden": f"<article>{BODY}<p hidden>{NOTE}<div style='display: none'>{NOTE}</div><button>Like</button></article>",
+    "one class for all": f"<div class=c>{BODY}</div><div class=c>{SIDE_BOX}</div><div class=c>© Site</div>",
+    "side box in main": f"<main><div>{BODY}</div><div>{SIDE_BOX}</div></main>",
+    "longer side box": f"<div>{BODY}</div><div>{SIDE_BOX}<p>{CHATTER}</p><p>{CHATTER}</p></div>",
+    "captioned comments": f"<article>{BODY}<section><h2>Comments (1)</h2><p>{CHATTER}</p></section></article>",
+    "captioned links": f"<article>{BODY}<div><h3>Related stories</h3>{LINKS}</div></article>",
+    "captioned advert": f"<article><h1>Title</h1><div><p>Advertisement</p>{PARAGRAPHS}</div></article>",
+    "labelled advert": f"<article>{BODY}<div aria-label='Advertisement'>{NOTE}</div></article>",
+    "inline furniture": f"<article>{BODY}<span class='share-bar'><b>Tell</b> your friends</span></article>",
+    "nested articles": f"<article>{BODY}<article><p>{CHATTER}</p></article></article>",
+    "further articles": f"<article>{BODY}</article><section><article><p>{CHATTER}</p></article></section>",
+    "invitation": f"<article>{BODY}<div><p>Get our weekly letter.</p><form><input></form></div></article>",
+    "bare page": f"<a href='/'>Home</a> | <a href='/x'>About</a><hr>{BODY}<hr><p>© 2024 Site.</p>",
+    "site name": f"<div><h1><a href='/'>Site</a></h1>{LINKS}</div><div><h2>Title</h2>{PARAGRAPHS}</div>",
+    "header apart": f"<div class='page-header'><h1>Title</h1></div><div class='content'>{PARAGRAPHS}</div>",
+    "header in no landmark": f"<header>{LINKS}</header><div><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
 }
 
 
@@ -59,6 +75,14 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_lists_tables_quotes_and_licence_lines_of_an_article_stay(container):
+    table = "<table>" + "<tr><td>a<td>b" * 3 + "</table>"
+    rest = f"<h2>Related work</h2><ul><li>one<li>two</ul><blockquote>so</blockquote>{table}<p>© Its author.</p>"
+    expected = [ARTICLE, "Related work", "one", "two", "so", *"ababab", "© Its author."]
+    assert main_text(f"<div>{LINKS}</div><{container}>{BODY}{rest}</{container}>") == "\n\n".join(expected)
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     link = "<p><a href='/x'>Source</a></p>"
     assert "Source" in main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")
