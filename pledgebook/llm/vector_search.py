@@ -4,11 +4,14 @@ Vectors are quantized to integers and read as sparse rows, whose terms are their
 dealt into shards and queries into blocks, and a task meets one shard with one block. It inverts the shard into a
 posting list per term. Each query then scatters its terms' weighted postings into a dense array of scores, from which
 a partition selects the best. The shards' best are merged per query. Nothing is broadcast, so both sides may be large.
+
+The blocks take turns, so that the shuffle files hold the candidates once, and not once for every block.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,11 @@ from pyspark.sql import functions as F
 
 from pledgebook.llm.arrays import from_lists, owners, ranges
 from pledgebook.llm.batches import Columns, map_groups
+from pledgebook.llm.lineage import settle
+from pledgebook.skew import salt
 
 _LONG = np.iinfo(np.int64)
+_ROW = ("vec_id", "embedding")
 
 # The best matches of every hundredth vector, for DuckDB, by comparing all pairs.
 TOP_MATCHES_SQL = """
@@ -52,21 +58,31 @@ def top_matches(
 
     A task holds about `task_components` components of each side.
     """
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
+    queries, candidates = settle(_usable(queries).distinct()), settle(_rankable_copies(_usable(candidates), k))
     blocks, shards = _parts(queries, task_components), _parts(candidates, task_components)
-    meetings = _dealt(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
-    meetings = meetings.unionByName(
-        _dealt(candidates, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
+    in_turn = (queries.where(f"{salt(_ROW, blocks)} = {block}") for block in range(blocks))
+    best = reduce(DataFrame.union, (settle(_block_matches(block, candidates, shards, k, scale)) for block in in_turn))
+    return _ranked(best, k)
+
+
+def _block_matches(block: DataFrame, candidates: DataFrame, shards: int, k: int, scale: int) -> DataFrame:
+    """Send a block of queries to every shard of the candidates."""
+    meetings = block.selectExpr(*_ROW, "true AS is_query", f"explode(sequence(0, {shards - 1})) AS shard").union(
+        candidates.selectExpr(*_ROW, "false AS is_query", f"{salt(_ROW, shards)} AS shard")
     )
     shard_best = map_groups(
         # A meeting is small but takes long, so its number of tasks mustn't be left to follow from its bytes.
-        meetings.repartition(2 * blocks * shards, "block", "shard"),
-        ["block", "shard"],
+        meetings.repartition(2 * shards, "shard"),
+        ["shard"],
         lambda meeting: _search(meeting, k, scale),
         "query_id long, vec_id long, score long",
     )
+    return _ranked(shard_best, k)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return shard_best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -81,11 +97,10 @@ def _parts(vectors: DataFrame, task_components: int) -> int:
     return math.ceil(components / task_components)
 
 
-def _dealt(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Put each vector in one part of its own side, and send that to every part of the other side."""
-    return vectors.selectExpr(
-        "*", f"int(pmod(xxhash64(vec_id), {own_parts})) AS {own}", f"explode(sequence(0, {other_parts - 1})) AS {other}"
-    )
+def _rankable_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Only `k` copies of one row can be among the best, so a row that is repeated very often can't flood a shard."""
+    counted = candidates.groupBy(*_ROW).count()
+    return counted.selectExpr(*_ROW, f"explode(sequence(1, least(count, {k:d})))").select(*_ROW)
 
 
 def _search(meeting: pa.Table, k: int, scale: int) -> Columns:

@@ -36,6 +36,13 @@ def test_sparse_tied_repeated_huge_and_unusable_vectors_over_several_blocks(spar
     assert sorted(rows_of(found)) == list(by_all_pairs(queries.items(), usable))
 
 
+def test_a_row_and_an_id_that_make_up_most_of_the_candidates(spark):
+    candidates = [(7, [1.0, 0.0])] * 500 + [(8, [0.0, number / 64]) for number in range(300)] + [(9, [2.0, -1.0])]
+    queries = [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
+    found = top_matches(vectors_of(spark, queries), vectors_of(spark, candidates), task_components=300)
+    assert sorted(rows_of(found)) == list(by_all_pairs(queries, candidates))
+
+
 def test_fewer_candidates_than_asked_for_and_empty_tables(spark):
     two, none = vectors_of(spark, [(0, [-1.0]), (1, [1.0])]), vectors_of(spark, [])
     assert sorted(rows_of(top_matches(two, two))) == [(0, 1, 1, -(1024**2)), (1, 1, 0, -(1024**2))]
