@@ -1,7 +1,7 @@
 """Finds the documents that hold a benchmark item, even with its passages reordered or spread out.
 
-A seed is a run of `min_match` words. Documents are joined to items on the seeds they share, each such pair is tiled
-greedily, and a document is contaminated if its tiles cover enough of the item.
+A seed is a run of `min_match` words. Documents are joined to items on the seeds they share, each pair that shares
+enough of them is tiled greedily, and a document is contaminated if its tiles cover enough of the item.
 
 No text is shuffled. One scan reduces each document to the stretches that pass a filter of all the benchmark's seeds,
 as no tile can lie elsewhere. The filter has a fixed size; a larger benchmark only lets more through to the join.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.expressions import named
-from pledgebook.llm.arrays import KarpRabin, distinct, from_lists, split_lists, to_lists
+from pledgebook.llm.arrays import KarpRabin, from_lists, split_lists, to_lists
 from pledgebook.llm.batches import Columns, map_batches, map_texts, row_key
 from pledgebook.llm.lineage import settle
 from pledgebook.llm.selection import without_rows
@@ -71,13 +71,14 @@ def _leaks(
     items = settle(_items(benchmark, min_match))
     seeds = items.selectExpr("item", "posexplode(seeds) AS (position, seed)")
     excerpts = settle(_excerpts(documents, _seed_filter(seeds), min_match))
-    suspects = excerpts.where("size(seeds) > 0")
+    suspects = excerpts.where("size(seeds) > 0").dropDuplicates(["row_key"])
     pairs = (
         suspects.select("row_key", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(_telling_seeds(seeds, min_match, min_coverage), "seed")
-        .select("row_key", "item")
-        .distinct()
-        .join(suspects.select("row_key", "excerpt", "starts", "ends").dropDuplicates(["row_key"]), "row_key")
+        .join(settle(_telling_seeds(seeds, min_match, min_coverage)), "seed")
+        .groupBy("row_key", "item", "missing")
+        .agg(*named(reach="sum(reach)"))
+        .where("reach >= missing")
+        .join(suspects.select("row_key", "excerpt", "starts", "ends"), "row_key")
         .join(items.drop("seeds"), "item")
     )
     return excerpts, _tiled(pairs, min_match).where(F.col("coverage") >= min_coverage)
@@ -120,30 +121,40 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 def _telling_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """Each item's seeds, without the most widely shared ones as long as those alone can't reach the coverage.
 
-    So a phrase that opens every item of a benchmark doesn't pair all of them with each document that uses it.
+    So a phrase that opens every item of a benchmark doesn't pair all of them with each document that uses it. A seed
+    covers at most `reach` of the item's words, and every tiled word lies in a seed that the document has too. A pair
+    therefore needs no tiling unless its seeds reach the words that are `missing` beside those left out.
     """
     by_item = (
         seeds.join(seeds.groupBy("seed").count(), "seed")
         .groupBy("item")
         .agg(*named(ordered="sort_array(collect_list(struct(count, position, seed)), false)"))
-        .selectExpr("item", "ordered.position AS positions", "ordered.seed AS seeds")
+        .selectExpr("item", "ordered.count AS uses", "ordered.position AS positions", "ordered.seed AS seeds")
     )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            items = zip(split_lists(batch["positions"]), split_lists(batch["seeds"]))
-            chosen = [distinct(own[_coverage_so_far(positions, min_match) >= min_coverage]) for positions, own in items]
-            yield {"item": batch["item"], "seeds": chosen}
-
-    return map_batches(by_item, choose, "item long, seeds array<long>").selectExpr("item", "explode(seeds) AS seed")
-
-
-def _coverage_so_far(positions: np.ndarray, min_match: int) -> np.ndarray:
-    """The share of an item's words that its first seed covers, its first two, and so on, in the given order."""
-    turns = np.arange(len(positions))
+            chosen = {"seeds": [], "reaches": [], "missing": []}
+            for uses, positions, own in zip(*(split_lists(batch[name]) for name in ("uses", "positions", "seeds"))):
+                covered = _covered_so_far(positions, min_match)
+                needed = np.searchsorted(np.arange(covered[-1] + 1) / covered[-1], min_coverage)
+                left_out = np.count_nonzero((uses > 1) & (covered[1:] < needed))
+                telling, repeats = np.unique(own[left_out:], return_counts=True)
+                chosen["seeds"].append(telling)
+                chosen["reaches"].append(repeats * min_match)
+                chosen["missing"].append(needed - covered[left_out])
+            yield {"item": batch["item"], **chosen}
+
+    telling_seeds = map_batches(by_item, choose, "item long, seeds array<long>, reaches array<long>, missing long")
+    return telling_seeds.selectExpr("item", "missing", "inline(arrays_zip(seeds, reaches)) AS (seed, reach)")
+
+
+def _covered_so_far(positions: np.ndarray, min_match: int) -> np.ndarray:
+    """How many of an item's words are covered by no seed, by its first, its first two and so on, in the given order."""
+    turns = np.arange(1, len(positions) + 1)
     first_cover = np.full(len(turns) + min_match - 1, len(turns))
     np.minimum.at(first_cover, positions[:, None] + np.arange(min_match), turns[:, None])
-    return np.bincount(first_cover, minlength=len(turns)).cumsum() / len(first_cover)
+    return np.bincount(first_cover, minlength=len(turns) + 1).cumsum()
 
 
 def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:

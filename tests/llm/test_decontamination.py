@@ -81,6 +81,23 @@ def test_a_phrase_that_all_items_share_counts_towards_coverage(spark):
     assert {row.doc_id: row.n_items for row in found} == {0: 2, 1: 1}
 
 
+@pytest.mark.parametrize("min_coverage", [0.3, 0.7])
+def test_verdicts_equal_those_of_tiling_every_pair(spark, min_coverage):
+    items = [words(5 + number, number, vocabulary=4) for number in range(25)]
+    texts = [words(number, 100 + number, vocabulary=4) for number in range(70)]
+    codes = {word: code for code, word in enumerate(set(texts[-1]), start=2)}
+
+    def coverage(item, text):
+        tiles = greedy_tiles(*(np.array([codes[word] for word in own], int) for own in (item, text)), 4)
+        return sum(tile.length for tile in tiles) / len(item)
+
+    expected = [sum(coverage(item, text) >= min_coverage for item in items) for text in texts]
+    documents = documents_of(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    found = find_contamination(documents, benchmark, min_coverage=min_coverage).orderBy("doc_id").collect()
+    assert [row.n_items for row in found] == expected and sum(expected) > 20
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "one two three four")]), ([(1, "one two three four")], [])])
 def test_empty_tables_leave_nothing_contaminated(spark, rows, items):
     found = find_contamination(documents_of(spark, rows), benchmark_of(spark, items)).collect()
