@@ -13,7 +13,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ _STRING_START = 0xFF
 
 MAX_STRING_BYTES = 2**16 - 1
 
+# The URI schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class SortedSuffixes(NamedTuple):
     """A collection's non-empty suffixes in ascending order, and how many bytes each shares with the one before."""
@@ -41,7 +44,7 @@ def sorted_suffixes(collections: list[list[bytes]], scratch_dir: str) -> Iterato
     A collection leaves the files once it and those before it are complete, so those with short strings should come
     first. The files lie in a new folder inside `scratch_dir`, a path or URI, which is removed at the end.
     """
-    files, parent = FileSystem.from_uri(scratch_dir if urlsplit(scratch_dir).scheme else os.path.abspath(scratch_dir))
+    files, parent = FileSystem.from_uri(arrow_uri(scratch_dir))
     folder = f"{parent}/suffixes-{uuid.uuid4().hex}"
     builders = deque(_Builder(strings) for strings in collections)
     files.create_dir(folder)
@@ -66,6 +69,14 @@ def sorted_suffixes(collections: list[list[bytes]], scratch_dir: str) -> Iterato
         files.delete_dir(folder)
 
 
+def arrow_uri(path: str) -> str:
+    """A folder as Spark's settings name it, in the form that Arrow opens. Spark's paths aren't percent-encoded."""
+    scheme = urlsplit(path).scheme
+    if not scheme:
+        return os.path.abspath(path)
+    return _ARROW_SCHEMES.get(scheme, scheme) + quote(path[len(scheme) :], safe=":/@")
+
+
 def _write(target: pa.NativeFile, transform: np.ndarray, common_prefixes: np.ndarray) -> None:
     target.write(transform)
     target.write(common_prefixes)

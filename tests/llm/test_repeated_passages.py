@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from pledgebook.llm.anchors import Cutter
 from pledgebook.llm.repeated_passages import Settings, remove_repeated_passages
-from pledgebook.llm.suffix_array import sorted_suffixes
+from pledgebook.llm.suffix_array import arrow_uri, sorted_suffixes
 from tests.llm.corpus_rows import documents_of, odd_documents, prose
 
 strings = st.lists(st.text("ab\x00é", max_size=14).map(str.encode), min_size=1, max_size=6)
@@ -51,6 +51,13 @@ def test_suffixes_and_common_prefixes_equal_those_of_sorting(tmp_path_factory, c
     assert not list(scratch.iterdir())
 
 
+def test_scratch_folders_may_be_named_as_in_sparks_settings(tmp_path):
+    assert arrow_uri("s3a://bucket/shared") == "s3://bucket/shared"
+    assert arrow_uri("hdfs://host:8020/shared") == "hdfs://host:8020/shared"
+    (found,) = sorted_suffixes([[b"ba"]], f"file:{tmp_path}/shared földer")
+    assert list(found.starts) == [1, 0] and (tmp_path / "shared földer").is_dir()
+
+
 @settings(max_examples=100, deadline=None)
 @given(strings, st.integers(1, 6))
 def test_every_window_lies_in_one_piece_whose_anchor_depends_on_it_alone(contents, anchor_bytes):
