@@ -9,7 +9,7 @@ from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import IS_LATE
 from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import Load
-from pledgebook.skew import broadcast_if_small
+from pledgebook.skew import broadcast_if_small, salted_join
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 from pledgebook.streaming.job import StreamJob
 
@@ -26,20 +26,11 @@ class BillingIngest(StreamJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self.table.has_applied(load):
             return
-        # Copies are found on the identity columns. Only they are shuffled whole, and the other rows not at all.
-        identities = cut_lineage(identified(batch).select(*_ROW_IDENTITY, "billing_period", "delivery_day"))
-        sightings = identities.selectExpr(*_ROW_IDENTITY, "false AS is_stored")
-        if self.table.exists():
-            sightings = sightings.union(self._possible_copies(identities).selectExpr("*", "true AS is_stored"))
-        repeated = cut_lineage(
-            sightings.groupBy(*_ROW_IDENTITY)
-            .agg(*named(sightings="count(*)", is_stored="bool_or(is_stored)"))
-            .where("sightings > 1")
-            .drop("sightings")
-        )
-        judged = batch.join(broadcast_if_small(repeated), _ROW_IDENTITY, "left")
-        new_rows = judged.where("is_stored IS NULL").union(judged.where("NOT is_stored").dropDuplicates(_ROW_IDENTITY))
-        self.table.append(as_stored(new_rows.selectExpr(*batch.columns)), load)
+        # A batch is a fixed list of file splits, so every pass over it, and every retried task, numbers rows alike.
+        numbered = batch.selectExpr("*", "monotonically_increasing_id() AS row_in_batch")
+        identities = identified(numbered).select(*_ROW_IDENTITY, "row_in_batch", "billing_period", "delivery_day")
+        copies = broadcast_if_small(cut_lineage(self._copies(cut_lineage(identities))))
+        self.table.append(as_stored(numbered.join(copies, "row_in_batch", "left_anti").drop("row_in_batch")), load)
 
     def delivery_summary(self) -> DataFrame:
         """How many stored rows came on each day for each billing period, how many of them late, and their cost."""
@@ -55,6 +46,19 @@ class BillingIngest(StreamJob):
             )
         )
 
+    def _copies(self, identities: DataFrame) -> DataFrame:
+        """The numbers of the rows that repeat an earlier one. Stored rows come before all of the batch."""
+        sightings = arrived = identities.select(*_ROW_IDENTITY, "row_in_batch")
+        if self.table.exists():
+            sightings = arrived.union(self._possible_copies(identities).selectExpr("*", "-1L"))
+        repeated = (
+            sightings.groupBy(*_ROW_IDENTITY)
+            .agg(*named(sightings="count(*)", earliest="min(row_in_batch)"))
+            .where("sightings > 1")
+        )
+        joined = salted_join(arrived, repeated, _ROW_IDENTITY, ["row_in_batch"])
+        return joined.where("row_in_batch > earliest").select("row_in_batch")
+
     def _possible_copies(self, batch: DataFrame) -> DataFrame:
         """Copies share their billing period and delivery day, so the rest of the table needn't be searched."""
         seen = batch.selectExpr("string(billing_period) AS period", "delivery_day").distinct().collect()
