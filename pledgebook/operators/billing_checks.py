@@ -34,13 +34,8 @@ REJECTION_REASONS = {
     "missing_commitment": f"({rules.IS_COVERED} OR {rules.IS_FEE}) AND {rules.HAS_COMMITMENT} IS NOT TRUE",
     "bad_expiry": f"{rules.IS_FEE} AND {rules.EXPIRES_AT} IS NULL",
 }
-
-
-def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted lines, and the rejected ones with their `reason`. Together they are exactly the input."""
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTION_REASONS.items())
-    judged = lines.select("*", *named(reason=f"CASE {cases} END"))
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+# Null for a sound line.
+REJECTION_REASON = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in REJECTION_REASONS.items()) + " END"
 
 
 def control_totals(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pledgebook.functions.expressions import all_of, literal
 from pledgebook.operators import billing_checks, spend
 from pledgebook.operators.merges import CurrentLines, DailyCoverage
 from pledgebook.plans.defaults import LOAD_CUTOFFS
-from pledgebook.session import new_work_folder, output_path, side_by_side
+from pledgebook.session import new_work_folder, output_path
 from pledgebook.sinks.csv_files import LINE_END, read_csv, write_csv
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, load_periods
 from pledgebook.sources.inputs import Inputs, Source
@@ -34,8 +34,10 @@ def validate_billing_lines(spark: SparkSession, source: Source, output_dir: str
     folder = output_dir or new_work_folder(spark, "validated")
     table = billing_table(spark, f"{folder}/billing_lines.parquet")
     quarantine = billing_table(spark, f"{folder}/rejected_lines")
-    accepted, rejected = billing_checks.split_valid_lines(Inputs(spark, source).lines)
-    side_by_side(spark, lambda: table.overwrite(as_stored(accepted)), lambda: quarantine.overwrite(as_stored(rejected)))
+    reason = billing_checks.REJECTION_REASON
+    judged = Inputs(spark, source).lines.selectExpr("*", f"{reason} IS NOT NULL AS is_rejected")
+    rejected = as_lines(table.overwrite_except(as_stored(judged), "is_rejected"))
+    quarantine.overwrite(as_stored(rejected.selectExpr("*", f"{reason} AS reason")))
     return as_lines(quarantine.read()).select("line_id", "delivered_at", "account_id", "reason")
 
 

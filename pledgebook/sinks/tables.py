@@ -102,12 +102,7 @@ class StoredTable:
         """The table's rows, or only those of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(self._manifest.schema)
-        paths = self.folders(partitions)
-        if not paths:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>)) WHERE false")
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return self._read_folders(self.folders(partitions))
 
     def append(self, rows: DataFrame, load: Load | None = None, instead_of: Collection[Partition] = ()) -> None:
         """Add `rows`, and in the same step drop the stored rows of the partitions `instead_of`."""
@@ -118,6 +113,14 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._commit(rows, self._write(rows))
 
+    def overwrite_except(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Make the rows whose `flag` isn't true the whole table. The same pass puts the others aside; returns those."""
+        kept, aside = _new_write(), _new_write()
+        routed = rows.selectExpr("*", f"IF({flag}, '{aside}', '{kept}') AS write").drop(flag)
+        routed.write.parquet(self.data_path, mode="append", partitionBy=["write", *filter(None, [self.partition_by])])
+        self._commit(routed.drop("write"), self._folders_of(kept))
+        return self._read_folders([f"{self.data_path}/{folder}" for folder in self._folders_of(aside)])
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
         written = self._write(rows)
@@ -167,13 +170,24 @@ class StoredTable:
     def _outside(self, partitions: Collection[Partition]) -> dict[str, Partition]:
         return {folder: own for folder, own in self._manifest.folders.items() if own not in partitions}
 
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest.schema)
+        if not paths:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>)) WHERE false")
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        return reader.parquet(*paths).selectExpr(*schema.names)
+
     def _write(self, rows: DataFrame) -> dict[str, Partition]:
-        folder = f"write=w{uuid.uuid4().hex[:12]}"
-        path = f"{self.data_path}/{folder}"
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        write = _new_write()
+        rows.write.parquet(f"{self.data_path}/write={write}", partitionBy=self.partition_by)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> dict[str, Partition]:
+        folder = f"write={write}"
+        names = Folder(self.spark, f"{self.data_path}/{folder}").names()
         if self.partition_by is None:
-            return {folder: None}
-        values = {name: name.partition("=")[2] for name in Folder(self.spark, path).names() if "=" in name}
+            return {folder: None} if names else {}
+        values = {name: name.partition("=")[2] for name in names if "=" in name}
         return {
             f"{folder}/{name}": None if value == _NULL_PARTITION else unquote(value) for name, value in values.items()
         }
@@ -189,3 +203,7 @@ class StoredTable:
         )
         self._editions.add(manifest.edition, json.dumps(asdict(manifest)))
         self._manifest = manifest
+
+
+def _new_write() -> str:
+    return f"w{uuid.uuid4().hex[:12]}"

@@ -102,6 +102,11 @@ def test_plan_has_no_step_that_a_large_input_would_overwhelm(messy_dir, plans_of
         assert widest_shuffle(plan) < 30
 
 
+def test_validation_fills_both_tables_from_one_scan(messy_dir, plans_of_job):
+    plans = "".join(plans_of_job("validate_billing_lines", messy_dir))
+    assert len(re.findall(f"FileScan.*{messy_dir}/billing_lines", plans)) == 1
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6

@@ -86,6 +86,15 @@ def test_accepted_and_rejected_rows_together_are_the_input(spark, messy_dir, tmp
     assert_same_rows(rows_of(accepted) + rows_of(rejected.drop("reason")), rows_of(Inputs(spark, messy_dir).lines))
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+@pytest.mark.parametrize("flagged", [0, 3, 6])
+def test_flagged_rows_are_put_aside_and_the_others_stored(spark, tmp_path, partition_by, flagged):
+    table = StoredTable(spark, str(tmp_path), partition_by)
+    aside = table.overwrite_except(spark.range(6).selectExpr("id", "id % 2 AS part", f"id < {flagged} AS flag"), "flag")
+    rows = [(number, number % 2) for number in range(6)]
+    assert (sorted(rows_of(aside)), sorted(rows_of(table.read()))) == (rows[:flagged], rows[flagged:])
+
+
 def test_deliveries_merge_to_the_same_table_in_any_order(spark, data, tmp_path):
     deliveries = [
         [line("2023-10-05", line_id="x", delivered_at="2023-10-06", list_cost=1)] * 2,
