@@ -160,7 +160,7 @@ class _Nodes:
         can_link = np.where(is_number, ends - starts >= _SIMILAR_DIGITS, ends - starts >= _SHORTEST_LINKED_WORD)
         can_link &= fixed != _LABELS.index("email")
         likeness = splitter.hash_between(np.where(is_number & can_link, ends - _SIMILAR_DIGITS, starts), ends)
-        skip_edges = _consecutive_mentions(combine(likeness, words.texts[places]), np.flatnonzero(can_link))
+        skip_edges = _mention_trees(combine(likeness, words.texts[places]), np.flatnonzero(can_link))
 
         runs = np.cumsum(~follows_previous)
         digits_in_run = np.minimum(np.bincount(runs, is_number * (ends - starts)), 20).astype(int)[runs]
@@ -204,8 +204,12 @@ def _mailbox_names(text: str, matches: list[Span]) -> Iterable[Span]:
             yield Span("name", start, end)
 
 
-def _consecutive_mentions(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Edges from each of the nodes to the next with the same key. Linking all pairs would be quadratic."""
+def _mention_trees(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Edges that join the nodes of each key in a balanced binary tree, with the first of them as its root.
+
+    Linking all pairs would be quadratic, and along a chain of many mentions the evidence would fade.
+    """
     nodes = nodes[np.argsort(keys[nodes], kind="stable")]
-    later = np.flatnonzero(np.diff(keys[nodes]) == 0) + 1
-    return np.array([nodes[later - 1], nodes[later]])
+    turns = np.arange(len(nodes)) - np.searchsorted(keys[nodes], keys[nodes])
+    later = np.flatnonzero(turns)
+    return np.array([nodes[later - turns[later] + (turns[later] - 1) // 2], nodes[later]])

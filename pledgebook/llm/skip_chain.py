@@ -21,7 +21,7 @@ _RULED_OUT = -50.0
 class Graph:
     """`features` has a column of feature numbers per node, -1 for none; `fixed` has its known label, or FREE.
 
-    `edges` has, for each kind of edge, a row of earlier nodes and a row of later ones. No node is twice in one row.
+    `edges` has, for each kind of edge, a row of earlier nodes and a row of later ones.
     """
 
     features: np.ndarray
@@ -83,8 +83,8 @@ class SkipChainField:
         messages = []
         for ends, coupling in zip(graph.edges, self.couplings):
             messages.append(np.repeat(np.array([coupling[0], coupling[:, 0]])[:, :, None], ends.shape[1], axis=2))
-            beliefs[:, ends[1]] += messages[-1][0]
-            beliefs[:, ends[0]] += messages[-1][1]
+            _deliver(messages[-1][0], ends[1], beliefs)
+            _deliver(messages[-1][1], ends[0], beliefs)
 
         for _ in range(max_rounds):
             sending, has_news = has_news, np.zeros_like(has_news)
@@ -95,7 +95,7 @@ class SkipChainField:
                     message = np.log(towards_receiver @ _normalized(beliefs[:, senders] - sent[1 - side][:, active]))
                     change = message - message[0] - sent[side][:, active]
                     sent[side][:, active] += change
-                    beliefs[:, receivers] += change
+                    _deliver(change, receivers, beliefs)
                     has_news[receivers[np.abs(change).max(axis=0) > tolerance]] = True
             if not has_news.any():
                 break
@@ -107,6 +107,12 @@ class SkipChainField:
         return _normalized(beliefs), pairs
 
 
+def _deliver(messages: np.ndarray, receivers: np.ndarray, beliefs: np.ndarray) -> None:
+    """Add messages to the beliefs of their receivers, of which one may get several."""
+    for label_beliefs, label_messages in zip(beliefs, messages):
+        np.add.at(label_beliefs, receivers, label_messages)
+
+
 def _normalized(log_scores: np.ndarray) -> np.ndarray:
     scores = np.exp(np.subtract(log_scores, log_scores.max(axis=0), order="C"))
     return scores / scores.sum(axis=0)

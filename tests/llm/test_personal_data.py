@@ -91,6 +91,15 @@ def test_evidence_in_one_place_labels_all_mentions_and_nothing_else(tagger, text
     assert [value for _, value in found_in(tagger, text)] == expected
 
 
+@pytest.mark.parametrize("place", [0, 1500, 3000])
+@pytest.mark.parametrize(("cue", "mention"), [("ask Mr", "Stone"), ("call me at", "5557209123")])
+def test_one_cue_reaches_thousands_of_mentions(tagger, place, cue, mention):
+    sentences = [f"and so {mention} again"] * 3000
+    assert found_in(tagger, " ".join(sentences)) == []
+    sentences.insert(place, f"{cue} {mention} now")
+    assert [value for _, value in found_in(tagger, " ".join(sentences))] == [mention] * 3001
+
+
 def test_evidence_stays_within_its_document(tagger):
     _, spans = tagger.tag(WordSplitter(), ["ask Mr Wonder", "Wonder is a word", "ask Mr", "Wonder"])
     assert list(map(len, spans)) == [1, 0, 0, 0]
