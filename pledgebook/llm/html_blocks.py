@@ -41,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CODE_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _CODE_TAGS}
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -149,7 +150,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_hidden:
-            self._parts.append(html.unescape(raw))
+            self._parts.append(_decoded(raw))
             if not raw.isspace():
                 self._wrappers.add(self._open[-1].wrapper)
             if self._open[-1].is_link:
@@ -202,6 +203,11 @@ class _Reader:
         self._parts, self._link_length, self._wrappers = [], 0, set()
 
 
+def _decoded(raw: str) -> str:
+    """Python refuses to read a number of thousands of digits, and eight are already too many for any character."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
+
+
 def _hides(tag: str, attributes: dict[str, str]) -> bool:
     is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return tag in _HIDDEN_TAGS or is_marked or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))

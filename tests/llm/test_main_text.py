@@ -102,6 +102,11 @@ def test_blocks_of_broken_and_tricky_markup(markup, texts):
     assert [block.text for block in read_page(markup).blocks] == texts
 
 
+def test_character_references_of_any_length_are_decoded():
+    (block,) = read_page(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;&#1114109;").blocks
+    assert block.text == "A\ufffd\ufffd\U0010fffd"
+
+
 def test_very_long_and_very_deep_pages_come_out_whole():
     assert main_text("<article>" + "<p>One more line." * 20_000).count("One more line.") == 20_000
     assert main_text("<div>" * 20_000 + BODY) == ARTICLE
