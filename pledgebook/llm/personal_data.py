@@ -22,13 +22,14 @@ from pledgebook.llm.batches import Columns, map_texts, text_apart, with_text_res
 from pledgebook.llm.pii_examples import starter_examples
 from pledgebook.llm.pii_patterns import Span, pattern_spans
 from pledgebook.llm.skip_chain import FREE, Graph, SkipChainField
-from pledgebook.llm.words import NUMBER, PLAIN, Words, WordSplitter
+from pledgebook.llm.words import ALL_CAPITALS, CAPITALIZED, NUMBER, PLAIN, Words, WordSplitter
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 _LABELS = ("other", *PATTERN_KINDS, "name")
 _JOINING_SIGNS = [ord(sign) for sign in " -./)"]
+_AFTER_INITIAL = [ord(sign) for sign in ".'’"]
 _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n"]
 _NO_FEATURE = 0
 _SIMILAR_DIGITS = 4
@@ -151,9 +152,12 @@ class _Nodes:
         starts, ends = words.starts[places], words.ends[places]
         gap_starts = np.where(positions > 0, words.ends[places - 1], starts)
 
+        is_initial = (shapes == ALL_CAPITALS) & (ends - starts == 1) & np.isin(words.points[ends], _AFTER_INITIAL)
+        shapes[is_initial] = CAPITALIZED
         is_number = shapes == NUMBER
         sign = words.points[gap_starts]
         is_joined = np.isin(sign, _JOINING_SIGNS) & (starts - gap_starts <= 1 + (sign == ord(")")))
+        is_joined |= np.roll(is_initial, 1) & (starts - gap_starts <= 2) & (positions > 0)
         are_alike = (is_number == np.roll(is_number, 1)) & (fixed == FREE) & (np.roll(fixed, 1) == FREE)
         follows_previous = (np.diff(places, prepend=-2) == 1) & is_joined & are_alike
 
