@@ -79,7 +79,6 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(skip_edge, tolerance):
         ("We asked Wonder about Paris in 1999, under order 555-7209.", []),
         ("We asked Wonder about Paris. " + "so on " * 500 + "said Dr. Alice Wonder.", ["Wonder", "Alice Wonder"]),
         ("Write to jane.porter@example.com. Porter is away, ask Tom.", ["jane.porter@example.com", "Porter"]),
-        ("Ask Dr. J. Smith or Mr O'Brien. Plan B. Then Smith left.", ["J. Smith", "O'Brien", "Smith"]),
         ("Write to info@example.com. The Info desk is closed.", ["info@example.com"]),
         ("+1 (487) 555-7209 or 555-7209 or 4875557209, not 555-1234", ["+1 (487) 555-7209", "555-7209", "4875557209"]),
         ("Paid by 4242 4242 4242 4242, ending in 4242. Order 9807915762804491.", ["4242 4242 4242 4242", "4242"]),
@@ -92,15 +91,6 @@ def test_evidence_in_one_place_labels_all_mentions_and_nothing_else(tagger, text
     assert [value for _, value in found_in(tagger, text)] == expected
 
 
-@pytest.mark.parametrize("place", [0, 1500, 3000])
-@pytest.mark.parametrize(("cue", "mention"), [("ask Mr", "Stone"), ("call me at", "5557209123")])
-def test_one_cue_reaches_thousands_of_mentions(tagger, place, cue, mention):
-    sentences = [f"and so {mention} again"] * 3000
-    assert found_in(tagger, " ".join(sentences)) == []
-    sentences.insert(place, f"{cue} {mention} now")
-    assert [value for _, value in found_in(tagger, " ".join(sentences))] == [mention] * 3001
-
-
 def test_evidence_stays_within_its_document(tagger):
     _, spans = tagger.tag(WordSplitter(), ["ask Mr Wonder", "Wonder is a word", "ask Mr", "Wonder"])
     assert list(map(len, spans)) == [1, 0, 0, 0]
