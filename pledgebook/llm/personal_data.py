@@ -22,13 +22,14 @@ from pledgebook.llm.batches import Columns, map_texts, text_apart, with_text_res
 from pledgebook.llm.pii_examples import starter_examples
 from pledgebook.llm.pii_patterns import Span, pattern_spans
 from pledgebook.llm.skip_chain import FREE, Graph, SkipChainField
-from pledgebook.llm.words import NUMBER, PLAIN, Words, WordSplitter
+from pledgebook.llm.words import ALL_CAPITALS, CAPITALIZED, NUMBER, PLAIN, Words, WordSplitter
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 _LABELS = ("other", *PATTERN_KINDS, "name")
 _JOINING_SIGNS = [ord(sign) for sign in " -./)"]
+_AFTER_INITIAL = [ord(sign) for sign in ".'’"]
 _SENTENCE_ENDS = [ord(sign) for sign in ".!?\n"]
 _NO_FEATURE = 0
 _SIMILAR_DIGITS = 4
@@ -66,7 +67,11 @@ def fit_tagger(annotated: DataFrame | None = None, max_examples: int = 1_000) ->
     numbers, surroundings = pd.factorize(nodes.surroundings[:, nodes.fixed == FREE].ravel())
     is_personal = np.tile(labels[nodes.fixed == FREE] > 0, len(nodes.surroundings))
     hits, uses = np.bincount(numbers, is_personal), np.bincount(numbers)
-    cues, forms = surroundings[(hits >= 5) & (hits >= 0.9 * uses)], np.setdiff1d(nodes.forms, [_NO_FEATURE])
+    is_cue = (hits >= 5) & (hits >= 0.9 * uses)
+    # Two words add nothing where the last is a cue already, and would take half of its weight.
+    one_word, two_words = numbers.reshape(len(nodes.surroundings), -1)
+    is_cue[two_words[is_cue[one_word]]] = False
+    cues, forms = surroundings[is_cue], np.setdiff1d(nodes.forms, [_NO_FEATURE])
     features = pd.Index(np.concatenate([cues, forms]))
     # A cost that every mention paid would add up until a frequent name is better left unlabelled. So agreeing is
     # free, and so is a name after another capitalized word.
@@ -151,16 +156,19 @@ class _Nodes:
         starts, ends = words.starts[places], words.ends[places]
         gap_starts = np.where(positions > 0, words.ends[places - 1], starts)
 
+        is_initial = (shapes == ALL_CAPITALS) & (ends - starts == 1) & np.isin(words.points[ends], _AFTER_INITIAL)
+        shapes[is_initial] = CAPITALIZED
         is_number = shapes == NUMBER
         sign = words.points[gap_starts]
         is_joined = np.isin(sign, _JOINING_SIGNS) & (starts - gap_starts <= 1 + (sign == ord(")")))
+        is_joined |= np.roll(is_initial, 1) & (starts - gap_starts <= 2) & (positions > 0)
         are_alike = (is_number == np.roll(is_number, 1)) & (fixed == FREE) & (np.roll(fixed, 1) == FREE)
         follows_previous = (np.diff(places, prepend=-2) == 1) & is_joined & are_alike
 
         can_link = np.where(is_number, ends - starts >= _SIMILAR_DIGITS, ends - starts >= _SHORTEST_LINKED_WORD)
         can_link &= fixed != _LABELS.index("email")
         likeness = splitter.hash_between(np.where(is_number & can_link, ends - _SIMILAR_DIGITS, starts), ends)
-        skip_edges = _consecutive_mentions(combine(likeness, words.texts[places]), np.flatnonzero(can_link))
+        skip_edges = _mention_trees(combine(likeness, words.texts[places]), np.flatnonzero(can_link))
 
         runs = np.cumsum(~follows_previous)
         digits_in_run = np.minimum(np.bincount(runs, is_number * (ends - starts)), 20).astype(int)[runs]
@@ -204,8 +212,12 @@ def _mailbox_names(text: str, matches: list[Span]) -> Iterable[Span]:
             yield Span("name", start, end)
 
 
-def _consecutive_mentions(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Edges from each of the nodes to the next with the same key. Linking all pairs would be quadratic."""
+def _mention_trees(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Edges that join the nodes of each key in a balanced binary tree, with the first of them as its root.
+
+    Linking all pairs would be quadratic, and along a chain of many mentions the evidence would fade.
+    """
     nodes = nodes[np.argsort(keys[nodes], kind="stable")]
-    later = np.flatnonzero(np.diff(keys[nodes]) == 0) + 1
-    return np.array([nodes[later - 1], nodes[later]])
+    turns = np.arange(len(nodes)) - np.searchsorted(keys[nodes], keys[nodes])
+    later = np.flatnonzero(turns)
+    return np.array([nodes[later - turns[later] + (turns[later] - 1) // 2], nodes[later]])
