@@ -36,18 +36,21 @@ def amortized_lines(lines: DataFrame) -> DataFrame:
     shares = cut_lineage(_used_shares(current.where(is_shared_out)))
     reservation_fee = "coalesce(unblended_cost, 0) + coalesce(amortized_upfront_fee, 0)"
     fee = f"IF({rules.IS_PLAN_FEE}, commitment_amount, {reservation_fee})"
-    cost = f"""CASE
-        WHEN commitment_arn IS NULL THEN unblended_cost
+    shared_cost = f"""CASE
         WHEN {rules.IS_FEE} THEN {fee} * (1 - used_share)
-        WHEN {rules.IS_COVERED} THEN IF(used_share = 0, 0, fees * used_share * list_cost / covered)
-        WHEN {_IS_TRANSFER} THEN 0
-        ELSE unblended_cost END"""
-    lookup = broadcast_if_small(shares, MAX_BROADCAST_BYTES // JOIN_SALTS)
-    ledger = salted_join(current, lookup, _COMMITMENT_PERIOD, ["line_id"], "left").select(
-        "*", *named(amortized_cost=f"coalesce({cost}, 0)")
+        WHEN used_share = 0 THEN 0
+        ELSE fees * used_share * list_cost / covered END"""
+    lookup = broadcast_if_small(shares, MAX_BROADCAST_BYTES // JOIN_SALTS, otherwise="shuffle_hash")
+    shared_out = salted_join(current.where(is_shared_out), lookup, _COMMITMENT_PERIOD, ["line_id"], "left").select(
+        "*", *named(amortized_cost=f"coalesce({shared_cost}, 0)")
     )
-    _expect_balance(ledger.where(is_shared_out))
-    return ledger.select(*lines.columns, "commitment_arn", "amortized_cost")
+    _expect_balance(shared_out)
+
+    # The other lines need no share, so they stay out of a join that may shuffle whole rows.
+    own_cost = f"IF(commitment_arn IS NOT NULL AND {_IS_TRANSFER}, 0, coalesce(unblended_cost, 0))"
+    others = current.where(f"{is_shared_out} IS NOT TRUE").select("*", *named(amortized_cost=own_cost))
+    columns = [*lines.columns, "commitment_arn", "amortized_cost"]
+    return shared_out.select(*columns).union(others.select(*columns))
 
 
 def _used_shares(lines: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pledgebook.bitmaps import bitmap_join, possible_repeats
 from pledgebook.functions.expressions import named
 from pledgebook.session import cut_lineage
-from pledgebook.skew import broadcast_if_small
+from pledgebook.skew import broadcast_if_small, salted_join
 from pledgebook.sources.billing import identified
+from pledgebook.sources.places import PLACE, with_places
 
 
 def repeated_ids(lines: DataFrame) -> DataFrame:
@@ -17,7 +19,13 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
 
 
 def latest_versions(lines: DataFrame, condition: str = "true") -> DataFrame:
-    """One row per line id, that of its latest delivery, if that row meets `condition`."""
-    judged = lines.where(condition).join(repeated_ids(lines), "line_id", "left")
-    latest_of_repeated = judged.where("delivered_at = last_delivered_at").dropDuplicates(["line_id"])
-    return judged.where("last_delivered_at IS NULL").union(latest_of_repeated).select(*lines.columns)
+    """One row per line id, that of its latest delivery, if that row meets `condition`.
+
+    The other rows are found on ids and times alone, and left out by their places while the files are read.
+    """
+    placed = with_places(lines)
+    versions = possible_repeats(identified(placed).select("line_id", "delivered_at", *PLACE), ["line_id"])
+    rank = f"struct(delivered_at, {', '.join(PLACE)})"
+    latest = versions.groupBy("line_id").agg(*named(best=f"max({rank})"))
+    superseded = salted_join(versions, latest, ["line_id"], PLACE).where(f"{rank} <> best")
+    return bitmap_join(placed.where(condition), superseded, PLACE, "left_anti").select(*lines.columns)

@@ -20,7 +20,7 @@ from pledgebook.skew import (
     with_row_numbers,
     with_running_total,
 )
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.rows import line, roster
 
 JOBS = all_jobs()
@@ -107,6 +107,20 @@ def test_validation_fills_both_tables_from_one_scan(messy_dir, plans_of_job):
     assert len(re.findall(f"FileScan.*{messy_dir}/billing_lines", plans)) == 1
 
 
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Makes every list of rows measure as too large to broadcast."""
+    monkeypatch.setattr("pledgebook.skew._ROW_OVERHEAD_BYTES", 2**30)
+
+
+def test_a_large_ledger_shuffles_only_fee_and_covered_lines_whole(spark, messy_dir, plans_of_job, large_lookups):
+    name = "amortized_cost_ledger"
+    (write,) = [plan for plan in plans_of_job(name, messy_dir) if "product_product_name" in plan]
+    assert "SortMergeJoin" not in write and write.count("ShuffledHashJoin") == 1
+    assert write.index("Union") < write.index("ShuffledHashJoin")
+    assert_matches_statement(JOBS[name](spark, messy_dir), name, messy_dir)
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6
