@@ -121,6 +121,28 @@ def test_a_large_ledger_shuffles_only_fee_and_covered_lines_whole(spark, messy_d
     assert_matches_statement(JOBS[name](spark, messy_dir), name, messy_dir)
 
 
+@pytest.fixture
+def sorting_writes(spark, monkeypatch):
+    """For each Parquet write, whether Spark then plans a sort of the rows that go to a partitioned table."""
+    spark.sql("CREATE TABLE IF NOT EXISTS partitioned (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+    write, sorts = DataFrameWriter.parquet, []
+
+    def record(*arguments, **options):
+        (plan,) = spark.sql("EXPLAIN INSERT INTO partitioned SELECT id, id % 2 FROM range(4)").first()
+        assert "WriteFiles" in plan
+        sorts.append("Sort [" in plan)
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return sorts
+
+
+def test_a_load_is_written_without_a_sort_and_leaves_the_session_as_it_was(spark, data, tmp_path, sorting_writes):
+    loading.read_billing(spark, data(line("2023-10-05"), line("2023-11-05")))
+    spark.range(1).write.parquet(f"{tmp_path}/afterwards")
+    assert sorting_writes == [False, True]
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6

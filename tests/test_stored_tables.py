@@ -1,5 +1,6 @@
 """Loads and merges: repeatable, confined to what they touch, and harmless when they stop halfway."""
 
+from contextlib import ExitStack
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pledgebook import Inputs
 from pledgebook.operators.merges import AdviceHistory, CurrentLines, DailyCoverage
 from pledgebook.plans import advice, coverage, loading
-from pledgebook.sinks.tables import Load, StoredTable
+from pledgebook.sinks.tables import Load, StoredTable, _open_file_per_partition
 from pledgebook.sources.billing import read_lines
 from pledgebook.sources.offers import COMPUTE_PLAN
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
@@ -33,6 +34,15 @@ def test_a_failed_write_leaves_the_previous_state(spark, tmp_path):
     assert stored_values(spark, tmp_path) == [1]
 
 
+def test_a_write_keeps_its_open_files_when_an_earlier_one_ends(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later_write:
+        with _open_file_per_partition(spark):
+            later_write.enter_context(_open_file_per_partition(spark))
+        assert int(spark.conf.get(setting)) > 0
+    assert spark.conf.get(setting) == "0"
+
+
 def test_a_load_is_applied_once(spark, tmp_path):
     for source, number in [("a", 0), ("a", 1), ("a", 0), ("a", 1), ("b", 0)]:
         StoredTable(spark, str(tmp_path)).append(numbers(spark, number), Load(source, number))
