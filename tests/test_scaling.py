@@ -143,6 +143,11 @@ def test_a_load_is_written_without_a_sort_and_leaves_the_session_as_it_was(spark
     assert sorting_writes == [False, True]
 
 
+def test_accepted_and_rejected_rows_are_written_without_a_sort(spark, data, sorting_writes):
+    rejected = loading.validate_billing_lines(spark, data(line("2023-10-05"), line("2023-11-05", account_id=None)))
+    assert sorting_writes == [False, False] and rejected.count() == 1
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6
