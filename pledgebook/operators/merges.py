@@ -7,18 +7,22 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook.bitmaps import possible_repeats
 from pledgebook.functions.expressions import UP_TO_THIS_ROW, any_of, named, over
 from pledgebook.functions.times import month_of
 from pledgebook.operators.plan_coverage import COVERED, DAY_KEYS, daily_sums
 from pledgebook.operators.provider import daily_advice
 from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import StoredTable
-from pledgebook.skew import broadcast_if_small, last_per_key, salted_join
+from pledgebook.skew import last_per_key, salted_join
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 from pledgebook.sources.places import MAX_BROADCAST_EDITS, PLACE, joined_in_place, uris_of, with_places
 
 _VERSION = ("line_id", "delivered_at", "first_delivered_at", *PLACE)
 
+# A load of no more rows than this is looked up in the table without shuffling anything for the other stored lines.
+_MAX_BROADCAST_IDS = 500_000
+
 
 class CurrentLines:
     """A billing table with only the latest delivery of every line id, and the time of its first."""
@@ -37,23 +41,26 @@ class CurrentLines:
         from the files that bring or lose something, so a load that was applied before writes nothing.
         """
         delivered = with_places(identified(delivered).selectExpr("*", "delivered_at AS first_delivered_at"))
-        arrived = versions = cut_lineage(delivered.selectExpr(*_VERSION, "false AS is_stored"))
+        arrived = versions = delivered.selectExpr(*_VERSION, "false AS is_stored")
+        sizes = dict(arrived.groupBy("file").count().collect())
         if self.table.exists():
             # A restatement can move a line to another period, so its id is looked for in all of them.
-            ids = broadcast_if_small(arrived.select("line_id")).distinct()
             known = with_places(self.read()).selectExpr(*_VERSION, "true AS is_stored")
-            versions = arrived.union(cut_lineage(known.join(ids, "line_id", "left_semi")))
-        edits = cut_lineage(self._edits(versions))
-
-        files = (
-            edits.groupBy("file", "is_stored")
-            .agg(*named(edits="count(*)", dropped="count_if(is_dropped)"))
-            .join(arrived.groupBy("file", "is_stored").count(), ["file", "is_stored"], "full")
-            .fillna(0)
-            .where("is_stored OR dropped < count")
-            .collect()
-        )
-        changed, incoming = ({row.file: row.edits for row in files if row.is_stored == own} for own in (True, False))
+            if sum(sizes.values()) <= _MAX_BROADCAST_IDS:
+                ids = cut_lineage(arrived.select("line_id").distinct())
+                known = known.join(F.broadcast(ids), "line_id", "left_semi")
+            versions = arrived.union(known)
+        edits = cut_lineage(self._edits(possible_repeats(versions, ["line_id"])))
+
+        changed, incoming = {}, dict.fromkeys(sizes, 0)
+        files = edits.groupBy("file", "is_stored").agg(*named(edits="count(*)", dropped="count_if(is_dropped)"))
+        for row in files.collect():
+            if row.is_stored:
+                changed[row.file] = row.edits
+            elif row.dropped < sizes[row.file]:
+                incoming[row.file] = row.edits
+            else:
+                del incoming[row.file]
         parts, replaced = list(self._edited(delivered, edits.where("NOT is_stored"), incoming)), []
         if changed:
             parts += self._edited(with_places(self.read()), edits.where("is_stored"), changed)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from pledgebook import Inputs
 from pledgebook.cli import all_jobs
+from pledgebook.operators.merges import CurrentLines
 from pledgebook.operators.recommendations import uncovered_compute_steps
 from pledgebook.plans import commitments, coverage, loading
 from pledgebook.plans.defaults import WINDOW
@@ -148,6 +149,23 @@ def test_accepted_and_rejected_rows_are_written_without_a_sort(spark, data, sort
     assert sorting_writes == [False, False] and rejected.count() == 1
 
 
+@pytest.mark.parametrize("max_ids", [0, 1000])
+def test_a_merge_compares_only_the_versions_of_repeated_lines(spark, data, tmp_path, monkeypatch, max_ids):
+    monkeypatch.setattr("pledgebook.operators.merges._MAX_BROADCAST_IDS", max_ids, raising=False)
+    current, compared = CurrentLines(spark, str(tmp_path)), []
+
+    def counting_edits(versions):
+        compared.append(versions.count())
+        return CurrentLines._edits(versions)
+
+    monkeypatch.setattr(current, "_edits", counting_edits)
+    for ids, day in [([0, *range(100)], 2), (range(99, 200), 3)]:
+        current.merge(Inputs(spark, data(*(line(line_id=str(n), delivered_at=f"2024-02-0{day}") for n in ids))).lines)
+    assert compared == [2, 2]
+    days = current.read().selectExpr("int(line_id)", "day(first_delivered_at)", "day(delivered_at)")
+    assert sorted(rows_of(days)) == [(n, 2 if n < 100 else 3, 2 if n < 99 else 3) for n in range(200)]
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6
