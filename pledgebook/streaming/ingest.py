@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgebook.bitmaps import bitmap_join, possible_repeats
 from pledgebook.functions.amounts import total
 from pledgebook.functions.expressions import literal, named
 from pledgebook.functions.line_rules import IS_LATE
 from pledgebook.session import cut_lineage
 from pledgebook.sinks.tables import Load
-from pledgebook.skew import broadcast_if_small, salted_join
+from pledgebook.skew import salted_join
 from pledgebook.sources.billing import as_lines, as_stored, billing_table, identified
 from pledgebook.streaming.job import StreamJob
 
@@ -29,8 +30,8 @@ class BillingIngest(StreamJob):
         # A batch is a fixed list of file splits, so every pass over it, and every retried task, numbers rows alike.
         numbered = batch.selectExpr("*", "monotonically_increasing_id() AS row_in_batch")
         identities = identified(numbered).select(*_ROW_IDENTITY, "row_in_batch", "billing_period", "delivery_day")
-        copies = broadcast_if_small(cut_lineage(self._copies(cut_lineage(identities))))
-        self.table.append(as_stored(numbered.join(copies, "row_in_batch", "left_anti").drop("row_in_batch")), load)
+        fresh = bitmap_join(numbered, self._copies(cut_lineage(identities)), ["row_in_batch"], "left_anti")
+        self.table.append(as_stored(fresh.drop("row_in_batch")), load)
 
     def delivery_summary(self) -> DataFrame:
         """How many stored rows came on each day for each billing period, how many of them late, and their cost."""
@@ -48,15 +49,16 @@ class BillingIngest(StreamJob):
 
     def _copies(self, identities: DataFrame) -> DataFrame:
         """The numbers of the rows that repeat an earlier one. Stored rows come before all of the batch."""
-        sightings = arrived = identities.select(*_ROW_IDENTITY, "row_in_batch")
+        sightings = identities.select(*_ROW_IDENTITY, "row_in_batch")
         if self.table.exists():
-            sightings = arrived.union(self._possible_copies(identities).selectExpr("*", "-1L"))
+            sightings = sightings.union(self._possible_copies(identities).selectExpr("*", "-1L"))
+        sightings = possible_repeats(sightings, _ROW_IDENTITY)
         repeated = (
             sightings.groupBy(*_ROW_IDENTITY)
             .agg(*named(sightings="count(*)", earliest="min(row_in_batch)"))
             .where("sightings > 1")
         )
-        joined = salted_join(arrived, repeated, _ROW_IDENTITY, ["row_in_batch"])
+        joined = salted_join(sightings, repeated, _ROW_IDENTITY, ["row_in_batch"])
         return joined.where("row_in_batch > earliest").select("row_in_batch")
 
     def _possible_copies(self, batch: DataFrame) -> DataFrame:

@@ -166,6 +166,11 @@ def test_a_merge_compares_only_the_versions_of_repeated_lines(spark, data, tmp_p
     assert sorted(rows_of(days)) == [(n, 2 if n < 100 else 3, 2 if n < 99 else 3) for n in range(200)]
 
 
+def test_ingest_shuffles_no_whole_rows_however_many_are_copies(messy_dir, plans_of_job, large_lookups):
+    writes = [plan for plan in plans_of_job("stream_billing_ingest", messy_dir) if "LeftAnti" in plan]
+    assert writes and not any("Exchange hashpartitioning" in plan for plan in writes)
+
+
 def test_plan_coverage_reads_six_columns_and_pushes_its_filters_down(spark, messy_dir, plan_of):
     (scan,) = re.findall("FileScan.*billing_lines.*", plan_of(coverage.sp_coverage(spark, messy_dir)))
     assert scan.partition("ReadSchema: ")[2].count(":") == 6
